@@ -13,7 +13,6 @@ reading, and no file is ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -58,6 +57,17 @@ class Load:
         return f"load={self.id}/period={day.replace(day=1) if self.monthly else day}"
 
 
+def _current_days(loads: Sequence[Load]) -> dict[Load, frozenset[date]]:
+    """For each load, the days of its own that no later load has replaced."""
+    unreplaced = {day for load in loads for day in load.days}
+    current = {}
+    for load in reversed(loads):
+        current[load] = load.days & unreplaced
+        for window in load.replaced:
+            unreplaced = {day for day in unreplaced if day not in window}
+    return current
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """The table at ``path``, which is empty until it is first written.
@@ -88,8 +98,13 @@ class DailyTable:
 
     def read(self, windows: Sequence[DateWindow] = (ALL_TIME,)) -> DataFrame:
         """The rows in the windows as of now. Other folders are neither listed nor opened."""
-        current = self._current_days(self.loads(), windows)
-        folders = {load.folder(day) for load, days in current.items() for day in days}
+        current = _current_days(self.loads())
+        folders = {
+            load.folder(day)
+            for load, days in current.items()
+            for day in days
+            if any(day in window for window in windows)
+        }
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = (
@@ -98,10 +113,9 @@ class DailyTable:
             .parquet(*[f"{self.path}/data/{folder}" for folder in sorted(folders)])
         )
         for load, days in current.items():
-            unwanted = [day for day in load.days - days if load.folder(day) in folders]
-            if unwanted:
-                wanted = ~within(windows_of(unwanted), self.date_column)
-                rows = rows.where((F.col("load") != load.id) | wanted)
+            superseded = windows_of(day for day in load.days - days if load.folder(day) in folders)
+            if superseded:
+                rows = rows.where((F.col("load") != load.id) | ~within(superseded, self.date_column))
         return rows.where(within(windows, self.date_column)).drop("load", "period")
 
     def replace_date_range(
@@ -148,27 +162,11 @@ class DailyTable:
     def superseded_folders(self) -> list[str]:
         """Folders that hold no current row, for the storage's retention policy to expire."""
         loads = self.loads()
-        current = self._current_days(loads, [ALL_TIME])
+        current = _current_days(loads)
         written = {load.folder(day) for load in loads for day in load.days}
         needed = {load.folder(day) for load, days in current.items() for day in days}
         return [f"{self.path}/data/{folder}" for folder in sorted(written - needed)]
 
-    @staticmethod
-    def _current_days(loads: list[Load], windows: Sequence[DateWindow]) -> dict[Load, set[date]]:
-        """For each load, its days within the windows that no later load has replaced."""
-        suppliers: dict[date, list[Load]] = defaultdict(list)
-        for load in loads:
-            for day in [day for day in suppliers if any(day in w for w in load.replaced)]:
-                del suppliers[day]
-            for day in load.days:
-                if any(day in window for window in windows):
-                    suppliers[day].append(load)
-        current: dict[Load, set[date]] = defaultdict(set)
-        for day, day_loads in suppliers.items():
-            for load in day_loads:
-                current[load].add(day)
-        return current
-
     def _load(
         self, rows: DataFrame, replaced: Sequence[DateWindow], monthly: bool, label: str
     ) -> None:

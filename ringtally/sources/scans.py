@@ -13,6 +13,9 @@ from ringtally.sources import schemas
 
 CATALOG_PREFIX = "table:"
 
+# A backlog is worked off in batches of this many files, so that a failure repeats only one.
+FILES_PER_BATCH = 10_000
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
@@ -48,13 +51,11 @@ def scan_queue_attributes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_queue_intervals(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Interval rows as a stream of the Parquet files that arrive in a folder or match a glob."""
     reader = spark.readStream.schema(schemas.QUEUE_INTERVAL)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stage_table(rows: DataFrame, name: str) -> DataFrame:
@@ -95,10 +96,11 @@ class Tables:
         """Refreshes waiting to run."""
         return scan(self.spark, self._path("refresh_requests"), schemas.REFRESH_REQUESTS)
 
-    def interval_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    @property
+    def interval_stream(self) -> DataFrame:
         """Half-hourly call counters as a stream."""
         # The file source takes a single file only when it is named by a glob.
-        return stream_queue_intervals(self.spark, self._path("{queue_interval}"), files_per_batch)
+        return stream_queue_intervals(self.spark, self._path("{queue_interval}"))
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

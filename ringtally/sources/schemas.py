@@ -40,6 +40,9 @@ _INTERVAL_KEY_FIELDS = [
 ]
 INTERVAL_KEYS = tuple(field.name for field in _INTERVAL_KEY_FIELDS)
 
+# Carrier, account and group: together the finest unit of a client.
+CLIENT_GROUP = ("orx_cagcarrier", "orx_cagaccount", "orx_caggroup")
+
 # Disjoint bands of answered calls by seconds waited. None covers 91 to 180 seconds.
 ANSWER_BANDS = (
     "ans_0_to_10",
