@@ -1,25 +1,37 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Session settings that suit these jobs. They change speed only; any session gives the same rows."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Adaptive execution splits the partitions of a dominant queue or day, and broadcasts a join
-    # side only when its size is under the threshold. The library itself never forces a broadcast.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+TUNING = {
+    # Fusing operators over 60 columns yields methods that the JVM compiles late or never. With
+    # this limit they get small methods of their own, while narrow operators are still fused.
+    "spark.sql.codegen.maxFields": "40",
+    # Should the hierarchy ever be too large to broadcast, a dominant queue's partition is split
+    # even where that costs the next join on the queue name a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply those of the ``TUNING`` settings for which the session has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and sizing come from ``spark-submit`` or ``overrides``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("ringtally").config(map=settings).getOrCreate()
+    """Start a tuned session. Master and sizing come from ``spark-submit`` or ``overrides``."""
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("ringtally").config(map=settings).getOrCreate()
+    tune(spark)
+    return spark

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ringtally.session import tune
 from ringtally.sources import schemas
 
 CATALOG_PREFIX = "table:"
@@ -66,11 +67,17 @@ def stage_table(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one folder, each a Parquet file or dataset called ``NAME.parquet``."""
+    """The input tables of one folder, each a Parquet file or dataset called ``NAME.parquet``.
+
+    Opening them also tunes the session for their width, without overriding its own settings.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     @property
     def intervals(self) -> DataFrame:
         """Half-hourly call counters."""

@@ -13,7 +13,7 @@ from ringtally.functions.periods import day_of, hour_start, minutes
 from ringtally.operators.hierarchy import build_lob_dimension, single_bucket_timeline
 from ringtally.operators.ranges import join_effective_dated
 from ringtally.sources.daily_table import DailyTable
-from ringtally.sources.folders import read_if_present
+from ringtally.sources.folders import new_work_folder, read_if_present, write_new
 from ringtally.sources.schemas import QUEUE_INTERVAL, fields
 from ringtally.streaming import batches
 
@@ -55,7 +55,10 @@ class HourlyBoard:
         """Start feeding both tables from a stream of intervals."""
         deadline = F.col("interval_start") + minutes(self.max_delay_minutes)
         punctual = F.coalesce(F.col("loaded_at") <= deadline, F.lit(False))
-        buckets = single_bucket_timeline(build_lob_dimension(attributes))
+        # Once written, the timeline is not recomputed for each batch, and Spark knows its size
+        # when it decides whether to broadcast it.
+        timeline = single_bucket_timeline(build_lob_dimension(attributes))
+        buckets = write_new(timeline, new_work_folder(self.spark, "bucket-timeline"))
         hours = (
             join_effective_dated(intervals.where(punctual), buckets)
             .groupBy(hour_start("interval_start").alias("hour_start"), "lobbucket")
