@@ -17,7 +17,9 @@ CLIENT_COLUMNS = ("ent_client", "cagtfn_ent_client")
 
 def client_attribution_shift(intervals: DataFrame) -> DataFrame:
     """Per month, the calls a client gains and loses by a switch from original to derived client."""
-    original, derived = (F.coalesce(client_key(F.col(c)), F.lit(UNASSIGNED)) for c in CLIENT_COLUMNS)
+    original, derived = (
+        F.coalesce(client_key(F.col(column)), F.lit(UNASSIGNED)) for column in CLIENT_COLUMNS
+    )
     as_derived, moved = F.col("role") == 1, F.col("moved")
 
     def calls(condition: Column) -> Column:

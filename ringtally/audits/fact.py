@@ -1,22 +1,28 @@
 """Why does the fact say what it says, and what would a refresh or another definition change?"""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
 from ringtally.functions.arithmetic import add, total, totals
+from ringtally.functions.classification import resolve_lob
+from ringtally.functions.cleansing import call_attributes, is_missing, scrubbed_clients
 from ringtally.functions.metrics import offered_calls
 from ringtally.functions.periods import month_of
 from ringtally.operators.exclusions import attach_queue_status
 from ringtally.operators.fact import build_daily_fact
-from ringtally.operators.hierarchy import build_lob_dimension
+from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
 from ringtally.operators.ranges import coverage_runs, join_effective_dated
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.operators.sampling import stratified_sample
+from ringtally.rules import RULES, Rules
+from ringtally.sources.schemas import PLACEHOLDER_MEASURES
 
 
 def source_to_fact_reconciliation(
-    intervals: DataFrame, attributes: DataFrame, window: DateWindow
+    intervals: DataFrame, attributes: DataFrame, window: DateWindow, rules: Rules = RULES
 ) -> DataFrame:
     """Per day, the bridge from answered calls in the source to those in the rebuilt fact.
 
@@ -24,17 +30,19 @@ def source_to_fact_reconciliation(
     versions overlap, and shrink again where equal fact rows collapse.
     """
     as_of = F.lit(window.start)
+    was_offered = offered_calls(as_of, rules) > 0
     queue_days = (
         rollup_intervals(filter_date_window(intervals, window))
         .groupBy("row_date", "vq_name")
         .agg(
             total("accepted").alias("calls"),
-            total(F.when(offered_calls(as_of) > 0, F.col("accepted"))).alias("offered_calls"),
+            total(F.when(was_offered, F.col("accepted"))).alias("offered_calls"),
         )
     )
-    overlaps = coverage_runs(build_lob_dimension(attributes), "vq_name", "startdate", "enddate")
+    dimension = build_lob_dimension(attributes, rules)
+    overlaps = coverage_runs(dimension, "vq_name", "startdate", "enddate")
     traced = join_effective_dated(
-        attach_queue_status(queue_days, attributes, as_of),
+        attach_queue_status(queue_days, attributes, as_of, rules),
         overlaps.where(F.col("versions") > 1),
         valid_from="first_day",
         valid_to="last_day",
@@ -48,7 +56,7 @@ def source_to_fact_reconciliation(
         F.when(kept, calls - remaining).alias("unoffered_calls"),
         F.when(kept, remaining * (F.col("versions") - 1)).alias("fanout_calls"),
     )
-    fact_side = build_daily_fact(intervals, attributes, window).select(
+    fact_side = build_daily_fact(intervals, attributes, window, rules=rules).select(
         "row_date", F.col("handled").alias("fact_calls")
     )
     collapsed = add("source_calls", "fanout_calls") - add(
@@ -111,6 +119,58 @@ def definition_change_impact(intervals: DataFrame) -> DataFrame:
     )
 
 
+def fact_rule_breaks(fact: DataFrame) -> DataFrame:
+    """Per month and rule that a refresh always obeys, how many stored rows break it.
+
+    Such rows were written by something else, or before the rule existed.
+    """
+
+    def differ(left: str, right: str | Column) -> Column:
+        return ~F.equal_null(left, right)
+
+    breaks = {
+        "nothing_offered": F.col("offered") <= 0,
+        "offered_copies_differ": differ("offered", "offered_abr_denominator"),
+        "handled_copies_differ": differ("handled", "aht_denominator"),
+        "abandoned_copies_differ": differ("abandoned", "abncalls"),
+        "attribute_missing": F.greatest(*[is_missing(F.col(name)) for name in call_attributes()]),
+        "client_not_scrubbed": F.greatest(*starmap(differ, scrubbed_clients().items())),
+        "placeholder_filled": F.coalesce(*PLACEHOLDER_MEASURES).isNotNull(),
+    }
+    return (
+        fact.groupBy(month_of())
+        .agg(
+            F.count("*").alias("fact_rows"),
+            *[F.count_if(broken).alias(rule) for rule, broken in breaks.items()],
+        )
+        .unpivot(["month", "fact_rows"], list(breaks), "rule", "breaking_rows")
+        .where(F.col("breaking_rows") > 0)
+        .select("month", "rule", "breaking_rows", "fact_rows")
+    )
+
+
+def outdated_lobs(fact: DataFrame, attributes: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Per queue and stored ``lob``, the days and calls for which the hierarchy now gives another.
+
+    Where versions overlap, any of their lines of business is accepted.
+    """
+    keys = ["vq_name", "row_date", "ent_sector", "lob"]
+    days = fact.groupBy(*keys).agg(F.count("*").alias("fact_rows"), *totals("offered"))
+    agrees = F.equal_null("lob", resolve_lob(F.col("lobbucket"), F.col("ent_sector")))
+    return (
+        attach_lob_buckets(days, build_lob_dimension(attributes, rules))
+        .groupBy(*days.columns)
+        .agg(F.bool_or(agrees).alias("up_to_date"))
+        .where(~F.col("up_to_date"))
+        .groupBy("vq_name", "lob")
+        .agg(
+            F.min("row_date").alias("first_day"),
+            F.max("row_date").alias("last_day"),
+            *totals("fact_rows", "offered"),
+        )
+    )
+
+
 def audit_sample(fact: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of fact rows from every month and line of business."""
     rows = fact.select(month_of(), "lob", "row_date", "vq_name", "ent_client", "offered", "handled")

@@ -27,6 +27,11 @@ def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.load_lateness(Tables(spark, data_dir).intervals)
 
 
+def resent_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and calls each day owes to intervals that were delivered more than once."""
+    return source.resent_intervals(Tables(spark, data_dir).intervals)
+
+
 def silent_queue_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of a week or more in which a queue delivered nothing."""
     return source.silent_queue_spells(Tables(spark, data_dir).intervals)
@@ -93,6 +98,17 @@ def definition_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.definition_change_impact(Tables(spark, data_dir).intervals)
 
 
+def fact_rule_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact rows, counted by month, that no refresh could have written."""
+    return fact.fact_rule_breaks(Tables(spark, data_dir).stored_fact)
+
+
+def outdated_lobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queues and days whose stored line of business the hierarchy no longer bears out."""
+    tables = Tables(spark, data_dir)
+    return fact.outdated_lobs(tables.stored_fact, tables.attributes)
+
+
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Ten stored fact rows per month and line of business, for checking by hand."""
     return fact.audit_sample(Tables(spark, data_dir).stored_fact, seed=seed)

@@ -10,7 +10,8 @@ from ringtally.functions.arithmetic import totals
 from ringtally.functions.periods import month_of
 from ringtally.operators import hierarchy
 from ringtally.operators.ranges import coverage_runs, join_effective_dated
-from ringtally.operators.rollup import queue_totals
+from ringtally.operators.rollup import queue_totals, rollup_queue_days
+from ringtally.rules import RULES, Rules
 
 # Why a call gets no line of business, by the number of hurdles that it has cleared.
 UNCLASSIFIED_REASONS = ("unknown_queue", "no_version", "not_eligible", "no_bucket")
@@ -26,13 +27,16 @@ def queue_version_conflicts(attributes: DataFrame) -> DataFrame:
     )
 
 
-def unclassified_traffic(intervals: DataFrame, attributes: DataFrame) -> DataFrame:
+def unclassified_traffic(
+    intervals: DataFrame, attributes: DataFrame, rules: Rules = RULES
+) -> DataFrame:
     """Per queue and reason, the days and calls that get no line of business."""
-    dimension = hierarchy.build_lob_dimension(attributes)
+    dimension = hierarchy.build_lob_dimension(attributes, rules)
+    eligible_or_bucketed = F.when(F.isnull("lobbucket"), 3).otherwise(4)
     hurdles_cleared = [
         attributes.selectExpr("vq_name", f"DATE'{date.min}'", f"DATE'{date.max}'", "1"),
         attributes.select("vq_name", "row_effective_dt", "row_expiration_dt", F.lit(2)),
-        dimension.select("vq_name", "startdate", "enddate", F.nvl2("lobbucket", F.lit(4), F.lit(3))),
+        dimension.select("vq_name", "startdate", "enddate", eligible_or_bucketed),
     ]
     evidence = reduce(DataFrame.union, hurdles_cleared)
     evidence = evidence.toDF("vq_name", "startdate", "enddate", "cleared").distinct()
@@ -56,7 +60,7 @@ def hierarchy_change_impact(intervals: DataFrame, attributes: DataFrame, today:
     """Monthly calls by the organisation that had their queue then, and the one that has it now."""
     timeline = hierarchy.organisation_timeline(attributes)
     now = timeline.where(F.lit(today).between(F.col("startdate"), F.col("enddate")))
-    days = intervals.dropna(subset="row_date").groupBy("vq_name", "row_date").agg(*totals("entered"))
+    days = rollup_queue_days(intervals)
     return (
         join_effective_dated(days, timeline)
         .groupBy(month_of(), F.col("level_1").alias("org_then"), "vq_name")

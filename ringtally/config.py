@@ -1,39 +1,10 @@
-"""The dates on which business definitions changed, and the standard reporting window."""
+"""The dates that the ready-made queries use unless they are given others."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from ringtally.dates import DateWindow
 
-
-@dataclass(frozen=True)
-class Cutovers:
-    """First day of each newer definition. Each is compared with a different date.
-
-    Attributes:
-        offered: Offered calls become answered plus abandoned calls. Compared with the start of
-            the refresh window, so that one refresh never mixes the two formulas.
-        warm_consults: Handle times include warm consultations. Also compared with the start of
-            the refresh window.
-        hierarchy: The organisation was redrawn. Compared with the day on which a queue version
-            took effect, however long the version lasts.
-        ringing_abandons: Hanging up while an agent's phone rings counts as abandoning. Compared
-            with the day of the calls.
-    """
-
-    offered: date = date(2020, 1, 1)
-    warm_consults: date = date(2020, 1, 1)
-    hierarchy: date = date(2020, 5, 24)
-    ringing_abandons: date = date(2022, 7, 1)
-
-
-CUTOVERS = Cutovers()
-
-# Expiration date of a queue version that is still in force.
-OPEN_END = date(2099, 12, 31)
-
-# The window that the ready-made queries use unless they are given another.
 REPORTING_WINDOW = DateWindow(date(2020, 1, 1), date(2022, 7, 4))
 
-# The day whose hierarchy the ready-made queries treat as the present one.
+# The day whose hierarchy counts as the present one.
 REPORTING_DAY = date(2022, 9, 30)

@@ -5,115 +5,17 @@ All tests ignore case but not white space, and a null fails them.
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ringtally.functions.cleansing import UNKNOWN
+from ringtally.rules import ANY_VALUE, CUSTOMER_SERVICE, RULES, LobRule, Rules
+from ringtally.sources.schemas import LEVELS
 
-CUSTOMER_SERVICE = "custservc"
 CUSTOMER_SERVICE_SEGMENT = "custsrvc"
 
-# Stands in a rule for "this level is filled in, with whatever value".
-ANY_VALUE = ("*",)
-
-
-@dataclass(frozen=True)
-class LobRule:
-    """Gives ``bucket`` to the queue versions whose levels each hold one of the listed values.
-
-    Values are in lower case. A level without values is not tested.
-    """
-
-    bucket: str
-    level_1: tuple[str, ...]
-    level_2: tuple[str, ...] = ()
-    level_3: tuple[str, ...] = ()
-    level_4: tuple[str, ...] = ()
-
-    def matches(self, levels: Sequence[Column]) -> Column:
-        """Whether the four lower-case levels, from the top, satisfy the rule."""
-        accepted = (self.level_1, self.level_2, self.level_3, self.level_4)
-        tests = [
-            level.isNotNull() if values == ANY_VALUE else level.isin(*values)
-            for level, values in zip(levels, accepted, strict=True)
-            if values
-        ]
-        return reduce(operator.and_, tests)
-
-
-# Lines of business of the organisation as it was before the hierarchy cut-over. First match wins.
-LEGACY_LOB_RULES = (
-    LobRule("pharmacy consultants", ("rx hdp customer service",), level_2=("consulting rx",)),
-    LobRule(CUSTOMER_SERVICE, ("rx hdp customer service",), level_2=ANY_VALUE),
-    LobRule("prior authorization", ("rx prior authorization",)),
-    LobRule("pharmacy help desk", ("rx pharmacy help desk",)),
-    LobRule("specialty", ("rx specialty",)),
-)
-
-# Lines of business of the organisation since the hierarchy cut-over. First match wins.
-CURRENT_LOB_RULES = (
-    LobRule(
-        "pharmacy consultants",
-        level_1=("rx hdp customer service", "rx home delivery pharmacy"),
-        level_2=("assist & consult", "consulting pharmacist"),
-        level_3=("rph",),
-    ),
-    LobRule(
-        "assist & escalation",
-        level_1=("rx hdp customer service",),
-        level_2=("assist & consult",),
-        level_3=ANY_VALUE,
-    ),
-    LobRule(
-        "assist & escalation",
-        level_1=("rx hdp customer service",),
-        level_2=("assist & escalation",),
-        level_3=("assist", "escalation"),
-    ),
-    LobRule(
-        "assist & escalation",
-        level_1=("rx hdp customer service",),
-        level_3=("assist & escalation",),
-        level_4=("assist", "escalation"),
-    ),
-    LobRule(
-        "assist & escalation",
-        level_1=("rx pbm customer service", "rx pharmacy customer service"),
-        level_2=("assist & escalation",),
-        level_3=("assist_domestic", "escalation_domestic"),
-    ),
-    LobRule("home delivery pharmacy", ("rx home delivery pharmacy",), level_3=("capital rx",)),
-    LobRule(
-        CUSTOMER_SERVICE,
-        level_1=(
-            "rx hdp customer service",
-            "rx pbm customer service",
-            "rx pharmacy customer service",
-            "rx prior auth member",
-            "rx pbm prior auth member",
-        ),
-    ),
-    LobRule("pharmacy help desk", ("rx pharmacy help desk", "rx pbm pharmacy help desk")),
-    LobRule("prior authorization", ("rx prior authorization",)),
-    LobRule("specialty", ("rx specialty",)),
-)
-
-LOB_BUCKETS = tuple(sorted({rule.bucket for rule in LEGACY_LOB_RULES + CURRENT_LOB_RULES}))
-
-# Words in a queue's name that give away its function, by priority.
-FUNCTION_WORDS = (
-    "pharmhelpdesk",
-    "consultpharm",
-    "custsrvc",
-    "priorauthmember",
-    "priorauth",
-    "homedelivery",
-    "specialty",
-)
-
 # Queue names end in a suffix such as "_ENG", which is not searched for function words.
 NAME_SUFFIX_LENGTH = 4
 
@@ -121,18 +23,26 @@ NAME_SUFFIX_LENGTH = 4
 def contains_any(text: Column, *words: str) -> Column:
     """Whether the text, in any case, contains one of the lower-case words."""
     folded = F.lower(text)
-    return reduce(operator.or_, [folded.contains(word) for word in words])
+    return reduce(operator.or_, [folded.contains(word) for word in words], F.lit(False))
 
 
-def in_ruled_organisation(rules: Sequence[LobRule]) -> Column:
+def in_ruled_organisation(lob_rules: Sequence[LobRule]) -> Column:
     """Whether some rule speaks of the version's ``level_1``."""
-    return F.lower("level_1").isin(sorted({name for rule in rules for name in rule.level_1}))
+    return F.lower("level_1").isin(sorted({name for rule in lob_rules for name in rule.level_1}))
+
+
+def _satisfies(rule: LobRule) -> Column:
+    tests = [
+        F.isnotnull(level) if values == ANY_VALUE else F.lower(level).isin(*values)
+        for level in LEVELS
+        if (values := getattr(rule, level))
+    ]
+    return reduce(operator.and_, tests)
 
 
-def classify_lob(rules: Sequence[LobRule]) -> Column:
+def classify_lob(lob_rules: Sequence[LobRule]) -> Column:
     """The bucket of the first rule that ``level_1`` to ``level_4`` satisfy, or null."""
-    levels = [F.lower(f"level_{depth}") for depth in (1, 2, 3, 4)]
-    return F.coalesce(*[F.when(rule.matches(levels), rule.bucket) for rule in rules])
+    return F.coalesce(*[F.when(_satisfies(rule), rule.bucket) for rule in lob_rules])
 
 
 def resolve_lob(bucket: Column, sector: Column) -> Column:
@@ -155,7 +65,8 @@ def lob_columns() -> dict[str, Column]:
     }
 
 
-def classify_queue_function(name: Column, fallback: Column) -> Column:
+def classify_queue_function(name: Column, fallback: Column, rules: Rules = RULES) -> Column:
     """The function word of highest priority in the queue's name, or else ``fallback``."""
     stem = F.lower(F.left(name, F.length(name) - NAME_SUFFIX_LENGTH))
-    return F.coalesce(*[F.when(stem.contains(word), word) for word in FUNCTION_WORDS], fallback)
+    found = [F.when(stem.contains(word), word) for word in rules.function_words]
+    return F.coalesce(*found, fallback)

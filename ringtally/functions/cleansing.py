@@ -9,34 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringtally.rules import RULES, Rules
+
 UNKNOWN = "unknown"
 UNASSIGNED = "unassigned"
 
 # Tab, line feed, carriage return and no-break space, which get pasted into client names.
 STRAY_CHARACTERS = "\t\n\r\N{NO-BREAK SPACE}"
 
-# Caller type codes and the labels under which they are reported.
-CALLER_TYPES = {
-    "ph": "pharmacy",
-    "pharmacist": "pharmacy",
-    "rx": "pharmacy",
-    "mm": "member",
-    "pb": "platinum broker",
-    "pv": "provider",
-    "en": "enrollee",
-    "ms": "manager/supervisor",
-    "ba": "administrator",
-    "na": "unknown/other",
-    "ep": "employee",
-    "rp": "representative",
-    "nm": "notamember",
-    "fc": "facility/ancillary",
-    "hs": "hospital",
-}
-
-# Call reasons that have a second spelling, and the spelling that is reported.
-SUBFUNCTION_SPELLINGS = {"benefitseligibility": "benefitsandeligibility"}
-
 
 def is_missing(text: Column) -> Column:
     """Whether the text is null, empty or exactly a dash."""
@@ -58,25 +38,26 @@ def _relabel(text: Column, labels: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.lower(text)), default_unknown(text))
 
 
-def decode_constituent_type(code: Column) -> Column:
+def decode_constituent_type(code: Column, rules: Rules = RULES) -> Column:
     """Turn a caller type code, in any case, into its label. Other values pass through."""
-    return _relabel(code, CALLER_TYPES)
+    return _relabel(code, rules.caller_types)
 
 
-def canonicalize_subfunction(reason: Column) -> Column:
+def canonicalize_subfunction(reason: Column, rules: Rules = RULES) -> Column:
     """Unify the spellings of a call reason. Other values pass through."""
-    return _relabel(reason, SUBFUNCTION_SPELLINGS)
+    return _relabel(reason, rules.subfunction_spellings)
 
 
-def call_attributes() -> dict[str, Column]:
+def call_attributes(rules: Rules = RULES) -> dict[str, Column]:
     """The fact's ten cleaned call attributes, computed from the raw interval columns."""
+    caller_type = F.col("ent_contactconstituenttype")
     return {
         "ent_consortium": default_unknown(F.col("ent_consortium")),
-        "ent_contactconstituenttype": decode_constituent_type(F.col("ent_contactconstituenttype")),
+        "ent_contactconstituenttype": decode_constituent_type(caller_type, rules),
         "ent_function": default_unknown(F.col("ent_function")),
         "ent_language": default_unknown(F.col("ent_language")),
         "ent_programcd": default_unknown(F.col("ent_programcd")),
-        "ent_subfunction": canonicalize_subfunction(F.col("ent_subfunction")),
+        "ent_subfunction": canonicalize_subfunction(F.col("ent_subfunction"), rules),
         "ent_marketsegment": default_unknown(F.col("cagtfn_ent_marketsegment")),
         "orx_cagaccount": default_unknown(F.col("orx_cagaccount")),
         "orx_cagcarrier": default_unknown(F.col("orx_cagcarrier")),

@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.functions.arithmetic import add
+from ringtally.rules import RULES, Rules
 
 # The disjoint bands of quickly answered calls, by the longest wait in each, in seconds.
 QUICK_ANSWER_BANDS = {
@@ -72,35 +72,35 @@ def register_modified_abandoned(spark: SparkSession) -> None:
     )
 
 
-def abandoned_calls(cutovers: Cutovers = CUTOVERS, prefix: str = "") -> Column:
+def abandoned_calls(rules: Rules = RULES, prefix: str = "") -> Column:
     """Abandoned calls on ``row_date``; with the prefix ``consult_``, abandoned consultations."""
     return modified_abandoned(
         F.col(f"{prefix}abandoned"),
         F.col(f"{prefix}abandoned_invite"),
         F.col("row_date"),
-        cutovers.ringing_abandons,
+        rules.ringing_cutover,
     )
 
 
-def offered_calls(as_of: Column, cutovers: Cutovers = CUTOVERS, prefix: str = "") -> Column:
+def offered_calls(as_of: Column, rules: Rules = RULES, prefix: str = "") -> Column:
     """Offered calls; with the prefix ``consult_``, offered consultations.
 
     They used to be all arrivals but the short abandons, and are now answered plus abandoned.
     """
     return versioned_metric(
         as_of,
-        cutovers.offered,
+        rules.offered_cutover,
         before=F.col(f"{prefix}entered") - F.col(f"{prefix}abandoned_short"),
-        after=F.col(f"{prefix}accepted") + abandoned_calls(cutovers, prefix),
+        after=F.col(f"{prefix}accepted") + abandoned_calls(rules, prefix),
     )
 
 
-def volume_measures(as_of: Column, cutovers: Cutovers = CUTOVERS) -> dict[str, Column]:
+def volume_measures(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
     """Calls offered, answered and abandoned, with both terms of the abandonment rate."""
-    offered, abandoned = offered_calls(as_of, cutovers), abandoned_calls(cutovers)
+    offered, abandoned = offered_calls(as_of, rules), abandoned_calls(rules)
     return {
         "offered": offered,
-        "offered_withconsult": offered + offered_calls(as_of, cutovers, prefix="consult_"),
+        "offered_withconsult": offered + offered_calls(as_of, rules, prefix="consult_"),
         "handled": F.col("accepted"),
         "abandoned": abandoned,
         "abandoned_wait_ring": F.col("abandoned_invite"),
@@ -109,7 +109,7 @@ def volume_measures(as_of: Column, cutovers: Cutovers = CUTOVERS) -> dict[str, C
     }
 
 
-def handling_measures(as_of: Column, cutovers: Cutovers = CUTOVERS) -> dict[str, Column]:
+def handling_measures(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
     """Talk, after-call and hold time, both terms of average handle time, holds and transfers.
 
     The three times include warm consultations only from the cut-over on. ``aht_numerator`` always
@@ -118,7 +118,7 @@ def handling_measures(as_of: Column, cutovers: Cutovers = CUTOVERS) -> dict[str,
     own = {"talktime": "engage_time", "acwtime": "wrap_time", "holdtime": "hold_time"}
     with_warm = {name: add(time, f"consult_rcv_warm_{time}") for name, time in own.items()}
     times = {
-        name: versioned_metric(as_of, cutovers.warm_consults, F.col(time), with_warm[name])
+        name: versioned_metric(as_of, rules.warm_consult_cutover, F.col(time), with_warm[name])
         for name, time in own.items()
     }
     return {

@@ -5,55 +5,39 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.arithmetic import add, ratio, total
+from ringtally.functions.arithmetic import ratio, total
 from ringtally.operators.rollup import queue_totals
 from ringtally.sources.folders import checkpointed
 
 # A queue's weekly pattern is blended with that of all queues as if this many calls had shown it.
-SHARED_PATTERN_CALLS = 2000
+SHARED_PATTERN_CALLS = 10_000
 
 # A newer queue's calls are spread over this many weeks, so its first busy day is not the norm.
 MIN_HISTORY_WEEKS = 4
 
+WEEKDAYS = range(7)
+
 
 def volume_forecast(
-    intervals: DataFrame, trained_through: date, horizon_days: int = 28, half_life_weeks: float = 13
+    intervals: DataFrame, trained_through: date, horizon_days: int = 28, half_life_weeks: float = 20
 ) -> DataFrame:
-    """``forecast`` and ``actual`` calls per known queue and day after ``trained_through``.
+    """``actual`` and ``forecast`` calls per known queue and day after ``trained_through``.
 
     A forecast is the queue's weekly level times the weekday's share of the week. Both are averages
     over the whole history in which a week's weight halves every ``half_life_weeks``. Days without
     rows count as 0 through the total weight, so they never have to be generated.
     """
     decay = 0.5 ** (1 / half_life_weeks)
-    age = F.datediff(F.lit(trained_through), "row_date")
-    weighted_calls = F.greatest("entered", F.lit(0)) * F.pow(F.lit(decay), F.floor(age / 7))
-    weekdays = [f"weekday_{number}" for number in range(7)]
-    queues = (
-        queue_totals(intervals, "row_date", "entered")
-        .groupBy("vq_name")
-        .agg(
-            *[
-                total(F.when((age >= 0) & (F.weekday("row_date") == n), weighted_calls)).alias(name)
-                for n, name in enumerate(weekdays)
-            ],
-            ((F.max(age) + 1) / 7).alias("weeks"),
-            F.map_from_entries(
-                F.collect_list(F.when(age.between(-horizon_days, -1), F.struct(-age, "entered")))
-            ).alias("actuals"),
-        )
-        .where(F.col("weeks") > 0)
-        .withColumn("calls", add(*weekdays))
-    )
-    queues = checkpointed(queues)
-    shared_pattern = queues.agg(F.array(*[ratio(F.sum(day), F.sum("calls")) for day in weekdays]))
+    queues = checkpointed(_histories(intervals, trained_through, horizon_days, decay))
+    calls, by_weekday, weekday = F.col("calls"), F.col("by_weekday"), F.weekday("row_date")
 
-    total_weight = (1 - F.pow(F.lit(decay), F.greatest("weeks", F.lit(MIN_HISTORY_WEEKS)))) / (
-        1 - decay
-    )
-    weekday = F.weekday("row_date")
-    blended = F.array(*weekdays)[weekday] + SHARED_PATTERN_CALLS * shared_pattern.scalar()[weekday]
-    share = blended / (F.col("calls") + SHARED_PATTERN_CALLS)
+    weeks = F.greatest("weeks", F.lit(MIN_HISTORY_WEEKS))
+    weekly_level = calls * (1 - decay) / (1 - F.pow(decay, weeks))
+    shared_pattern = queues.agg(
+        F.array(*[ratio(F.sum(by_weekday[day]), F.sum(calls)) for day in WEEKDAYS])
+    ).scalar()
+    blended = by_weekday[weekday] + SHARED_PATTERN_CALLS * shared_pattern[weekday]
+    share = blended / (calls + SHARED_PATTERN_CALLS)
     return (
         queues.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .withColumn("row_date", F.date_add(F.lit(trained_through), "ahead"))
@@ -61,6 +45,27 @@ def volume_forecast(
             "vq_name",
             "row_date",
             F.coalesce(F.try_element_at("actuals", "ahead"), F.lit(0)).alias("actual"),
-            F.coalesce(F.col("calls") / total_weight * share, F.lit(0.0)).alias("forecast"),
+            F.coalesce(weekly_level * share, F.lit(0.0)).alias("forecast"),
+        )
+    )
+
+
+def _histories(
+    intervals: DataFrame, trained_through: date, horizon_days: int, decay: float
+) -> DataFrame:
+    """One row per known queue: its weighted training calls, and its ``actuals`` by days ahead."""
+    age = F.datediff(F.lit(trained_through), "row_date")
+    weighted = F.when(age >= 0, F.greatest("entered", F.lit(0)) * F.pow(decay, F.floor(age / 7)))
+    by_weekday = [total(F.when(F.weekday("row_date") == day, weighted)) for day in WEEKDAYS]
+    in_horizon = F.when(age.between(-horizon_days, -1), F.struct(-age, "entered"))
+    return (
+        queue_totals(intervals, "row_date", "entered")
+        .groupBy("vq_name")
+        .agg(
+            total(weighted).alias("calls"),
+            F.array(*by_weekday).alias("by_weekday"),
+            ((F.max(age) + 1) / 7).alias("weeks"),
+            F.map_from_entries(F.collect_list(in_horizon)).alias("actuals"),
         )
+        .where(F.col("weeks") > 0)
     )

@@ -44,7 +44,10 @@ def handle_time_model(fact: DataFrame, scored_from: date) -> DataFrame:
             weightCol="calls", regParam=PRIOR_CALLS / calls, standardization=False, maxIter=30
         )
         model = learner.fit(training.withColumn("label", F.log("actual_seconds")))
-        actual, fitted = (F.sum(s * F.col("calls")) for s in (F.col("actual_seconds"), F.exp("prediction")))
-        scale = model.transform(training).agg(actual / fitted).first()[0]
+        actual_work = F.sum(F.col("actual_seconds") * F.col("calls"))
+        fitted_work = F.sum(F.exp("prediction") * F.col("calls"))
+        scale = model.transform(training).agg(actual_work / fitted_work).first()[0]
         scored, predicted = model.transform(scored), F.exp("prediction") * scale
-    return scored.select(*ATTRIBUTES, "calls", "actual_seconds", predicted.alias("predicted_seconds"))
+    return scored.select(
+        *ATTRIBUTES, "calls", "actual_seconds", predicted.alias("predicted_seconds")
+    )

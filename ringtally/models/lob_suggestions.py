@@ -1,14 +1,19 @@
-"""Suggesting a queue's line-of-business bucket from what its callers are and what they want."""
+"""Suggesting a queue's line-of-business bucket from who its callers are and what they want.
 
+The model is naive Bayes, which is nothing but counts. Subtracting a queue's own counts gives the
+model trained on all the other queues, so one pass judges every queue without its own label.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import total, totals
-from ringtally.functions.classification import LOB_BUCKETS
 from ringtally.functions.cleansing import call_attributes
 from ringtally.operators.hierarchy import build_lob_dimension
+from ringtally.rules import RULES, Rules
 from ringtally.sources.folders import checkpointed
 
 CLUES = ("ent_function", "ent_subfunction", "ent_contactconstituenttype")
@@ -16,40 +21,41 @@ CLUES = ("ent_function", "ent_subfunction", "ent_contactconstituenttype")
 # Rows of one queue resemble each other, so together they weigh no more than this many would.
 EVIDENCE_ROWS = 20
 
-# Weights are kept as whole multiples of this fraction of a row. A queue's own part can then be
-# taken out of a sum exactly.
+# Weights are whole multiples of this fraction of a row, so that they add and subtract exactly.
 UNITS_PER_ROW = 1000
 
 
-def known_buckets(attributes: DataFrame, day: date) -> DataFrame:
-    """Each classified queue's ``known_bucket`` on a day, the alphabetically first of several."""
-    return (
-        build_lob_dimension(attributes)
+def suggest_queue_lob(
+    intervals: DataFrame, attributes: DataFrame, day: date, rules: Rules = RULES
+) -> DataFrame:
+    """Each queue's ``known_bucket`` on a day, and the ``suggested_bucket`` of its traffic.
+
+    The suggestion is null only if no other queue has a known bucket.
+    """
+    known = (
+        build_lob_dimension(attributes, rules)
         .where(F.lit(day).between(F.col("startdate"), F.col("enddate")))
         .groupBy("vq_name")
         .agg(F.min("lobbucket").alias("known_bucket"))
     )
+    counts = checkpointed(_clue_counts(intervals, rules))
+    queues = checkpointed(
+        counts.where(F.col("clue") == CLUES[0])
+        .groupBy("vq_name")
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("evidence", F.least("rows", F.lit(EVIDENCE_ROWS)) * UNITS_PER_ROW)
+        .join(known, "vq_name", "left")
+    )
+    clues = counts.join(queues, "vq_name").withColumn(
+        "weight", F.ceil(F.col("evidence") * F.col("count") / F.col("rows"))
+    )
+    return _likeliest_bucket(clues, queues, rules.lob_buckets)
 
 
-def _per_bucket(amount: Column) -> Column:
-    """An aggregate: the amount's total for each bucket, in the order of ``LOB_BUCKETS``."""
-    return F.array(*[total(F.when(F.col("known_bucket") == b, amount)) for b in LOB_BUCKETS])
-
-
-def _from_others(per_bucket: str, bucket: str, own: Column) -> Column:
-    """A bucket's total without the part that the row's own queue put in."""
-    own_part = F.when(F.col("known_bucket") == bucket, own).otherwise(0)
-    return F.col(per_bucket)[LOB_BUCKETS.index(bucket)] - own_part
-
-
-def suggest_queue_lob(intervals: DataFrame, attributes: DataFrame, day: date) -> DataFrame:
-    """Each queue's ``known_bucket`` and the ``suggested_bucket`` that its traffic points to.
-
-    The model is naive Bayes, which is nothing but counts. Subtracting a queue's own counts gives
-    the model trained on all other queues, so one pass judges every queue without its own label.
-    """
-    cleaned = {name: value for name, value in call_attributes().items() if name in CLUES}
-    counts = checkpointed(
+def _clue_counts(intervals: DataFrame, rules: Rules) -> DataFrame:
+    """Rows per queue, ``clue`` and cleaned ``value``."""
+    cleaned = {name: value for name, value in call_attributes(rules).items() if name in CLUES}
+    return (
         intervals.dropna(subset="vq_name")
         .groupBy("vq_name", *CLUES)
         .count()
@@ -58,38 +64,35 @@ def suggest_queue_lob(intervals: DataFrame, attributes: DataFrame, day: date) ->
         .groupBy("vq_name", "clue", F.lower("value").alias("value"))
         .agg(*totals("count"))
     )
-    queues = checkpointed(
-        counts.groupBy("vq_name")
-        .agg((F.sum("count") / len(CLUES)).cast("long").alias("rows"))
-        .withColumn("evidence", F.least("rows", F.lit(EVIDENCE_ROWS)) * UNITS_PER_ROW)
-        .join(known_buckets(attributes, day), "vq_name", "left")
-    )
-    weight, evidence = F.col("weight"), F.col("evidence")
-    clues = counts.join(queues, "vq_name").withColumn(
-        "weight", F.ceil(F.col("count") / F.col("rows") * evidence)
-    )
+
+
+def _likeliest_bucket(clues: DataFrame, queues: DataFrame, buckets: Sequence[str]) -> DataFrame:
+    weight, evidence, label = F.col("weight"), F.col("evidence"), F.col("known_bucket")
+
+    def per_bucket(amount: Column | int) -> Column:
+        return F.array(*[total(F.when(label == bucket, amount)) for bucket in buckets])
+
     values = clues.groupBy("clue", "value").agg(
-        _per_bucket(weight).alias("value_weights"), F.sum(weight).alias("overall_weight")
+        per_bucket(weight).alias("bucket_weights"), F.sum(weight).alias("overall_weight")
     )
-    all_evidence, bucket_evidence, bucket_queues = queues.agg(
-        total(evidence), _per_bucket(evidence), _per_bucket(F.lit(1))
+    overall_evidence, bucket_evidence, bucket_queues = queues.agg(
+        total(evidence), per_bucket(evidence), per_bucket(1)
     ).first()
 
-    def candidate(bucket: str) -> Column:
+    def candidate(index: int, bucket: str) -> Column:
+        own = F.when(label == bucket, 1).otherwise(0)
+        seen = F.col("bucket_weights")[index] - own * weight
+        among = bucket_evidence[index] - own * evidence
+        peers = bucket_queues[index] - own
         # Each bucket gets one more queue's worth of the overall mix, so no value is impossible.
-        smoothing = EVIDENCE_ROWS * UNITS_PER_ROW
-        seen = _from_others("value_weights", bucket, weight)
-        chance = (seen + smoothing * F.col("overall_weight") / all_evidence) / (
-            _from_others("bucket_evidence", bucket, evidence) + smoothing
-        )
-        peers = _from_others("bucket_queues", bucket, F.lit(1))
+        extra = EVIDENCE_ROWS * UNITS_PER_ROW
+        chance = (seen + extra * F.col("overall_weight") / overall_evidence) / (among + extra)
         score = F.log(peers) * UNITS_PER_ROW + F.sum(F.floor(weight * F.log(chance)))
-        return F.when(peers > 0, F.struct(score, F.lit(bucket).alias("bucket")))
+        return F.when(peers > 0, F.struct(score.alias("score"), F.lit(bucket).alias("bucket")))
 
+    best = F.array_max(F.array(*[candidate(index, name) for index, name in enumerate(buckets)]))
     return (
         clues.join(values, ["clue", "value"])
-        .withColumns({"bucket_evidence": F.lit(bucket_evidence), "bucket_queues": F.lit(bucket_queues)})
-        .groupBy("vq_name", "known_bucket", "bucket_queues")
-        .agg(F.greatest(*map(candidate, LOB_BUCKETS))["bucket"].alias("suggested_bucket"))
-        .drop("bucket_queues")
+        .groupBy("vq_name", "known_bucket")
+        .agg(best["bucket"].alias("suggested_bucket"))
     )

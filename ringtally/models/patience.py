@@ -6,25 +6,26 @@ this long".
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.arithmetic import add, ratio, totals
+from ringtally.functions.arithmetic import add, ratio
 from ringtally.sources.schemas import ANSWER_BANDS
 
 CURVE_SECONDS = (5, 10, 20, 30, 45, 60, 90, 180, 360)
 
-# The wait, in seconds, that stands for each band of calls answered after more than 10 seconds.
-TYPICAL_WAITS = {
-    "ans_11_to_20": 15,
-    "ans_21_to_30": 25,
-    "ans_31_to_45": 37,
-    "ans_46_to_60": 52,
-    "ans_61_to_90": 74,
-    "ans_91_to_180": 127,
-    "ans_181_to_360": 240,
-    "ans_360_and_above": 450,
+# The waits, in seconds, of calls answered after more than 10. The last band's end is nominal.
+SLOW_ANSWER_BANDS = {
+    "ans_11_to_20": (10, 20),
+    "ans_21_to_30": (20, 30),
+    "ans_31_to_45": (30, 45),
+    "ans_46_to_60": (45, 60),
+    "ans_61_to_90": (60, 90),
+    "ans_91_to_180": (90, 180),
+    "ans_181_to_360": (180, 360),
+    "ans_360_and_above": (360, 720),
 }
 
 # Hang-ups are counted for the first 5 seconds and the next 5. Of later ones, only the total wait.
@@ -38,38 +39,73 @@ def _not_negative(amount: Column) -> Column:
     return F.greatest(amount, F.lit(0))
 
 
+def _outcomes(intervals: DataFrame) -> DataFrame:
+    """Per queue, the calls in each band, and how many were still waiting after 0, 5 and 10 s."""
+    # One band holds the answers of both steps. They are shared out by the callers waiting in each.
+    halfway = add("after_10", "abn_5_to_10") + F.col("ans_0_to_10") / 2
+    second_step_share = add(halfway, "after_10") / add("calls", 2 * halfway, "after_10")
+    second_step_answers = F.col("ans_0_to_10") * second_step_share
+    return (
+        intervals.dropna(subset=["vq_name", *COUNTERS])
+        .groupBy("vq_name")
+        .agg(*[_not_negative(F.sum(name)).alias(name) for name in COUNTERS])
+        .withColumns(
+            {
+                "ans_91_to_180": _not_negative(F.col("accepted") - add(*ANSWER_BANDS)),
+                "abn_5_to_10": _not_negative(F.col("abandoned") - add("abandoned_short", "abn_10")),
+            }
+        )
+        .withColumn("after_10", add("abn_10", *SLOW_ANSWER_BANDS))
+        .withColumn("calls", add("after_10", "abandoned_short", "abn_5_to_10", "ans_0_to_10"))
+        .where(F.col("calls") > 0)
+        .withColumn("after_5", add("after_10", "abn_5_to_10", second_step_answers))
+    )
+
+
+def _waited_in_step(at_start: Column, at_end: Column) -> Column:
+    """Seconds waited during a step in which the number of callers fell at a steady rate."""
+    mean_callers = ratio(at_start - at_end, F.log(ratio(at_start, at_end)))
+    return STEP_SECONDS * F.coalesce(mean_callers, (at_start + at_end) / 2)
+
+
+def _waited_in_tail(into_band: Callable[[int], Column | float]) -> Column:
+    """Seconds waited beyond the tenth, given how far into a band of some width its answers came."""
+    hang_ups_until_then = add(
+        F.col("abandoned_short") * 0.5 * STEP_SECONDS,
+        F.col("abn_5_to_10") * 1.5 * STEP_SECONDS,
+        F.col("abn_10") * TAIL_FROM_SECONDS,
+    )
+    return add(
+        F.greatest(F.col("abandoned_time") - hang_ups_until_then, "abn_10"),
+        *[
+            F.col(band) * (low - TAIL_FROM_SECONDS + into_band(high - low))
+            for band, (low, high) in SLOW_ANSWER_BANDS.items()
+        ],
+    )
+
+
 def hang_up_rates(intervals: DataFrame) -> DataFrame:
     """Per queue, hang-ups per second waited: in the first 5 seconds, the next 5, and later.
 
     Rows that lack one of the counters are left out. A rate is null if nobody waited that long.
     """
-    sums = intervals.dropna(subset=["vq_name", *COUNTERS]).groupBy("vq_name").agg(*totals(*COUNTERS))
-    counts = sums.withColumns({name: _not_negative(F.col(name)) for name in COUNTERS}).withColumns(
-        {
-            "ans_91_to_180": _not_negative(F.col("accepted") - add(*ANSWER_BANDS)),
-            "abn_5_to_10": _not_negative(F.col("abandoned") - add("abandoned_short", "abn_10")),
-        }
-    )
-    first, second, later = F.col("abandoned_short"), F.col("abn_5_to_10"), F.col("abn_10")
-
-    # A call that ends within a step is taken to have lasted half of it.
-    quick_answers = F.col("ans_0_to_10")
-    long_waiters = add(later, *TYPICAL_WAITS)
-    first_wait = (long_waiters + second + first / 2 + quick_answers * 3 / 4) * STEP_SECONDS
-    second_wait = (long_waiters + second / 2 + quick_answers / 4) * STEP_SECONDS
-    before_tail = (first / 2 + second * 3 / 2) * STEP_SECONDS + later * TAIL_FROM_SECONDS
-    later_wait = add(
-        F.greatest(F.col("abandoned_time") - before_tail, later),
-        *[F.col(band) * (wait - TAIL_FROM_SECONDS) for band, wait in TYPICAL_WAITS.items()],
+    calls, after_5, after_10, stay = map(F.col, ("calls", "after_5", "after_10", "stay"))
+    # The middles of the bands give a first mean stay. The shorter it is, the more a band's answers
+    # crowd towards its start, as in a truncated exponential distribution.
+    first_guess = _waited_in_tail(lambda width: width / 2)
+    refined = _waited_in_tail(lambda width: stay - width / F.expm1(width / stay))
+    return (
+        _outcomes(intervals)
+        .withColumn("stay", ratio(first_guess, after_10))
+        .select(
+            "vq_name",
+            calls,
+            add("abandoned_short", "abn_5_to_10", "abn_10").alias("abandoned"),
+            ratio("abandoned_short", _waited_in_step(calls, after_5)).alias("first_rate"),
+            ratio("abn_5_to_10", _waited_in_step(after_5, after_10)).alias("second_rate"),
+            ratio("abn_10", refined).alias("later_rate"),
+        )
     )
-    return counts.select(
-        "vq_name",
-        add(first, second, quick_answers, long_waiters).alias("calls"),
-        add(first, second, later).alias("abandoned"),
-        ratio(first, first_wait).alias("first_rate"),
-        ratio(second, second_wait).alias("second_rate"),
-        ratio(later, later_wait).alias("later_rate"),
-    ).where(F.col("calls") > 0)
 
 
 def caller_patience_curves(intervals: DataFrame) -> DataFrame:

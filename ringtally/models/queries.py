@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally.config import REPORTING_DAY
-from ringtally.models import abandonment, forecast, handle_time, lob_suggestions, patience, queue_shapes
+from ringtally.models import (
+    abandonment,
+    forecast,
+    handle_time,
+    lob_suggestions,
+    patience,
+    queue_shapes,
+)
 from ringtally.sources.scans import Tables
 
 

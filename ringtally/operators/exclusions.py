@@ -8,41 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.classification import contains_any
+from ringtally.rules import RULES, Rules
 
-# Parts of a queue name, or of its organisation's name, that decide whether it is reported.
-EXCLUDED_NAME_PARTS = ("xf", "sharedivr")
-EXCEPTED_NAME_PART = "xfr"
-EXCEPTED_ORGANISATION_PART = "rx"
 
-
-def queue_exceptions(attributes: DataFrame) -> DataFrame:
+def queue_exceptions(attributes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per transfer queue that is let back in, with the last day that it is listed."""
     return (
-        attributes.where(contains_any(F.col("vq_name"), EXCEPTED_NAME_PART))
-        .where(contains_any(F.col("level_1"), EXCEPTED_ORGANISATION_PART))
+        attributes.where(contains_any(F.col("vq_name"), rules.excepted_name_part))
+        .where(contains_any(F.col("level_1"), rules.excepted_organisation_part))
         .groupBy("vq_name")
         .agg(F.max("row_expiration_dt").alias("excepted_until"))
     )
 
 
-def attach_queue_status(rows: DataFrame, attributes: DataFrame, as_of: Column) -> DataFrame:
+def attach_queue_status(
+    rows: DataFrame, attributes: DataFrame, as_of: Column, rules: Rules = RULES
+) -> DataFrame:
     """Add ``status``: ``plain``, ``excepted`` or, also for a null name, ``excluded``.
 
     An exception counts if it has not expired before ``as_of``, the start of the refresh window.
     """
     status = (
-        F.when(~contains_any(F.col("vq_name"), *EXCLUDED_NAME_PARTS), "plain")
+        F.when(F.isnull("vq_name"), "excluded")
+        .when(~contains_any(F.col("vq_name"), *rules.excluded_name_parts), "plain")
         .when(F.col("excepted_until") >= as_of, "excepted")
         .otherwise("excluded")
     )
     return (
-        rows.join(queue_exceptions(attributes), "vq_name", "left")
+        rows.join(queue_exceptions(attributes, rules), "vq_name", "left")
         .withColumn("status", status)
         .drop("excepted_until")
     )
 
 
-def exclude_unless_excepted(rows: DataFrame, attributes: DataFrame, as_of: Column) -> DataFrame:
+def exclude_unless_excepted(
+    rows: DataFrame, attributes: DataFrame, as_of: Column, rules: Rules = RULES
+) -> DataFrame:
     """Keep the rows of plain and excepted queues, each exactly once."""
-    with_status = attach_queue_status(rows, attributes, as_of)
+    with_status = attach_queue_status(rows, attributes, as_of, rules)
     return with_status.where(F.col("status") != "excluded").drop("status")

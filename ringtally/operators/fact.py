@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import DateWindow
 from ringtally.functions import classification, cleansing, metrics
 from ringtally.operators.exclusions import exclude_unless_excepted
 from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
+from ringtally.rules import RULES, Rules
 from ringtally.sources.scans import conform
 from ringtally.sources.schemas import DAILY_FACT, PLACEHOLDER_MEASURES
 
@@ -26,29 +26,30 @@ CASELESS_COLUMNS = ("vq_name", "ent_client", "or_ent_client", "cagtfn_ent_client
 
 
 def filter_positive_offered(
-    rollup: DataFrame, as_of: Column, cutovers: Cutovers = CUTOVERS
+    rollup: DataFrame, as_of: Column, rules: Rules = RULES
 ) -> DataFrame:
     """Keep the rolled-up rows with calls offered. Consultations alone do not keep a row."""
-    return rollup.where(metrics.offered_calls(as_of, cutovers) > 0)
+    return rollup.where(metrics.offered_calls(as_of, rules) > 0)
 
 
 def project_fact_columns(
-    classified: DataFrame, as_of: Column, use_original_client: Column, cutovers: Cutovers = CUTOVERS
+    classified: DataFrame, as_of: Column, use_original_client: Column, rules: Rules = RULES
 ) -> DataFrame:
     """Turn rolled-up rows with a ``lobbucket`` into the fact columns that vary from row to row."""
     queue = F.col("vq_name")
+    function = classification.classify_queue_function(queue, F.col("ent_function"), rules)
     columns = {
         "row_date": F.col("row_date"),
         "vq_name": queue,
         "ent_sector": F.col("ent_sector"),
-        "ent_function_vq": classification.classify_queue_function(queue, F.col("ent_function")),
+        "ent_function_vq": function,
         **classification.lob_columns(),
         **cleansing.client_columns(
             F.col("ent_client"), F.col("cagtfn_ent_client"), use_original_client
         ),
-        **cleansing.call_attributes(),
-        **metrics.volume_measures(as_of, cutovers),
-        **metrics.handling_measures(as_of, cutovers),
+        **cleansing.call_attributes(rules),
+        **metrics.volume_measures(as_of, rules),
+        **metrics.handling_measures(as_of, rules),
         **metrics.wait_measures(),
     }
     return classified.select(*columns.values()).toDF(*columns)
@@ -93,7 +94,7 @@ def fact_from_rollup(
     as_of: Column,
     use_original_client: Column,
     latest_day: Column,
-    cutovers: Cutovers = CUTOVERS,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Finish rolled-up intervals into fact rows.
 
@@ -104,10 +105,10 @@ def fact_from_rollup(
     does not show collapse into one if their measures are equal too. And client names are scrubbed
     after that step, so the rows that scrubbing makes equal both remain.
     """
-    offered = filter_positive_offered(rollup, as_of, cutovers)
-    reported = exclude_unless_excepted(offered, attributes, as_of)
-    classified = attach_lob_buckets(reported, build_lob_dimension(attributes, cutovers))
-    projected = project_fact_columns(classified, as_of, use_original_client, cutovers)
+    offered = filter_positive_offered(rollup, as_of, rules)
+    reported = exclude_unless_excepted(offered, attributes, as_of, rules)
+    classified = attach_lob_buckets(reported, build_lob_dimension(attributes, rules))
+    projected = project_fact_columns(classified, as_of, use_original_client, rules)
     finished = distinct_fact_rows(projected).withColumns(
         {**cleansing.scrubbed_clients(), "metrictype": F.lit(METRIC_TYPE)}
     )
@@ -119,7 +120,7 @@ def build_daily_fact(
     attributes: DataFrame,
     window: DateWindow,
     use_original_client: bool = False,
-    cutovers: Cutovers = CUTOVERS,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """The 62-column fact for a window, under the definitions in force on its first day."""
     return fact_from_rollup(
@@ -128,5 +129,5 @@ def build_daily_fact(
         as_of=F.lit(window.start),
         use_original_client=F.lit(use_original_client),
         latest_day=source_high_water_mark(intervals),
-        cutovers=cutovers,
+        rules=rules,
     )

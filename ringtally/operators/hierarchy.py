@@ -5,44 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.functions import classification
-from ringtally.functions.classification import LobRule
 from ringtally.operators.ranges import join_effective_dated, merge_ranges, resolve_overlaps
+from ringtally.rules import RULES, LobRule, Rules
 from ringtally.sources.schemas import LEVELS, QUEUE_ATTRIBUTES
 
-# Queues with this word in their name serve agents, not callers, and get no line of business.
-AGENT_HELP_WORD = "assist"
-
 
 def distinct_queue_versions(attributes: DataFrame) -> DataFrame:
     """Each version once, with the number of ``copies`` that the feeding systems delivered."""
     return attributes.groupBy(*QUEUE_ATTRIBUTES.names).agg(F.count("*").alias("copies"))
 
 
-def classify_versions(versions: DataFrame, rules: Sequence[LobRule]) -> DataFrame:
+def _classify(versions: DataFrame, lob_rules: Sequence[LobRule], rules: Rules) -> DataFrame:
     """Keep the versions that are eligible for a line of business and add their ``lobbucket``.
 
     An eligible version that no rule matches stays, with a null bucket.
     """
     eligible = (
         (F.col("included_in_executive_reporting") == 1)
-        & ~classification.contains_any(F.col("vq_name"), AGENT_HELP_WORD)
-        & classification.in_ruled_organisation(rules)
+        & ~classification.contains_any(F.col("vq_name"), rules.agent_help_word)
+        & classification.in_ruled_organisation(lob_rules)
     )
-    return versions.where(eligible).withColumn("lobbucket", classification.classify_lob(rules))
+    return versions.where(eligible).withColumn("lobbucket", classification.classify_lob(lob_rules))
 
 
-def classify_legacy_queues(versions: DataFrame, cutovers: Cutovers = CUTOVERS) -> DataFrame:
+def classify_legacy_queues(versions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Classify the versions that took effect before the organisation was redrawn."""
-    era = versions.where(F.col("row_effective_dt") < F.lit(cutovers.hierarchy))
-    return classify_versions(era, classification.LEGACY_LOB_RULES)
+    era = versions.where(F.col("row_effective_dt") < F.lit(rules.hierarchy_cutover))
+    return _classify(era, rules.legacy_lobs, rules)
 
 
-def classify_current_queues(versions: DataFrame, cutovers: Cutovers = CUTOVERS) -> DataFrame:
+def classify_current_queues(versions: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Classify the versions that took effect since the organisation was redrawn."""
-    era = versions.where(F.col("row_effective_dt") >= F.lit(cutovers.hierarchy))
-    return classify_versions(era, classification.CURRENT_LOB_RULES)
+    era = versions.where(F.col("row_effective_dt") >= F.lit(rules.hierarchy_cutover))
+    return _classify(era, rules.current_lobs, rules)
 
 
 def union_lob_eras(legacy: DataFrame, current: DataFrame) -> DataFrame:
@@ -62,10 +58,10 @@ def union_lob_eras(legacy: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def build_lob_dimension(attributes: DataFrame, cutovers: Cutovers = CUTOVERS) -> DataFrame:
+def build_lob_dimension(attributes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The bucket of each eligible queue version, valid from ``startdate`` to ``enddate``."""
     return union_lob_eras(
-        classify_legacy_queues(attributes, cutovers), classify_current_queues(attributes, cutovers)
+        classify_legacy_queues(attributes, rules), classify_current_queues(attributes, rules)
     )
 
 

@@ -40,8 +40,8 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
         .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
     )
     # Measuring the distance rules out the rare pair whose hashes agree by chance.
-    return pairs.where(F.levenshtein("a.name", "b.name", threshold=1) == 1).select(
-        *[F.col(side)[column].alias(f"{column}_{side}") for column in names.columns for side in "ab"]
+    return pairs.where(F.levenshtein("a.name", "b.name", threshold=1) == 1).selectExpr(
+        *[f"{side}.`{column}` AS `{column}_{side}`" for column in names.columns for side in "ab"]
     )
 
 

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, REPORTING_WINDOW
+from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import ONE_DAY, DateWindow
 from ringtally.functions import classification, cleansing, metrics
 from ringtally.operators import exclusions, fact, hierarchy
-from ringtally.operators.rollup import filter_date_window, rollup_intervals
+from ringtally.operators.rollup import filter_date_window, rollup_intervals, rollup_queue_days
+from ringtally.rules import RULES
 from ringtally.sources.scans import Tables, stage_table
 from ringtally.sources.schemas import DAILY_FACT, PLACEHOLDER_MEASURES
 
@@ -117,7 +118,7 @@ def clean_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offered_and_abandoned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered and abandoned calls per queue and day, under the legacy and the current formula."""
-    days = _under_both_formulas(_queue_days(spark, data_dir), CUTOVERS.offered)
+    days = _under_both_formulas(_queue_days(spark, data_dir), RULES.offered_cutover)
     measures = metrics.volume_measures(F.col("as_of"))
     offered = fact.filter_positive_offered(days, F.col("as_of"))
     return offered.withColumns(measures).select(*QUEUE_DAY, "formula", *measures)
@@ -125,7 +126,7 @@ def offered_and_abandoned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent time, holds and transfers per queue and day, without and with warm consultations."""
-    days = _under_both_formulas(_queue_days(spark, data_dir), CUTOVERS.warm_consults)
+    days = _under_both_formulas(_queue_days(spark, data_dir), RULES.warm_consult_cutover)
     measures = metrics.handling_measures(F.col("as_of"))
     return days.withColumns(measures).select(*QUEUE_DAY, "formula", *measures)
 
@@ -155,7 +156,7 @@ def abandoned_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
                    AS abandoned_consults
         FROM queue_day_counters
         """,
-        args={"cutover": CUTOVERS.ringing_abandons},
+        args={"cutover": RULES.ringing_cutover},
     )
 
 
@@ -164,7 +165,7 @@ def _interval_rows(intervals: DataFrame, *keys: str) -> DataFrame:
 
 
 def _queue_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup_intervals(Tables(spark, data_dir).intervals.dropna(subset="row_date"), QUEUE_DAY)
+    return rollup_queue_days(Tables(spark, data_dir).intervals)
 
 
 def _under_both_formulas(rows: DataFrame, cutover: date) -> DataFrame:

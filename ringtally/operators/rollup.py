@@ -43,6 +43,11 @@ def rollup_intervals(
     return _sums_and_peaks(intervals, keys, sums, peaks)
 
 
+def rollup_queue_days(intervals: DataFrame) -> DataFrame:
+    """:func:`rollup_intervals` per known day and queue, the unnamed queue included."""
+    return rollup_intervals(intervals.dropna(subset="row_date"), ("row_date", "vq_name"))
+
+
 def queue_totals(intervals: DataFrame, per: str, *counters: str) -> DataFrame:
     """Counters per named queue and non-null ``per`` (a day or an interval), nulls as 0."""
     return intervals.dropna(subset=["vq_name", per]).groupBy("vq_name", per).agg(*totals(*counters))

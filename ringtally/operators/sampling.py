@@ -41,5 +41,5 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
         .agg(F.count("*").alias("stratum_rows"))
         .select(F.struct(*strata).alias("_stratum"), "stratum_rows")
     )
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.join(sizes, "_stratum").select(*rows.columns, "stratum_rows", weight.alias("weight"))
+    weight = (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight")
+    return drawn.join(sizes, "_stratum").select(*rows.columns, "stratum_rows", weight)

@@ -8,8 +8,10 @@ def fill_missing_days(daily: DataFrame, key: str, value: str) -> DataFrame:
     """Add a row with ``value`` 0 for each absent ``row_date`` between a key's first and last."""
     next_day = F.lead("row_date").over(Window.partitionBy(key).orderBy("row_date"))
     offset = F.col("_offset")
+    # A fixed count of partitions keeps Spark from merging them by their size before the filling.
     return (
-        daily.withColumn("_absent", F.coalesce(F.datediff(next_day, "row_date") - 1, F.lit(0)))
+        daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, key)
+        .withColumn("_absent", F.coalesce(F.datediff(next_day, "row_date") - 1, F.lit(0)))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_absent")))
         .select(
             key,

@@ -11,8 +11,8 @@ defaulted AS (
 decoded AS (
     SELECT defaulted.* REPLACE (
         coalesce(label, ent_contactconstituenttype) AS ent_contactconstituenttype,
-        if(lower(ent_subfunction) = 'benefitseligibility', 'benefitsandeligibility', ent_subfunction)
-            AS ent_subfunction
+        if(lower(ent_subfunction) = 'benefitseligibility', 'benefitsandeligibility',
+            ent_subfunction) AS ent_subfunction
     )
     FROM defaulted
     LEFT JOIN (${caller_type_labels}) ON code = lower(ent_contactconstituenttype)

@@ -2,7 +2,7 @@
 SELECT
     COLUMNS('^(row_date|lob|vq_|ent_|cagtfn_|orx_|interaction_|media_|group_)'),
     sum(COLUMNS(
-        '^(offered|handled|entered|accepted|hold|transfer_|engage|wrap_|abandoned|abn_|ans_|consult_)'
+        '^(offered|handled|entered|accepted|hold|transfer_|engage|wrap_|ab|ans_|consult_)'
     ))::BIGINT,
     max(COLUMNS('^max_'))
 FROM queue_interval

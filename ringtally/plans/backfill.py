@@ -6,10 +6,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import DateWindow
 from ringtally.operators.fact import fact_from_rollup
 from ringtally.operators.rollup import rollup_intervals
+from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
 
 
@@ -24,7 +24,7 @@ def backfill_history(
     months_per_piece: int = 3,
     max_pieces: int | None = None,
     concurrent_pieces: int = 4,
-    cutovers: Cutovers = CUTOVERS,
+    rules: Rules = RULES,
 ) -> list[DateWindow]:
     """Build the unfinished pieces of a window and return them. Call it again to resume.
 
@@ -52,7 +52,7 @@ def backfill_history(
         as_of=F.lit(window.start),
         use_original_client=F.lit(use_original_client),
         latest_day=F.lit(intervals.agg(F.max("row_date")).first()[0]).cast("date"),
-        cutovers=cutovers,
+        rules=rules,
     )
 
     @inheritable_thread_target(intervals.sparkSession)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import windows_of
 from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.plans.refresh import Mart
+from ringtally.rules import RULES, Rules
 from ringtally.sources.folders import read_if_present
 from ringtally.sources.schemas import fields
 
@@ -30,7 +30,11 @@ def store_mark(mart: Mart, mark: datetime) -> None:
 
 
 def refresh_late_days(
-    intervals: DataFrame, attributes: DataFrame, mart: Mart, cutovers: Cutovers = CUTOVERS
+    intervals: DataFrame,
+    attributes: DataFrame,
+    mart: Mart,
+    use_original_client: bool = False,
+    rules: Rules = RULES,
 ) -> list[date]:
     """Rebuild each day with rows newer than the stored mark, and return those days.
 
@@ -50,9 +54,9 @@ def refresh_late_days(
             rollup_intervals(filter_date_window(intervals, *windows)),
             attributes,
             as_of=F.col("row_date"),
-            use_original_client=F.lit(False),
+            use_original_client=F.lit(use_original_client),
             latest_day=source_high_water_mark(intervals),
-            cutovers=cutovers,
+            rules=rules,
         )
         mart.publish(fact_rows, windows, "late days")
     if latest_arrival:

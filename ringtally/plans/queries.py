@@ -71,7 +71,7 @@ def refresh_restart(
         refresh.refresh_window(intervals, attributes, replace(mart, on_written=fail), window)
     refresh.refresh_window(intervals, attributes, mart, window)
 
-    summary = mart.summary.read().select("row_date", "lob", F.col("offered").alias("summary_offered"))
+    summary = mart.summary.read().selectExpr("row_date", "lob", "offered AS summary_offered")
     both = mart.fact.read().unionByName(summary, allowMissingColumns=True)
     return _tally(both, ["row_date", "lob"], "offered", "handled", "abandoned", "summary_offered")
 
@@ -92,7 +92,7 @@ def replay_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     mart = _copy_of_stored(tables)
     builders = replay.replay_refresh_requests(
-        tables.requests, tables.intervals, tables.attributes, mart, f"{mart.path}/rejected_requests"
+        tables.requests, tables.intervals, tables.attributes, mart
     )
     return (
         _tally(mart.fact.read(), ["row_date", "ent_client"], "offered", "talktime")
@@ -158,7 +158,7 @@ def merge_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and calls per day and verdict, after the source was split into passed and quarantined."""
+    """Rows and calls per day and verdict, once the source is split into passed and quarantined."""
     passed, quarantine = validation.validate_intervals(
         Tables(spark, data_dir).intervals, new_work_folder(spark, "validation")
     )

@@ -1,12 +1,16 @@
 """Merging pending edits into the effective-dated history of the queue hierarchy."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.config import OPEN_END
 from ringtally.sources.folders import write_new
 from ringtally.sources.schemas import LEVELS, QUEUE_ATTRIBUTES
 
+# Expiration date of a version that is still in force.
+OPEN_END = date(2099, 12, 31)
+
 
 def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid edits, and the rejected ones with a ``reason``."""

@@ -1,4 +1,4 @@
-"""The refresh: rebuild a window of the fact from the sources, then the same window of the summary."""
+"""The refresh: rebuild a window of the fact from the sources, then that of the summary."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import DateWindow
 from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.rollup import daily_summary
+from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.schemas import DAILY_FACT, DAILY_SUMMARY
 
@@ -51,6 +51,10 @@ class Mart:
         """
         self.fact.replace_date_range(fact_rows, windows, label)
         self.on_written("fact", label)
+        self.summarise(windows, label)
+
+    def summarise(self, windows: Sequence[DateWindow], label: str) -> None:
+        """Bring the windows of the summary in line with the stored fact."""
         refresh_daily_summary(self.fact.read(windows), self.summary, windows, label)
         self.on_written("summary", label)
 
@@ -68,12 +72,12 @@ def refresh_window(
     mart: Mart,
     window: DateWindow,
     use_original_client: bool = False,
-    cutovers: Cutovers = CUTOVERS,
+    rules: Rules = RULES,
 ) -> None:
     """Rebuild one window of the fact and the summary from the sources.
 
     The outcome does not depend on what the window held before, so running the same call again is
     the way to recover from any failure.
     """
-    fact_rows = build_daily_fact(intervals, attributes, window, use_original_client, cutovers)
+    fact_rows = build_daily_fact(intervals, attributes, window, use_original_client, rules)
     mart.publish(fact_rows, [window], "refresh")

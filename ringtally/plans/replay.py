@@ -6,12 +6,17 @@ a day matters, and each day is built once, with that request's start date and cl
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import windows_of
 from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.plans.refresh import Mart
+from ringtally.rules import RULES, Rules
+from ringtally.sources.folders import read_if_present
+from ringtally.sources.schemas import REFRESH_REQUESTS, fields
+
+REJECTED_REQUESTS = StructType([*REFRESH_REQUESTS, *fields(StringType(), "reason")])
 
 
 def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,7 +31,7 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def last_request_per_day(valid: DataFrame) -> DataFrame:
-    """For each covered ``row_date``, the id, start and client flag of the request that builds it."""
+    """Per covered ``row_date``, the id, start and client flag of the request that builds it."""
     request = F.struct("request_id", "start_date", "use_original_client")
     return (
         valid.withColumn("row_date", F.explode(F.sequence("start_date", "end_date")))
@@ -36,24 +41,29 @@ def last_request_per_day(valid: DataFrame) -> DataFrame:
     )
 
 
+def rejected_requests(mart: Mart) -> DataFrame:
+    """The requests that have been turned down so far, each once, with its ``reason``."""
+    return read_if_present(mart.spark, _rejected_path(mart), REJECTED_REQUESTS)
+
+
 def replay_refresh_requests(
     requests: DataFrame,
     intervals: DataFrame,
     attributes: DataFrame,
     mart: Mart,
-    rejected_path: str,
-    cutovers: Cutovers = CUTOVERS,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Leave the mart as if every valid request had been run in ``request_id`` order.
 
-    The others are listed at ``rejected_path``, a new folder, before the mart is touched. Returns
+    The others are added to :func:`rejected_requests` before either table is touched. Returns
     which request built each day.
     """
     valid, rejected = split_requests(requests)
     builders = last_request_per_day(valid)
     # At most one row per calendar day, however long the backlog.
     windows = windows_of(row.row_date for row in builders.select("row_date").collect())
-    rejected.write.parquet(rejected_path)
+    newly_rejected = rejected.join(rejected_requests(mart), "request_id", "left_anti")
+    newly_rejected.write.mode("append").parquet(_rejected_path(mart))
 
     fact_rows = fact_from_rollup(
         rollup_intervals(filter_date_window(intervals, *windows)).join(builders, "row_date"),
@@ -61,7 +71,11 @@ def replay_refresh_requests(
         as_of=F.col("start_date"),
         use_original_client=F.col("use_original_client") == 1,
         latest_day=source_high_water_mark(intervals),
-        cutovers=cutovers,
+        rules=rules,
     )
     mart.publish(fact_rows, windows, "replay")
     return builders
+
+
+def _rejected_path(mart: Mart) -> str:
+    return f"{mart.path}/rejected_requests"

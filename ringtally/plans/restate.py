@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.config import CUTOVERS, Cutovers
 from ringtally.dates import DateWindow
 from ringtally.functions.cleansing import scrubbed_clients
 from ringtally.operators import hierarchy
 from ringtally.operators.ranges import join_effective_dated
-from ringtally.plans.refresh import Mart, refresh_daily_summary
+from ringtally.plans.refresh import Mart
+from ringtally.rules import RULES, Rules
 
 
 def with_restated_lob(
-    fact: DataFrame, attributes: DataFrame, cutovers: Cutovers = CUTOVERS
+    fact: DataFrame, attributes: DataFrame, rules: Rules = RULES
 ) -> DataFrame:
     """Set ``lob`` to the bucket that the hierarchy now gives each row's queue on its day.
 
@@ -20,22 +20,22 @@ def with_restated_lob(
     line. Of several buckets the alphabetically first is taken, and without any ``lob`` is null, so
     no row is added or lost. Unlike a refresh, this does not split customer service by sector.
     """
-    fully_placed = hierarchy.build_lob_dimension(attributes, cutovers).where(
-        (F.lower("level_2") != hierarchy.AGENT_HELP_WORD) & F.isnotnull("level_3")
+    fully_placed = hierarchy.build_lob_dimension(attributes, rules).where(
+        (F.lower("level_2") != rules.agent_help_word) & F.isnotnull("level_3")
     )
     with_bucket = join_effective_dated(fact, hierarchy.single_bucket_timeline(fully_placed))
     return with_bucket.withColumn("lob", F.col("lobbucket")).drop("lobbucket")
 
 
 def restate_lob(
-    attributes: DataFrame, mart: Mart, window: DateWindow, cutovers: Cutovers = CUTOVERS
+    attributes: DataFrame, mart: Mart, window: DateWindow, rules: Rules = RULES
 ) -> None:
     """Apply :func:`with_restated_lob` to a stored window. No refresh does this on its own."""
-    restated = with_restated_lob(mart.fact.read([window]), attributes, cutovers)
+    restated = with_restated_lob(mart.fact.read([window]), attributes, rules)
     mart.publish(restated, [window], "restate lob")
 
 
 def scrub_stored_clients(mart: Mart, window: DateWindow) -> None:
     """Take stray characters out of the client names in a stored window."""
     mart.fact.update_date_range(window, scrubbed_clients())
-    refresh_daily_summary(mart.fact.read([window]), mart.summary, [window])
+    mart.summarise([window], "scrub clients")

@@ -1 +1 @@
-"""Reports on volume, service, clients and staffing, from the fact or straight from the intervals."""
+"""Reports on volume, service, clients and staffing, from the fact or from the intervals."""

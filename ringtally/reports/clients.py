@@ -32,7 +32,9 @@ def client_monthly_scorecard(fact: DataFrame) -> DataFrame:
     )
 
 
-def service_breach_streaks(fact: DataFrame, target_percent: int = 80, min_days: int = 3) -> DataFrame:
+def service_breach_streaks(
+    fact: DataFrame, target_percent: int = 80, min_days: int = 3
+) -> DataFrame:
     """Runs of a client's reported days below the service-level target.
 
     Days without offered calls neither break nor lengthen a run.
@@ -88,7 +90,8 @@ def account_concentration(fact: DataFrame) -> DataFrame:
         .agg(total("aht_numerator").alias("work_seconds"))
         .where(F.col("work_seconds") > 0)
     )
-    return rank_with_cumulative_share(groups, [F.desc("work_seconds"), *CLIENT_GROUP], "work_seconds")
+    heaviest_first = [F.desc("work_seconds"), *CLIENT_GROUP]
+    return rank_with_cumulative_share(groups, heaviest_first, "work_seconds")
 
 
 def year_over_year(fact: DataFrame) -> DataFrame:

@@ -35,9 +35,12 @@ def estimate_calling_groups(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_wait_quantiles(intervals: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approx_wait_quantiles(
+    intervals: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of the intervals' longest wait before an answer, per queue and year."""
-    waits = F.percentile_approx("max_accepted_time", [p / 100 for p in percents], PERCENTILE_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    waits = F.percentile_approx("max_accepted_time", fractions, PERCENTILE_ACCURACY)
     return (
         intervals.dropna(subset=["row_date", "max_accepted_time"])
         .where(F.col("accepted") > 0)

@@ -118,7 +118,9 @@ def handle_time_mix_shift(fact: DataFrame) -> DataFrame:
     )
 
 
-def answer_percentile_bands(intervals: DataFrame, percents: tuple[int, ...] = (50, 80, 95)) -> DataFrame:
+def answer_percentile_bands(
+    intervals: DataFrame, percents: tuple[int, ...] = (50, 80, 95)
+) -> DataFrame:
     """Per month and queue, the wait band in which each percentile of answered calls falls.
 
     Answered calls that no band accounts for are taken to have waited 91 to 180 seconds.

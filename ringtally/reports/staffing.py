@@ -18,8 +18,8 @@ INTERVAL_SECONDS = 1800
 
 def intraday_profile(intervals: DataFrame) -> DataFrame:
     """Each queue's calls in all 336 half hours of the week, and their share of its total."""
-    week_slot = (iso_weekday("interval_start") - 1) * SLOTS_PER_DAY + half_hour_slot("interval_start")
-    slot = F.col("week_slot")
+    start, slot = F.col("interval_start"), F.col("week_slot")
+    week_slot = (iso_weekday(start) - 1) * SLOTS_PER_DAY + half_hour_slot(start)
     entered = F.coalesce(F.try_element_at("calls", slot), F.lit(0))
     return (
         intervals.dropna(subset=["vq_name", "interval_start"])
@@ -80,18 +80,21 @@ def volume_anomalies(
 
     by_day = Window.partitionBy("vq_name").orderBy("row_date")
     earlier = [F.lag("entered", 7 * (week + 1)).over(by_day) for week in range(weeks)]
+    # Exploding this drops the first weeks, and keeps the sort from being copied into each filter.
+    complete = F.when(F.col("earlier")[weeks - 1].isNotNull(), F.array(F.sort_array("earlier")))
     distances = [F.abs(F.col("history")[week] - F.col("expected")) for week in range(weeks)]
     excess = F.col("entered") - F.col("expected")
     return (
         fill_missing_days(queue_totals(intervals, "row_date", "entered"), "vq_name", "entered")
-        .withColumn("history", F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))))
+        .withColumn("earlier", F.array(*earlier))
+        .withColumn("history", F.explode(complete))
         .withColumn("expected", middle("history"))
         .where(F.abs(excess) > min_calls)
         .withColumn("distances", F.sort_array(F.array(*distances)))
         .withColumn("spread", middle("distances"))
         .where(F.abs(excess) > min_spreads * F.col("spread"))
         .withColumn("direction", F.when(excess > 0, "surge").otherwise("drop"))
-        .drop("history", "distances")
+        .drop("earlier", "history", "distances")
     )
 
 

@@ -7,13 +7,14 @@ from ringtally.functions.arithmetic import ratio, totals
 from ringtally.functions.periods import month_of
 from ringtally.operators.hierarchy import organisation_timeline
 from ringtally.operators.ranges import join_effective_dated
+from ringtally.operators.rollup import rollup_queue_days
 from ringtally.sources.schemas import LEVELS
 
 CALLER_SEGMENTS = ("lob", "ent_language", "ent_contactconstituenttype", "ent_marketsegment")
 
 
 def daily_lob_volumes(fact: DataFrame) -> DataFrame:
-    """Calls offered, handled and abandoned per day and line of business, with its share of the day."""
+    """Calls offered, handled and abandoned per day and line of business, and its daily share."""
     whole_day = F.sum("offered").over(Window.partitionBy("row_date"))
     return (
         fact.groupBy("row_date", "lob")
@@ -29,11 +30,10 @@ def hierarchy_subtotals(intervals: DataFrame, attributes: DataFrame) -> DataFram
     Only one row per month, path and queue is repeated for the five depths.
     """
     calls = totals("entered", "accepted", "abandoned")
-    days = intervals.dropna(subset="row_date").groupBy("vq_name", "row_date").agg(*calls)
     depths = [["month", *LEVELS[:depth]] for depth in range(len(LEVELS) + 1)]
     depth = len(LEVELS) - F.bit_count(F.grouping_id())
     return (
-        join_effective_dated(days, organisation_timeline(attributes))
+        join_effective_dated(rollup_queue_days(intervals), organisation_timeline(attributes))
         .groupBy(month_of(), *LEVELS, "vq_name")
         .agg(*calls)
         .groupingSets(depths, "month", *LEVELS)

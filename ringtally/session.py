@@ -1,4 +1,4 @@
-"""Session settings that suit these jobs. They change speed only; any session gives the same rows."""
+"""Session settings that suit these jobs. They change speed only, never results."""
 
 from collections.abc import Mapping
 

@@ -115,7 +115,8 @@ class DailyTable:
         for load, days in current.items():
             superseded = windows_of(day for day in load.days - days if load.folder(day) in folders)
             if superseded:
-                rows = rows.where((F.col("load") != load.id) | ~within(superseded, self.date_column))
+                outdated = (F.col("load") == load.id) & within(superseded, self.date_column)
+                rows = rows.where(~outdated)
         return rows.where(within(windows, self.date_column)).drop("load", "period")
 
     def replace_date_range(

@@ -12,6 +12,7 @@ from ringtally.functions.arithmetic import totals
 from ringtally.functions.periods import day_of, hour_start, minutes
 from ringtally.operators.hierarchy import build_lob_dimension, single_bucket_timeline
 from ringtally.operators.ranges import join_effective_dated
+from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.folders import new_work_folder, read_if_present, write_new
 from ringtally.sources.schemas import QUEUE_INTERVAL, fields
@@ -40,6 +41,7 @@ class HourlyBoard:
     spark: SparkSession
     path: str
     max_delay_minutes: int = 24 * 60
+    rules: Rules = RULES
 
     def hours(self) -> DataFrame:
         """Calls per hour and bucket so far."""
@@ -57,7 +59,7 @@ class HourlyBoard:
         punctual = F.coalesce(F.col("loaded_at") <= deadline, F.lit(False))
         # Once written, the timeline is not recomputed for each batch, and Spark knows its size
         # when it decides whether to broadcast it.
-        timeline = single_bucket_timeline(build_lob_dimension(attributes))
+        timeline = single_bucket_timeline(build_lob_dimension(attributes, self.rules))
         buckets = write_new(timeline, new_work_folder(self.spark, "bucket-timeline"))
         hours = (
             join_effective_dated(intervals.where(punctual), buckets)
@@ -79,9 +81,9 @@ class HourlyBoard:
         changed = new_totals.withColumns({"day": day_of("hour_start"), "key": key})
         with batches.cached_with_days(changed) as days:
             windows = windows_of(days)
-            kept = self._table.read(windows).withColumn("key", key).join(changed, "key", "left_anti")
-            label = batches.batch_label(batch_id)
-            self._table.replace_date_range(kept.unionByName(changed), windows, label)
+            stored = self._table.read(windows).withColumn("key", key)
+            merged = stored.join(changed, "key", "left_anti").unionByName(changed)
+            self._table.replace_date_range(merged, windows, batches.batch_label(batch_id))
 
     @property
     def _table(self) -> DailyTable:
