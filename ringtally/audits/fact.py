@@ -10,7 +10,7 @@ from ringtally.functions.arithmetic import add, total, totals
 from ringtally.functions.classification import resolve_lob
 from ringtally.functions.cleansing import call_attributes, is_missing, scrubbed_clients
 from ringtally.functions.metrics import offered_calls
-from ringtally.functions.periods import month_of
+from ringtally.functions.periods import date_literal, month_of
 from ringtally.operators.exclusions import attach_queue_status
 from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
@@ -29,7 +29,7 @@ def source_to_fact_reconciliation(
     Calls leave with excluded queues and with rows that offered nothing. They multiply where queue
     versions overlap, and shrink again where equal fact rows collapse.
     """
-    as_of = F.lit(window.start)
+    as_of = date_literal(window.start)
     was_offered = offered_calls(as_of, rules) > 0
     queue_days = (
         rollup_intervals(filter_date_window(intervals, window))

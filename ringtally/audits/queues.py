@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import totals
-from ringtally.functions.periods import month_of
+from ringtally.functions.periods import date_literal, month_of
 from ringtally.operators import hierarchy
 from ringtally.operators.ranges import coverage_runs, join_effective_dated
 from ringtally.operators.rollup import queue_totals, rollup_queue_days
@@ -34,7 +34,7 @@ def unclassified_traffic(
     dimension = hierarchy.build_lob_dimension(attributes, rules)
     eligible_or_bucketed = F.when(F.isnull("lobbucket"), 3).otherwise(4)
     hurdles_cleared = [
-        attributes.selectExpr("vq_name", f"DATE'{date.min}'", f"DATE'{date.max}'", "1"),
+        attributes.select("vq_name", date_literal(date.min), date_literal(date.max), F.lit(1)),
         attributes.select("vq_name", "row_effective_dt", "row_expiration_dt", F.lit(2)),
         dimension.select("vq_name", "startdate", "enddate", eligible_or_bucketed),
     ]

@@ -57,13 +57,20 @@ class DateWindow:
 ALL_TIME = DateWindow(date.min, date.max)
 
 
+def merge_windows(windows: Iterable[DateWindow]) -> list[DateWindow]:
+    """The fewest windows, in order, that hold the same days."""
+    merged: list[DateWindow] = []
+    for window in sorted(windows):
+        if merged and window.start - merged[-1].end <= ONE_DAY:
+            merged[-1] = DateWindow(merged[-1].start, max(merged[-1].end, window.end))
+        else:
+            merged.append(window)
+    return merged
+
+
 def windows_of(days: Iterable[date]) -> list[DateWindow]:
     """The fewest windows that hold exactly the given days."""
-    windows: list[DateWindow] = []
-    for day in sorted(set(days)):
-        extends_last = windows and day - windows[-1].end == ONE_DAY
-        windows.append(DateWindow(windows.pop().start if extends_last else day, day))
-    return windows
+    return merge_windows(DateWindow(day, day) for day in days)
 
 
 def parse_date(text: str) -> date:

@@ -27,6 +27,9 @@ QUICK_ANSWER_BANDS = {
 }
 PUBLISHED_ANSWER_LIMITS = (10, 20, 30, 60, 90)
 
+# The kinds of agent time and their counters. Each has a twin for warm consultations received.
+AGENT_TIMES = {"talktime": "engage_time", "acwtime": "wrap_time", "holdtime": "hold_time"}
+
 # Measures that are a counter under its reporting name.
 HANDLING_COUNTS = {
     "hold_calls": "hold",
@@ -95,36 +98,63 @@ def offered_calls(as_of: Column, rules: Rules = RULES, prefix: str = "") -> Colu
     )
 
 
+def offered_with_consults(as_of: Column, rules: Rules = RULES) -> Column:
+    """Offered calls and consultations together, both under the same formula."""
+    return offered_calls(as_of, rules) + offered_calls(as_of, rules, prefix="consult_")
+
+
+def abandonment_metrics(rules: Rules = RULES) -> dict[str, Column]:
+    """Abandoned calls under both of their names, and those lost while ringing, whatever the day."""
+    abandoned = abandoned_calls(rules)
+    return {
+        "abandoned": abandoned,
+        "abandoned_wait_ring": F.col("abandoned_invite"),
+        "abncalls": abandoned,
+    }
+
+
 def volume_measures(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
     """Calls offered, answered and abandoned, with both terms of the abandonment rate."""
-    offered, abandoned = offered_calls(as_of, rules), abandoned_calls(rules)
+    offered = offered_calls(as_of, rules)
     return {
         "offered": offered,
-        "offered_withconsult": offered + offered_calls(as_of, rules, prefix="consult_"),
+        "offered_withconsult": offered_with_consults(as_of, rules),
         "handled": F.col("accepted"),
-        "abandoned": abandoned,
-        "abandoned_wait_ring": F.col("abandoned_invite"),
-        "abncalls": abandoned,
+        **abandonment_metrics(rules),
         "offered_abr_denominator": offered,
     }
 
 
-def handling_measures(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
-    """Talk, after-call and hold time, both terms of average handle time, holds and transfers.
+def _with_warm_consults(counter: str) -> Column:
+    return add(counter, f"consult_rcv_warm_{counter}")
 
-    The three times include warm consultations only from the cut-over on. ``aht_numerator`` always
-    does, so under the older definition it is more than their sum.
-    """
-    own = {"talktime": "engage_time", "acwtime": "wrap_time", "holdtime": "hold_time"}
-    with_warm = {name: add(time, f"consult_rcv_warm_{time}") for name, time in own.items()}
-    times = {
-        name: versioned_metric(as_of, rules.warm_consult_cutover, F.col(time), with_warm[name])
-        for name, time in own.items()
+
+def handle_times(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
+    """Talk, after-call and hold time, which include warm consultations from the cut-over on."""
+    cutover = rules.warm_consult_cutover
+    return {
+        name: versioned_metric(as_of, cutover, F.col(counter), _with_warm_consults(counter))
+        for name, counter in AGENT_TIMES.items()
     }
+
+
+def aht_components() -> dict[str, Column]:
+    """Both terms of average handle time.
+
+    Warm consultations always count here, so under the older definition the numerator is more than
+    the sum of the :func:`handle_times`.
+    """
     return {
-        **times,
-        "aht_numerator": add(*with_warm.values()),
+        "aht_numerator": add(*map(_with_warm_consults, AGENT_TIMES.values())),
         "aht_denominator": F.col("accepted"),
+    }
+
+
+def handling_measures(as_of: Column, rules: Rules = RULES) -> dict[str, Column]:
+    """What agents did with the calls: time spent, holds and transfers."""
+    return {
+        **handle_times(as_of, rules),
+        **aht_components(),
         **{name: F.col(counter) for name, counter in HANDLING_COUNTS.items()},
     }
 
@@ -139,10 +169,15 @@ def cumulative_answer_bands() -> dict[str, Column]:
     }
 
 
+def answered_after_3_minutes() -> Column:
+    """Calls in the two slowest bands."""
+    return add("ans_181_to_360", "ans_360_and_above")
+
+
 def wait_measures() -> dict[str, Column]:
     """How long callers waited for an answer or before hanging up."""
     return {
         **cumulative_answer_bands(),
-        "ans_after_3mins": add("ans_181_to_360", "ans_360_and_above"),
+        "ans_after_3mins": answered_after_3_minutes(),
         **{name: F.col(counter) for name, counter in WAIT_COUNTS.items()},
     }

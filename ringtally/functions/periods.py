@@ -5,6 +5,7 @@ session's time zone and its daylight-saving gaps cannot move a call into another
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from ringtally.functions.arithmetic import as_column
 SLOTS_PER_DAY = 48
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date that may be null or lie at either end of the calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def within(windows: Sequence[DateWindow], column: str = "row_date") -> Column:
     """Whether the date lies in one of the windows, in a form that reaches the file scan."""
     ranges = [f"`{column}` BETWEEN DATE'{w.start}' AND DATE'{w.end}'" for w in windows]

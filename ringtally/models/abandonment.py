@@ -11,7 +11,7 @@ from ringtally.functions.arithmetic import totals
 from ringtally.functions.periods import day_of, iso_weekday
 from ringtally.models.features import hash_categories
 from ringtally.operators.rollup import queue_totals
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 # Strength of the pull of every effect towards zero, against the log loss summed over all calls.
 PENALTY = 20.0
@@ -41,7 +41,7 @@ def abandon_risk(intervals: DataFrame, scored_from: date) -> DataFrame:
     )
     is_scored = day_of("interval_start") >= F.lit(scored_from)
     scored = described.where(is_scored)
-    cells = checkpointed(
+    cells = materialized(
         described.where(~is_scored)
         .groupBy("vq_name", "weekday", "hour", "load")
         .agg(*totals("entered", "abandoned"))

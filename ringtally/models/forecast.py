@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import ratio, total
 from ringtally.operators.rollup import queue_totals
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 # A queue's weekly pattern is blended with that of all queues as if this many calls had shown it.
 SHARED_PATTERN_CALLS = 10_000
@@ -28,7 +28,7 @@ def volume_forecast(
     rows count as 0 through the total weight, so they never have to be generated.
     """
     decay = 0.5 ** (1 / half_life_weeks)
-    queues = checkpointed(_histories(intervals, trained_through, horizon_days, decay))
+    queues = materialized(_histories(intervals, trained_through, horizon_days, decay))
     calls, by_weekday, weekday = F.col("calls"), F.col("by_weekday"), F.weekday("row_date")
 
     weeks = F.greatest("weeks", F.lit(MIN_HISTORY_WEEKS))

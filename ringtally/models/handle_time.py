@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import pooled_rate, total
 from ringtally.models.features import hash_categories
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 ATTRIBUTES = ("vq_name", "ent_language", "ent_subfunction")
 
@@ -36,7 +36,7 @@ def handle_time_model(fact: DataFrame, scored_from: date) -> DataFrame:
     timed = fact.where((F.col("aht_numerator") > 0) & (F.col("aht_denominator") > 0))
     is_scored = F.col("row_date") >= F.lit(scored_from)
     scored = _cells(timed.where(is_scored))
-    training = checkpointed(_cells(timed.where(~is_scored)))
+    training = materialized(_cells(timed.where(~is_scored)))
 
     predicted = F.lit(DEFAULT_SECONDS)
     if calls := training.agg(total("calls")).first()[0]:

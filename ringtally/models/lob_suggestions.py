@@ -14,7 +14,7 @@ from ringtally.functions.arithmetic import total, totals
 from ringtally.functions.cleansing import call_attributes
 from ringtally.operators.hierarchy import build_lob_dimension
 from ringtally.rules import RULES, Rules
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 CLUES = ("ent_function", "ent_subfunction", "ent_contactconstituenttype")
 
@@ -38,8 +38,8 @@ def suggest_queue_lob(
         .groupBy("vq_name")
         .agg(F.min("lobbucket").alias("known_bucket"))
     )
-    counts = checkpointed(_clue_counts(intervals, rules))
-    queues = checkpointed(
+    counts = materialized(_clue_counts(intervals, rules))
+    queues = materialized(
         counts.where(F.col("clue") == CLUES[0])
         .groupBy("vq_name")
         .agg(F.sum("count").alias("rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import total, totals
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 HOURS = range(24)
 
@@ -33,7 +33,7 @@ def queue_shape_clusters(
     No cluster is empty; there are fewer only if there are fewer distinct profiles. They are
     numbered in the order of their first queue's name.
     """
-    queues = checkpointed(hourly_profiles(intervals, min_calls))
+    queues = materialized(hourly_profiles(intervals, min_calls))
     wanted = min(clusters, queues.select("profile").distinct().count())
     if wanted > 1:
         points = queues.withColumn("features", array_to_vector(F.col("profile")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
 from ringtally.functions import classification, cleansing, metrics
+from ringtally.functions.periods import date_literal
 from ringtally.operators.exclusions import exclude_unless_excepted
 from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
@@ -126,7 +127,7 @@ def build_daily_fact(
     return fact_from_rollup(
         rollup_intervals(filter_date_window(intervals, window)),
         attributes,
-        as_of=F.lit(window.start),
+        as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),
         latest_day=source_high_water_mark(intervals),
         rules=rules,

@@ -1,9 +1,13 @@
 """Finding names that belong together: by near-equal spelling, or by chains of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
+
+# Long names are hashed in blocks of this many characters, so that leaving out one character means
+# hashing its block again and not the whole name.
+BLOCK = 256
 
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
@@ -17,34 +21,57 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     in the join only if they are a result, however many names share a long beginning or ending, and
     the join moves fixed-size keys, however long the names are.
     """
-    name, position = F.col("name"), F.col("position")
-    keyed = checkpointed(names.withColumn("id", F.unhex(F.sha2(name, 256))))
-    shortened = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
-    gaps = keyed.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
-        "id", "position", F.xxhash64(shortened).alias("hash")
+    keyed = materialized(names.withColumn("id", F.unhex(F.sha2("name", 256))))
+    gaps = (
+        _blocks(keyed, BLOCK)
+        .select("*", F.posexplode(F.array_repeat("context", F.length("block"))).alias("at", "seed"))
+        .select(
+            "id",
+            (F.col("start") + F.col("at")).alias("position"),
+            F.xxhash64("seed", _without("block", F.col("at"))).alias("hash"),
+        )
+    )
+    whole_names = _blocks(keyed, BLOCK - 1).select(
+        F.col("id").alias("other"), F.xxhash64("context", "block").alias("hash")
     )
-    whole_names = keyed.select(F.col("id").alias("other"), F.xxhash64(name).alias("hash"))
-
     replaced = gaps.join(gaps.withColumnRenamed("id", "other"), ["hash", "position"])
     candidates = (
         replaced.where(F.col("id") < F.col("other"))
         .unionByName(gaps.join(whole_names, "hash"))
-        .select("id", "other")
-        .distinct()
+        .groupBy("id", "other")
+        .agg(F.min("position").alias("position"))
     )
 
-    details = F.struct(name, *[column for column in names.columns if column != "name"])
-    pairs = (
+    # Comparing the texts themselves rules out the rare pair whose hashes agree by chance.
+    position = F.col("position")
+    genuine = _without("one.name", position).isin(F.col("two.name"), _without("two.name", position))
+    details = F.struct("name", *[column for column in names.columns if column != "name"])
+    return (
         candidates.join(keyed.select("id", details.alias("one")), "id")
         .join(keyed.select(F.col("id").alias("other"), details.alias("two")), "other")
+        .where(genuine)
         .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+        .selectExpr(*[f"{side}.`{c}` AS `{c}_{side}`" for c in names.columns for side in "ab"])
     )
-    # Measuring the distance rules out the rare pair whose hashes agree by chance.
-    return pairs.where(F.levenshtein("a.name", "b.name", threshold=1) == 1).selectExpr(
-        *[f"{side}.`{column}` AS `{column}_{side}`" for column in names.columns for side in "ab"]
+
+
+def _blocks(names: DataFrame, size: int) -> DataFrame:
+    """The ``size`` characters from the ``start`` of each block, and a hash of the text around."""
+    name, start = F.col("name"), F.col("start")
+    starts = F.sequence(F.lit(0), F.length(name), F.lit(BLOCK))
+    return names.withColumn("start", F.explode(starts)).select(
+        "id",
+        start,
+        F.substring(name, start + 1, size).alias("block"),
+        F.xxhash64(F.left(name, start), F.substr(name, start + size + 1)).alias("context"),
     )
 
 
+def _without(text: str, index: Column) -> Column:
+    """The text without the character at an index counted from 0."""
+    return F.concat(F.left(text, index), F.substr(text, index + 2))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` a ``component`` label that it shares with all nodes it is linked to.
 
@@ -56,12 +83,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     joined, never gathered. See Bögeholz, Brand and Todor, "In-database connected component
     analysis" (2020).
     """
-    links = checkpointed(_both_directions(links.toDF("node", "neighbour")))
+    links = materialized(_both_directions(links.toDF("node", "neighbour")))
     edges = links.where(F.col("node") != F.col("neighbour"))
     merges = []
     while not edges.isEmpty():
         merges.append(_pick_leaders(edges, seed=len(merges)))
-        edges = checkpointed(_contract(edges, merges[-1]))
+        edges = materialized(_contract(edges, merges[-1]))
 
     # Later merges are the smaller tables, so following them from the last keeps the joins small.
     nodes = links.select("node", F.col("node").alias("leader")).dropna().distinct()
@@ -83,7 +110,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     )
     nearest = edges.groupBy("node").agg(F.min(F.least(node, neighbour))["leader"].alias("leader"))
-    return checkpointed(_follow(nearest, nearest))
+    return materialized(_follow(nearest, nearest))
 
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:

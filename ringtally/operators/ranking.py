@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.arithmetic import ratio
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 
 
 def rank_with_cumulative_share(
@@ -16,19 +16,19 @@ def rank_with_cumulative_share(
     """Add each row's ``position`` from 1 and the ``cumulative_share`` of ``amount`` up to it.
 
     ``order`` must leave no ties. The rows are cut into ranges of that order, each range is
-    numbered on its own, and the totals of the ranges before it are added. The cut is checkpointed
+    numbered on its own, and the totals of the ranges before it are added. The cut is written out
     because its boundaries come from a sample, and both passes must see the same ones.
     """
-    ranged = checkpointed(
+    ranged = materialized(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
     # One row per partition.
-    sizes = sorted(ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect())
-    ranges, counts, amounts = zip(*sizes) if sizes else ([0], [0], [0])
+    sizes = ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()
+    by_range = {number: size for number, *size in sizes}
+    counts, amounts = zip(*[by_range.get(n, (0, 0)) for n in range(max(by_range, default=0) + 1)])
 
     def before_range(values: Sequence[int]) -> Column:
-        offsets = list(accumulate(values[:-1], initial=0))
-        return F.map_from_arrays(F.lit(list(ranges)), F.lit(offsets))[F.col("_range")]
+        return F.lit(list(accumulate(values, initial=0)))[F.col("_range")]
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running_amount = before_range(amounts) + F.sum(amount).over(so_far)

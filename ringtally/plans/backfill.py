@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
+from ringtally.functions.periods import date_literal
 from ringtally.operators.fact import fact_from_rollup
 from ringtally.operators.rollup import rollup_intervals
 from ringtally.rules import RULES, Rules
@@ -49,9 +50,9 @@ def backfill_history(
     fact_rows = fact_from_rollup(
         rollup_intervals(intervals),
         attributes,
-        as_of=F.lit(window.start),
+        as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),
-        latest_day=F.lit(intervals.agg(F.max("row_date")).first()[0]).cast("date"),
+        latest_day=date_literal(intervals.agg(F.max("row_date")).first()[0]),
         rules=rules,
     )
 

@@ -4,12 +4,13 @@ Run in order, each request would overwrite the ones before it. So only the last
 a day matters, and each day is built once, with that request's start date and client flag.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ringtally.dates import windows_of
-from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
+from ringtally.dates import DateWindow, merge_windows
+from ringtally.functions.periods import date_literal
+from ringtally.operators.fact import fact_from_rollup
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
@@ -30,11 +31,16 @@ def split_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return requests.where(reason.isNull()), rejected
 
 
-def last_request_per_day(valid: DataFrame) -> DataFrame:
-    """Per covered ``row_date``, the id, start and client flag of the request that builds it."""
+def last_request_per_day(valid: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Per ``row_date`` between two days, the id, start and flag of the request that builds it.
+
+    Clipping to the days that have calls keeps an open-ended request from costing more than another.
+    """
+    since, until = F.greatest("start_date", first_day), F.least("end_date", last_day)
     request = F.struct("request_id", "start_date", "use_original_client")
     return (
-        valid.withColumn("row_date", F.explode(F.sequence("start_date", "end_date")))
+        valid.where((F.col("start_date") <= last_day) & (F.col("end_date") >= first_day))
+        .withColumn("row_date", F.explode(F.sequence(since, until)))
         .groupBy("row_date")
         .agg(F.max(request).alias("request"))
         .select("row_date", "request.*")
@@ -59,18 +65,22 @@ def replay_refresh_requests(
     which request built each day.
     """
     valid, rejected = split_requests(requests)
-    builders = last_request_per_day(valid)
-    # At most one row per calendar day, however long the backlog.
-    windows = windows_of(row.row_date for row in builders.select("row_date").collect())
     newly_rejected = rejected.join(rejected_requests(mart), "request_id", "left_anti")
     newly_rejected.write.mode("append").parquet(_rejected_path(mart))
 
+    # At most one row per calendar day, however long the backlog.
+    longest = valid.groupBy("start_date").agg(F.max("end_date")).collect()
+    windows = merge_windows(DateWindow(start, end) for start, end in longest)
+    source_span = intervals.agg(F.min("row_date"), F.max("row_date")).first()
+    first_day, latest_day = map(date_literal, source_span)
+    builders = last_request_per_day(valid, first_day, latest_day)
+
     fact_rows = fact_from_rollup(
         rollup_intervals(filter_date_window(intervals, *windows)).join(builders, "row_date"),
         attributes,
         as_of=F.col("start_date"),
         use_original_client=F.col("use_original_client") == 1,
-        latest_day=source_high_water_mark(intervals),
+        latest_day=latest_day,
         rules=rules,
     )
     mart.publish(fact_rows, windows, "replay")

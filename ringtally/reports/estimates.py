@@ -7,21 +7,22 @@ from ringtally.functions.cleansing import is_missing
 from ringtally.functions.periods import month_of
 from ringtally.sources.schemas import CLIENT_GROUP
 
-# A sketch of 2^13 registers takes at most 8 KB and has a standard error of about 1.2%.
-SKETCH_LOG_SIZE = 13
+# A sketch keeps the 2^12 smallest hashes, in at most 32 KB. Up to that many values it is exact,
+# and beyond it has a standard error of 1.6%. Neither repeats nor the order of rows change it.
+SKETCH_LOG_SIZE = 12
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2000
 
 
 def calling_group_sketches(intervals: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the client groups that called, per queue and month."""
+    """A theta ``sketch`` of the client groups that called, per queue and month."""
     incomplete = F.greatest(*[is_missing(F.col(name)) for name in CLIENT_GROUP])
     return (
         intervals.dropna(subset=["vq_name", "row_date"])
         .where((F.col("entered") > 0) & ~incomplete)
         .groupBy("vq_name", month_of())
-        .agg(F.hll_sketch_agg(F.xxhash64(*CLIENT_GROUP), SKETCH_LOG_SIZE).alias("sketch"))
+        .agg(F.theta_sketch_agg(F.xxhash64(*CLIENT_GROUP), SKETCH_LOG_SIZE).alias("sketch"))
     )
 
 
@@ -30,8 +31,9 @@ def estimate_calling_groups(sketches: DataFrame) -> DataFrame:
 
     Only the sketches are read. A month may have several, such as one more for its late rows.
     """
+    combined = F.theta_union_agg("sketch", SKETCH_LOG_SIZE)
     return sketches.groupingSets([["vq_name", "month"], ["vq_name"]], "vq_name", "month").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("client_groups")
+        F.theta_sketch_estimate(combined).alias("client_groups")
     )
 
 

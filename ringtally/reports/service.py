@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.arithmetic import add, pooled_rate, ratio, totals
 from ringtally.functions.cleansing import is_missing
 from ringtally.functions.periods import month_of
-from ringtally.sources.folders import checkpointed
+from ringtally.sources.folders import materialized
 from ringtally.sources.schemas import ANSWER_BANDS
 
 # All bands of answered calls in order of wait, with the one that the source lacks.
@@ -159,7 +159,7 @@ def abandon_hot_spots(
     blanked first, which leaves a small table to expand into the combinations, and loses nothing.
     """
     attributes, calls = list(HOT_SPOT_ATTRIBUTES), totals("entered", "abandoned")
-    cells = checkpointed(
+    cells = materialized(
         intervals.where((F.col("entered") > 0) & F.isnotnull("abandoned"))
         .groupBy(*attributes)
         .agg(*calls)

@@ -14,7 +14,6 @@ TUNING = {
 }
 
 STARTUP_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -13,6 +13,7 @@ reading, and no file is ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -60,11 +61,13 @@ class Load:
 def _current_days(loads: Sequence[Load]) -> dict[Load, frozenset[date]]:
     """For each load, the days of its own that no later load has replaced."""
     unreplaced = {day for load in loads for day in load.days}
+    in_order = sorted(unreplaced)
     current = {}
     for load in reversed(loads):
         current[load] = load.days & unreplaced
         for window in load.replaced:
-            unreplaced = {day for day in unreplaced if day not in window}
+            covered = slice(bisect_left(in_order, window.start), bisect_right(in_order, window.end))
+            unreplaced.difference_update(in_order[covered])
     return current
 
 

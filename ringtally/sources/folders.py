@@ -32,12 +32,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser can see is empty."""
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
@@ -55,3 +49,12 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return them as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, in a way that survives lost executors.
+
+    A written table, unlike a checkpoint, also tells Spark the rows' true size. Estimates that are
+    carried along instead multiply with every join of a loop, until planning itself stalls.
+    """
+    return write_new(rows, new_work_folder(rows.sparkSession, "step"))

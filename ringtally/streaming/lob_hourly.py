@@ -14,7 +14,7 @@ from ringtally.operators.hierarchy import build_lob_dimension, single_bucket_tim
 from ringtally.operators.ranges import join_effective_dated
 from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
-from ringtally.sources.folders import new_work_folder, read_if_present, write_new
+from ringtally.sources.folders import materialized, read_if_present
 from ringtally.sources.schemas import QUEUE_INTERVAL, fields
 from ringtally.streaming import batches
 
@@ -59,8 +59,7 @@ class HourlyBoard:
         punctual = F.coalesce(F.col("loaded_at") <= deadline, F.lit(False))
         # Once written, the timeline is not recomputed for each batch, and Spark knows its size
         # when it decides whether to broadcast it.
-        timeline = single_bucket_timeline(build_lob_dimension(attributes, self.rules))
-        buckets = write_new(timeline, new_work_folder(self.spark, "bucket-timeline"))
+        buckets = materialized(single_bucket_timeline(build_lob_dimension(attributes, self.rules)))
         hours = (
             join_effective_dated(intervals.where(punctual), buckets)
             .groupBy(hour_start("interval_start").alias("hour_start"), "lobbucket")

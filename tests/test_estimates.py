@@ -44,10 +44,13 @@ def test_sketches_stay_small_and_count_a_returning_group_once(spark):
         F.expr("string(id % 500)").alias("orx_caggroup"),
     )
     sketches = estimates.calling_group_sketches(calls)
-    assert max(values(sketches, F.length("sketch"))) < 10_000
+    assert max(values(sketches, F.length("sketch"))) < 8 * 2**estimates.SKETCH_LOG_SIZE + 100
     counts = values(estimates.estimate_calling_groups(sketches.union(sketches)), "client_groups")
     assert counts == pytest.approx([200_000] * 3, rel=0.05)
 
+    repeated = estimates.calling_group_sketches(calls.union(calls).repartition(3))
+    assert values(estimates.estimate_calling_groups(repeated), "client_groups") == counts
+
 
 def assert_within_rank_error(estimated: tuple, waits: list[int]) -> None:
     observations, *percentiles = estimated

@@ -14,6 +14,7 @@ from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimensio
 from ringtally.operators.rollup import daily_summary, rollup_intervals
 from ringtally.rules import RULES, LobRule
 from ringtally.sources import schemas
+from ringtally.sources.folders import materialized
 from ringtally.sources.scans import Tables
 from tests.comparison import assert_same_rows
 from tests.tables import DAY, attributes, facts, intervals, settings, values
@@ -144,7 +145,7 @@ def test_rollup_and_summary_conserve_their_sums(sample):
 
 
 def test_new_fact_passes_the_audits_of_stored_rows(sample):
-    fact = build_daily_fact(sample.intervals, sample.attributes, REPORTING_WINDOW).checkpoint()
+    fact = materialized(build_daily_fact(sample.intervals, sample.attributes, REPORTING_WINDOW))
     assert values(fact_rule_breaks(fact)) == []
     assert values(outdated_lobs(fact, sample.attributes)) == []
 

@@ -103,6 +103,13 @@ def test_replay_equals_running_the_requests_one_by_one(spark, mart, awkward, tmp
     ]
 
 
+def test_open_ended_request_builds_the_days_with_calls_and_clears_the_rest(mart):
+    mart.fact.insert_columns(facts({"row_date": date(2030, 1, 1)}))
+    requests = frame(REFRESH_REQUESTS, [(1, date.min, date.max, 0)])
+    builders = replay_refresh_requests(requests, intervals({}), attributes({}), mart)
+    assert values(builders, "row_date") == values(mart.fact.read(), "row_date") == MARCH[:1]
+
+
 def test_late_days_move_the_mark_only_after_a_whole_run(mart):
     # The second arrival falls in an hour that the session's time zone skips.
     first, second = datetime(2021, 3, 3), datetime(2021, 3, 14, 2, 30, 0, 1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtally.dates import ONE_DAY
-from ringtally.operators.matching import connected_components, one_edit_pairs
+from ringtally.operators.matching import BLOCK, connected_components, one_edit_pairs
 from ringtally.operators.ranges import coverage_runs, merge_ranges, resolve_overlaps
 from ringtally.operators.ranking import rank_with_cumulative_share
 from ringtally.operators.sampling import stratified_sample
@@ -90,6 +90,17 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs():
     assert values(pairs) == expected
 
 
+def test_edits_are_found_on_both_sides_of_a_block_boundary():
+    text = "".join(Random(2).choices("abé", k=2 * BLOCK + 1))
+    names = set()
+    for size, cut in product((BLOCK - 1, BLOCK, BLOCK + 1, 2 * BLOCK, 2 * BLOCK + 1), repeat=2):
+        head, tail = text[:size][: cut - 1], text[cut:size]
+        names |= {text[:size], head + tail, head + "x" + tail}
+    pairs = one_edit_pairs(frame("name string", [(name,) for name in names]))
+    expected = [pair for pair in combinations(sorted(names), 2) if one_edit_apart(*pair)]
+    assert values(pairs) == expected
+
+
 def test_components_of_a_long_chain_a_hub_a_ring_and_lone_nodes():
     chain, spokes = [f"c{n:04}" for n in range(1500)], [f"s{n}" for n in range(800)]
     links = [*zip(chain, chain[1:]), *[(spoke, "hub") for spoke in spokes] * 2]
