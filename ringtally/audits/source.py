@@ -7,8 +7,9 @@ from pyspark.sql.types import StringType
 from ringtally.functions.arithmetic import total, totals
 from ringtally.functions.cleansing import is_missing
 from ringtally.functions.periods import day_of, month_of
+from ringtally.operators.deliveries import IDENTITY, latest_intervals
 from ringtally.operators.fact import source_high_water_mark, stamp_freshness
-from ringtally.sources.schemas import INTERVAL_KEYS, QUEUE_INTERVAL, names_of_type
+from ringtally.sources.schemas import QUEUE_INTERVAL, names_of_type
 
 
 def source_freshness(intervals: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def source_freshness(intervals: DataFrame) -> DataFrame:
     queues = intervals.groupBy("vq_name").agg(
         F.max("row_date").alias("last_row_date"), F.max("loaded_at").alias("last_loaded_at")
     )
-    return stamp_freshness(queues, source_high_water_mark(intervals)).withColumn(
+    return stamp_freshness(queues, source_high_water_mark(intervals).scalar()).withColumn(
         "days_behind", F.datediff("skilldatalastupdatedate", "last_row_date")
     )
 
@@ -77,29 +78,25 @@ def load_lateness(intervals: DataFrame, punctual_days: int = 1) -> DataFrame:
 def resent_intervals(intervals: DataFrame) -> DataFrame:
     """Per day, the rows that the feed delivered more than once, and the calls that they add.
 
-    A refresh counts every delivery. ``entered_once`` counts only the last one of each half hour
-    and combination of keys, the largest of those that arrived together. Negative rows reverse an
-    earlier delivery instead of repeating it, so they are kept apart from it.
+    A refresh counts every delivery. ``entered_once`` counts only the last of each interval.
     """
-    entered = F.coalesce("entered", F.lit(0))
-    return (
-        intervals.dropna(subset=["row_date", "interval_start"])
-        .groupBy("interval_start", *INTERVAL_KEYS, entered < 0)
-        .agg(
-            F.count("*").alias("interval_rows"),
-            *totals("entered"),
-            F.max(F.struct("loaded_at", entered.alias("calls")))["calls"].alias("entered_once"),
-        )
-        .withColumn("resent_rows", F.col("interval_rows") - 1)
-        .groupBy("row_date")
-        .agg(*totals("interval_rows", "resent_rows", "entered", "entered_once"))
+    dated = intervals.dropna(subset="row_date").select(*IDENTITY, "loaded_at", "entered")
+    delivered = dated.groupBy("row_date").agg(
+        F.count("*").alias("interval_rows"), *totals("entered")
+    )
+    latest = latest_intervals(dated).groupBy("row_date")
+    once = latest.agg(
+        F.sum(F.col("deliveries") - 1).alias("resent_rows"), total("entered").alias("entered_once")
+    )
+    return delivered.join(once, "row_date").select(
+        "row_date", "interval_rows", "resent_rows", "entered", "entered_once"
     )
 
 
 def silent_queue_spells(intervals: DataFrame, min_days: int = 7) -> DataFrame:
     """Runs of days without a row from a queue that had reported before, ongoing ones included."""
     next_report = F.lead("row_date").over(Window.partitionBy("vq_name").orderBy("row_date"))
-    last_day = F.coalesce(F.date_sub("next_report", 1), source_high_water_mark(intervals))
+    last_day = F.coalesce(F.date_sub("next_report", 1), source_high_water_mark(intervals).scalar())
     return (
         intervals.select("vq_name", "row_date")
         .dropna()

@@ -1,17 +1,13 @@
-WITH deliveries AS (
-    SELECT
-        COLUMNS('^(row_date|lob|vq_|ent_|cagtfn_|orx_|interaction_|media_|group_|interval_start)'),
-        coalesce(entered, 0) < 0 AS reversal,
-        list(coalesce(entered, 0) ORDER BY loaded_at, coalesce(entered, 0)) AS calls
+WITH delivered AS (
+    SELECT row_date, count(*) AS interval_rows, coalesce(sum(entered), 0)::BIGINT AS entered
     FROM queue_interval
-    WHERE row_date IS NOT NULL AND interval_start IS NOT NULL
-    GROUP BY ALL
+    GROUP BY row_date
+),
+latest AS (
+    SELECT row_date, count(*) AS kept_rows, coalesce(sum(entered), 0)::BIGINT AS entered_once
+    FROM (${latest_intervals})
+    GROUP BY row_date
 )
-SELECT
-    row_date,
-    sum(len(calls))::BIGINT AS interval_rows,
-    sum(len(calls) - 1)::BIGINT AS resent_rows,
-    sum(list_sum(calls))::BIGINT AS entered,
-    sum(calls[-1])::BIGINT AS entered_once
-FROM deliveries
-GROUP BY row_date
+SELECT row_date, interval_rows, interval_rows - kept_rows AS resent_rows, entered, entered_once
+FROM delivered
+JOIN latest USING (row_date)

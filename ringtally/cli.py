@@ -1,7 +1,7 @@
 """Run the contact-centre jobs and queries.
 
-A SOURCE is a Parquet path or table:NAME. A window is START..END or a single day, with dates
-written as 2020-05-24 or 5/24/2020.
+A SOURCE is a Parquet path, csv:PATH or table:NAME. A window is START..END or a single day, with
+dates written as 2020-05-24 or 5/24/2020.
 """
 
 import logging
@@ -16,8 +16,10 @@ from ringtally.plans import backfill, late_days, queue_history, refresh, replay,
 from ringtally.plans.refresh import Mart
 from ringtally.session import build_session
 from ringtally.sources import scans, schemas
+from ringtally.sources.csv_files import write_csv
 from ringtally.streaming.alerts import AbandonAlerts
 from ringtally.streaming.batches import await_all
+from ringtally.streaming.daily_fact import start_fact_refresh
 from ringtally.streaming.episodes import AbandonEpisodes
 from ringtally.streaming.lob_hourly import HourlyBoard
 
@@ -42,6 +44,7 @@ ARGUMENTS = {
     "--output": {"required": True, "metavar": "PATH", "help": "folder to write to"},
     "--save": {"metavar": "PATH", "help": "write all rows to this new folder"},
     "--original-client": {"action": "store_true", "help": "report by the client on the call"},
+    "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "--run-name": {"default": "backfill", "help": "use the same name again to resume"},
     "--max-pieces": {"type": int, "metavar": "N", "help": "stop after this many quarters"},
     "--every": {"metavar": "TIME", "help": "such as '5 minutes'; without it, stop when caught up"},
@@ -134,12 +137,15 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     Mart(spark, args.mart).publish(fact, [args.window], "import")
 
 
-@_command("export", "window", "--mart", "--output")
+@_command("export", "window", "--mart", "--output", "--csv")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write a window of both tables as plain Parquet, partitioned by day."""
+    """Write a window of both tables as plain Parquet partitioned by day, or as CSV."""
     mart = Mart(spark, args.mart)
-    mart.fact.export(f"{args.output}/daily_fact", [args.window])
-    mart.summary.export(f"{args.output}/daily_summary", [args.window])
+    for name, table in {"daily_fact": mart.fact, "daily_summary": mart.summary}.items():
+        if args.csv:
+            write_csv(table.read([args.window]), f"{args.output}/{name}")
+        else:
+            table.export(f"{args.output}/{name}", [args.window])
 
 
 @_command("superseded", "--mart")
@@ -167,6 +173,13 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     print(f"{history.count()} versions written")
 
 
+@_command("follow", "--intervals", "--attributes", "--mart", "--original-client", "--every")
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild each day of the mart for which a new file of intervals arrives."""
+    sources, mart = (args.intervals, args.attributes), Mart(spark, args.mart)
+    await_all(start_fact_refresh(*sources, mart, args.original_client, args.every))
+
+
 @_command("stream", "--intervals", "--attributes", "--output", "--every")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the hourly board, the alerts and the episodes up to date from a folder of intervals."""

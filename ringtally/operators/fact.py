@@ -6,6 +6,7 @@ makes a straggler.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +79,14 @@ def pad_null_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(PLACEHOLDER_MEASURES, F.lit(None).cast("bigint")))
 
 
-def source_high_water_mark(intervals: DataFrame) -> Column:
-    """The latest day in the whole source, as a value to put on the rows of another table."""
-    return intervals.agg(F.max("row_date")).scalar()
+def source_high_water_mark(intervals: DataFrame, since: date = date.min) -> DataFrame:
+    """One row with the ``latest_day`` of the source, which is null if there is none from ``since``.
+
+    A window that has fact rows has source rows, so the latest day cannot precede it. Passing its
+    start therefore gives the same stamp, and saves a daily refresh from opening years of files.
+    """
+    recent = filter_date_window(intervals, DateWindow(since, date.max))
+    return recent.agg(F.max("row_date").alias("latest_day"))
 
 
 def stamp_freshness(rows: DataFrame, latest_day: Column) -> DataFrame:
@@ -129,6 +135,6 @@ def build_daily_fact(
         attributes,
         as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),
-        latest_day=source_high_water_mark(intervals),
+        latest_day=source_high_water_mark(intervals, window.start).scalar(),
         rules=rules,
     )

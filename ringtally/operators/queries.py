@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import ONE_DAY, DateWindow
 from ringtally.functions import classification, cleansing, metrics
-from ringtally.operators import exclusions, fact, hierarchy
+from ringtally.operators import deliveries, exclusions, fact, hierarchy
 from ringtally.operators.rollup import filter_date_window, rollup_intervals, rollup_queue_days
 from ringtally.rules import RULES
 from ringtally.sources.scans import Tables, stage_table
@@ -45,6 +45,11 @@ def rollup_interval_peaks(
     return rollup_intervals(filter_date_window(Tables(spark, data_dir).intervals, window), sums=())
 
 
+def latest_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interval rows without the deliveries that a later one repeats or corrects."""
+    return deliveries.latest_intervals(Tables(spark, data_dir).intervals)
+
+
 def distinct_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact without the rows that repeat, exactly or with names in another case."""
     return fact.distinct_fact_rows(Tables(spark, data_dir).stored_fact)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
 from ringtally.functions.periods import date_literal
-from ringtally.operators.fact import fact_from_rollup
+from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
 from ringtally.operators.rollup import rollup_intervals
 from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
@@ -52,7 +52,7 @@ def backfill_history(
         attributes,
         as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),
-        latest_day=date_literal(intervals.agg(F.max("row_date")).first()[0]),
+        latest_day=date_literal(source_high_water_mark(intervals, window.start).first().latest_day),
         rules=rules,
     )
 

@@ -1,5 +1,6 @@
 """Refreshing only the days for which interval rows have arrived since the last run."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,29 @@ def store_mark(mart: Mart, mark: datetime) -> None:
     row.write.mode("append").parquet(_marks_path(mart))
 
 
+def refresh_days(
+    intervals: DataFrame,
+    attributes: DataFrame,
+    mart: Mart,
+    days: Collection[date],
+    use_original_client: bool = False,
+    rules: Rules = RULES,
+) -> None:
+    """Rebuild days in one pass, each as a window of its own that selects its own definitions."""
+    if not days:
+        return
+    windows = windows_of(days)
+    fact_rows = fact_from_rollup(
+        rollup_intervals(filter_date_window(intervals, *windows)),
+        attributes,
+        as_of=F.col("row_date"),
+        use_original_client=F.lit(use_original_client),
+        latest_day=source_high_water_mark(intervals, min(days)).scalar(),
+        rules=rules,
+    )
+    mart.publish(fact_rows, windows, "refresh days")
+
+
 def refresh_late_days(
     intervals: DataFrame,
     attributes: DataFrame,
@@ -38,27 +62,14 @@ def refresh_late_days(
 ) -> list[date]:
     """Rebuild each day with rows newer than the stored mark, and return those days.
 
-    A day is rebuilt from all its rows, as a window of its own, so the day itself selects the
-    definitions. The mark moves only after both tables are written: a run that fails is repeated in
-    full by the next.
+    The mark moves only after both tables are written, so the next run repeats one that fails.
     """
     mark = read_mark(mart)
     arrived = intervals if mark is None else intervals.where(F.col("loaded_at") > _wall_clock(mark))
     # At most one row per calendar day.
     latest_arrival = dict(arrived.groupBy("row_date").agg(F.max("loaded_at")).collect())
     stale_days = sorted(day for day in latest_arrival if day is not None)
-
-    if stale_days:
-        windows = windows_of(stale_days)
-        fact_rows = fact_from_rollup(
-            rollup_intervals(filter_date_window(intervals, *windows)),
-            attributes,
-            as_of=F.col("row_date"),
-            use_original_client=F.lit(use_original_client),
-            latest_day=source_high_water_mark(intervals),
-            rules=rules,
-        )
-        mart.publish(fact_rows, windows, "late days")
+    refresh_days(intervals, attributes, mart, stale_days, use_original_client, rules)
     if latest_arrival:
         store_mark(mart, max(latest_arrival.values()))
     return stale_days

@@ -17,6 +17,7 @@ from ringtally.functions.periods import month_of, within
 from ringtally.operators.fact import build_daily_fact
 from ringtally.plans import backfill, late_days, queue_history, refresh, replay, restate, validation
 from ringtally.plans.refresh import Mart
+from ringtally.sources.csv_files import read_csv, write_csv
 from ringtally.sources.folders import new_work_folder
 from ringtally.sources.scans import Tables
 from ringtally.sources.schemas import DAILY_FACT
@@ -150,6 +151,15 @@ def insert_columns(
     return fact.read()
 
 
+def fact_csv_extract(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """One window of the stored fact, written as CSV and read back as its recipient would."""
+    folder = new_work_folder(spark, "extract")
+    write_csv(Tables(spark, data_dir).stored_fact.where(within([window])), folder)
+    return read_csv(spark, folder, DAILY_FACT)
+
+
 def merge_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue history after the pending edits."""
     tables = Tables(spark, data_dir)

@@ -4,6 +4,8 @@ Run in order, each request would overwrite the ones before it. So only the last
 a day matters, and each day is built once, with that request's start date and client flag.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -71,7 +73,8 @@ def replay_refresh_requests(
     # At most one row per calendar day, however long the backlog.
     longest = valid.groupBy("start_date").agg(F.max("end_date")).collect()
     windows = merge_windows(DateWindow(start, end) for start, end in longest)
-    source_span = intervals.agg(F.min("row_date"), F.max("row_date")).first()
+    recent = filter_date_window(intervals, *[DateWindow(w.start, date.max) for w in windows[:1]])
+    source_span = recent.agg(F.min("row_date"), F.max("row_date")).first()
     first_day, latest_day = map(date_literal, source_span)
     builders = last_request_per_day(valid, first_day, latest_day)
 

@@ -22,7 +22,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ringtally-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -37,10 +36,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
 
 
+def _ask_file_system(spark: SparkSession, question: str, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(location.getFileSystem(spark._jsc.hadoopConfiguration()), question)(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, on whichever file system it belongs to."""
+    return _ask_file_system(spark, "isFile", path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet dataset at ``path``, which has no rows until it is first written."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+    if _ask_file_system(spark, "exists", path):
         return spark.read.schema(schema).parquet(path)
     return no_rows(spark, schema)
 

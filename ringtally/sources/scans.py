@@ -1,7 +1,7 @@
 """Reading the input tables and holding them to their declared schemas.
 
-A source is a Parquet path on any file system that Spark can reach, or ``table:NAME`` for a table
-or view in the session's catalog.
+A source is a Parquet path on any file system that Spark can reach, ``csv:PATH`` for CSV files, or
+``table:NAME`` for a table or view in the session's catalog.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from ringtally.session import tune
 from ringtally.sources import schemas
-
-CATALOG_PREFIX = "table:"
+from ringtally.sources.csv_files import read_csv
+from ringtally.sources.folders import is_file
 
 # A backlog is worked off in batches of this many files, so that a failure repeats only one.
 FILES_PER_BATCH = 10_000
@@ -35,9 +35,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scan(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a path or catalog table."""
-    if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(source.removeprefix(CATALOG_PREFIX)), schema)
+    """Read the declared columns of a source."""
+    kind, _, location = source.partition(":")
+    if kind == "table":
+        return conform(spark.table(location), schema)
+    if kind == "csv":
+        return read_csv(spark, location, schema)
     return conform(spark.read.parquet(source), schema)
 
 
@@ -55,6 +58,10 @@ def stream_queue_intervals(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Interval rows as a stream of the Parquet files that arrive in a folder or match a glob."""
+    if is_file(spark, path):
+        # The file source takes a lone file only if a glob names it. Braces make any name a glob.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schemas.QUEUE_INTERVAL)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -81,33 +88,33 @@ class Tables:
     @property
     def intervals(self) -> DataFrame:
         """Half-hourly call counters."""
-        return scan_queue_intervals(self.spark, self._path("queue_interval"))
+        return scan_queue_intervals(self.spark, self.path("queue_interval"))
 
     @property
     def attributes(self) -> DataFrame:
         """The queue hierarchy and its history."""
-        return scan_queue_attributes(self.spark, self._path("queue_attributes"))
+        return scan_queue_attributes(self.spark, self.path("queue_attributes"))
 
     @property
     def stored_fact(self) -> DataFrame:
         """The daily fact as earlier loads left it."""
-        return scan(self.spark, self._path("stored_fact"), schemas.DAILY_FACT)
+        return scan(self.spark, self.path("stored_fact"), schemas.DAILY_FACT)
 
     @property
     def changes(self) -> DataFrame:
         """Edits waiting to enter the queue hierarchy."""
-        return scan(self.spark, self._path("queue_changes"), schemas.QUEUE_CHANGES)
+        return scan(self.spark, self.path("queue_changes"), schemas.QUEUE_CHANGES)
 
     @property
     def requests(self) -> DataFrame:
         """Refreshes waiting to run."""
-        return scan(self.spark, self._path("refresh_requests"), schemas.REFRESH_REQUESTS)
+        return scan(self.spark, self.path("refresh_requests"), schemas.REFRESH_REQUESTS)
 
     @property
     def interval_stream(self) -> DataFrame:
         """Half-hourly call counters as a stream."""
-        # The file source takes a single file only when it is named by a glob.
-        return stream_queue_intervals(self.spark, self._path("{queue_interval}"))
+        return stream_queue_intervals(self.spark, self.path("queue_interval"))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where the table of that name lies."""
         return f"{self.folder}/{table}.parquet"

@@ -76,12 +76,16 @@ class HourlyBoard:
 
     def apply_batch(self, new_totals: DataFrame, batch_id: int) -> None:
         """Put changed totals in place of the stored ones. Doing so twice does no harm."""
-        key = F.struct("hour_start", "lobbucket")
-        changed = new_totals.withColumns({"day": day_of("hour_start"), "key": key})
+        changed = new_totals.withColumns({"day": day_of("hour_start"), "is_new": F.lit(True)})
         with batches.cached_with_days(changed) as days:
             windows = windows_of(days)
-            stored = self._table.read(windows).withColumn("key", key)
-            merged = stored.join(changed, "key", "left_anti").unionByName(changed)
+            merged = (
+                self._table.read(windows)
+                .withColumn("is_new", F.lit(False))
+                .unionByName(changed)
+                .groupBy("day", "hour_start", "lobbucket")
+                .agg(*[F.max_by(name, "is_new").alias(name) for name in BOARD_COUNTERS])
+            )
             self._table.replace_date_range(merged, windows, batches.batch_label(batch_id))
 
     @property

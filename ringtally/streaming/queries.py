@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringtally.plans.refresh import Mart
 from ringtally.sources.folders import new_work_folder
 from ringtally.sources.scans import Tables
 from ringtally.streaming.alerts import AbandonAlerts
 from ringtally.streaming.batches import await_all
+from ringtally.streaming.daily_fact import start_fact_refresh
 from ringtally.streaming.episodes import AbandonEpisodes
 from ringtally.streaming.lob_hourly import HourlyBoard
 
 
+def stream_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table filled from arriving files, each day under its own definitions."""
+    tables, mart = Tables(spark, data_dir), Mart(spark, new_work_folder(spark, "mart"))
+    sources = tables.path("queue_interval"), tables.path("queue_attributes")
+    await_all(start_fact_refresh(*sources, mart))
+    return mart.fact.read()
+
+
 def stream_lob_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly calls per line-of-business bucket, without the rows that came over a day late."""
     tables = Tables(spark, data_dir)

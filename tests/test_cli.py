@@ -15,7 +15,7 @@ from tests.tables import values
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path, capsys):
     options = {
-        "--intervals": f"{awkward_dir}/queue_interval*.parquet",
+        "--intervals": f"{awkward_dir}/queue_interval.parquet",
         "--attributes": f"{awkward_dir}/queue_attributes.parquet",
         "--requests": f"{awkward_dir}/refresh_requests.parquet",
         "--changes": f"{awkward_dir}/queue_changes.parquet",

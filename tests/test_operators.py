@@ -1,6 +1,7 @@
 """The general operators against brute force, on inputs built to be hard for them."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import accumulate, combinations, groupby, product
 from random import Random
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtally.dates import ONE_DAY
+from ringtally.operators.deliveries import latest_intervals
 from ringtally.operators.matching import BLOCK, connected_components, one_edit_pairs
 from ringtally.operators.ranges import coverage_runs, merge_ranges, resolve_overlaps
 from ringtally.operators.ranking import rank_with_cumulative_share
 from ringtally.operators.sampling import stratified_sample
-from tests.tables import DAY, frame, settings, values
+from tests.tables import DAY, frame, intervals, settings, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,6 +60,14 @@ def test_coverage_runs_equal_a_count_day_by_day(versions):
     ]
 
 
+def test_last_delivery_wins_beside_reversals_and_untimed_rows():
+    later = {"loaded_at": datetime(2021, 3, 9)}
+    deliveries = [{"entered": 9}, {"entered": 9}, {"entered": 3, **later}, {"entered": 4, **later}]
+    others = [{"entered": -2, **later}, {"media_name": "chat"}, *[{"interval_start": None}] * 2]
+    kept = latest_intervals(intervals(*deliveries, *others))
+    assert values(kept, "entered", "deliveries") == [(-2, 1), (1, 1), (1, 1), (1, 1), (4, 4)]
+
+
 def test_ranking_runs_across_partitions_when_a_third_of_the_rows_tie():
     random = Random(5)
     rows = [(f"g{n}", 7 if n % 3 == 0 else random.randrange(1, 50)) for n in range(3000)]

@@ -51,11 +51,15 @@ def test_fact_shuffles_its_wide_rows_twice_and_broadcasts_the_hierarchy(spark, s
     assert "loaded_at" not in plan and "handled:bigint" not in plan
 
 
-def test_window_prunes_the_partitions_of_a_source_stored_by_day(spark, tmp_path):
+def test_freshness_stamp_and_window_both_prune_a_source_stored_by_day(spark, tmp_path):
     path = str(tmp_path / "source")
     intervals({}, {"row_date": DAY + ONE_DAY}).write.partitionBy("row_date").parquet(path)
     fact = build_daily_fact(scan_queue_intervals(spark, path), attributes({}), DateWindow(DAY, DAY))
-    assert re.search(rf"PartitionFilters: \[[^]]*row_date#\d+ <= {DAY}", plan_of(fact))
+    scans = re.findall(r"PartitionFilters: \[[^]]*", plan_of(fact))
+    assert [(f">= {DAY}" in scan, f"<= {DAY}" in scan) for scan in scans] == [
+        (True, False),
+        (True, True),
+    ]
 
 
 def test_backfill_piece_scans_only_its_own_days(spark, sample, tmp_path, monkeypatch):

@@ -1,6 +1,7 @@
 """Reading declared tables, working folders, and the table whose days can be replaced."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,10 @@ from pyspark.sql.types import StructType
 from ringtally.dates import ALL_TIME, ONE_DAY, DateWindow, windows_of
 from ringtally.session import TUNING, tune
 from ringtally.sources import scans
+from ringtally.sources.csv_files import read_csv, write_csv
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.folders import new_work_folder, shared_folder, write_new
+from tests.comparison import assert_same_rows
 from tests.tables import DAY, attributes, frame, intervals, settings, values
 
 COLUMNS = "row_date date, name string, calls long"
@@ -51,6 +54,30 @@ def test_source_without_a_declared_column_is_refused(spark, tmp_path):
         scans.scan_queue_intervals(spark, str(tmp_path / "source"))
 
 
+def test_csv_round_trip_changes_no_value(spark, awkward_dir, tmp_path):
+    # These names are made up to trouble a CSV parser.
+    names = ["a\rb", "a\r", "\r\n", '"', '""', 'a",b', "\\", '\\"', "\\N", "null", "#a", " ", ""]
+    troubling = intervals(*[{"ent_client": name, "row_date": None} for name in names])
+    calls = scans.Tables(spark, awkward_dir).intervals.union(troubling)
+    write_csv(calls, str(tmp_path / "calls"))
+    assert_same_rows(scans.scan_queue_intervals(spark, f"csv:{tmp_path}/calls"), calls)
+
+    at_the_ends = frame("first string, last string", list(product([*names, None], repeat=2)))
+    write_csv(at_the_ends, str(tmp_path / "ends"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "ends"), at_the_ends.schema), at_the_ends)
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["row_date,client,calls\n2021-03-01,a,1\n", "row_date,name,calls\n2021-03-01,a,many\n"],
+    ids=["other header", "text for a number"],
+)
+def test_csv_that_does_not_fit_the_schema_is_refused(spark, tmp_path, text):
+    (tmp_path / "rows.csv").write_text(text)
+    with pytest.raises(Exception, match="CSV header does not conform|MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(COLUMNS)).collect()
+
+
 def test_tuning_leaves_a_chosen_value_alone(spark):
     name = "spark.sql.codegen.maxFields"
     assert spark.conf.get(name) == TUNING[name]

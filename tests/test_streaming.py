@@ -6,14 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringtally.dates import ONE_DAY, DateWindow
+from ringtally.plans.refresh import Mart
 from ringtally.portable_sql import load_sql
 from ringtally.sources.scans import Tables, stream_queue_intervals
+from ringtally.sources.schemas import QUEUE_INTERVAL
 from ringtally.streaming import batches
 from ringtally.streaming.alerts import AbandonAlerts
+from ringtally.streaming.daily_fact import start_fact_refresh
 from ringtally.streaming.episodes import AbandonEpisodes
 from ringtally.streaming.lob_hourly import HourlyBoard
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import intervals, values
+from tests.tables import DAY, arrow_table, interval, intervals, values
 
 MIDNIGHT = datetime(2021, 4, 1)
 
@@ -71,6 +75,28 @@ def test_late_row_unites_episodes_across_midnight_and_a_repeated_batch_counts_on
     assert values(job.episodes().drop("vq_name")) == [(first, last, 102, 107, 9)]
 
 
+def test_new_file_rebuilds_only_its_days_from_all_their_rows(spark, empty_dir, tmp_path):
+    mart, inbox = Mart(spark, str(tmp_path / "mart")), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, days in enumerate([[DAY, DAY + ONE_DAY], [DAY, None]]):
+        delivery = arrow_table(QUEUE_INTERVAL, [interval(row_date=day) for day in days])
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+        hierarchy = Tables(spark, empty_dir).path("queue_attributes")
+        batches.await_all(start_fact_refresh(str(inbox), hierarchy, mart))
+
+    assert values(mart.summary.read(), "row_date", "offered") == [(DAY, 2), (DAY + ONE_DAY, 1)]
+    assert mart.fact.loads()[-1].replaced == [DateWindow(DAY, DAY)]
+
+
+def test_source_stored_by_day_streams_with_its_dates(spark, tmp_path):
+    calls = intervals({}, {"row_date": None, "entered": 2})
+    calls.write.partitionBy("row_date").parquet(f"{tmp_path}/queue_interval.parquet")
+    copier = Tables(spark, str(tmp_path)).interval_stream.writeStream
+    copier = copier.format("parquet").option("path", f"{tmp_path}/copy")
+    batches.await_all(batches.start(copier, f"{tmp_path}/checkpoint", every=None))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), calls)
+
+
 def test_one_failing_query_stops_the_others(spark, awkward_dir, tmp_path):
     stream = Tables(spark, awkward_dir).interval_stream
     broken = stream.selectExpr("assert_true(entered > 1000)")
