@@ -63,7 +63,8 @@ def stream_queue_intervals(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schemas.QUEUE_INTERVAL)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return conform(stream, schemas.QUEUE_INTERVAL)
 
 
 def stage_table(rows: DataFrame, name: str) -> DataFrame:
