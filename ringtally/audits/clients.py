@@ -11,6 +11,7 @@ from ringtally.functions.arithmetic import total, totals
 from ringtally.functions.cleansing import UNASSIGNED, client_key, is_missing
 from ringtally.functions.periods import month_of
 from ringtally.operators.matching import connected_components, one_edit_pairs
+from ringtally.operators.ranges import as_lookup
 
 CLIENT_COLUMNS = ("ent_client", "cagtfn_ent_client")
 
@@ -62,7 +63,7 @@ def client_families(intervals: DataFrame) -> DataFrame:
     families = members.groupBy("component").agg(
         F.min("node").alias("family"), F.count("*").alias("family_size")
     )
-    return members.join(families, "component").select(
+    return members.join(as_lookup(families), "component").select(
         F.col("node").alias("client"), "family", "family_size"
     )
 

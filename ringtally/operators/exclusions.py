@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.classification import contains_any
+from ringtally.operators.ranges import as_lookup
 from ringtally.rules import RULES, Rules
 
 
@@ -35,7 +36,7 @@ def attach_queue_status(
         .otherwise("excluded")
     )
     return (
-        rows.join(queue_exceptions(attributes, rules), "vq_name", "left")
+        rows.join(as_lookup(queue_exceptions(attributes, rules)), "vq_name", "left")
         .withColumn("status", status)
         .drop("excepted_until")
     )

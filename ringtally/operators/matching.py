@@ -77,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, in either direction. A null on one side declares a lone node.
 
-    Each pass merges every node into a neighbour picked by a fresh random order, which removes a
+    Each pass merges every node into a nearby one picked by a fresh random order, which removes a
     fixed share of the nodes whatever the shape of the graph. Even a long chain takes a logarithmic
     number of passes, each on a smaller graph, and the links of a hub are only ever aggregated or
     joined, never gathered. See Bögeholz, Brand and Todor, "In-database connected component
@@ -95,7 +95,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     *earlier, labels = [nodes, *merges]
     for merge in reversed(earlier):
         labels = _follow(merge, labels)
-    return labels.toDF("node", "component")
+    return materialized(labels.toDF("node", "component"))
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -104,13 +104,17 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the first in random order among itself and its neighbours, then that one's."""
-    node, neighbour = (
+    """Put the nodes in random order. Each follows whoever comes first around its first neighbour.
+
+    Going by way of a neighbour lets all the spokes of a hub agree in a single pass.
+    """
+    itself, neighbour = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("leader"))
         for end in ("node", "neighbour")
     )
-    nearest = edges.groupBy("node").agg(F.min(F.least(node, neighbour))["leader"].alias("leader"))
-    return materialized(_follow(nearest, nearest))
+    nodes = edges.groupBy("node").agg(F.min(neighbour).alias("first"))
+    first_around = nodes.select("node", F.least(itself, "first")["leader"])
+    return materialized(_follow(nodes.select("node", "first.leader"), first_around))
 
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:

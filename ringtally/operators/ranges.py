@@ -6,26 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join whose other side may have a dominant key.
+
+    Spark broadcasts it if its size allows. If not, Spark can split the dominant key's partition
+    only when both sides come straight from a shuffle. A side that is already partitioned by the
+    key gets no shuffle, so that partitioning is given up here.
+    """
+    return rows.hint("rebalance")
+
+
 def join_effective_dated(
     rows: DataFrame,
     versions: DataFrame,
-    key: str = "vq_name",
+    keys: Sequence[str] = ("vq_name",),
     day: str = "row_date",
     valid_from: str = "startdate",
     valid_to: str = "enddate",
     how: str = "left",
 ) -> DataFrame:
-    """Attach to each row the versions of its key that were in force on its day.
+    """Attach to each row the versions of its keys that were in force on its day.
 
-    Nulls match nothing, and overlapping versions repeat the row. The join is on the key, with the
-    range as a residual test. Spark broadcasts ``versions`` if their size allows, and otherwise
-    shuffles both sides and splits the partition of a dominant key.
+    Nulls match nothing, and overlapping versions repeat the row. The join is on the keys, with the
+    range as a residual test.
     """
-    versions = versions.withColumnsRenamed(
-        {key: "_version_key", valid_from: "_valid_from", valid_to: "_valid_to"}
-    )
-    in_force = F.expr(f"`{key}` = _version_key AND `{day}` BETWEEN _valid_from AND _valid_to")
-    return rows.join(versions, in_force, how).drop("_version_key", "_valid_from", "_valid_to")
+    renamed = {name: f"_version_{name}" for name in (*keys, valid_from, valid_to)}
+    same_keys = [F.col(key) == F.col(renamed[key]) for key in keys]
+    in_force = F.col(day).between(F.col(renamed[valid_from]), F.col(renamed[valid_to]))
+    lookup = as_lookup(versions).withColumnsRenamed(renamed)
+    return rows.join(lookup, [*same_keys, in_force], how).drop(*renamed.values())
 
 
 def merge_ranges(
@@ -99,7 +108,7 @@ def resolve_overlaps(
     """
     stretches = _stretches(_coverage_changes(versions, key, valid_from, valid_to), key)
     return (
-        join_effective_dated(stretches, versions, key, "first_day", valid_from, valid_to, "inner")
+        join_effective_dated(stretches, versions, [key], "first_day", valid_from, valid_to, "inner")
         .groupBy(key, F.col("first_day").alias("startdate"), F.col("last_day").alias("enddate"))
         .agg(choice)
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from ringtally.dates import DateWindow, merge_windows
 from ringtally.functions.periods import date_literal
 from ringtally.operators.fact import fact_from_rollup
+from ringtally.operators.ranges import as_lookup
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
@@ -78,8 +79,9 @@ def replay_refresh_requests(
     first_day, latest_day = map(date_literal, source_span)
     builders = last_request_per_day(valid, first_day, latest_day)
 
+    rollup = rollup_intervals(filter_date_window(intervals, *windows))
     fact_rows = fact_from_rollup(
-        rollup_intervals(filter_date_window(intervals, *windows)).join(builders, "row_date"),
+        rollup.join(as_lookup(builders), "row_date"),
         attributes,
         as_of=F.col("start_date"),
         use_original_client=F.col("use_original_client") == 1,

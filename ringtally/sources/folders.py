@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ringtally-")
+        folder = f"file://{tempfile.mkdtemp(prefix='ringtally-')}"
         context.setCheckpointDir(folder)
     return folder
 

@@ -57,11 +57,8 @@ class HourlyBoard:
         """Start feeding both tables from a stream of intervals."""
         deadline = F.col("interval_start") + minutes(self.max_delay_minutes)
         punctual = F.coalesce(F.col("loaded_at") <= deadline, F.lit(False))
-        # Once written, the timeline is not recomputed for each batch, and Spark knows its size
-        # when it decides whether to broadcast it.
-        buckets = materialized(single_bucket_timeline(build_lob_dimension(attributes, self.rules)))
         hours = (
-            join_effective_dated(intervals.where(punctual), buckets)
+            self._with_buckets(intervals.where(punctual), attributes)
             .groupBy(hour_start("interval_start").alias("hour_start"), "lobbucket")
             .agg(*totals(*BOARD_COUNTERS))
             .writeStream.outputMode("update")
@@ -88,6 +85,18 @@ class HourlyBoard:
             )
             self._table.replace_date_range(merged, windows, batches.batch_label(batch_id))
 
+    def _with_buckets(self, intervals: DataFrame, attributes: DataFrame) -> DataFrame:
+        """Add each row's one ``lobbucket``.
+
+        The timeline is written once, so no batch recomputes it and Spark knows its size when it
+        decides whether to broadcast it. A stateful query is not re-planned while it runs, so in
+        case it does not, the hour of the day in the key splits a dominant queue.
+        """
+        timeline = single_bucket_timeline(build_lob_dimension(attributes, self.rules))
+        per_hour = timeline.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        calls = intervals.withColumn("hour", F.hour("interval_start"))
+        return join_effective_dated(calls, materialized(per_hour), ["vq_name", "hour"])
+
     @property
     def _table(self) -> DailyTable:
         return DailyTable(self.spark, f"{self.path}/hours", HOURLY_CALLS, "day")

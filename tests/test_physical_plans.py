@@ -5,15 +5,17 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringtally.catalog import all_queries
+from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import ONE_DAY, DateWindow
 from ringtally.operators.fact import build_daily_fact
 from ringtally.plans.backfill import backfill_history
 from ringtally.plans.refresh import Mart
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.scans import scan_queue_intervals
-from tests.tables import DAY, attributes, intervals, settings
+from tests.tables import DAY, QUEUE, attributes, intervals, settings
 
 QUERIES = all_queries()
 READ_ONLY = [
@@ -51,6 +53,23 @@ def test_fact_shuffles_its_wide_rows_twice_and_broadcasts_the_hierarchy(spark, s
     assert "loaded_at" not in plan and "handled:bigint" not in plan
 
 
+def test_dominant_queue_is_split_when_the_hierarchy_is_too_large_to_broadcast(sample):
+    too_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    queue = F.when(F.dayofyear("row_date") % 3 == 0, QUEUE).otherwise(F.col("vq_name"))
+    with settings(too_large):
+        skewed = sample.intervals.withColumn("vq_name", queue)
+        fact = build_daily_fact(skewed, sample.attributes, REPORTING_WINDOW)
+        fact.collect()
+        final_plan = plan_of(fact)
+    assert final_plan.count("SortMergeJoin(skew=true)") == 2
+
+
 def test_freshness_stamp_and_window_both_prune_a_source_stored_by_day(spark, tmp_path):
     path = str(tmp_path / "source")
     intervals({}, {"row_date": DAY + ONE_DAY}).write.partitionBy("row_date").parquet(path)
