@@ -133,7 +133,7 @@ def _scrub_clients(spark: SparkSession, args: Namespace) -> None:
 @_command("import", "window", "--fact", "--mart")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace a window of the mart with the rows of an existing fact table."""
-    fact = scans.scan(spark, args.fact, schemas.DAILY_FACT)
+    fact = scans.scan_daily_fact(spark, args.fact)
     Mart(spark, args.mart).publish(fact, [args.window], "import")
 
 

@@ -1,7 +1,7 @@
 """Reading the input tables and holding them to their declared schemas.
 
-A source is a Parquet path on any file system that Spark can reach, ``csv:PATH`` for CSV files, or
-``table:NAME`` for a table or view in the session's catalog.
+A source is a Parquet path on any file system that Spark can reach, ``table:NAME`` for a table or
+view in the session's catalog, or ``csv:PATH`` for CSV files with exactly the declared columns.
 """
 
 from dataclasses import dataclass
@@ -34,19 +34,34 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
-def scan(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a source."""
+def _open(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     kind, _, location = source.partition(":")
     if kind == "table":
-        return conform(spark.table(location), schema)
+        return spark.table(location)
     if kind == "csv":
         return read_csv(spark, location, schema)
-    return conform(spark.read.parquet(source), schema)
+    return spark.read.parquet(source)
+
+
+def scan(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of a source."""
+    return conform(_open(spark, source, schema), schema)
 
 
 def scan_queue_intervals(spark: SparkSession, source: str) -> DataFrame:
-    """Call counters per queue, combination of call attributes and half hour."""
-    return scan(spark, source, schemas.QUEUE_INTERVAL)
+    """Call counters per queue, combination of call attributes and half hour.
+
+    A source may lack the two timestamps. Only the jobs and reports that use them then fail.
+    """
+    rows = _open(spark, source, schemas.QUEUE_INTERVAL)
+    absent = set(schemas.INTERVAL_TIMES) - {name.lower() for name in rows.columns}
+    return conform(rows, StructType([f for f in schemas.QUEUE_INTERVAL if f.name not in absent]))
+
+
+def scan_daily_fact(spark: SparkSession, source: str) -> DataFrame:
+    """An existing daily fact, also one whose wait columns still have names such as ``10Sec``."""
+    rows = _open(spark, source, schemas.DAILY_FACT)
+    return conform(rows.withColumnsRenamed(schemas.ANSWERED_WITHIN), schemas.DAILY_FACT)
 
 
 def scan_queue_attributes(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +114,7 @@ class Tables:
     @property
     def stored_fact(self) -> DataFrame:
         """The daily fact as earlier loads left it."""
-        return scan(self.spark, self.path("stored_fact"), schemas.DAILY_FACT)
+        return scan_daily_fact(self.spark, self.path("stored_fact"))
 
     @property
     def changes(self) -> DataFrame:

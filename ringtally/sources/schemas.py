@@ -89,11 +89,14 @@ SUMMED_COUNTERS = (
 PEAK_COUNTERS = ("max_abandoned_time", "max_accepted_time")
 COUNTERS = SUMMED_COUNTERS + PEAK_COUNTERS
 
+# When the half hour began and when its row arrived. A plain refresh needs neither.
+INTERVAL_TIMES = ("interval_start", "loaded_at")
+
 QUEUE_INTERVAL = StructType(
     [
         *_INTERVAL_KEY_FIELDS,
         *fields(LongType(), *COUNTERS),
-        *fields(TimestampNTZType(), "interval_start", "loaded_at"),
+        *fields(TimestampNTZType(), *INTERVAL_TIMES),
     ]
 )
 
@@ -125,6 +128,9 @@ REFRESH_REQUESTS = StructType(
     ]
 )
 
+# Calls answered within so many seconds, by the name that older fact tables give the column.
+ANSWERED_WITHIN = {f"{limit}Sec": f"ans_within_{limit}sec" for limit in (*range(10, 65, 5), 90)}
+
 DAILY_FACT = StructType(
     [
         *fields(StringType(), "metrictype"),
@@ -137,7 +143,7 @@ DAILY_FACT = StructType(
         *fields(LongType(), "offered", "offered_withconsult", "handled"),
         *fields(LongType(), "abandoned", "abandoned_wait_ring"),
         *fields(LongType(), "answerspeed", "talktime", "acwtime", "holdtime"),
-        *fields(LongType(), *[f"ans_within_{limit}sec" for limit in (*range(10, 65, 5), 90)]),
+        *fields(LongType(), *ANSWERED_WITHIN.values()),
         *fields(LongType(), "acceptable", "transferred", "abncalls", "abntime", "slvlabns"),
         *fields(LongType(), "abnafter10sec", "abnafter20sec", "abnafter30sec"),
         *fields(LongType(), "maxinqueue", "maxocwtime", "max_abandoned_time"),

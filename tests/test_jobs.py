@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ringtally.dates import ALL_TIME, DateWindow
 from ringtally.operators.fact import build_daily_fact
@@ -50,13 +52,26 @@ def test_summary_clears_emptied_days_and_keeps_those_outside_the_window(mart):
     assert offered == [(MARCH[0], 1), (MARCH[1], 10), (MARCH[3], 1)]
 
 
-def test_refresh_that_died_between_the_tables_is_mended_by_running_it_again(mart):
+@pytest.mark.parametrize(
+    "finished_writes, fact_meanwhile", [(1, [1, 1, 1]), (2, [1, 7]), (3, [1, 7])]
+)
+def test_refresh_that_died_after_any_write_is_mended_by_running_it_again(
+    mart, monkeypatch, finished_writes, fact_meanwhile
+):
     window = DateWindow(MARCH[0], MARCH[1])
     mart.publish(facts(*[{"row_date": day} for day in MARCH[:3]]), [ALL_TIME], "import")
     sources = intervals({"accepted": 7}), attributes({})
+    write, attempts = DataFrameWriter.parquet, count()
 
-    with pytest.raises(ConnectionError):
-        refresh_window(*sources, failing_after(mart, "fact"), window)
+    def write_until_the_outage(writer, path):
+        if next(attempts) >= finished_writes:
+            raise ConnectionError(path)
+        write(writer, path)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(DataFrameWriter, "parquet", write_until_the_outage)
+        refresh_window(*sources, mart, window)
+    assert values(mart.fact.read(), "offered") == fact_meanwhile
     assert values(mart.summary.read(), "offered") == [1, 1, 1]
 
     refresh_window(*sources, Mart(mart.spark, mart.path), window)

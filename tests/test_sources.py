@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringtally.dates import ALL_TIME, ONE_DAY, DateWindow, windows_of
+from ringtally.operators.fact import build_daily_fact
 from ringtally.session import TUNING, tune
 from ringtally.sources import scans
 from ringtally.sources.csv_files import read_csv, write_csv
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.folders import new_work_folder, shared_folder, write_new
 from tests.comparison import assert_same_rows
-from tests.tables import DAY, attributes, frame, intervals, settings, values
+from tests.tables import DAY, attributes, facts, frame, intervals, settings, values
 
 COLUMNS = "row_date date, name string, calls long"
 DAYS = [DAY + n * ONE_DAY for n in range(4)]
@@ -54,6 +55,18 @@ def test_source_without_a_declared_column_is_refused(spark, tmp_path):
         scans.scan_queue_intervals(spark, str(tmp_path / "source"))
 
 
+def test_fact_can_be_built_from_a_source_without_timestamps(spark):
+    scans.stage_table(intervals({}).drop("interval_start", "loaded_at"), "untimed")
+    calls = scans.scan_queue_intervals(spark, "table:untimed")
+    assert values(build_daily_fact(calls, attributes({}), ALL_TIME), "offered") == [1]
+
+
+def test_fact_with_the_older_column_names_is_read(spark):
+    older = facts({"ans_within_20sec": 4}).withColumnRenamed("ans_within_20sec", "20SEC")
+    scans.stage_table(older, "older")
+    assert values(scans.scan_daily_fact(spark, "table:older"), "ans_within_20sec") == [4]
+
+
 def test_csv_round_trip_changes_no_value(spark, awkward_dir, tmp_path):
     # These names are made up to trouble a CSV parser.
     names = ["a\rb", "a\r", "\r\n", '"', '""', 'a",b', "\\", '\\"', "\\N", "null", "#a", " ", ""]
