@@ -58,11 +58,11 @@ def unclassified_traffic(
 
 def hierarchy_change_impact(intervals: DataFrame, attributes: DataFrame, today: date) -> DataFrame:
     """Monthly calls by the organisation that had their queue then, and the one that has it now."""
-    timeline = hierarchy.organisation_timeline(attributes)
-    now = timeline.where(F.lit(today).between(F.col("startdate"), F.col("enddate")))
-    days = rollup_queue_days(intervals)
+    now = hierarchy.organisation_on(attributes, today)
     return (
-        join_effective_dated(days, timeline)
+        join_effective_dated(
+            rollup_queue_days(intervals), hierarchy.organisation_timeline(attributes)
+        )
         .groupBy(month_of(), F.col("level_1").alias("org_then"), "vq_name")
         .agg(*totals("entered"))
         .join(now.select("vq_name", F.col("level_1").alias("org_now")), "vq_name", "left")

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ringtally.catalog import all_queries
 from ringtally.dates import DateWindow
@@ -17,6 +18,7 @@ from ringtally.plans.refresh import Mart
 from ringtally.session import build_session
 from ringtally.sources import scans, schemas
 from ringtally.sources.csv_files import write_csv
+from ringtally.sources.daily_table import DailyTable
 from ringtally.streaming.alerts import AbandonAlerts
 from ringtally.streaming.batches import await_all
 from ringtally.streaming.daily_fact import start_fact_refresh
@@ -35,6 +37,7 @@ ARGUMENTS = {
     "window": {"type": _window, "help": "START..END, both included"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query shown by 'list'"},
     "data_dir": {"help": "folder with the input tables, each as NAME.parquet"},
+    "tables": {"nargs": "+", "metavar": "table", "help": "such as MART/daily_fact"},
     "--intervals": {"required": True, "metavar": "SOURCE", "help": "half-hourly queue counters"},
     "--attributes": {"required": True, "metavar": "SOURCE", "help": "the queue hierarchy"},
     "--requests": {"required": True, "metavar": "SOURCE", "help": "waiting refresh requests"},
@@ -148,12 +151,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
             table.export(f"{args.output}/{name}", [args.window])
 
 
-@_command("superseded", "--mart")
+@_command("superseded", "tables")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of the mart that no longer hold a current row."""
-    mart = Mart(spark, args.mart)
-    for folder in mart.fact.superseded_folders() + mart.summary.superseded_folders():
-        print(folder)
+    """List the folders of maintained tables that no reader needs any more."""
+    for path in args.tables:
+        for folder in DailyTable(spark, path, StructType()).superseded_folders():
+            print(folder)
 
 
 @_command("validate", "--intervals", "--output")

@@ -27,9 +27,7 @@ METRIC_TYPE = "vq_call_metrics"
 CASELESS_COLUMNS = ("vq_name", "ent_client", "or_ent_client", "cagtfn_ent_client", "ent_consortium")
 
 
-def filter_positive_offered(
-    rollup: DataFrame, as_of: Column, rules: Rules = RULES
-) -> DataFrame:
+def filter_positive_offered(rollup: DataFrame, as_of: Column, rules: Rules = RULES) -> DataFrame:
     """Keep the rolled-up rows with calls offered. Consultations alone do not keep a row."""
     return rollup.where(metrics.offered_calls(as_of, rules) > 0)
 

@@ -1,8 +1,9 @@
 """From the queue history to each queue's line of business and place in the organisation."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions import classification
@@ -81,18 +82,30 @@ def single_bucket_timeline(dimension: DataFrame) -> DataFrame:
     return resolve_overlaps(dimension, F.min("lobbucket").alias("lobbucket"))
 
 
-def organisation_timeline(attributes: DataFrame) -> DataFrame:
-    """One path, ``level_1`` to ``level_4``, per queue and day, whatever its reporting flag.
+def _winning_path() -> Column:
+    """Of overlapping versions the latest to take effect, then the smallest path, nulls last."""
+    levels = [term for level in LEVELS for term in (F.isnull(level), level)]
+    return F.min(F.struct(-F.unix_date("took_effect"), *levels)).alias("path")
 
-    Where versions overlap, the one that took effect last wins, then the smallest path, with a
-    missing level after all others.
-    """
-    precedence = F.struct(
-        -F.unix_date("row_effective_dt"),
-        *[term for level in LEVELS for term in (F.isnull(level), level)],
-    )
-    ranked = distinct_queue_versions(attributes).withColumn("path", precedence)
+
+def _placements(attributes: DataFrame) -> DataFrame:
+    return distinct_queue_versions(attributes).withColumn("took_effect", F.col("row_effective_dt"))
+
+
+def organisation_timeline(attributes: DataFrame) -> DataFrame:
+    """One path, ``level_1`` to ``level_4``, per queue and day, whatever its reporting flag."""
     timeline = resolve_overlaps(
-        ranked, F.min("path").alias("path"), "vq_name", "row_effective_dt", "row_expiration_dt"
+        _placements(attributes), _winning_path(), "vq_name", "row_effective_dt", "row_expiration_dt"
     )
     return timeline.select("vq_name", "startdate", "enddate", *[f"path.{name}" for name in LEVELS])
+
+
+def organisation_on(attributes: DataFrame, day: date) -> DataFrame:
+    """The paths of :func:`organisation_timeline` on a single day."""
+    return (
+        _placements(attributes)
+        .where(F.lit(day).between(F.col("row_effective_dt"), F.col("row_expiration_dt")))
+        .groupBy("vq_name")
+        .agg(_winning_path())
+        .select("vq_name", *[f"path.{name}" for name in LEVELS])
+    )

@@ -13,7 +13,7 @@ reading, and no file is ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect, bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -53,21 +53,33 @@ class Load:
     days: frozenset[date]
     row_count: int
 
+    @property
+    def number(self) -> int:
+        """The load's place in the order of writes."""
+        return int(self.id.partition("_")[0])
+
     def folder(self, day: date) -> str:
         """Where, under the table's data, this load keeps the rows of a day."""
         return f"load={self.id}/period={day.replace(day=1) if self.monthly else day}"
 
 
-def _current_days(loads: Sequence[Load]) -> dict[Load, frozenset[date]]:
-    """For each load, the days of its own that no later load has replaced."""
+def current_days(loads: Sequence[Load]) -> dict[Load, frozenset[date]]:
+    """The loads that still matter, each with the days of its own that no later one has replaced.
+
+    A load without such days matters if it was the last to empty a day.
+    """
     unreplaced = {day for load in loads for day in load.days}
     in_order = sorted(unreplaced)
     current = {}
     for load in reversed(loads):
-        current[load] = load.days & unreplaced
-        for window in load.replaced:
-            covered = slice(bisect_left(in_order, window.start), bisect_right(in_order, window.end))
-            unreplaced.difference_update(in_order[covered])
+        settled = {
+            day
+            for window in load.replaced
+            for day in in_order[bisect_left(in_order, window.start) : bisect(in_order, window.end)]
+        }
+        if not unreplaced.isdisjoint(settled | load.days):
+            current[load] = load.days & unreplaced
+        unreplaced -= settled
     return current
 
 
@@ -101,7 +113,7 @@ class DailyTable:
 
     def read(self, windows: Sequence[DateWindow] = (ALL_TIME,)) -> DataFrame:
         """The rows in the windows as of now. Other folders are neither listed nor opened."""
-        current = _current_days(self.loads())
+        current = current_days(self.loads())
         folders = {
             load.folder(day)
             for load, days in current.items()
@@ -164,19 +176,28 @@ class DailyTable:
         rows.write.partitionBy(self.date_column).parquet(path)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that hold no current row, for the storage's retention policy to expire."""
+        """Folders that no reader needs any more, for the storage's retention policy to expire.
+
+        They include log entries, so that the log need not grow beyond about one entry per day.
+        """
         loads = self.loads()
-        current = _current_days(loads)
-        written = {load.folder(day) for load in loads for day in load.days}
-        needed = {load.folder(day) for load, days in current.items() for day in days}
-        return [f"{self.path}/data/{folder}" for folder in sorted(written - needed)]
+        current = current_days(loads)
+        folders = set()
+        for load in loads[:-1]:
+            if load in current:
+                unused = set(map(load.folder, load.days)) - set(map(load.folder, current[load]))
+                folders |= {f"data/{folder}" for folder in unused}
+            else:
+                folders |= {f"data/load={load.id}", f"log/load={load.id}"}
+        return [f"{self.path}/{folder}" for folder in sorted(folders)]
 
     def _load(
         self, rows: DataFrame, replaced: Sequence[DateWindow], monthly: bool, label: str
     ) -> None:
         # The number puts a load after all finished ones; the suffix keeps a retry out of the
         # folder of the attempt that failed.
-        load_id = f"{len(self.loads()) + 1:09d}_{uuid.uuid4().hex[:12]}"
+        number = max((load.number for load in self.loads()), default=0) + 1
+        load_id = f"{number:09d}_{uuid.uuid4().hex[:12]}"
         written = self._write_rows(rows, load_id, monthly)
         entry = written.agg(
             F.lit(label).alias("label"),

@@ -1,5 +1,6 @@
 """The command line, from an import through the routine jobs to an export."""
 
+import re
 from datetime import date
 
 import pytest
@@ -53,7 +54,9 @@ def test_mart_is_imported_corrected_refreshed_and_exported(spark, run, tmp_path)
     run("scrub-clients 2020-01-02 --mart")
     run("restate-lob 2020-01-02 --attributes --mart")
     assert "fact rows" in run("refresh 1/1/2020 --intervals --attributes --mart --original-client")
-    assert len(run("superseded --mart").splitlines()) == 6
+    superseded = run(f"superseded {tmp_path}/mart/daily_fact {tmp_path}/mart/daily_summary")
+    import_and_scrub = [("data", "1"), ("data", "2"), ("log", "1"), ("log", "2")]
+    assert re.findall(r"/(\w+)/load=0*(\d+)_", superseded) == import_and_scrub * 2
 
     run("export 2020-01-01..2020-12-31 --mart --output")
     fact = Mart(spark, f"{tmp_path}/mart").fact.read()

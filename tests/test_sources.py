@@ -1,11 +1,15 @@
 """Reading declared tables, working folders, and the table whose days can be replaced."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import product
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +19,7 @@ from ringtally.operators.fact import build_daily_fact
 from ringtally.session import TUNING, tune
 from ringtally.sources import scans
 from ringtally.sources.csv_files import read_csv, write_csv
-from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.daily_table import DailyTable, Load, current_days
 from ringtally.sources.folders import new_work_folder, shared_folder, write_new
 from tests.comparison import assert_same_rows
 from tests.tables import DAY, attributes, facts, frame, intervals, settings, values
@@ -187,6 +191,35 @@ def test_read_opens_only_current_folders_and_the_rest_are_listed_as_superseded(t
     assert table.superseded_folders() == [f"{table.path}/data/{second.folder(DAYS[2])}"]
 
 
+def test_table_is_whole_and_writable_without_its_superseded_folders(table, tmp_path):
+    for name in ("second", "third"):
+        table.replace_date_range(rows((DAYS[1], name, 2), (DAYS[2], name, 2)), [MIDDLE])
+    table.delete_date_range(DateWindow(DAYS[2], DAYS[3]))
+    superseded = table.superseded_folders()
+
+    def expired(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    lean = replace(table, path=copytree(table.path, f"{tmp_path}/lean", ignore=expired))
+    assert len(lean.loads()) == 3
+    assert values(lean.read()) == [(DAYS[0], "old", 1), (DAYS[1], "third", 2)]
+    lean.replace_date_range(rows((DAYS[2], "fourth", 4)), [MIDDLE])
+    assert values(lean.read(), "name") == ["fourth", "old"]
+
+
+@given(st.lists(st.tuples(st.sets(st.sampled_from(DAYS)), st.sets(st.sampled_from(DAYS)))))
+def test_log_is_read_as_if_its_loads_were_applied_in_turn(writes):
+    loads, expected = [], set()
+    for number, (emptied, filled) in enumerate(writes):
+        loads.append(Load(str(number), "", False, windows_of(emptied), frozenset(filled), 0))
+        expected = {(load, day) for load, day in expected if day not in emptied}
+        expected |= {(loads[-1], day) for day in filled}
+
+    needed = [load for load in loads if load in current_days(loads)]
+    for log in (loads, needed):
+        assert {(load, day) for load, days in current_days(log).items() for day in days} == expected
+
+
 def test_hundreds_of_separate_days_are_replaced_in_one_load(table):
     history = [date(2018, 1, 1) + n * ONE_DAY for n in range(1000)]
     table.replace_date_range(rows(*[(day, "old", 1) for day in history]), [ALL_TIME])
