@@ -19,10 +19,9 @@ def latest_intervals(intervals: DataFrame) -> DataFrame:
     others = [name for name in COUNTERS if name in intervals.columns and name != "entered"]
     delivery = F.struct("loaded_at", "entered", *others)
     is_reversal = F.coalesce(F.col("entered") < 0, F.lit(False))
-    # The hash in front spares the sort from comparing 26 columns.
     timed = (
         intervals.dropna(subset="interval_start")
-        .groupBy(F.xxhash64(*IDENTITY), *IDENTITY, is_reversal)
+        .groupBy(*IDENTITY, is_reversal)
         .agg(F.max(delivery).alias("last"), F.count("*").alias("deliveries"))
         .select(*IDENTITY, "last.*", "deliveries")
     )

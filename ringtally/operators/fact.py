@@ -62,11 +62,9 @@ def distinct_fact_rows(rows: DataFrame, caseless: Sequence[str] = CASELESS_COLUM
     """
     exact = [name for name in rows.columns if name not in caseless]
     folded = {f"_folded_{name}": F.lower(name) for name in caseless}
-    # Keeping a text per group makes Spark sort the rows. With a hash in front, nearly every
-    # comparison is settled by one number instead of by dozens of columns.
     return (
         rows.withColumns(folded)
-        .groupBy(F.xxhash64(*exact, *folded), *exact, *folded)
+        .groupBy(*exact, *folded)
         .agg(F.min(F.struct(*caseless)).alias("_spelling"))
         .selectExpr(*[f"_spelling.`{n}`" if n in caseless else f"`{n}`" for n in rows.columns])
     )

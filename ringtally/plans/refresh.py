@@ -37,12 +37,14 @@ class Mart:
     @property
     def fact(self) -> DailyTable:
         """Calls per day, queue and combination of call attributes."""
-        return DailyTable(self.spark, f"{self.path}/daily_fact", DAILY_FACT)
+        path = f"{self.path}/daily_fact"
+        return DailyTable(self.spark, path, DAILY_FACT, sort_columns=("vq_name", "ent_client"))
 
     @property
     def summary(self) -> DailyTable:
         """Calls per day, line of business and client."""
-        return DailyTable(self.spark, f"{self.path}/daily_summary", DAILY_SUMMARY)
+        path = f"{self.path}/daily_summary"
+        return DailyTable(self.spark, path, DAILY_SUMMARY, sort_columns=("lob", "ent_client"))
 
     def publish(self, fact_rows: DataFrame, windows: Sequence[DateWindow], label: str) -> None:
         """Replace the windows in the fact and then in the summary.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import DateWindow
 from ringtally.operators.fact import build_daily_fact
-from ringtally.reports import clients, estimates, service, staffing, volumes
+from ringtally.reports import clients, estimates, hot_spots, service, staffing, volumes
 from ringtally.sources.folders import new_work_folder, write_new
 from ringtally.sources.scans import Tables
 
@@ -81,7 +81,7 @@ def answer_percentile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandon_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of up to three call attributes in which callers hang up unusually often."""
-    return service.abandon_hot_spots(Tables(spark, data_dir).intervals)
+    return hot_spots.abandon_hot_spots(Tables(spark, data_dir).intervals)
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,12 +89,14 @@ class DailyTable:
 
     Writes to different days may run side by side. Of two that overlap, one wins the shared days.
     A write's ``label`` is stored with it, so a restarted job can tell what it has already done.
+    Within a day, files are ordered by ``sort_columns``, which makes them compress far better.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     date_column: str = "row_date"
+    sort_columns: tuple[str, ...] = ()
 
     def loads(self) -> list[Load]:
         """The load log, oldest first. It has one row per write, whatever the size of the data."""
@@ -216,7 +218,7 @@ class DailyTable:
             .withColumn("period", F.trunc(day, "month") if monthly else day)
             # Rebalancing splits a heavy period over many tasks and packs light ones together.
             .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.date_column)
+            .sortWithinPartitions("period", self.date_column, *self.sort_columns)
             .write.partitionBy("period")
             .parquet(folder)
         )

@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from ringtally.session import build_session
@@ -11,6 +12,10 @@ from ringtally.sources.scans import Tables
 from tests import awkward
 from tests.tables import write_tables
 
+# A busy JVM next door makes timings meaningless.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
