@@ -6,6 +6,7 @@ this long".
 """
 
 import math
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from ringtally.functions.arithmetic import add, ratio
 from ringtally.sources.schemas import ANSWER_BANDS
 
 CURVE_SECONDS = (5, 10, 20, 30, 45, 60, 90, 180, 360)
+Z_95 = 1.96
 
 # The waits, in seconds, of calls answered after more than 10. The last band's end is nominal.
 SLOW_ANSWER_BANDS = {
@@ -84,8 +86,14 @@ def _waited_in_tail(into_band: Callable[[int], Column | float]) -> Column:
     )
 
 
+def _rate(hang_ups: str, seconds_waited: Column) -> Column:
+    """The ``rate`` of hang-ups per second, and how much a ``single`` hang-up adds to it."""
+    single = ratio(F.lit(1), seconds_waited)
+    return F.struct((F.col(hang_ups) * single).alias("rate"), single.alias("single"))
+
+
 def hang_up_rates(intervals: DataFrame) -> DataFrame:
-    """Per queue, hang-ups per second waited: in the first 5 seconds, the next 5, and later.
+    """Per queue, how fast callers hang up in the ``first`` 5 seconds, the ``second`` and ``later``.
 
     Rows that lack one of the counters are left out. A rate is null if nobody waited that long.
     """
@@ -97,37 +105,54 @@ def hang_up_rates(intervals: DataFrame) -> DataFrame:
     return (
         _outcomes(intervals)
         .withColumn("stay", ratio(first_guess, after_10))
+        .withColumn("waited_later", refined)
         .select(
             "vq_name",
             calls,
             add("abandoned_short", "abn_5_to_10", "abn_10").alias("abandoned"),
-            ratio("abandoned_short", _waited_in_step(calls, after_5)).alias("first_rate"),
-            ratio("abn_5_to_10", _waited_in_step(after_5, after_10)).alias("second_rate"),
-            ratio("abn_10", refined).alias("later_rate"),
+            _rate("abandoned_short", _waited_in_step(calls, after_5)).alias("first"),
+            _rate("abn_5_to_10", _waited_in_step(after_5, after_10)).alias("second"),
+            _rate("abn_10", F.col("waited_later")).alias("later"),
         )
     )
 
 
-def caller_patience_curves(intervals: DataFrame) -> DataFrame:
-    """Per queue and ``wait_seconds``, the ``willing_share`` of callers who would wait that long.
-
-    This is a piecewise exponential survival curve over :func:`hang_up_rates`. ``calls`` and
-    ``abandoned`` tell how much evidence it rests on. ``median_patience_seconds`` is where it falls
-    to one half, and null if it never does.
-    """
-    first, second, later = F.col("first_rate"), F.col("second_rate"), F.col("later_rate")
+def _median_patience() -> Column:
+    first, second, later = F.col("first.rate"), F.col("second.rate"), F.col("later.rate")
     after_one_step, after_two_steps = first * STEP_SECONDS, (first + second) * STEP_SECONDS
-    wait, half = F.col("wait_seconds"), F.lit(math.log(2))
-    hazard = (
-        F.when(wait <= STEP_SECONDS, first * wait)
-        .when(wait <= TAIL_FROM_SECONDS, after_one_step + second * (wait - STEP_SECONDS))
-        .otherwise(after_two_steps + later * (wait - TAIL_FROM_SECONDS))
-    )
-    median = (
+    half = F.lit(math.log(2))
+    return (
         F.when(half <= after_one_step, ratio(half, first))
         .when(half <= after_two_steps, STEP_SECONDS + ratio(half - after_one_step, second))
         .otherwise(TAIL_FROM_SECONDS + ratio(half - after_two_steps, later))
     )
+
+
+def caller_patience_curves(intervals: DataFrame) -> DataFrame:
+    """Per queue and ``wait_seconds``, the ``willing_share`` of callers who would wait that long.
+
+    This is a piecewise exponential survival curve over :func:`hang_up_rates`, with approximate 95%
+    bounds ``willing_low`` and ``willing_high``. ``median_patience_seconds`` is where it falls to
+    one half, and null if it never does.
+    """
+    wait = F.col("wait_seconds")
+    seconds_in = {
+        "first": F.least(wait, F.lit(STEP_SECONDS)),
+        "second": F.least(wait, F.lit(TAIL_FROM_SECONDS)) - STEP_SECONDS,
+        "later": wait - TAIL_FROM_SECONDS,
+    }
+
+    def up_to_wait(field: str) -> list[Column]:
+        return [
+            F.when(seconds > 0, F.col(stretch)[field] * seconds).otherwise(0)
+            for stretch, seconds in seconds_in.items()
+        ]
+
+    # A score interval for Poisson counts, which holds up even with very few hang-ups or none.
+    hazards, steps = up_to_wait("rate"), up_to_wait("single")
+    hazard, variance = add(*hazards), add(*map(operator.mul, hazards, steps))
+    shift = Z_95**2 * F.greatest(*steps) / 2
+    margin = F.sqrt(Z_95**2 * variance + shift**2)
     return (
         hang_up_rates(intervals)
         .withColumn("wait_seconds", F.explode(F.lit(list(CURVE_SECONDS))))
@@ -135,7 +160,9 @@ def caller_patience_curves(intervals: DataFrame) -> DataFrame:
             "vq_name",
             "wait_seconds",
             F.exp(-hazard).alias("willing_share"),
-            median.alias("median_patience_seconds"),
+            F.exp(-hazard - shift - margin).alias("willing_low"),
+            F.exp(-hazard + F.least(margin - shift, hazard)).alias("willing_high"),
+            _median_patience().alias("median_patience_seconds"),
             "calls",
             "abandoned",
         )

@@ -34,7 +34,8 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     whole_names = _blocks(keyed, BLOCK - 1).select(
         F.col("id").alias("other"), F.xxhash64("context", "block").alias("hash")
     )
-    replaced = gaps.join(gaps.withColumnRenamed("id", "other"), ["hash", "position"])
+    # Spark's estimate misses that there is a row per character, and would broadcast them all.
+    replaced = gaps.hint("merge").join(gaps.withColumnRenamed("id", "other"), ["hash", "position"])
     candidates = (
         replaced.where(F.col("id") < F.col("other"))
         .unionByName(gaps.join(whole_names, "hash"))

@@ -157,9 +157,9 @@ def test_queue_never_learns_from_its_own_label():
     ]
 
 
-def simulated_queue(name: str, mean_patience: float, mean_delay: float, hasty: float) -> dict:
+def simulated_queue(name, mean_patience, mean_delay, hasty, calls=200_000, seed=7) -> dict:
     """Counters for callers of known patience, a ``hasty`` share of whom give up within 5 s."""
-    random, calls = np.random.default_rng(7), 200_000
+    random = np.random.default_rng(seed)
     patience = random.exponential(mean_patience, calls)
     patience[: int(hasty * calls)] = random.uniform(0, 5, int(hasty * calls))
     delay = random.exponential(mean_delay, calls)
@@ -181,12 +181,20 @@ def test_patience_is_recovered_however_quickly_calls_are_answered():
     calls = intervals(*[simulated_queue(name, *parameters) for name, parameters in truth.items()])
     curves = values(caller_patience_curves(calls))
     assert len(curves) == 27
-    for name, wait, willing, median, *_ in curves:
+    for name, wait, willing, _, _, median, *_ in curves:
         mean_patience, _, hasty = truth[name]
         assert willing == pytest.approx((1 - hasty) * math.exp(-wait / mean_patience), abs=0.01)
         assert median == pytest.approx(mean_patience * math.log(2 * (1 - hasty)), rel=0.03)
 
 
+def test_bounds_of_small_queues_usually_hold_the_true_patience():
+    queues = [simulated_queue(f"q{seed}", 120, 30, 0.0, calls=60, seed=seed) for seed in range(300)]
+    curves = caller_patience_curves(intervals(*queues))
+    held = F.exp(-curves.wait_seconds / 120).between(curves.willing_low, curves.willing_high)
+    per_wait = curves.groupBy("wait_seconds").agg(F.avg(held.cast("int")).alias("held"))
+    assert 0.9 < min(values(per_wait, "held")) < 1
+
+
 def test_patience_is_left_open_where_nobody_waited_long_enough():
     calls = intervals({"ans_0_to_10": 1}, {"abn_10": None, "abandoned": 5}, {"vq_name": None})
     curve = values(caller_patience_curves(calls), "wait_seconds", "willing_share")

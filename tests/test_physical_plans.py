@@ -90,6 +90,11 @@ def test_backfill_piece_scans_only_its_own_days(spark, sample, tmp_path, monkeyp
     assert "LessThanOrEqual(row_date,2021-03-31)" in scan
 
 
+def test_rows_per_character_are_not_broadcast_however_small_they_look(spark, awkward_dir):
+    plan = plan_of(QUERIES["similar_client_names"](spark, awkward_dir))
+    assert re.search(r"SortMergeJoin \[hash#\d+L, position", plan)
+
+
 def test_narrow_query_reads_only_its_columns(spark, sample_dir):
     plan = plan_of(QUERIES["hierarchy_change_impact"](spark, sample_dir))
     assert "ReadSchema: struct<row_date:date,vq_name:string,entered:bigint>" in plan
