@@ -78,19 +78,21 @@ def volume_anomalies(
     def middle(sorted_values: str) -> Column:
         return (F.col(sorted_values)[(weeks - 1) // 2] + F.col(sorted_values)[weeks // 2]) / 2
 
+    def sorted_where(condition: Column, numbers: Column) -> Column:
+        # Exploding drops the other rows, and unlike a filter is not copied into every later use.
+        return F.explode(F.when(condition, F.array(F.sort_array(numbers))))
+
     by_day = Window.partitionBy("vq_name").orderBy("row_date")
-    earlier = [F.lag("entered", 7 * (week + 1)).over(by_day) for week in range(weeks)]
-    # Exploding this drops the first weeks, and keeps the sort from being copied into each filter.
-    complete = F.when(F.col("earlier")[weeks - 1].isNotNull(), F.array(F.sort_array("earlier")))
-    distances = [F.abs(F.col("history")[week] - F.col("expected")) for week in range(weeks)]
-    excess = F.col("entered") - F.col("expected")
+    same_weekdays = [F.lag("entered", 7 * (week + 1)).over(by_day) for week in range(weeks)]
+    earlier, expected = F.col("earlier"), F.col("expected")
+    distances = F.array(*[F.abs(earlier[week] - expected) for week in range(weeks)])
+    excess = F.col("entered") - expected
     return (
         fill_missing_days(queue_totals(intervals, "row_date", "entered"), "vq_name", "entered")
-        .withColumn("earlier", F.array(*earlier))
-        .withColumn("history", F.explode(complete))
+        .withColumn("earlier", F.array(*same_weekdays))
+        .withColumn("history", sorted_where(earlier[weeks - 1].isNotNull(), earlier))
         .withColumn("expected", middle("history"))
-        .where(F.abs(excess) > min_calls)
-        .withColumn("distances", F.sort_array(F.array(*distances)))
+        .withColumn("distances", sorted_where(F.abs(excess) > min_calls, distances))
         .withColumn("spread", middle("distances"))
         .where(F.abs(excess) > min_spreads * F.col("spread"))
         .withColumn("direction", F.when(excess > 0, "surge").otherwise("drop"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtally.audits.queries import audit_sample
+from ringtally.portable_sql import load_sql
 from ringtally.reports import estimates, queries
 from tests.comparison import run_sql
 from tests.tables import DAY, intervals, values
@@ -19,17 +20,7 @@ def by_key(statement: str, data_dir: str) -> dict:
 @FOLDERS
 def test_calling_groups_are_near_the_exact_count(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = by_key(
-        """
-        SELECT vq_name, date_trunc('month', row_date)::DATE AS month,
-               count(DISTINCT (orx_cagcarrier, orx_cagaccount, orx_caggroup))
-        FROM queue_interval
-        WHERE vq_name IS NOT NULL AND row_date IS NOT NULL AND entered > 0
-          AND COLUMNS('^orx_') NOT IN ('', '-')
-        GROUP BY vq_name, ROLLUP (month)
-        """,
-        data_dir,
-    )
+    exact = by_key(load_sql("exact_calling_groups"), data_dir)
     estimated = {row[:2]: row[2] for row in values(queries.approx_calling_groups(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=1)
 
@@ -64,14 +55,7 @@ def assert_within_rank_error(estimated: tuple, waits: list[int]) -> None:
 @FOLDERS
 def test_wait_percentiles_are_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    waits = by_key(
-        """
-        SELECT vq_name, year(row_date), list(max_accepted_time) FROM queue_interval
-        WHERE row_date IS NOT NULL AND max_accepted_time IS NOT NULL AND accepted > 0
-        GROUP BY ALL
-        """,
-        data_dir,
-    )
+    waits = by_key(load_sql("longest_waits"), data_dir)
     estimated = {row[:2]: row[2:] for row in values(queries.approx_wait_quantiles(spark, data_dir))}
     assert estimated.keys() == waits.keys()
     for key, group in waits.items():
@@ -94,15 +78,7 @@ def test_audit_sample_is_drawn_from_the_fact_and_estimates_its_total(spark, requ
     shared = [name for name in drawn.columns if name in stored.columns]
     assert values(drawn.select(*shared).exceptAll(stored.select(*shared))) == []
 
-    (design,) = run_sql(
-        """
-        SELECT sum(least(n, 10))::BIGINT AS draws, sum(calls)::BIGINT AS total,
-               sqrt(sum(n * greatest(n - 10, 0) * variance / 10)) AS error
-        FROM (SELECT count(*) AS n, sum(offered) AS calls, var_samp(offered) AS variance
-              FROM stored_fact GROUP BY date_trunc('month', row_date), lob)
-        """,
-        data_dir,
-    ).to_pylist()
+    (design,) = run_sql(load_sql("audit_sample_design"), data_dir).to_pylist()
     weighted = values(drawn, drawn.weight * drawn.offered)
     assert len(weighted) == design["draws"]
     assert abs(sum(weighted) - design["total"]) < 5 * design["error"]

@@ -41,16 +41,13 @@ def test_results_do_not_depend_on_batches_order_or_restarts(spark, awkward_dir,
         feeds = board.start(stream, Tables(spark, awkward_dir).attributes)
         batches.await_all(*feeds, alerts.start(stream), episodes.start(stream))
 
-    for rows, statement in [
-        (board.hours(), load_sql("stream_lob_hourly")),
-        (alerts.alerts(), load_sql("stream_abandon_alerts")),
-        (episodes.episodes(), load_sql("stream_abandon_episodes")),
-        (
-            board.set_aside(),
-            "FROM queue_interval WHERE (loaded_at <= interval_start + INTERVAL 1 DAY) IS NOT TRUE",
-        ),
-    ]:
-        assert_same_rows(rows, run_sql(statement, awkward_dir))
+    for name, rows in {
+        "stream_lob_hourly": board.hours(),
+        "set_aside_intervals": board.set_aside(),
+        "stream_abandon_alerts": alerts.alerts(),
+        "stream_abandon_episodes": episodes.episodes(),
+    }.items():
+        assert_same_rows(rows, run_sql(load_sql(name), awkward_dir))
 
 
 def test_later_rows_undo_alerts_across_midnight_and_a_repeated_batch_counts_once(spark, tmp_path):
