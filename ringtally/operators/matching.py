@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.operators.ranges import as_lookup
 from ringtally.sources.folders import materialized
 
 # Long names are hashed in blocks of this many characters, so that leaving out one character means
@@ -22,6 +23,7 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     the join moves fixed-size keys, however long the names are.
     """
     keyed = materialized(names.withColumn("id", F.unhex(F.sha2("name", 256))))
+    # Exploding copies of the context makes Spark hash it once per block, not once per character.
     gaps = (
         _blocks(keyed, BLOCK)
         .select("*", F.posexplode(F.array_repeat("context", F.length("block"))).alias("at", "seed"))
@@ -120,7 +122,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Chain two tables of ``node`` and ``leader``. A leader that ``then`` lacks stays."""
-    return first.join(then.toDF("leader", "next_leader"), "leader", "left").select(
+    return first.join(as_lookup(then.toDF("leader", "next_leader")), "leader", "left").select(
         "node", F.coalesce("next_leader", "leader").alias("leader")
     )
 

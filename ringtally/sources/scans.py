@@ -17,6 +17,9 @@ from ringtally.sources.folders import is_file
 # A backlog is worked off in batches of this many files, so that a failure repeats only one.
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that was written a week before the newest, however late it arrives.
+MAX_FILE_AGE = "36500d"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
@@ -78,8 +81,8 @@ def stream_queue_intervals(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schemas.QUEUE_INTERVAL)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return conform(stream, schemas.QUEUE_INTERVAL)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return conform(reader.parquet(path), schemas.QUEUE_INTERVAL)
 
 
 def stage_table(rows: DataFrame, name: str) -> DataFrame:

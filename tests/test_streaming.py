@@ -1,5 +1,6 @@
 """The streaming jobs over several batches, restarts and repeated deliveries."""
 
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -85,13 +86,27 @@ def test_new_file_rebuilds_only_its_days_from_all_their_rows(spark, empty_dir, t
     assert mart.fact.loads()[-1].replaced == [DateWindow(DAY, DAY)]
 
 
+def copy_until_caught_up(spark, folder):
+    copier = Tables(spark, str(folder)).interval_stream.writeStream
+    copier = copier.format("parquet").option("path", f"{folder}/copy")
+    batches.await_all(batches.start(copier, f"{folder}/checkpoint", every=None))
+    return spark.read.parquet(f"{folder}/copy")
+
+
 def test_source_stored_by_day_streams_with_its_dates(spark, tmp_path):
     calls = intervals({}, {"row_date": None, "entered": 2})
     calls.write.partitionBy("row_date").parquet(f"{tmp_path}/queue_interval.parquet")
-    copier = Tables(spark, str(tmp_path)).interval_stream.writeStream
-    copier = copier.format("parquet").option("path", f"{tmp_path}/copy")
-    batches.await_all(batches.start(copier, f"{tmp_path}/checkpoint", every=None))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), calls)
+    assert_same_rows(copy_until_caught_up(spark, tmp_path), calls)
+
+
+def test_file_written_months_before_it_arrives_is_still_read(spark, tmp_path):
+    inbox = tmp_path / "queue_interval.parquet"
+    inbox.mkdir()
+    for number, age in enumerate([timedelta(0), timedelta(days=75)], start=1):
+        pq.write_table(arrow_table(QUEUE_INTERVAL, [interval()]), inbox / f"{number}.parquet")
+        written_at = (datetime.now() - age).timestamp()
+        os.utime(inbox / f"{number}.parquet", (written_at, written_at))
+        assert copy_until_caught_up(spark, tmp_path).count() == number
 
 
 def test_one_failing_query_stops_the_others(spark, awkward_dir, tmp_path):
