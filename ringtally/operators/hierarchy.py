@@ -66,20 +66,26 @@ def build_lob_dimension(attributes: DataFrame, rules: Rules = RULES) -> DataFram
     )
 
 
+def _bucket_spells(dimension: DataFrame) -> DataFrame:
+    """The unbroken spells of each queue in each bucket.
+
+    A join tests every call against all ranges of its queue, so the fewer there are the better.
+    """
+    versions = dimension.where(F.col("startdate") <= F.col("enddate"))
+    return merge_ranges(versions, ["vq_name", "lobbucket"], "startdate", "enddate", F.lit(2))
+
+
 def attach_lob_buckets(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Give each row once per distinct ``lobbucket`` of its queue on its day, null if it has none.
 
-    The versions of a bucket are merged before the join. However many of them overlap, a row is
-    then repeated at most once for each of the handful of buckets.
+    However many versions overlap, a row is repeated at most once for each of the few buckets.
     """
-    versions = dimension.where(F.col("startdate") <= F.col("enddate"))
-    merged = merge_ranges(versions, ["vq_name", "lobbucket"], "startdate", "enddate", F.lit(2))
-    return join_effective_dated(rows, merged)
+    return join_effective_dated(rows, _bucket_spells(dimension))
 
 
 def single_bucket_timeline(dimension: DataFrame) -> DataFrame:
     """One ``lobbucket`` per queue and day: the alphabetically first where versions overlap."""
-    return resolve_overlaps(dimension, F.min("lobbucket").alias("lobbucket"))
+    return _bucket_spells(resolve_overlaps(dimension, F.min("lobbucket").alias("lobbucket")))
 
 
 def _winning_path() -> Column:

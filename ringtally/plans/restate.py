@@ -9,6 +9,7 @@ from ringtally.operators import hierarchy
 from ringtally.operators.ranges import join_effective_dated
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
+from ringtally.sources.folders import materialized
 
 
 def with_restated_lob(
@@ -23,7 +24,9 @@ def with_restated_lob(
     fully_placed = hierarchy.build_lob_dimension(attributes, rules).where(
         (F.lower("level_2") != rules.agent_help_word) & F.isnotnull("level_3")
     )
-    with_bucket = join_effective_dated(fact, hierarchy.single_bucket_timeline(fully_placed))
+    # Unless Spark knows the timeline's size beforehand, it shuffles the whole fact to be safe.
+    timeline = materialized(hierarchy.single_bucket_timeline(fully_placed))
+    with_bucket = join_effective_dated(fact, timeline)
     return with_bucket.withColumn("lob", F.col("lobbucket")).drop("lobbucket")
 
 

@@ -10,7 +10,11 @@ from ringtally.audits.fact import fact_rule_breaks, outdated_lobs, source_to_fac
 from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import ONE_DAY, DateWindow
 from ringtally.operators.fact import build_daily_fact
-from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
+from ringtally.operators.hierarchy import (
+    attach_lob_buckets,
+    build_lob_dimension,
+    single_bucket_timeline,
+)
 from ringtally.operators.rollup import daily_summary, rollup_intervals
 from ringtally.rules import RULES, LobRule
 from ringtally.sources import schemas
@@ -59,6 +63,9 @@ def test_overlapping_versions_repeat_a_row_once_per_bucket():
     dimension = build_lob_dimension(attributes(*same_bucket, {"level_1": "Rx Prior Authorization"}))
     buckets = values(attach_lob_buckets(intervals({}), dimension), "lobbucket")
     assert buckets == ["prior authorization", "specialty"]
+    assert values(single_bucket_timeline(dimension).drop("vq_name")) == [
+        ("prior authorization", date(2021, 1, 1), date(2099, 12, 31))
+    ]
 
 
 def test_equal_rows_collapse_before_names_are_scrubbed():

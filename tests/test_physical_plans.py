@@ -13,6 +13,8 @@ from ringtally.dates import ONE_DAY, DateWindow
 from ringtally.operators.fact import build_daily_fact
 from ringtally.plans.backfill import backfill_history
 from ringtally.plans.refresh import Mart
+from ringtally.plans.replay import replay_refresh_requests
+from ringtally.plans.restate import with_restated_lob
 from ringtally.sources.daily_table import DailyTable
 from ringtally.sources.scans import scan_queue_intervals
 from tests.tables import DAY, QUEUE, attributes, intervals, settings
@@ -90,6 +92,20 @@ def test_backfill_piece_scans_only_its_own_days(spark, sample, tmp_path, monkeyp
     assert "LessThanOrEqual(row_date,2021-03-31)" in scan
 
 
+def test_replay_needs_no_further_wide_shuffle(spark, sample, tmp_path, monkeypatch):
+    published = []
+    monkeypatch.setattr(Mart, "publish", lambda mart, rows, *_: published.append(rows))
+    mart = Mart(spark, str(tmp_path))
+    replay_refresh_requests(sample.requests, sample.intervals, sample.attributes, mart)
+    plan = plan_of(published[0])
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_restating_does_not_shuffle_the_fact(sample):
+    plan = plan_of(with_restated_lob(sample.stored_fact, sample.attributes))
+    assert "hashpartitioning" not in plan
+
+
 def test_rows_per_character_are_not_broadcast_however_small_they_look(spark, awkward_dir):
     plan = plan_of(QUERIES["similar_client_names"](spark, awkward_dir))
     assert re.search(r"SortMergeJoin \[hash#\d+L, position", plan)
