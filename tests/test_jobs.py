@@ -12,15 +12,15 @@ from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.rollup import daily_summary
 from ringtally.plans.backfill import backfill_history
 from ringtally.plans.late_days import read_mark, refresh_late_days
-from ringtally.plans.queue_history import merge_queue_changes
+from ringtally.plans.queue_history import apply_changes, merge_queue_changes
 from ringtally.plans.refresh import Mart, refresh_daily_summary, refresh_window
 from ringtally.plans.replay import rejected_requests, replay_refresh_requests
 from ringtally.plans.restate import with_restated_lob
 from ringtally.plans.validation import validate_intervals
 from ringtally.sources.scans import MissingColumnsError, Tables
-from ringtally.sources.schemas import REFRESH_REQUESTS
+from ringtally.sources.schemas import QUEUE_CHANGES, REFRESH_REQUESTS
 from tests.comparison import assert_same_rows
-from tests.tables import attributes, facts, frame, intervals, values
+from tests.tables import QUEUE, attributes, facts, frame, intervals, values
 
 MARCH = [date(2021, 3, day) for day in range(1, 5)]
 
@@ -167,6 +167,20 @@ def test_restating_keeps_every_row_once():
     ]
 
 
+@pytest.mark.usefixtures("spark")
+def test_edits_take_over_from_their_first_day_and_a_retirement_leaves_a_gap():
+    history = attributes({"row_expiration_dt": MARCH[1]}, {"row_effective_dt": MARCH[1]})
+    edits = [(1, MARCH[1], "set", "Overruled"), (2, MARCH[1], "set", "First")]
+    edits += [(3, MARCH[2], "retire"), (4, MARCH[3], "set", "Second")]
+    changes = frame(QUEUE_CHANGES, [(number, QUEUE, *rest) for number, *rest in edits])
+    merged = apply_changes(history, changes)
+    assert values(merged, "row_effective_dt", "row_expiration_dt", "level_1") == [
+        (date(2021, 1, 1), MARCH[0], "Rx Specialty"),
+        (MARCH[1], MARCH[1], "First"),
+        (MARCH[3], date(2099, 12, 31), "Second"),
+    ]
+
+
 def test_merging_the_same_edits_again_changes_nothing(spark, awkward, tmp_path):
     once = merge_queue_changes(awkward.attributes, awkward.changes, str(tmp_path / "once"))
     assert_same_rows(merge_queue_changes(once, awkward.changes, str(tmp_path / "twice")), once)
