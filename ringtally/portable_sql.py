@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for cross-checking them in DuckDB.
 
-Each package keeps them in its ``sql`` folder. They read the input tables by name and are written
-independently of the Spark code, so that the two do not share mistakes.
+Each package keeps them in its ``sql`` folder. They read the input tables by name and share no code
+or rule table with the Spark side, so that a slip in one shows up against the other.
 """
 
 from pathlib import Path
