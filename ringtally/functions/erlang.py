@@ -1,11 +1,13 @@
 """Staffing by the Erlang C queueing model."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How far the search reaches to each side of the traffic, in units of its square root. Terms this
-# far out weigh less than a double can tell.
-REACH = 10
+# How far below the traffic the recurrence starts, in units of its square root. Terms further down
+# weigh less than a double can tell.
+RUN_UP = 10
 
 
 def agents_needed(
@@ -25,15 +27,21 @@ def agents_needed(
             agents.alias("agents"), inverse_b.alias("inverse_b"), level.alias("service_level")
         )
 
+    def next_inverse_b(inverse_b: Column, agents: Column) -> Column:
+        return 1 + inverse_b * agents / traffic
+
     def add_agent(last: Column, agents: Column) -> Column:
-        inverse_b = 1 + last["inverse_b"] * agents / traffic
-        spare = agents - traffic
+        inverse_b, spare = next_inverse_b(last["inverse_b"], agents), agents - traffic
         must_wait = agents / (spare * inverse_b + traffic)
-        level = F.when(spare > 0, 1 - must_wait * F.exp(-spare * target_seconds / handle_seconds))
+        level = 1 - must_wait * F.exp(-spare * target_seconds / handle_seconds)
         enough = last["service_level"] >= target_level
         return F.when(enough, last).otherwise(trial(agents, inverse_b, level))
 
-    fewest = F.greatest(F.floor(traffic - REACH * F.sqrt(traffic)), F.lit(0))
-    most = F.ceil(traffic + REACH * F.sqrt(traffic)) + REACH
-    start = trial(fewest, F.lit(1.0), F.lit(0.0))
-    return F.aggregate(F.sequence(fewest + 1, most), start, add_agent)
+    too_few = F.floor(traffic)
+    run_up = F.sequence(F.greatest(F.floor(traffic - RUN_UP * F.sqrt(traffic)), F.lit(0)), too_few)
+    overloaded = trial(too_few, F.aggregate(run_up, F.lit(1.0), next_inverse_b), F.lit(0.0))
+
+    # By the Chernoff bound, with this many agents too few callers wait at all to miss the target.
+    rarity = -math.log(1 - target_level)
+    plenty = F.ceil(traffic + F.sqrt(2 * rarity * traffic) + rarity) + 1
+    return F.aggregate(F.sequence(too_few + 1, plenty), overloaded, add_agent)
