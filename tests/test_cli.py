@@ -8,6 +8,7 @@ import pytest
 from ringtally.catalog import all_queries
 from ringtally.cli import main
 from ringtally.plans.refresh import Mart
+from ringtally.sources.scans import scan_daily_fact
 from ringtally.streaming.episodes import AbandonEpisodes
 from tests.comparison import assert_same_rows
 from tests.tables import values
@@ -78,6 +79,15 @@ def test_job_reports_what_it_did(run, command, report):
     assert report in run(command)
 
 
+def test_followed_source_is_exported_as_csv(spark, run, tmp_path):
+    run("follow --intervals --attributes --mart --original-client")
+    run("export 2022-07-01 --mart --output --csv")
+    exported = scan_daily_fact(spark, f"csv:{tmp_path}/output/daily_fact")
+    assert exported.count() > 0
+    stored = Mart(spark, f"{tmp_path}/mart").fact.read()
+    assert_same_rows(exported, stored.where("row_date = '2022-07-01'"))
+
+
 def test_streams_run_until_caught_up(spark, run, tmp_path):
     run("stream --intervals --attributes --output")
     assert AbandonEpisodes(spark, f"{tmp_path}/output/episodes").episodes().count() > 0
