@@ -10,6 +10,8 @@ from ringtally.sources.folders import materialized
 
 HOURS = range(24)
 
+PROFILES_PER_TASK = 100_000
+
 
 def hourly_profiles(intervals: DataFrame, min_calls: int) -> DataFrame:
     """Per queue with enough ``calls``, their ``profile``: the share in each hour of the day."""
@@ -34,11 +36,15 @@ def queue_shape_clusters(
     numbered in the order of their first queue's name.
     """
     queues = materialized(hourly_profiles(intervals, min_calls))
-    wanted = min(clusters, queues.select("profile").distinct().count())
+    profiles = queues.select("profile").distinct().count()
+    wanted = min(clusters, profiles)
     if wanted > 1:
         points = queues.withColumn("features", array_to_vector(F.col("profile")))
+        # K-means samples its starting points by row, so the seed alone does not make it repeatable.
+        spread = points.repartition(1 + profiles // PROFILES_PER_TASK, "vq_name")
         learner = KMeans(predictionCol="group", k=wanted, seed=seed, maxIter=100, tol=1e-9)
-        grouped = learner.fit(points).transform(points).drop("features")
+        model = learner.fit(spread.sortWithinPartitions("vq_name"))
+        grouped = model.transform(points).drop("features")
     else:
         grouped = queues.withColumn("group", F.lit(0))
     return number_clusters(grouped, wanted)

@@ -17,7 +17,7 @@ from ringtally.models.lob_suggestions import suggest_queue_lob
 from ringtally.models.patience import caller_patience_curves
 from ringtally.sources.schemas import ANSWER_BANDS
 from tests.comparison import assert_same_rows
-from tests.tables import DAY, attributes, facts, frame, intervals, values
+from tests.tables import DAY, attributes, facts, frame, intervals, settings, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -115,6 +115,13 @@ def test_each_queue_is_nearest_to_its_own_cluster(sample):
     assert (queues.distance**2).sum() < 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_do_not_depend_on_how_the_input_is_partitioned(sample):
+    expected = queue_shapes.queue_shape_clusters(sample.intervals, clusters=7)
+    with settings({"spark.sql.shuffle.partitions": "3"}):
+        actual = queue_shapes.queue_shape_clusters(sample.intervals.repartition(5), clusters=7)
+    assert_same_rows(actual, expected)
+
+
 @pytest.mark.parametrize("hours, clusters", [([20, 8, 20], [0, 1, 0]), ([9, 9, 9], [0, 0, 0])])
 def test_few_distinct_profiles_get_one_cluster_each(hours, clusters):
     calls = [
