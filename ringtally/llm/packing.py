@@ -82,6 +82,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     return map_batches(texts_of(docs), cut, schema)
 
 
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, with which a loader can verify each piece's ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
     """How many shards to pack in. A document has at most one piece that needs a partner."""
     return max(math.ceil(docs.count() / documents_per_shard), 1)

@@ -1,11 +1,27 @@
 """The corpus operators with their production settings, applied to a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm import packing, prefix_counts, token_store
+from ringtally.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    prefix_counts,
+    token_store,
+    toxicity,
+)
+from ringtally.llm.capture_index import WebArchive
 from ringtally.llm.tokenizing import read_tokenizer
-from ringtally.sources.folders import new_work_folder
+from ringtally.sources.folders import materialized, new_work_folder
+
+logger = logging.getLogger(__name__)
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -14,12 +30,41 @@ SEQUENCE_TOKENS = 1024
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+RELAXATION = 2.0
+
+SURROGATE_KEY_SETTING = "spark.ringtally.surrogates.secret"
+PUBLIC_KEY = "for trials only"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document belongs to the one fold, by its id, that models do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier fitted to the folder's labels of these documents, but for the held-out fold."""
+    labels = read_table(spark, data_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(~held_out(TOXICITY_FOLDS)))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's secret for surrogates. Anyone who knows it can test guesses at the originals."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        logger.warning("%s is not set; surrogates use a public key", SURROGATE_KEY_SETTING)
+    return (key or PUBLIC_KEY).encode()
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from a new token store."""
     store = token_store.TokenStore(spark, new_work_folder(spark, "tokens"))
@@ -40,10 +85,60 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score().alias("score")
+    scored = docs.select("doc_id", held_out(TOXICITY_FOLDS).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document with its checksum and its place in a training sequence."""
     docs = read_table(spark, data_dir, "documents")
     tokenizer = read_tokenizer(TRAINING_TOKENIZER)
     pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    digests = packing.with_checksum(pieces).drop("token_ids")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS, packing.shards_for(docs))
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and where in the new text they stand."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = pii.replace_pii(docs, surrogate_key(spark), spans_column="spans")
+    return replaced.withColumn("n_replaced", F.size("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, looked up by its URL in a new web archive of all pages."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = WebArchive(spark, new_work_folder(spark, "archive"))
+    archive.write(pages, datetime.now(UTC))
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return archive.read(pages).select(*columns)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = materialized(neighbours.build_index(vectors))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(index, queries, NEIGHBOURS, RELAXATION)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which ones where."""
+    matches = decontamination.benchmark_matches(read_table(spark, data_dir, "benchmark"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", matches.alias("matches"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model and under word frequencies."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.train_and_score(docs, held_out(LANGUAGE_MODEL_FOLDS))
