@@ -1,9 +1,9 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-Each n-gram that a text contains enters a logistic regression not as 1 but as the log of how much
-likelier it is in toxic texts than in others (Wang and Manning, "Baselines and bigrams"). The
-penalty on the weights then costs telling n-grams little and all others much. Working on characters,
-the model also knows inflected and misspelt forms of what it has seen.
+An n-gram's damped count in a text enters a logistic regression multiplied by the log of how much
+likelier the n-gram is in toxic texts than in others (Wang and Manning, "Baselines and bigrams").
+The penalty on the weights then costs telling n-grams little and all others much. Working on
+characters, the model also knows inflected and misspelt forms of what it has seen.
 
 Counting and fitting both run in Spark over all labelled rows. Only the model is collected.
 """
@@ -36,6 +36,7 @@ from ringtally.sources.folders import materialized
 HASH_FACTOR = np.uint32(0x9E3779B1)
 FILTER_SHIFT = 10
 PENDING_COUNTS = 2_000_000
+SPARSE_VECTOR = 0
 THRESHOLD = 0.5
 
 
@@ -43,21 +44,21 @@ THRESHOLD = 0.5
 class Training:
     """How a model is fitted.
 
-    An n-gram becomes a feature if its G statistic against the label reaches ``min_evidence``. The
-    ``max_features`` with the most evidence are kept, which bounds the size of the model.
+    An n-gram becomes a feature if its G statistic against the label reaches ``min_evidence``, by
+    default the 0.1% level. The ``max_features`` with the most evidence bound the model's size.
     """
 
     orders: tuple[int, ...] = (3, 4, 5, 6)
-    smoothing: float = 1.0
-    min_evidence: float = 20.0
-    max_features: int = 50_000
-    penalty: float = 10.0
+    smoothing: float = 0.25
+    min_evidence: float = 10.83
+    max_features: int = 10_000
+    penalty: float = 5.0
     max_iterations: int = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted n-gram hashes, and what the presence of each adds to a text's log odds."""
+    """Sorted n-gram hashes, and what one occurrence of each adds to a text's log odds."""
 
     orders: tuple[int, ...]
     features: np.ndarray
@@ -66,9 +67,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
-        present = _present(texts, self.orders, self.features)
-        odds = self.intercept + np.bincount(present.owners, self.weights[present.values], len(texts))
-        return pa.array(np.exp(-np.logaddexp(0, -odds)))
+        places, amounts = _features_of(texts, self.orders, self.features)
+        odds = np.bincount(places.owners, amounts * self.weights[places.values], len(texts))
+        return pa.array(np.exp(-np.logaddexp(0, -odds - self.intercept)))
 
     def score(self, text: Column | str = "text") -> Column:
         """That chance as a column, from the whole text. A null text scores as the empty one."""
@@ -77,8 +78,8 @@ class ToxicityModel:
 
 def _ngrams(
     texts: pa.Array, orders: tuple[int, ...], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and n-gram hash, of those hashes that the filter lets through."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text and n-gram hash that the filter lets through, and how often the text has it."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
     codes = np.frombuffer(unpack(padded).values.tobytes().decode().encode("utf-32-le"), np.uint32)
     codes = np.maximum(codes, ord(" "))
@@ -94,18 +95,21 @@ def _ngrams(
                 kept &= wanted[hashes >> FILTER_SHIFT]
             keys.append(first[kept] << 32 | hashes[kept])
     ordered = np.sort(np.concatenate(keys))
-    distinct = ordered[run_starts(ordered)]
-    return distinct >> 32, distinct & 0xFFFFFFFF
+    firsts = np.flatnonzero(run_starts(ordered))
+    return ordered[firsts] >> 32, ordered[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(ordered))
 
 
-def _present(texts: pa.Array, orders: tuple[int, ...], features: np.ndarray) -> Ragged:
-    """For each text, the ascending places in ``features`` of the n-grams that it contains."""
+def _features_of(
+    texts: pa.Array, orders: tuple[int, ...], features: np.ndarray
+) -> tuple[Ragged, np.ndarray]:
+    """Per text, the ascending places in ``features`` of its n-grams; and their damped counts."""
     wanted = np.zeros(1 << (32 - FILTER_SHIFT), bool)
     wanted[features >> FILTER_SHIFT] = True
-    owner, hashes = _ngrams(texts, orders, wanted)
+    owner, hashes, counts = _ngrams(texts, orders, wanted)
     places = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
     found = features[places] == hashes
-    return Ragged(places[found], offsets_of(np.bincount(owner[found], minlength=len(texts))))
+    offsets = offsets_of(np.bincount(owner[found], minlength=len(texts)))
+    return Ragged(places[found], offsets), np.log2(1 + counts[found])
 
 
 def _ngram_counts(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
@@ -120,7 +124,7 @@ def _ngram_counts(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
     def count_ngrams(batches: Batches) -> Iterator[Columns]:
         pending = []
         for batch in slices(batches):
-            owner, hashes = _ngrams(batch["text"], orders)
+            owner, hashes, _ = _ngrams(batch["text"], orders)
             label = batch["label"].to_numpy()
             totals = np.full(len(label), -1), label, 1 - label
             pending.append(summed([(hashes, label[owner], 1 - label[owner]), totals]))
@@ -152,9 +156,10 @@ def _scaled_vectors(
 ) -> DataFrame:
     def vectorize(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
-            places = _present(batch["text"], orders, features).lists()
-            sparse = {"type": 0, "size": len(features)}
-            yield [batch["label"], [sparse | {"indices": p, "values": ratios[p]} for p in places]]
+            places, amounts = _features_of(batch["text"], orders, features)
+            scaled = Ragged(amounts * ratios[places.values], places.offsets)
+            rows = zip(places.lists(), scaled.lists())
+            yield [batch["label"], [(SPARSE_VECTOR, len(features), *row) for row in rows]]
 
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
     return map_batches(examples, vectorize, schema)
@@ -178,7 +183,7 @@ def train_toxicity(
     )
     examples = texts_of(docs).join(broadcast_if_small(materialized(marks)), "doc_id")
 
-    # Evidence grows by under 2 log(texts) with each occurrence, so one is hardly ever enough.
+    # An n-gram of a single text says nothing about any other.
     counts = _ngram_counts(examples, training.orders)
     counts = materialized(counts.where("toxic + clean > 1 OR ngram = -1"))
     _, toxic_texts, clean_texts = counts.where("ngram = -1").first() or (-1, 0, 0)
