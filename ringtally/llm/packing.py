@@ -4,8 +4,8 @@ With N(g) the number of open sequences that have g tokens free, each piece goes
 N(g) squared ends up smallest (Csirik et al., "On the sum-of-squares algorithm for bin packing").
 That keeps gaps of every size in stock, so that most later pieces find an exact fit.
 
-Pieces are dealt to shards by a hash and stream through their shard longest first. A task holds only
-its open sequences, and the result does not depend on how the input is partitioned.
+Pieces are dealt to shards of bounded size by a hash of their ids, and only their lengths travel
+there. The result does not depend on how the input is partitioned.
 """
 
 import math
@@ -13,15 +13,25 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ringtally.llm.arrays import Ragged, offsets_of, owners_of, ranges
-from ringtally.llm.tasks import Batches, Columns, map_batches, rows_of, slices, texts_of
+from ringtally.llm.tasks import (
+    Batches,
+    Columns,
+    broadcast_if_small,
+    map_batches,
+    ship_library,
+    slices,
+    texts_of,
+)
 from ringtally.llm.tokenizing import SLICE_BYTES, encode
+from ringtally.sources.folders import materialized
 
-DOCUMENTS_PER_SHARD = 25_000
+PIECES_PER_SHARD = 50_000
+PASSES = 6
 PLACE = ("sequence_id", "offset")
 IMPOSSIBLE = 1 << 40
 
@@ -40,7 +50,7 @@ class SumOfSquares:
     def place(self, length: int) -> tuple[int, int]:
         """The sequence and offset for a piece. Of equally good gaps it takes the tightest."""
         capacity = self._capacity
-        if length is None or not 0 < length <= capacity:
+        if not 0 < length <= capacity:
             raise ValueError(f"a piece must have 1 to {capacity} tokens, not {length}")
         change = self._leaving[length:] + self._joining[: capacity + 1 - length]
         gap = length + int(change.argmin())
@@ -60,6 +70,25 @@ class SumOfSquares:
         self._joining[gap] = 1 + 2 * count
 
 
+def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's sequence, numbered from 0, and its offset there.
+
+    Pieces are placed longest first. The stock of gaps that is left at the end would be wasted, so
+    the sequences that are not full are emptied and packed again, unless that takes more of them.
+    """
+    places = np.zeros((len(lengths), 2), np.int64)
+    waiting, unfilled = np.argsort(-lengths, kind="stable"), len(lengths)
+    for attempt in range(PASSES):
+        packer = SumOfSquares(capacity)
+        trial = np.array([packer.place(length) for length in lengths[waiting].tolist()], np.int64)
+        if not len(trial) or trial[:, 0].max() >= unfilled:
+            break
+        places[waiting] = trial + (attempt * len(lengths), 0)
+        has_gap = np.bincount(trial[:, 0], lengths[waiting]) < capacity
+        waiting, unfilled = waiting[has_gap[trial[:, 0]]], has_gap.sum()
+    return np.unique(places[:, 0], return_inverse=True)[1], places[:, 1]
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each whole text, append ``end_id`` and cut only what exceeds ``capacity`` tokens.
 
@@ -87,47 +116,42 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
-    """How many shards to pack in. A document has at most one piece that needs a partner."""
-    return max(math.ceil(docs.count() / documents_per_shard), 1)
-
-
-def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    It needs ``doc_id``, ``piece`` and ``length``. Other columns travel along, but any called like
+    It needs ``doc_id``, ``piece`` and ``length``. Other columns pass through, but any called like
     the two new ones are replaced. Pieces of equal length are placed in the order of their ids.
     """
-    pieces = pieces.drop(*PLACE)
-
-    def pack(batches: Batches) -> Iterator[Columns]:
-        current = packer = None
-        for batch in batches:
-            places = np.empty((2, batch.num_rows), np.int64)
-            for row, (shard, length) in enumerate(rows_of([batch.select(["shard", "length"])])):
-                if shard != current:
-                    current, packer = shard, SumOfSquares(capacity)
-                sequence, offset = packer.place(length)
-                places[:, row] = sequence * shards + shard, offset
-            yield [*batch["row"].flatten(), *places]
-
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias("shard")
-    dealt = (
-        pieces.select(shard, "length", F.struct("*").alias("row"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
+    keyed = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
+    stored = materialized(pieces.drop(*PLACE).select(*keyed))
+    shards = max(math.ceil(stored.count() / pieces_per_shard), 1)
+
+    def pack_shard(shard: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        sequence, offset = pack_lengths(rows["length"].fill_null(0).to_numpy(), capacity)
+        sequence_id = sequence * shards + shard[0].as_py()
+        return pa.table([rows["key"], sequence_id, offset], ["key", *PLACE])
+
+    ship_library(pieces.sparkSession)
+    spread = F.xxhash64(F.coalesce("doc_id", "key"), "piece", "length")
+    places = (
+        stored.select("key", "row.doc_id", "row.piece", "row.length")
+        .withColumn("shard", F.pmod(spread, F.lit(shards)))
+        .groupBy("shard")
+        .applyInArrow(pack_shard, "key long, sequence_id long, offset long")
     )
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in PLACE)])
-    return map_batches(dealt, pack, schema)
+    return stored.join(broadcast_if_small(materialized(places)), "key").select("row.*", *PLACE)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """The pieces of ``cut_documents``, each with its place in a sequence of ``capacity`` tokens."""
-    return pack_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity, shards_for(docs))
+    return pack_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     return (
         packed.groupBy("sequence_id")

@@ -58,7 +58,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The session's secret for surrogates. Anyone who knows it can test guesses at the originals."""
+    """The session's secret for surrogates. Whoever knows it can test guesses at originals."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         logger.warning("%s is not set; surrogates use a public key", SURROGATE_KEY_SETTING)
@@ -99,7 +99,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = read_tokenizer(TRAINING_TOKENIZER)
     pieces = packing.cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
     digests = packing.with_checksum(pieces).drop("token_ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS, packing.shards_for(docs))
+    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
