@@ -26,11 +26,10 @@ from ringtally.llm.tasks import MIB, ROW_BYTES, text_function, text_or_empty
 from ringtally.llm.words import plain_words, shingles
 
 MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
-MATCH = pa.struct(
-    {"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
-)
+WINDOW = {"first_word": pa.int64(), "n_words": pa.int64()}
+MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), **WINDOW})
 
-WINDOWS_AT_ONCE = 1 << 16
+SHINGLES_AT_ONCE = 1 << 16
 SLOTS_PER_SHINGLE = 16
 
 
@@ -97,7 +96,7 @@ class BenchmarkIndex:
         self._seen[self._bags.hashes >> self._shift] = True
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains, each with its best and then earliest window."""
+        """For each text, the items in it, each with its best and then earliest window."""
         width = self._overlap.shingle_words
         bags = Bags.of(texts, width)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
@@ -138,7 +137,8 @@ def _window_prints(bags: Bags, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     fresh = np.maximum(starts, np.concatenate([[0], stops])[:-1])
     ends = offsets_of(stops - fresh)[1:]
     prints = [np.empty(0, np.uint64)]
-    for some in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // WINDOWS_AT_ONCE)) + 1):
+    cuts = np.flatnonzero(np.diff(ends // SHINGLES_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(ends)), cuts):
         first = np.concatenate([starts[some[:1]], fresh[some[1:]]])
         covered = ranges(first, stops[some] - first)
         votes = simhash.running_votes(bags.hashes[covered], bags.weights[covered])

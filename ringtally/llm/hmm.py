@@ -1,7 +1,7 @@
 """A hidden Markov model's recursions, run over many sequences at once.
 
 Sequences are ordered longest first, so those still running at a step are the leading columns of
-one matrix. The forward variables are rescaled to sum to 1 at each step, and the logs of those scales
+one matrix. The forward variables are rescaled to sum to 1 at each step, and the logs of the scales
 add up to the exact log likelihood however long the sequence is (Rabiner's tutorial, section V).
 """
 

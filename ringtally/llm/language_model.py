@@ -5,8 +5,8 @@ frequent word, or a class of the other words that share an ending. A class then
 words in proportion to that word's smoothed count, or the unknown word. So the model gives a proper
 probability to every text, and what is broadcast stays the same size while the vocabulary grows.
 
-The counts of all words are a Spark table. Tasks look the common words up in a bounded broadcast, and
-the rest are joined to that table, so frequent words never become hot keys of a shuffle.
+The counts of all words are a Spark table. Tasks look the common words up in a bounded broadcast,
+and the rest are joined to that table, so frequent words never become hot keys of a shuffle.
 """
 
 from __future__ import annotations
@@ -121,12 +121,13 @@ def count_vocabulary(docs: DataFrame, training: Training = Training()) -> Vocabu
     own_classes = _ending_classes(own["word"].combine_chunks(), training.ending_classes)
     np.subtract.at(tokens, own_classes, own["n"].to_numpy())
     np.subtract.at(distinct, own_classes, 1)
-    masses = np.concatenate([tokens + ADDED_COUNT * (distinct + 1), own["n"].to_numpy() + ADDED_COUNT])
+    # Each class also has room for the unknown word.
+    masses = np.concatenate([tokens + ADDED_COUNT * distinct, own["n"].to_numpy()]) + ADDED_COUNT
     return Vocabulary(counts, common, masses, training.ending_classes, all_tokens, all_distinct)
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The most frequent short words. A first pass finds a count that spares sorting the rare ones."""
+    """The most frequent short words. A first pass spares sorting the rare ones."""
     short = counts.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
     by_magnitude = short.groupBy(F.floor(F.log2("n"))).count().collect()
     floor, words = 1, 0
@@ -256,13 +257,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``score``, the log10 probability of the whole text, and its token counts.
 
     ``base_score`` is the same under word frequencies alone, with 0.1 added to every count and to
-    that of the unknown word. ``n_known`` counts the tokens seen in training. A null or blank text is
-    the end token alone. Rows with null or repeated ids are each scored.
+    that of the unknown word. ``n_known`` counts the tokens seen in training. A null or blank text
+    is the end token alone. Rows with null or repeated ids are each scored.
     """
     return _scored(_encoded(docs, model.vocabulary, F.lit(True)), model).drop("held_out")
 
 
-def train_and_score(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
+def train_and_score(
+    docs: DataFrame, held_out: Column, training: Training = Training()
+) -> DataFrame:
     """``score_texts`` of all rows under a model of those whose ``held_out`` is false.
 
     The texts are encoded once for both. A row whose ``held_out`` is null is not learned from.

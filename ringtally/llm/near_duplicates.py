@@ -163,8 +163,8 @@ def _without_loners(
 ) -> DataFrame:
     """Take out of crowded buckets the documents that provably link to no other group there.
 
-    A link needs ``min_percent`` of a document's own shingles to occur in another group. This clears,
-    in linear time, the buckets that a widespread passage fills with otherwise unrelated documents.
+    A link needs ``min_percent`` of a document's own shingles to occur in another group. In linear
+    time, this clears the buckets that a widespread passage fills with unrelated documents.
     """
 
     def list_shingles(batches: Batches) -> Iterator[Columns]:
@@ -198,12 +198,13 @@ def _tiles(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFram
 
     others, spread = F.col("other_blocks"), F.xxhash64("doc_id")
     in_main = F.col("component_id").eqNullSafe(F.col("main"))
-    block = F.when(in_main, others + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, others))
+    main_block = others + F.pmod(spread, "main_blocks")
+    block = F.when(in_main, main_block).otherwise(F.pmod(spread, others)).alias("block")
     faced = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
     tile = F.xxhash64("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
     return (
         members.join(broadcast_if_small(mixed), "bucket")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), faced - 1)).alias("facing"))
+        .select("*", block, F.explode(F.sequence(F.lit(0), faced - 1)).alias("facing"))
         .select(tile.alias("tile"), "band", "block", "facing", "doc_id", "component_id")
     )
 
@@ -221,7 +222,8 @@ def _screen_tile(rows: list[tuple], matching: Matching) -> Iterator[tuple]:
     for row in left.tolist():
         others = right[right > row] if block[row] == facing[row] else right
         small, large = np.minimum(sizes[row], sizes[others]), np.maximum(sizes[row], sizes[others])
-        others = others[(groups[others] != groups[row]) & (100 * small >= matching.min_percent * large)]
+        close_in_size = 100 * small >= matching.min_percent * large
+        others = others[close_in_size & (groups[others] != groups[row])]
         if not len(others):
             continue
         equal = slots[others] == slots[row]
@@ -270,7 +272,9 @@ def _confirm_tile(rows: list[tuple], min_percent: int) -> Iterator[tuple[int, in
     for _, doc_id, component_id, partners, members in rows:
         for partner in partners:
             roots = find(component_id), find(group[partner])
-            if roots[0] != roots[1] and any(_similar(members, s, min_percent) for s in sets[partner]):
+            if roots[0] == roots[1]:
+                continue
+            if any(_similar(members, others, min_percent) for others in sets[partner]):
                 parent[max(roots)] = min(roots)
                 yield roots
 
@@ -306,8 +310,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets reaches ``min_percent``.
-    ``component_id`` is the smallest id that links lead to, and that document is the one kept. A text
+    Documents are linked if the Jaccard similarity of their shingle sets reaches ``min_percent``.
+    ``component_id`` is the smallest id that links lead to, and only that document is kept. A text
     that is null or has no words links to nothing. Rows that share an id are one document, linked
     wherever one of its texts is. A row without an id takes no part and is kept.
     """
@@ -318,7 +322,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     distinct = linkable.join(broadcast_if_small(copies, 32), ["doc_id", "digest"], "left_anti")
 
     members = materialized(_shared_buckets(distinct, matching))
-    stars = connected_components(_confirmed_links(_pivot_checks(members, matching), texts, matching))
+    to_pivots = _confirmed_links(_pivot_checks(members, matching), texts, matching)
+    stars = connected_components(to_pivots)
 
     tiles = _tiles(_with_component(members, stars), texts, matching)
     rest = _confirmed_links(_tile_checks(tiles, distinct, matching), texts, matching)

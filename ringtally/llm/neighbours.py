@@ -111,7 +111,7 @@ class _Best:
 
 @dataclass(frozen=True)
 class VantageTree:
-    """A complete binary tree in arrays: node n has the children 2n and 2n + 1, and the root is 1."""
+    """A complete binary tree in arrays: the root is 1, and n has the children 2n and 2n + 1."""
 
     vectors: Vectors
     vantages: np.ndarray
@@ -236,7 +236,7 @@ def search(
     relaxation: float = 1.0,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest in a stored index.
+    """Each query's ``k`` nearest in a stored index: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
     id. A query never finds its own id, and meets only vectors of its own length. Queries that

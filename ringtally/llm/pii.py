@@ -40,7 +40,7 @@ def _text_key(text: Column) -> Column:
 
 
 def entity_mentions(docs: DataFrame) -> DataFrame:
-    """The distinct ``kind`` and ``value`` of the entities in each text, under a key of that text."""
+    """The distinct ``kind`` and ``value`` of each text's entities, under a key of that text."""
 
     def detect(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):

@@ -136,7 +136,7 @@ DETECTORS = (
         r"([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7})(?![:.]\w)",
         _ipv6,
     ),
-    Detector("ipv4", r"\d\.\d+\.\d+\.\d", r"(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.\d)", _ipv4),
+    Detector("ipv4", r"\.\d+\.\d+\.", r"(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.\d)", _ipv4),
     Detector(
         "card",
         r"\d{4}[ -]?\d{4}",

@@ -114,7 +114,7 @@ class TokenStore:
         return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
 
     def read(self) -> DataFrame:
-        """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``token_ids``."""
+        """``doc_id``, ``start`` (the ids of all earlier documents), ``n_tokens``, ``token_ids``."""
         return self._placed(self._files([""]))
 
     def read_metadata(self) -> DataFrame:

@@ -134,7 +134,8 @@ def _page_record(page: tuple, date: str) -> tuple[dict[str, object], bytes]:
             "Refers-To-Page-ID": original["page_id"],
         }
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
-    return fields, _record(fields, http % len(payload) + BLANK_LINE + (b"" if original else payload))
+    body = b"" if original else payload
+    return fields, _record(fields, http % len(payload) + BLANK_LINE + body)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
