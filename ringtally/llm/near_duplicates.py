@@ -96,15 +96,12 @@ def _signed(texts: DataFrame, matching: Matching) -> DataFrame:
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """Each document whose set an earlier one has too, with the ``first`` such."""
     firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    repeated = firsts.where(F.col("n") > 1).drop("n")
+    repeated = broadcast_if_small(materialized(firsts.where(F.col("n") > 1).drop("n")), 32)
     return signed.select("doc_id", "digest").join(repeated, "digest").where("doc_id != first")
 
 
 def _shared_buckets(signed: DataFrame, matching: Matching) -> DataFrame:
-    """The members of buckets that have several, each with its bucket's ``pivot``.
-
-    The pivot is the shortest member, which is nearest to whatever passage the members share.
-    """
+    """The members of buckets that have several, each with its bucket's ``size``."""
     width = 2 * matching.band_rows
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -113,17 +110,28 @@ def _shared_buckets(signed: DataFrame, matching: Matching) -> DataFrame:
     members = signed.select(
         "doc_id", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket")
     )
-    shortest = F.min_by("doc_id", F.shiftleft("n_shingles", 32) + F.hash("doc_id"))
-    buckets = members.groupBy("bucket").agg(shortest.alias("pivot"), F.count("*").alias("n"))
-    shared = materialized(buckets.where(F.col("n") > 1).drop("n"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = materialized(buckets.where(F.col("size") > 1))
     return members.join(broadcast_if_small(shared), "bucket")
 
 
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``pivot``: the member with the most companions in all of its buckets.
+
+    That is the one nearest to the text or passage that the others vary, so it links to the most.
+    """
+    central = materialized(members.groupBy("doc_id").agg(F.sum("size").alias("companions")))
+    best = F.max(F.struct("companions", "doc_id"))["doc_id"].alias("pivot")
+    pivots = members.join(broadcast_if_small(central), "doc_id").groupBy("bucket").agg(best)
+    return members.join(broadcast_if_small(materialized(pivots)), "bucket")
+
+
 def _pivot_checks(members: DataFrame, matching: Matching) -> DataFrame:
     """Tiles that hold a pivot and some of the documents that share most buckets with it."""
     likeliest = Window.partitionBy("doc_id").orderBy(F.desc("buckets"), "pivot")
     pairs = (
-        members.where("doc_id != pivot")
+        _with_pivots(members)
+        .where("doc_id != pivot")
         .repartition("doc_id")
         .groupBy("doc_id", "pivot")
         .agg(F.count("*").alias("buckets"), F.max(matching.weight).alias("weight"))
@@ -171,7 +179,7 @@ def _without_loners(
         for batch in slices(batches):
             sets = shingle_sets(batch["text"], matching.shingle_words)
             owners = batch.select(["doc_id", "component_id"]).take(sets.owners)
-            yield [*owners.columns, sets.lengths[sets.owners], sets.values]
+            yield [*owners.columns, sets.lengths[sets.owners], sets.values.view(np.int64)]
 
     inside = members.join(crowded, "bucket", "left_semi")
     suspects = materialized(inside.select("doc_id", "component_id").distinct())
