@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from ringtally.functions.arithmetic import total, totals
 from ringtally.functions.cleansing import is_missing
 from ringtally.functions.periods import day_of, month_of
-from ringtally.operators.deliveries import IDENTITY, latest_intervals
+from ringtally.operators.deliveries import standing_deliveries
 from ringtally.operators.fact import source_high_water_mark, stamp_freshness
 from ringtally.sources.schemas import QUEUE_INTERVAL, names_of_type
 
@@ -78,18 +78,14 @@ def load_lateness(intervals: DataFrame, punctual_days: int = 1) -> DataFrame:
 def resent_intervals(intervals: DataFrame) -> DataFrame:
     """Per day, the rows that the feed delivered more than once, and the calls that they add.
 
-    A refresh counts every delivery. ``entered_once`` counts only the last of each interval.
+    A refresh counts every delivery. ``entered_once`` counts only those that still stand.
     """
-    dated = intervals.dropna(subset="row_date").select(*IDENTITY, "loaded_at", "entered")
-    delivered = dated.groupBy("row_date").agg(
-        F.count("*").alias("interval_rows"), *totals("entered")
-    )
-    latest = latest_intervals(dated).groupBy("row_date")
-    once = latest.agg(
-        F.sum(F.col("deliveries") - 1).alias("resent_rows"), total("entered").alias("entered_once")
-    )
-    return delivered.join(once, "row_date").select(
-        "row_date", "interval_rows", "resent_rows", "entered", "entered_once"
+    once = F.aggregate("standing.entered", F.lit(0).cast("long"), lambda a, b: a + F.zeroifnull(b))
+    return (
+        standing_deliveries(intervals.dropna(subset="row_date"))
+        .withColumn("entered_once", once)
+        .groupBy("row_date")
+        .agg(*totals("interval_rows", "resent_rows", "entered", "entered_once"))
     )
 
 

@@ -1,29 +1,72 @@
 """Undoing repeated deliveries of the same interval."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.sources.schemas import COUNTERS, INTERVAL_KEYS
+from ringtally.functions.arithmetic import add
+from ringtally.sources.schemas import COUNTERS, INTERVAL_KEYS, SUMMED_COUNTERS
 
 IDENTITY = ("interval_start", *INTERVAL_KEYS)
 
 
-def latest_intervals(intervals: DataFrame) -> DataFrame:
-    """The last delivery of each half hour and combination of keys, with a count of ``deliveries``.
+def standing_deliveries(intervals: DataFrame, *carried: str) -> DataFrame:
+    """Per half hour and combination of keys, the rows that still count, in one shuffle and sort.
+
+    ``standing`` lists them, each with ``loaded_at``, ``entered``, the ``carried`` columns and its
+    number of ``deliveries``. The other columns total what arrived.
 
-    A refresh adds up every row it is given, so put this in front of it where the feed re-sends or
-    corrects rows. Of deliveries that arrived together, the one with the most calls is kept. A
-    negative row reverses a delivery instead of repeating it, and is kept beside it. Rows without a
-    half hour cannot be matched, and are all kept.
+    A row with any negative additive counter reverses a delivery instead of repeating it. The last
+    delivery stands, and beside it the last reversal unless that belongs to an earlier delivery. Of
+    rows that arrived together, the one with the most calls counts as last. A reversal that
+    arrives with a correction belongs to the first delivery if it cancels that one exactly. Rows
+    without a half hour cannot be matched, and all stand.
     """
-    others = [name for name in COUNTERS if name in intervals.columns and name != "entered"]
-    delivery = F.struct("loaded_at", "entered", *others)
-    is_reversal = F.coalesce(F.col("entered") < 0, F.lit(False))
-    timed = (
-        intervals.dropna(subset="interval_start")
-        .groupBy(*IDENTITY, is_reversal)
-        .agg(F.max(delivery).alias("last"), F.count("*").alias("deliveries"))
-        .select(*IDENTITY, "last.*", "deliveries")
+    is_reversal = F.coalesce(F.least(*SUMMED_COUNTERS) < 0, F.lit(False))
+    amount = add(*[F.coalesce(name, F.lit(0)) for name in SUMMED_COUNTERS]).alias("amount")
+    content = F.struct("loaded_at", "entered", amount, *carried)
+    untimed = F.when(F.isnull("interval_start"), content)
+    rows = intervals.select(*IDENTITY, untimed, content, is_reversal)
+    keys, arrival = [*IDENTITY, "untimed"], F.struct("content.loaded_at", "content.amount")
+
+    def last_of(kind: Column) -> Column:
+        return F.max(F.when(kind, F.col("content"))).withField("deliveries", F.count_if(kind))
+
+    grouped = (
+        rows.toDF(*keys, "content", "is_reversal")
+        # The keys are nearly unique, so combining rows before the shuffle would only add a sort.
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            last_of(~F.col("is_reversal")).alias("delivery"),
+            last_of(F.col("is_reversal")).alias("reversal"),
+            F.min(F.when(~F.col("is_reversal"), arrival)).alias("original"),
+            F.count("*").alias("interval_rows"),
+            F.sum("content.entered").alias("entered"),
+        )
+    )
+    outdated = F.expr(
+        """
+        reversal.loaded_at < delivery.loaded_at OR reversal.loaded_at = delivery.loaded_at
+            AND reversal.amount = -original.amount AND delivery.amount != original.amount
+        """
+    )
+    both = F.array_compact(F.array("delivery", "reversal"))
+    every_copy = F.array_repeat(
+        both[0].withField("deliveries", F.lit(1).cast("long")), F.col("interval_rows").cast("int")
     )
-    untimed = intervals.where(F.isnull("interval_start")).withColumn("deliveries", F.lit(1))
-    return untimed.unionByName(timed)
+    matched = F.isnotnull("interval_start")
+    standing = F.when(~matched, every_copy).when(outdated, F.array("delivery")).otherwise(both)
+    resent = F.when(matched, F.col("interval_rows") - F.size(both)).otherwise(0)
+    return grouped.withColumns({"standing": standing, "resent_rows": resent}).select(
+        *IDENTITY, "standing", "interval_rows", "resent_rows", "entered"
+    )
+
+
+def latest_intervals(intervals: DataFrame) -> DataFrame:
+    """The whole rows of :func:`standing_deliveries`, each with its count of ``deliveries``.
+
+    A refresh adds up every row it is given, so put this in front of it where the feed re-sends,
+    corrects or reverses rows.
+    """
+    standing = standing_deliveries(intervals, *[name for name in COUNTERS if name != "entered"])
+    return standing.select(*IDENTITY, F.inline("standing")).select(*intervals.columns, "deliveries")

@@ -1,9 +1,7 @@
--- All intervals rolled up to their 25 keys. Keys and counters are told apart by their names.
+-- All intervals rolled up to their 25 keys.
 SELECT
-    COLUMNS('^(row_date|lob|vq_|ent_|cagtfn_|orx_|interaction_|media_|group_)'),
-    sum(COLUMNS(
-        '^(offered|handled|entered|accepted|hold|transfer_|engage|wrap_|ab|ans_|consult_)'
-    ))::BIGINT,
-    max(COLUMNS('^max_'))
+    ${interval_keys},
+    sum(${summed_counters})::BIGINT,
+    max(COLUMNS(['max_abandoned_time', 'max_accepted_time']))
 FROM queue_interval
 GROUP BY ALL

@@ -1,17 +1,37 @@
 WITH identified AS (
     SELECT
         *,
-        row(*COLUMNS('^(row_date|lob|vq_|ent_|cagtfn_|orx_|interaction_|media_|group_)')) AS keys,
-        list_value(*COLUMNS(
-            '^(offered|handled|entered|accepted|hold|transfer_|engage|wrap_|ab|ans_|consult_|max_)'
-        )) AS counters,
-        if(interval_start IS NULL, row_number() OVER (), 0) AS untimed
+        row(${interval_keys}, interval_start, if(interval_start IS NULL, row_number() OVER (), 0))
+            AS identity,
+        list_value(*${summed_counters}) AS counters,
+        coalesce(list_min(counters) < 0, false) AS reverses,
+        coalesce(list_sum(counters), 0) AS amount
     FROM queue_interval
+),
+latest AS (
+    SELECT
+        *,
+        count(*) OVER same_kind AS deliveries,
+        first_value(amount) OVER (same_kind ORDER BY loaded_at, amount) AS first_amount
+    FROM identified
+    WINDOW same_kind AS (PARTITION BY identity, reverses)
+    QUALIFY row_number() OVER (
+        same_kind
+        ORDER BY
+            loaded_at DESC, entered DESC, amount DESC, [(n IS NOT NULL, n) FOR n IN counters] DESC,
+            max_abandoned_time DESC, max_accepted_time DESC
+    ) = 1
+)
+SELECT * EXCLUDE (identity, counters, reverses, amount, first_amount)
+FROM latest AS this
+WHERE NOT reverses OR NOT EXISTS (
+    FROM latest AS delivery
+    WHERE delivery.identity IS NOT DISTINCT FROM this.identity
+      AND NOT delivery.reverses
+      AND (
+          delivery.loaded_at > this.loaded_at
+          OR delivery.loaded_at = this.loaded_at
+             AND delivery.first_amount = -this.amount
+             AND delivery.amount <> -this.amount
+      )
 )
-SELECT * EXCLUDE (keys, counters, untimed), count(*) OVER same_interval AS deliveries
-FROM identified
-WINDOW same_interval AS (PARTITION BY keys, interval_start, untimed, coalesce(entered, 0) < 0)
-QUALIFY row_number() OVER (
-    same_interval
-    ORDER BY loaded_at DESC, entered DESC, [(n IS NOT NULL, n) FOR n IN counters] DESC
-) = 1

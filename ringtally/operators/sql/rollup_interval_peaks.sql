@@ -1,3 +1,3 @@
-SELECT COLUMNS('^(row_date|lob|vq_|ent_|cagtfn_|orx_|interaction_|media_|group_|max_)')
+SELECT ${interval_keys}, max_abandoned_time, max_accepted_time
 FROM (${daily_rollup})
 WHERE row_date BETWEEN DATE '2020-01-01' AND DATE '2022-07-04'

@@ -1,24 +1,3 @@
-WITH listed AS (
-    SELECT
-        *,
-        list_value(*COLUMNS('^ans_\d+_')) AS bands,
-        list_value(*COLUMNS(
-            '^(offered|handled|entered|accepted|hold|transfer_|engage|wrap_|ab|ans_|consult_|max_)'
-        )) AS counters
-    FROM queue_interval
-)
-SELECT
-    row_date,
-    CASE
-        WHEN row_date IS NULL OR coalesce(vq_name, '') IN ('', '-') THEN 'missing_key'
-        WHEN entered + accepted + abandoned + abandoned_invite + abandoned_short IS NULL
-            THEN 'missing_count'
-        WHEN list_min(counters) < 0 THEN 'negative'
-        WHEN accepted + abandoned + abandoned_invite > entered THEN 'over_entered'
-        WHEN coalesce(list_sum(bands), 0) > accepted THEN 'over_accepted'
-        ELSE 'ok'
-    END AS verdict,
-    count(*) AS interval_rows,
-    coalesce(sum(entered), 0)::BIGINT AS entered
-FROM listed
-GROUP BY ALL
+SELECT row_date, verdict, count(*) AS interval_rows, coalesce(sum(entered), 0)::BIGINT AS entered
+FROM (${judged_intervals})
+GROUP BY row_date, verdict
