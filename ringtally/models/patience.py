@@ -7,12 +7,12 @@ this long".
 
 import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.arithmetic import add, ratio
+from ringtally.functions.arithmetic import add, pooled_rate, ratio, total
 from ringtally.sources.schemas import ANSWER_BANDS
 
 CURVE_SECONDS = (5, 10, 20, 30, 45, 60, 90, 180, 360)
@@ -34,32 +34,72 @@ SLOW_ANSWER_BANDS = {
 STEP_SECONDS = 5
 TAIL_FROM_SECONDS = 10
 
-COUNTERS = ("accepted", *ANSWER_BANDS, "abandoned", "abandoned_short", "abn_10", "abandoned_time")
+HANG_UP_BANDS = ("abandoned_short", "abn_10")
+
+CALL_COUNTS = ("calls", "abandoned", "incomplete_calls", "unplaced_calls")
+
+# The counters that break a total down, by that total.
+PARTS = {"accepted": ANSWER_BANDS, "abandoned": (*HANG_UP_BANDS, "abandoned_time")}
 
 
 def _not_negative(amount: Column) -> Column:
     return F.greatest(amount, F.lit(0))
 
 
+def _known_sum(names: Sequence[str]) -> Column:
+    return add(*map(F.zeroifnull, names))
+
+
+def _queue_counters(intervals: DataFrame) -> DataFrame:
+    """Each named queue's counters, from all of its rows.
+
+    A missing total is the sum of the row's bands. Where a row lacks a part, its calls are taken to
+    contribute as those of the queue's other rows do. A part is null only if no row has it.
+    """
+    incomplete = F.greatest(*[F.isnull(part) for parts in PARTS.values() for part in parts])
+
+    def completed(part: str, whole: str) -> Column:
+        estimate = total(F.when(F.isnull(part), F.col(whole))) * pooled_rate(part, whole)
+        filled = _not_negative(F.sum(part) + F.zeroifnull(estimate))
+        return F.when(F.count(part) > 0, filled).alias(part)
+
+    return (
+        intervals.dropna(subset="vq_name")
+        .withColumn("accepted", F.coalesce("accepted", _known_sum(ANSWER_BANDS)))
+        .withColumn("abandoned", F.coalesce("abandoned", _known_sum(HANG_UP_BANDS)))
+        .groupBy("vq_name")
+        .agg(
+            *[_not_negative(F.sum(whole)).alias(whole) for whole in PARTS],
+            *[completed(part, whole) for whole, parts in PARTS.items() for part in parts],
+            _not_negative(F.sum(F.when(incomplete, add(*PARTS)))).alias("incomplete_calls"),
+        )
+    )
+
+
 def _outcomes(intervals: DataFrame) -> DataFrame:
-    """Per queue, the calls in each band, and how many were still waiting after 0, 5 and 10 s."""
+    """Per queue, the calls in each band, and how many were still waiting after 0, 5 and 10 s.
+
+    What the bands leave of a total belongs to the one band that the source lacks. If the queue
+    never reports some other band either, that remainder cannot be placed.
+    """
+    rests, unplaced = {}, []
+    for band, whole, bands in [
+        ("ans_91_to_180", "accepted", ANSWER_BANDS),
+        ("abn_5_to_10", "abandoned", HANG_UP_BANDS),
+    ]:
+        rests[band] = _not_negative(F.col(whole) - add(*bands))
+        unplaced.append(_not_negative(F.col(whole) - _known_sum(bands)) - rests[band])
+
     # One band holds the answers of both steps. They are shared out by the callers waiting in each.
     halfway = add("after_10", "abn_5_to_10") + F.col("ans_0_to_10") / 2
-    second_step_share = add(halfway, "after_10") / add("calls", 2 * halfway, "after_10")
+    second_step_share = ratio(add(halfway, "after_10"), add("calls", 2 * halfway, "after_10"))
     second_step_answers = F.col("ans_0_to_10") * second_step_share
     return (
-        intervals.dropna(subset=["vq_name", *COUNTERS])
-        .groupBy("vq_name")
-        .agg(*[_not_negative(F.sum(name)).alias(name) for name in COUNTERS])
-        .withColumns(
-            {
-                "ans_91_to_180": _not_negative(F.col("accepted") - add(*ANSWER_BANDS)),
-                "abn_5_to_10": _not_negative(F.col("abandoned") - add("abandoned_short", "abn_10")),
-            }
-        )
+        _queue_counters(intervals)
+        .withColumns({**rests, "unplaced_calls": add(*unplaced)})
+        .fillna(0)
         .withColumn("after_10", add("abn_10", *SLOW_ANSWER_BANDS))
         .withColumn("calls", add("after_10", "abandoned_short", "abn_5_to_10", "ans_0_to_10"))
-        .where(F.col("calls") > 0)
         .withColumn("after_5", add("after_10", "abn_5_to_10", second_step_answers))
     )
 
@@ -95,7 +135,7 @@ def _rate(hang_ups: str, seconds_waited: Column) -> Column:
 def hang_up_rates(intervals: DataFrame) -> DataFrame:
     """Per queue, how fast callers hang up in the ``first`` 5 seconds, the ``second`` and ``later``.
 
-    Rows that lack one of the counters are left out. A rate is null if nobody waited that long.
+    A rate is null if nobody waited that long.
     """
     calls, after_5, after_10, stay = map(F.col, ("calls", "after_5", "after_10", "stay"))
     # The middles of the bands give a first mean stay. The shorter it is, the more a band's answers
@@ -106,10 +146,10 @@ def hang_up_rates(intervals: DataFrame) -> DataFrame:
         _outcomes(intervals)
         .withColumn("stay", ratio(first_guess, after_10))
         .withColumn("waited_later", refined)
+        .withColumn("abandoned", add("abn_5_to_10", *HANG_UP_BANDS))
         .select(
             "vq_name",
-            calls,
-            add("abandoned_short", "abn_5_to_10", "abn_10").alias("abandoned"),
+            *[F.round(name).cast("long").alias(name) for name in CALL_COUNTS],
             _rate("abandoned_short", _waited_in_step(calls, after_5)).alias("first"),
             _rate("abn_5_to_10", _waited_in_step(after_5, after_10)).alias("second"),
             _rate("abn_10", F.col("waited_later")).alias("later"),
@@ -133,7 +173,11 @@ def caller_patience_curves(intervals: DataFrame) -> DataFrame:
 
     This is a piecewise exponential survival curve over :func:`hang_up_rates`, with approximate 95%
     bounds ``willing_low`` and ``willing_high``. ``median_patience_seconds`` is where it falls to
-    one half, and null if it never does.
+    one half, and null if it never does; ``median_extrapolated`` says that this lies beyond the
+    curve, where the last rate is merely assumed to go on.
+
+    Every named queue has a curve, and each answered or abandoned call is either among its ``calls``
+    or among its ``unplaced_calls``. ``incomplete_calls`` come from rows that lack a counter.
     """
     wait = F.col("wait_seconds")
     seconds_in = {
@@ -163,7 +207,7 @@ def caller_patience_curves(intervals: DataFrame) -> DataFrame:
             F.exp(-hazard - shift - margin).alias("willing_low"),
             F.exp(-hazard + F.least(margin - shift, hazard)).alias("willing_high"),
             _median_patience().alias("median_patience_seconds"),
-            "calls",
-            "abandoned",
+            (_median_patience() > CURVE_SECONDS[-1]).alias("median_extrapolated"),
+            *CALL_COUNTS,
         )
     )

@@ -15,6 +15,7 @@ from ringtally.models.forecast import volume_forecast
 from ringtally.models.handle_time import DEFAULT_SECONDS, handle_time_model
 from ringtally.models.lob_suggestions import suggest_queue_lob
 from ringtally.models.patience import caller_patience_curves
+from ringtally.sources.scans import Tables
 from ringtally.sources.schemas import ANSWER_BANDS
 from tests.comparison import assert_same_rows
 from tests.tables import DAY, attributes, facts, frame, intervals, settings, values
@@ -203,6 +204,34 @@ def test_bounds_of_small_queues_usually_hold_the_true_patience():
 
 
 def test_patience_is_left_open_where_nobody_waited_long_enough():
-    calls = intervals({"ans_0_to_10": 1}, {"abn_10": None, "abandoned": 5}, {"vq_name": None})
+    calls = intervals({"ans_0_to_10": 1}, {"vq_name": None})
     curve = values(caller_patience_curves(calls), "wait_seconds", "willing_share")
     assert curve[:3] == [(5, 1.0), (10, 1.0), (20, None)]
+
+
+def test_rows_that_lack_a_counter_still_shape_their_queues_curve():
+    whole = simulated_queue("whole", 120, 20, 0.0)
+    gaps = [{"abn_10": None}, {"ans_0_to_10": None}, {"abandoned_time": None}, {}]
+    patchy = [whole | gap | {"vq_name": "patchy"} for gap in gaps]
+    unbanded = whole | {"vq_name": "unbanded", "ans_360_and_above": None}
+    curves = caller_patience_curves(intervals(whole, *patchy, unbanded)).where("wait_seconds = 60")
+    willing = dict(values(curves, "vq_name", "willing_share"))
+    assert willing["patchy"] == pytest.approx(willing["whole"])
+    assert willing["unbanded"] == pytest.approx(willing["whole"], abs=0.03)
+    assert values(curves, "incomplete_calls") == [0, 200_000, 600_000]
+
+
+def test_every_call_is_used_or_reported_as_unplaced(spark, awkward_dir):
+    calls = Tables(spark, awkward_dir).intervals.dropna(subset="vq_name")
+    assert caller_patience_curves(calls).count() == 9 * calls.select("vq_name").distinct().count()
+
+    unknown = {"accepted": 9, "ans_0_to_10": 4, "ans_11_to_20": None}
+    hang_ups = {"abandoned": 3, "abandoned_short": 1, "abn_10": None}
+    curve = caller_patience_curves(intervals(unknown | hang_ups)).where("wait_seconds = 5")
+    assert values(curve, "calls", "abandoned", "unplaced_calls") == [(5, 1, 7)]
+
+
+def test_median_beyond_the_curve_is_flagged():
+    queues = simulated_queue("calm", 900, 40, 0.0), simulated_queue("tense", 90, 40, 0.0)
+    flags = caller_patience_curves(intervals(*queues)).select("vq_name", "median_extrapolated")
+    assert values(flags.distinct()) == [("calm", True), ("tense", False)]
