@@ -9,16 +9,26 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ringtally.catalog import all_queries
 from ringtally.dates import DateWindow
-from ringtally.plans import backfill, late_days, queue_history, refresh, replay, restate, validation
+from ringtally.plans import (
+    backfill,
+    export,
+    gated_load,
+    late_days,
+    propagation,
+    queue_history,
+    refresh,
+    replay,
+    restate,
+    validation,
+)
 from ringtally.plans.refresh import Mart
 from ringtally.session import build_session
 from ringtally.sources import scans, schemas
 from ringtally.sources.csv_files import write_csv
-from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import write_new
 from ringtally.streaming.alerts import AbandonAlerts
 from ringtally.streaming.batches import await_all
 from ringtally.streaming.daily_fact import start_fact_refresh
@@ -37,7 +47,6 @@ ARGUMENTS = {
     "window": {"type": _window, "help": "START..END, both included"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "a query shown by 'list'"},
     "data_dir": {"help": "folder with the input tables, each as NAME.parquet"},
-    "tables": {"nargs": "+", "metavar": "table", "help": "such as MART/daily_fact"},
     "--intervals": {"required": True, "metavar": "SOURCE", "help": "half-hourly queue counters"},
     "--attributes": {"required": True, "metavar": "SOURCE", "help": "the queue hierarchy"},
     "--requests": {"required": True, "metavar": "SOURCE", "help": "waiting refresh requests"},
@@ -48,6 +57,9 @@ ARGUMENTS = {
     "--save": {"metavar": "PATH", "help": "write all rows to this new folder"},
     "--original-client": {"action": "store_true", "help": "report by the client on the call"},
     "--csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
+    "--serve-as": {"metavar": "NAME", "help": "keep NAME_fact and NAME_summary in the catalog"},
+    "--like-refresh": {"action": "store_true", "help": "classify exactly as a refresh does"},
+    "--limit": {"type": float, "default": 5, "help": "percent of a day's rows that may be bad"},
     "--run-name": {"default": "backfill", "help": "use the same name again to resume"},
     "--max-pieces": {"type": int, "metavar": "N", "help": "stop after this many quarters"},
     "--every": {"metavar": "TIME", "help": "such as '5 minutes'; without it, stop when caught up"},
@@ -59,12 +71,17 @@ COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     def register(handler: Handler) -> Handler:
-        COMMANDS[name] = (handler, arguments)
+        implied = ("--serve-as",) if "--mart" in arguments else ()
+        COMMANDS[name] = (handler, arguments + implied)
         return handler
 
     return register
 
 
+def _mart(spark: SparkSession, args: Namespace) -> Mart:
+    return Mart(spark, args.mart, name=args.serve_as)
+
+
 def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     intervals = scans.scan_queue_intervals(spark, args.intervals)
     return intervals, scans.scan_queue_attributes(spark, args.attributes)
@@ -73,15 +90,26 @@ def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame
 @_command("refresh", "window", "--intervals", "--attributes", "--mart", "--original-client")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one window of the fact and the summary."""
-    mart = Mart(spark, args.mart)
+    mart = _mart(spark, args)
     refresh.refresh_window(*_sources(spark, args), mart, args.window, args.original_client)
-    print(f"refreshed {args.window}: {mart.fact.loads()[-1].row_count} fact rows")
+    print(f"refreshed {args.window}: {mart.fact.read([args.window]).count()} fact rows")
+
+
+@_command(
+    "gated-load", "window", "--intervals", "--attributes", "--mart", "--original-client", "--limit"
+)
+def _gated_load(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine bad interval rows, and rebuild the days of a window that have few enough."""
+    job = *_sources(spark, args), _mart(spark, args), args.window
+    statuses = gated_load.gated_load(*job, args.original_client, args.limit)
+    for status, days in sorted(statuses.groupBy("status").count().collect()):
+        print(f"{days} days {status}")
 
 
 @_command("late-days", "--intervals", "--attributes", "--mart", "--original-client")
 def _late_days(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the days that have received rows since the last such run."""
-    mart = Mart(spark, args.mart)
+    mart = _mart(spark, args)
     days = late_days.refresh_late_days(*_sources(spark, args), mart, args.original_client)
     print(f"refreshed {len(days)} days")
 
@@ -89,7 +117,7 @@ def _late_days(spark: SparkSession, args: Namespace) -> None:
 @_command("replay", "--requests", "--intervals", "--attributes", "--mart")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Work off a backlog of refresh requests."""
-    mart = Mart(spark, args.mart)
+    mart = _mart(spark, args)
     requests = scans.scan(spark, args.requests, schemas.REFRESH_REQUESTS)
     days = replay.replay_refresh_requests(requests, *_sources(spark, args), mart).count()
     print(f"refreshed {days} days; {replay.rejected_requests(mart).count()} requests rejected")
@@ -106,8 +134,8 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     "--max-pieces",
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a long window in resumable quarters, then its summary."""
-    mart = Mart(spark, args.mart)
+    """Rebuild a long window of both tables in resumable quarters."""
+    mart = _mart(spark, args)
     built = backfill.backfill_history(
         *_sources(spark, args),
         mart.fact,
@@ -115,48 +143,50 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
         args.original_client,
         run_name=args.run_name,
         max_pieces=args.max_pieces,
+        after_piece=lambda piece: mart.summarise([piece], args.run_name),
     )
-    mart.summarise([args.window], args.run_name)
     print(f"built {len(built)} pieces")
 
 
-@_command("restate-lob", "window", "--attributes", "--mart")
+@_command("restate-lob", "window", "--attributes", "--mart", "--like-refresh")
 def _restate_lob(spark: SparkSession, args: Namespace) -> None:
     """Reset the stored lines of business in a window from the hierarchy."""
     attributes = scans.scan_queue_attributes(spark, args.attributes)
-    restate.restate_lob(attributes, Mart(spark, args.mart), args.window)
+    restate.restate_lob(attributes, _mart(spark, args), args.window, like_refresh=args.like_refresh)
 
 
 @_command("scrub-clients", "window", "--mart")
 def _scrub_clients(spark: SparkSession, args: Namespace) -> None:
     """Take stray characters out of the stored client names in a window."""
-    restate.scrub_stored_clients(Mart(spark, args.mart), args.window)
+    restate.scrub_stored_clients(_mart(spark, args), args.window)
 
 
 @_command("import", "window", "--fact", "--mart")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Replace a window of the mart with the rows of an existing fact table."""
     fact = scans.scan_daily_fact(spark, args.fact)
-    Mart(spark, args.mart).publish(fact, [args.window], "import")
+    _mart(spark, args).publish(fact, [args.window], "import")
+
+
+@_command("delete", "window", "--mart")
+def _delete(spark: SparkSession, args: Namespace) -> None:
+    """Empty a window of both tables."""
+    _mart(spark, args).delete(args.window)
 
 
 @_command("export", "window", "--mart", "--output", "--csv")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write a window of both tables as plain Parquet partitioned by day, or as CSV."""
-    mart = Mart(spark, args.mart)
+    """Copy a window of both tables to a new folder, as Parquet or CSV."""
+    mart = _mart(spark, args)
     for name, table in {"daily_fact": mart.fact, "daily_summary": mart.summary}.items():
-        if args.csv:
-            write_csv(table.read([args.window]), f"{args.output}/{name}")
-        else:
-            table.export(f"{args.output}/{name}", [args.window])
+        write = write_csv if args.csv else write_new
+        write(table.read([args.window]), f"{args.output}/{name}")
 
 
-@_command("superseded", "tables")
-def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of maintained tables that no reader needs any more."""
-    for path in args.tables:
-        for folder in DailyTable(spark, path, StructType()).superseded_folders():
-            print(folder)
+@_command("hand-over", "window", "--mart", "--output")
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Export a window of the fact under the warehouse's column names, with control totals."""
+    export.export_target_layout(_mart(spark, args).fact.read([args.window]), args.output)
 
 
 @_command("validate", "--intervals", "--output")
@@ -176,10 +206,20 @@ def _merge_changes(spark: SparkSession, args: Namespace) -> None:
     print(f"{history.count()} versions written")
 
 
+@_command("propagate-edits", "--attributes", "--changes", "--mart", "--output")
+def _propagate_edits(spark: SparkSession, args: Namespace) -> None:
+    """Merge the waiting edits, and reclassify the stored rows that they touch."""
+    attributes = scans.scan_queue_attributes(spark, args.attributes)
+    changes = scans.scan(spark, args.changes, schemas.QUEUE_CHANGES)
+    mart = _mart(spark, args)
+    days = propagation.propagate_hierarchy_edits(attributes, changes, mart, args.output)
+    print(f"rewrote {len(days)} days")
+
+
 @_command("follow", "--intervals", "--attributes", "--mart", "--original-client", "--every")
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Rebuild each day of the mart for which a new file of intervals arrives."""
-    sources, mart = (args.intervals, args.attributes), Mart(spark, args.mart)
+    sources, mart = (args.intervals, args.attributes), _mart(spark, args)
     await_all(start_fact_refresh(*sources, mart, args.original_client, args.every))
 
 

@@ -55,34 +55,37 @@ def versioned_metric(as_of: Column, cutover: date, before: Column, after: Column
     return F.when(as_of >= F.lit(cutover), after).otherwise(before)
 
 
-def modified_abandoned(waiting: Column, ringing: Column, day: Column, cutover: date) -> Column:
-    """Calls abandoned while waiting, plus, from the cut-over on, those abandoned while ringing."""
-    return versioned_metric(day, cutover, before=waiting, after=waiting + ringing)
+def _abandon_sql(rules: Rules, waiting: str, ringing: str, day: str, cutover: str) -> str:
+    rule = rules.abandon_rule.format(waiting=waiting, ringing=ringing, day=day, cutover=cutover)
+    return f"CAST({rule} AS BIGINT)"
 
 
-def register_modified_abandoned(spark: SparkSession) -> None:
-    """Make :func:`modified_abandoned` callable from SQL, replacing any earlier definition.
+def modified_abandoned(waiting: str, ringing: str, day: str, rules: Rules = RULES) -> Column:
+    """The abandonment rule, applied to the columns of these names."""
+    columns = (f"`{name}`" for name in (waiting, ringing, day))
+    return F.expr(_abandon_sql(rules, *columns, f"DATE'{rules.ringing_cutover}'"))
+
+
+def register_modified_abandoned(
+    spark: SparkSession, rules: Rules = RULES, name: str = "modified_abandoned"
+) -> None:
+    """Make the abandonment rule callable from SQL, replacing any earlier function of that name.
 
     It is a SQL function, so Spark inlines it and no row leaves the JVM.
     """
     spark.sql(
-        """
-        CREATE OR REPLACE TEMPORARY FUNCTION modified_abandoned(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(
             waiting BIGINT, ringing BIGINT, call_day DATE, cutover DATE
         ) RETURNS BIGINT
-        RETURN IF(call_day >= cutover, waiting + ringing, waiting)
+        RETURN {_abandon_sql(rules, "waiting", "ringing", "call_day", "cutover")}
         """
     )
 
 
 def abandoned_calls(rules: Rules = RULES, prefix: str = "") -> Column:
     """Abandoned calls on ``row_date``; with the prefix ``consult_``, abandoned consultations."""
-    return modified_abandoned(
-        F.col(f"{prefix}abandoned"),
-        F.col(f"{prefix}abandoned_invite"),
-        F.col("row_date"),
-        rules.ringing_cutover,
-    )
+    return modified_abandoned(f"{prefix}abandoned", f"{prefix}abandoned_invite", "row_date", rules)
 
 
 def offered_calls(as_of: Column, rules: Rules = RULES, prefix: str = "") -> Column:

@@ -11,6 +11,8 @@ from ringtally.functions.classification import contains_any
 from ringtally.operators.ranges import as_lookup
 from ringtally.rules import RULES, Rules
 
+EXCEPTION_SLOTS = 4096
+
 
 def queue_exceptions(attributes: DataFrame, rules: Rules = RULES) -> DataFrame:
     """One row per transfer queue that is let back in, with the last day that it is listed."""
@@ -48,3 +50,15 @@ def exclude_unless_excepted(
     """Keep the rows of plain and excepted queues, each exactly once."""
     with_status = attach_queue_status(rows, attributes, as_of, rules)
     return with_status.where(F.col("status") != "excluded").drop("status")
+
+
+def drop_surely_excluded(rows: DataFrame, attributes: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Drop, without a join, nearly all rows that are excluded whatever the window.
+
+    This can go before a shuffle of raw rows, however large the hierarchy is: the exceptions are
+    reduced to a bounded set of hash slots, and :func:`exclude_unless_excepted` settles the rest.
+    """
+    slot = F.pmod(F.hash("vq_name"), F.lit(EXCEPTION_SLOTS))
+    excepted_slots = queue_exceptions(attributes, rules).agg(F.collect_set(slot)).scalar()
+    is_plain = ~contains_any(F.col("vq_name"), *rules.excluded_name_parts)
+    return rows.where(is_plain | F.array_contains(excepted_slots, slot))

@@ -8,13 +8,13 @@ makes a straggler.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
 from ringtally.functions import classification, cleansing, metrics
 from ringtally.functions.periods import date_literal
-from ringtally.operators.exclusions import exclude_unless_excepted
+from ringtally.operators.exclusions import drop_surely_excluded, exclude_unless_excepted
 from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
 from ringtally.rules import RULES, Rules
@@ -27,15 +27,29 @@ METRIC_TYPE = "vq_call_metrics"
 CASELESS_COLUMNS = ("vq_name", "ent_client", "or_ent_client", "cagtfn_ent_client", "ent_consortium")
 
 
+def rollup_reportable(
+    intervals: DataFrame, attributes: DataFrame, rules: Rules = RULES
+) -> DataFrame:
+    """Roll the intervals up to days, without shuffling those of surely excluded queues."""
+    return rollup_intervals(drop_surely_excluded(intervals, attributes, rules))
+
+
 def filter_positive_offered(rollup: DataFrame, as_of: Column, rules: Rules = RULES) -> DataFrame:
     """Keep the rolled-up rows with calls offered. Consultations alone do not keep a row."""
     return rollup.where(metrics.offered_calls(as_of, rules) > 0)
 
 
 def project_fact_columns(
-    classified: DataFrame, as_of: Column, use_original_client: Column, rules: Rules = RULES
+    classified: DataFrame,
+    as_of: Column,
+    use_original_client: Column,
+    rules: Rules = RULES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn rolled-up rows with a ``lobbucket`` into the fact columns that vary from row to row."""
+    """Turn rolled-up rows with a ``lobbucket`` into the fact columns that vary from row to row.
+
+    The ``carried`` columns follow unchanged.
+    """
     queue = F.col("vq_name")
     function = classification.classify_queue_function(queue, F.col("ent_function"), rules)
     columns = {
@@ -52,7 +66,17 @@ def project_fact_columns(
         **metrics.handling_measures(as_of, rules),
         **metrics.wait_measures(),
     }
-    return classified.select(*columns.values()).toDF(*columns)
+    return classified.select(*columns.values(), *carried).toDF(*columns, *carried)
+
+
+def group_equal_rows(
+    rows: DataFrame, compared: Sequence[str], caseless: Sequence[str] = CASELESS_COLUMNS
+) -> GroupedData:
+    """Group rows that agree in the ``compared`` columns, the ``caseless`` ones in lower case."""
+    folded = {f"_folded_{name}": F.lower(name) for name in caseless}
+    keys = [*(name for name in compared if name not in caseless), *folded]
+    # The rows are nearly unique, so combining them before the shuffle would only add a sort.
+    return rows.withColumns(folded).repartition(*keys).groupBy(*keys)
 
 
 def distinct_fact_rows(rows: DataFrame, caseless: Sequence[str] = CASELESS_COLUMNS) -> DataFrame:
@@ -60,11 +84,8 @@ def distinct_fact_rows(rows: DataFrame, caseless: Sequence[str] = CASELESS_COLUM
 
     The smallest spelling survives, so the result does not depend on the order of the input.
     """
-    exact = [name for name in rows.columns if name not in caseless]
-    folded = {f"_folded_{name}": F.lower(name) for name in caseless}
     return (
-        rows.withColumns(folded)
-        .groupBy(*exact, *folded)
+        group_equal_rows(rows, rows.columns, caseless)
         .agg(F.min(F.struct(*caseless)).alias("_spelling"))
         .selectExpr(*[f"_spelling.`{n}`" if n in caseless else f"`{n}`" for n in rows.columns])
     )
@@ -127,7 +148,7 @@ def build_daily_fact(
 ) -> DataFrame:
     """The 62-column fact for a window, under the definitions in force on its first day."""
     return fact_from_rollup(
-        rollup_intervals(filter_date_window(intervals, window)),
+        rollup_reportable(filter_date_window(intervals, window), attributes, rules),
         attributes,
         as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),

@@ -1,6 +1,8 @@
 """Rebuilding a long history in pieces, so that a failure costs only the pieces under way."""
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -8,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
 from ringtally.functions.periods import date_literal
-from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
-from ringtally.operators.rollup import rollup_intervals
+from ringtally.operators.fact import fact_from_rollup, rollup_reportable, source_high_water_mark
 from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import Storage
 
 
 def backfill_history(
@@ -25,30 +27,34 @@ def backfill_history(
     months_per_piece: int = 3,
     max_pieces: int | None = None,
     concurrent_pieces: int = 4,
+    after_piece: Callable[[DateWindow], None] | None = None,
     rules: Rules = RULES,
 ) -> list[DateWindow]:
     """Build the unfinished pieces of a window and return them. Call it again to resume.
 
     Together the pieces equal one refresh of the whole window: its first day, not theirs, selects
-    the definitions. A piece is recorded in the table's load log by the very write that publishes
-    it, so it cannot be recorded without its rows or the other way about.
+    the definitions. A piece is marked as finished, beside the table, only after its rows are in
+    place. One that is stopped before that is simply built again.
 
     Args:
         run_name: Pieces finished under this name and these arguments are skipped. Choose a new
             name to rebuild the same window once more.
         max_pieces: Stop after this many, for instance to fit a maintenance slot.
         concurrent_pieces: Pieces under way at once, so one's last tasks don't idle the cluster.
+        after_piece: More work that belongs to a piece, such as summarising it.
     """
-    label = f"{run_name} {window} by {'original' if use_original_client else 'derived'} client"
-    finished = {piece for load in fact.loads() if load.label == label for piece in load.replaced}
-    pending = [piece for piece in window.split(months_per_piece) if piece not in finished]
+    client = "original" if use_original_client else "derived"
+    marks = f"{fact.path}.backfills/{quote(run_name, safe='')}-{window}-{client}"
+    storage = Storage(fact.spark, marks)
+    finished = set(storage.names(marks))
+    pending = [piece for piece in window.split(months_per_piece) if str(piece) not in finished]
     pending = pending[:max_pieces]
     if not pending:
         return []
 
     # Each piece's dates are pushed down through this plan, so a piece scans only its own days.
     fact_rows = fact_from_rollup(
-        rollup_intervals(intervals),
+        rollup_reportable(intervals, attributes, rules),
         attributes,
         as_of=date_literal(window.start),
         use_original_client=F.lit(use_original_client),
@@ -58,7 +64,10 @@ def backfill_history(
 
     @inheritable_thread_target(intervals.sparkSession)
     def build(piece: DateWindow) -> None:
-        fact.replace_date_range(fact_rows, [piece], label)
+        fact.replace_date_range(fact_rows, [piece])
+        if after_piece:
+            after_piece(piece)
+        storage.create(f"{marks}/{piece}", b"")
 
     with ThreadPoolExecutor(concurrent_pieces) as pool:
         list(pool.map(build, pending))

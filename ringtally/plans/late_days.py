@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from ringtally.dates import windows_of
-from ringtally.operators.fact import fact_from_rollup, source_high_water_mark
-from ringtally.operators.rollup import filter_date_window, rollup_intervals
+from ringtally.operators.fact import fact_from_rollup, rollup_reportable, source_high_water_mark
+from ringtally.operators.rollup import filter_date_window
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
 from ringtally.sources.folders import read_if_present
@@ -43,7 +43,7 @@ def refresh_days(
         return
     windows = windows_of(days)
     fact_rows = fact_from_rollup(
-        rollup_intervals(filter_date_window(intervals, *windows)),
+        rollup_reportable(filter_date_window(intervals, *windows), attributes, rules),
         attributes,
         as_of=F.col("row_date"),
         use_original_client=F.lit(use_original_client),

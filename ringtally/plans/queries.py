@@ -4,6 +4,7 @@ Each runs a job against new tables under the session's shared folder, starting f
 stored fact where the job changes it, and returns what it then reads back. The inputs never change.
 """
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
@@ -12,10 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.config import REPORTING_WINDOW
-from ringtally.dates import DateWindow, windows_of
+from ringtally.dates import ALL_TIME, DateWindow, windows_of
+from ringtally.functions.arithmetic import totals
 from ringtally.functions.periods import month_of, within
 from ringtally.operators.fact import build_daily_fact
-from ringtally.plans import backfill, late_days, queue_history, refresh, replay, restate, validation
+from ringtally.plans import (
+    backfill,
+    export,
+    gated_load,
+    late_days,
+    propagation,
+    queue_history,
+    refresh,
+    replay,
+    restate,
+    validation,
+)
 from ringtally.plans.refresh import Mart
 from ringtally.sources.csv_files import read_csv, write_csv
 from ringtally.sources.folders import new_work_folder
@@ -25,6 +38,8 @@ from ringtally.sources.schemas import DAILY_FACT
 LEGACY_WINDOW = DateWindow(date(2019, 12, 31), date(2022, 7, 4))
 RESTART_WINDOW = DateWindow(date(2022, 6, 15), date(2022, 7, 15))
 HISTORY_WINDOW = DateWindow(date(2019, 10, 1), date(2022, 9, 30))
+SCRUB_WINDOW = DateWindow(date(2021, 1, 10), date(2021, 5, 20))
+DELETE_WINDOW = DateWindow(date(2019, 12, 10), date(2020, 2, 14))
 LAST_MARK = datetime(2022, 7, 1)
 
 
@@ -175,13 +190,64 @@ def validate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.verdict_counts(passed, quarantine)
 
 
+def export_target_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly control totals of the stored fact, once exported under the warehouse's names."""
+    folder = new_work_folder(spark, "export")
+    return export.export_target_layout(Tables(spark, data_dir).stored_fact, folder)
+
+
+def gated_mart_load(
+    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """Each day's status in a load behind the quality gate, and what the mart then holds for it."""
+    tables = Tables(spark, data_dir)
+    mart = _copy_of_stored(tables)
+    statuses = gated_load.gated_load(tables.intervals, tables.attributes, mart, window)
+    rows = mart.fact.read([window]).groupBy("row_date").agg(F.count("*").alias("fact_rows"))
+    calls = mart.summary.read([window]).groupBy("row_date").agg(*totals("offered", "handled"))
+    return statuses.join(rows, "row_date", "left").join(calls, "row_date", "left").fillna(0)
+
+
+def propagate_hierarchy_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact per month, queue and line of business after the pending edits have reached it."""
+    tables = Tables(spark, data_dir)
+    mart, history = _copy_of_stored(tables), new_work_folder(spark, "queue-history")
+    mart.summarise([ALL_TIME], "import")
+    propagation.propagate_hierarchy_edits(tables.attributes, tables.changes, mart, history)
+    rows = propagation.mark_touched(mart.fact.read(), tables.changes)
+    return _tally(rows, [month_of(), "vq_name", "lob", "callcenter_segment", "touched"], "offered")
+
+
+def serve_mart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees per day in the two named tables, after a refresh, an update and a delete."""
+    tables, name = Tables(spark, data_dir), f"calls_{uuid.uuid4().hex}"
+    mart = Mart(spark, new_work_folder(spark, "mart"), name=name)
+    mart.publish(tables.stored_fact, [ALL_TIME], "import")
+    refresh.refresh_window(tables.intervals, tables.attributes, mart, RESTART_WINDOW)
+    restate.scrub_stored_clients(mart, SCRUB_WINDOW)
+    mart.delete(DELETE_WINDOW)
+    daily_figures = """
+        SELECT :kind AS table_name, row_date, count(*) AS table_rows,
+               count(DISTINCT ent_client) AS clients,
+               coalesce(sum(length(ent_client)), 0) AS client_chars,
+               coalesce(sum(offered), 0) AS offered, coalesce(sum(handled), 0) AS handled
+        FROM IDENTIFIER(:table)
+        GROUP BY row_date
+    """
+    fact, summary = (
+        spark.sql(daily_figures, {"kind": kind, "table": f"{name}_{kind}"})
+        for kind in ("fact", "summary")
+    )
+    return fact.union(summary)
+
+
 def _new_mart(spark: SparkSession) -> Mart:
     return Mart(spark, new_work_folder(spark, "mart"))
 
 
 def _copy_of_stored(tables: Tables) -> Mart:
     mart = _new_mart(tables.spark)
-    mart.fact.insert_columns(tables.stored_fact, label="import")
+    mart.fact.insert_columns(tables.stored_fact)
     return mart
 
 

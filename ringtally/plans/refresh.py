@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ringtally.dates import DateWindow
 from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.rollup import daily_summary
 from ringtally.rules import RULES, Rules
 from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import no_rows
 from ringtally.sources.schemas import DAILY_FACT, DAILY_SUMMARY
 
 logger = logging.getLogger(__name__)
@@ -28,44 +30,52 @@ class Mart:
     """The daily fact and its summary, stored side by side under ``path``.
 
     ``on_written`` hears of each finished write, with ``fact`` or ``summary`` and the job's label.
+    With a ``name``, SQL users find the tables as ``NAME_fact`` and ``NAME_summary``.
     """
 
     spark: SparkSession
     path: str
     on_written: Callable[[str, str], None] = log_progress
+    name: str | None = None
 
     @property
     def fact(self) -> DailyTable:
         """Calls per day, queue and combination of call attributes."""
-        path = f"{self.path}/daily_fact"
-        return DailyTable(self.spark, path, DAILY_FACT, sort_columns=("vq_name", "ent_client"))
+        return self._table("fact", DAILY_FACT, "vq_name", "ent_client")
 
     @property
     def summary(self) -> DailyTable:
         """Calls per day, line of business and client."""
-        path = f"{self.path}/daily_summary"
-        return DailyTable(self.spark, path, DAILY_SUMMARY, sort_columns=("lob", "ent_client"))
+        return self._table("summary", DAILY_SUMMARY, "lob", "ent_client")
 
     def publish(self, fact_rows: DataFrame, windows: Sequence[DateWindow], label: str) -> None:
         """Replace the windows in the fact and then in the summary.
 
         If the job stops in between, the summary shows the old days until the job is run again.
         """
-        self.fact.replace_date_range(fact_rows, windows, label)
+        self.fact.replace_date_range(fact_rows, windows)
         self.on_written("fact", label)
         self.summarise(windows, label)
 
     def summarise(self, windows: Sequence[DateWindow], label: str) -> None:
         """Bring the windows of the summary in line with the stored fact."""
-        refresh_daily_summary(self.fact.read(windows), self.summary, windows, label)
+        refresh_daily_summary(self.fact.read(windows), self.summary, windows)
         self.on_written("summary", label)
 
+    def delete(self, window: DateWindow) -> None:
+        """Empty a window of both tables."""
+        self.publish(no_rows(self.spark, DAILY_FACT), [window], "delete")
+
+    def _table(self, kind: str, schema: StructType, *sort_columns: str) -> DailyTable:
+        path, name = f"{self.path}/daily_{kind}", self.name and f"{self.name}_{kind}"
+        return DailyTable(self.spark, path, schema, sort_columns=sort_columns, name=name)
+
 
 def refresh_daily_summary(
-    fact: DataFrame, summary: DailyTable, windows: Sequence[DateWindow], label: str = "summarise"
+    fact: DataFrame, summary: DailyTable, windows: Sequence[DateWindow]
 ) -> None:
     """Replace the windows of the summary. A day without fact rows is cleared."""
-    summary.replace_date_range(daily_summary(fact), windows, label)
+    summary.replace_date_range(daily_summary(fact), windows)
 
 
 def refresh_window(

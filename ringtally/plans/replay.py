@@ -12,9 +12,9 @@ from pyspark.sql.types import StringType, StructType
 
 from ringtally.dates import DateWindow, merge_windows
 from ringtally.functions.periods import date_literal
-from ringtally.operators.fact import fact_from_rollup
+from ringtally.operators.fact import fact_from_rollup, rollup_reportable
 from ringtally.operators.ranges import as_lookup
-from ringtally.operators.rollup import filter_date_window, rollup_intervals
+from ringtally.operators.rollup import filter_date_window
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
 from ringtally.sources.folders import read_if_present
@@ -79,7 +79,7 @@ def replay_refresh_requests(
     first_day, latest_day = map(date_literal, source_span)
     builders = last_request_per_day(valid, first_day, latest_day)
 
-    rollup = rollup_intervals(filter_date_window(intervals, *windows))
+    rollup = rollup_reportable(filter_date_window(intervals, *windows), attributes, rules)
     fact_rows = fact_from_rollup(
         rollup.join(as_lookup(builders), "row_date"),
         attributes,

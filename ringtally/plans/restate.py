@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.dates import DateWindow
+from ringtally.functions.classification import lob_columns
 from ringtally.functions.cleansing import scrubbed_clients
 from ringtally.operators import hierarchy
 from ringtally.operators.ranges import join_effective_dated
@@ -13,28 +14,34 @@ from ringtally.sources.folders import materialized
 
 
 def with_restated_lob(
-    fact: DataFrame, attributes: DataFrame, rules: Rules = RULES
+    fact: DataFrame, attributes: DataFrame, rules: Rules = RULES, like_refresh: bool = False
 ) -> DataFrame:
-    """Set ``lob`` to the bucket that the hierarchy now gives each row's queue on its day.
+    """Set ``lob`` from the bucket that the hierarchy now gives each row's queue on its day.
 
-    Only versions with their top three levels filled in count, and not those under the agents' help
-    line. Of several buckets the alphabetically first is taken, and without any ``lob`` is null, so
-    no row is added or lost. Unlike a refresh, this does not split customer service by sector.
+    Of several buckets the alphabetically first is taken, and without any ``lob`` is null, so no row
+    is added or lost. By default ``lob`` becomes the bucket itself, and a version counts only if
+    its top three levels are filled in and it is not under the agents' help line. With
+    ``like_refresh``, all eligible versions count, customer service is split by sector and
+    ``callcenter_segment`` is reset too, which leaves no outdated line of business.
     """
-    fully_placed = hierarchy.build_lob_dimension(attributes, rules).where(
-        (F.lower("level_2") != rules.agent_help_word) & F.isnotnull("level_3")
-    )
+    dimension, restated = hierarchy.build_lob_dimension(attributes, rules), lob_columns()
+    if not like_refresh:
+        fully_placed = (F.lower("level_2") != rules.agent_help_word) & F.isnotnull("level_3")
+        dimension, restated = dimension.where(fully_placed), {"lob": F.col("lobbucket")}
     # Unless Spark knows the timeline's size beforehand, it shuffles the whole fact to be safe.
-    timeline = materialized(hierarchy.single_bucket_timeline(fully_placed))
-    with_bucket = join_effective_dated(fact, timeline)
-    return with_bucket.withColumn("lob", F.col("lobbucket")).drop("lobbucket")
+    timeline = materialized(hierarchy.single_bucket_timeline(dimension))
+    return join_effective_dated(fact, timeline).withColumns(restated).drop("lobbucket")
 
 
 def restate_lob(
-    attributes: DataFrame, mart: Mart, window: DateWindow, rules: Rules = RULES
+    attributes: DataFrame,
+    mart: Mart,
+    window: DateWindow,
+    rules: Rules = RULES,
+    like_refresh: bool = False,
 ) -> None:
     """Apply :func:`with_restated_lob` to a stored window. No refresh does this on its own."""
-    restated = with_restated_lob(mart.fact.read([window]), attributes, rules)
+    restated = with_restated_lob(mart.fact.read([window]), attributes, rules, like_refresh)
     mart.publish(restated, [window], "restate lob")
 
 

@@ -118,6 +118,9 @@ CALLER_TYPES = {
 # Call reasons that have a second spelling, and the spelling that is reported.
 SUBFUNCTION_SPELLINGS = {"benefitseligibility": "benefitsandeligibility"}
 
+# Calls abandoned while waiting, plus, from the cut-over on, those abandoned while ringing.
+ABANDON_RULE = "IF({day} >= {cutover}, {waiting} + {ringing}, {waiting})"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -132,6 +135,8 @@ class Rules:
             version took effect, however long the version lasts.
         ringing_cutover: Hanging up while an agent's phone rings counts as abandoning. Compared
             with the day of the calls.
+        abandon_rule: The SQL expression for abandoned calls and consultations, over the two counts
+            ``{waiting}`` and ``{ringing}``, the ``{day}`` and that ``{cutover}``.
         agent_help_word: Queues named with it serve agents and get no line of business.
         excluded_name_parts: Queues named with one would count a call twice and are not reported.
         excepted_name_part: Queues named with it are reported all the same, while the hierarchy
@@ -142,6 +147,7 @@ class Rules:
     warm_consult_cutover: date = date(2020, 1, 1)
     hierarchy_cutover: date = date(2020, 5, 24)
     ringing_cutover: date = date(2022, 7, 1)
+    abandon_rule: str = ABANDON_RULE
 
     agent_help_word: str = "assist"
     excluded_name_parts: tuple[str, ...] = ("xf", "sharedivr")

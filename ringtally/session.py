@@ -11,6 +11,8 @@ TUNING = {
     # Should the hierarchy ever be too large to broadcast, a dominant queue's partition is split
     # even where that costs the next join on the queue name a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing years of day folders is quicker in a few tasks than in one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 STARTUP_SETTINGS = {

@@ -1,95 +1,35 @@
-"""An insert-only Parquet table whose days are replaced by loading them again.
+"""A plain Parquet table, partitioned by day, whose days can be replaced.
 
-Every write puts its rows in a folder of its own and then adds one row to a load log::
-
-    data/load=<id>/period=<first day>/part-*.parquet
-    log/load=<id>/part-*.parquet
-
-Readers take each day from the loads that the log names for it. So a window changes all at once or
-not at all, a run that dies leaves nothing readable behind, a job can rewrite the days it is
-reading, and no file is ever overwritten or removed.
+Any tool that reads ``TABLE/row_date=.../*.parquet`` sees exactly the current rows. Replacing works
+like Spark's dynamic partition overwrite: the new days are written to a staging folder and then
+renamed into place. Unlike it, this also clears days that get no new rows, and it deletes nothing:
+the days that a write replaces are kept in ``TABLE.writes/<id>/replaced``.
 """
 
 from __future__ import annotations
 
 import uuid
-from bisect import bisect, bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from ringtally.dates import ALL_TIME, DateWindow, windows_of
+from ringtally.dates import ALL_TIME, DateWindow
 from ringtally.functions.periods import within
-from ringtally.sources.folders import no_rows, read_if_present
+from ringtally.sources.folders import Storage, no_rows
 from ringtally.sources.scans import conform
-from ringtally.sources.schemas import fields
-
-# A routine refresh gets a folder per day. From a quarter up, a load gets a folder per month.
-BULK_LOAD_DAYS = 90
-
-LOAD_LOG = StructType(
-    [
-        *fields(StringType(), "load", "label"),
-        *fields(BooleanType(), "monthly"),
-        *fields(ArrayType(StringType()), "replaced"),
-        *fields(ArrayType(DateType()), "days"),
-        *fields(LongType(), "row_count"),
-    ]
-)
-
-
-@dataclass(frozen=True, eq=False)
-class Load:
-    """A finished write: it emptied the ``replaced`` windows and added rows on ``days``."""
-
-    id: str
-    label: str
-    monthly: bool
-    replaced: list[DateWindow]
-    days: frozenset[date]
-    row_count: int
-
-    @property
-    def number(self) -> int:
-        """The load's place in the order of writes."""
-        return int(self.id.partition("_")[0])
-
-    def folder(self, day: date) -> str:
-        """Where, under the table's data, this load keeps the rows of a day."""
-        return f"load={self.id}/period={day.replace(day=1) if self.monthly else day}"
-
-
-def current_days(loads: Sequence[Load]) -> dict[Load, frozenset[date]]:
-    """The loads that still matter, each with the days of its own that no later one has replaced.
-
-    A load without such days matters if it was the last to empty a day.
-    """
-    unreplaced = {day for load in loads for day in load.days}
-    in_order = sorted(unreplaced)
-    current = {}
-    for load in reversed(loads):
-        settled = {
-            day
-            for window in load.replaced
-            for day in in_order[bisect_left(in_order, window.start) : bisect(in_order, window.end)]
-        }
-        if not unreplaced.isdisjoint(settled | load.days):
-            current[load] = load.days & unreplaced
-        unreplaced -= settled
-    return current
 
 
 @dataclass(frozen=True)
 class DailyTable:
     """The table at ``path``, which is empty until it is first written.
 
-    Writes to different days may run side by side. Of two that overlap, one wins the shared days.
-    A write's ``label`` is stored with it, so a restarted job can tell what it has already done.
-    Within a day, files are ordered by ``sort_columns``, which makes them compress far better.
+    Replacements of different days may run side by side. Within a day, files are ordered by
+    ``sort_columns``, which makes them compress far better. With a ``name``, every write also keeps
+    an external table of that name in the session's catalog up to date.
     """
 
     spark: SparkSession
@@ -97,71 +37,55 @@ class DailyTable:
     schema: StructType
     date_column: str = "row_date"
     sort_columns: tuple[str, ...] = ()
+    name: str | None = None
 
-    def loads(self) -> list[Load]:
-        """The load log, oldest first. It has one row per write, whatever the size of the data."""
-        log = read_if_present(self.spark, f"{self.path}/log", LOAD_LOG).collect()
-        return [
-            Load(
-                id=entry.load,
-                label=entry.label,
-                monthly=entry.monthly,
-                replaced=[DateWindow.parse(text) for text in entry.replaced],
-                days=frozenset(entry.days),
-                row_count=entry.row_count,
-            )
-            for entry in sorted(log, key=lambda entry: entry.load)
-        ]
+    def days(self, windows: Sequence[DateWindow] = (ALL_TIME,)) -> list[date]:
+        """The days in the windows that have rows, from one listing of the table's folder."""
+        stored = self._days_in(self.path)
+        return [day for day in stored if any(day in window for window in windows)]
 
     def read(self, windows: Sequence[DateWindow] = (ALL_TIME,)) -> DataFrame:
-        """The rows in the windows as of now. Other folders are neither listed nor opened."""
-        current = current_days(self.loads())
-        folders = {
-            load.folder(day)
-            for load, days in current.items()
-            for day in days
-            if any(day in window for window in windows)
-        }
+        """The rows in the windows. The folders of other days are neither listed nor opened."""
+        folders = [self._folder(self.path, day) for day in self.days(windows)]
         if not folders:
             return no_rows(self.spark, self.schema)
-        rows = (
-            self.spark.read.schema(StructType([*self.schema, *fields(StringType(), "load")]))
-            .option("basePath", f"{self.path}/data")
-            .parquet(*[f"{self.path}/data/{folder}" for folder in sorted(folders)])
-        )
-        for load, days in current.items():
-            superseded = windows_of(day for day in load.days - days if load.folder(day) in folders)
-            if superseded:
-                outdated = (F.col("load") == load.id) & within(superseded, self.date_column)
-                rows = rows.where(~outdated)
-        return rows.where(within(windows, self.date_column)).drop("load", "period")
-
-    def replace_date_range(
-        self, rows: DataFrame, windows: Sequence[DateWindow], label: str = "replace"
-    ) -> None:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).to(self.schema)
+
+    def replace_date_range(self, rows: DataFrame, windows: Sequence[DateWindow]) -> None:
         """Make ``rows`` the whole content of the windows and leave every other day as it is.
 
-        A day without new rows ends up empty. Rows dated outside the windows are not written.
+        A day without new rows ends up empty. Rows dated outside the windows are not written. The
+        table changes only after all rows are computed, so they may be read from it.
         """
-        if windows:
-            monthly = sum(map(len, windows)) >= BULK_LOAD_DAYS
-            self._load(rows.where(within(windows, self.date_column)), windows, monthly, label)
+        if not windows:
+            return
+        work = f"{self.path}.writes/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        staged, replaced = f"{work}/staged", f"{work}/replaced"
+        self._append(rows.where(within(windows, self.date_column)), staged, sum(map(len, windows)))
+
+        storage = Storage(self.spark, self.path)
+        old, new = set(self.days(windows)), set(self._days_in(staged))
+        storage.make_folders(self.path, replaced)
+        for day in sorted(old | new):
+            if day in old:
+                storage.move(self._folder(self.path, day), self._folder(replaced, day))
+            if day in new:
+                storage.move(self._folder(staged, day), self._folder(self.path, day))
+        self._update_catalog()
 
     def delete_date_range(self, window: DateWindow) -> None:
         """Empty the window."""
-        self.replace_date_range(no_rows(self.spark, self.schema), [window], "delete")
+        self.replace_date_range(no_rows(self.spark, self.schema), [window])
 
     def update_date_range(self, window: DateWindow, assignments: Mapping[str, Column]) -> None:
         """Rewrite some columns inside the window. Every expression sees the old values."""
         self._require_known(assignments)
         if self.date_column in assignments:
             raise ValueError("an update cannot move rows to another day")
-        updated = self.read([window]).withColumns(dict(assignments))
-        self.replace_date_range(updated, [window], "update")
+        self.replace_date_range(self.read([window]).withColumns(dict(assignments)), [window])
 
-    def insert_columns(
-        self, rows: DataFrame, columns: Sequence[str] | None = None, label: str = "insert"
-    ) -> None:
+    def insert_columns(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Add rows to those already stored. Table columns that are not supplied are null.
 
         ``columns`` names the table column that each input column goes to, by position. Without it
@@ -170,59 +94,41 @@ class DailyTable:
         named = rows if columns is None else rows.toDF(*columns)
         self._require_known(named.columns)
         padded = named.unionByName(no_rows(self.spark, self.schema), allowMissingColumns=True)
-        self._load(padded, replaced=[], monthly=True, label=label)
-
-    def export(self, path: str, windows: Sequence[DateWindow] = (ALL_TIME,)) -> None:
-        """Write the rows to a new path as plain Parquet partitioned by day, for other tools."""
-        rows = self.read(windows).hint("rebalance", self.date_column)
-        rows.write.partitionBy(self.date_column).parquet(path)
+        day = F.coalesce(self.date_column, F.raise_error(f"{self.date_column} must not be null"))
+        self._append(padded.withColumn(self.date_column, day), self.path, len(ALL_TIME))
+        self._update_catalog()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no reader needs any more, for the storage's retention policy to expire.
+    def _append(self, rows: DataFrame, folder: str, days: int) -> None:
+        """Deal the rows so that a heavy day is split over tasks and no task opens many files.
 
-        They include log entries, so that the log need not grow beyond about one entry per day.
+        Rebalancing sizes tasks by bytes alone, which suits few days. With more days than
+        partitions it could leave one task to write them all, so those are cut into ranges instead.
         """
-        loads = self.loads()
-        current = current_days(loads)
-        folders = set()
-        for load in loads[:-1]:
-            if load in current:
-                unused = set(map(load.folder, load.days)) - set(map(load.folder, current[load]))
-                folders |= {f"data/{folder}" for folder in unused}
-            else:
-                folders |= {f"data/load={load.id}", f"log/load={load.id}"}
-        return [f"{self.path}/{folder}" for folder in sorted(folders)]
-
-    def _load(
-        self, rows: DataFrame, replaced: Sequence[DateWindow], monthly: bool, label: str
-    ) -> None:
-        # The number puts a load after all finished ones; the suffix keeps a retry out of the
-        # folder of the attempt that failed.
-        number = max((load.number for load in self.loads()), default=0) + 1
-        load_id = f"{number:09d}_{uuid.uuid4().hex[:12]}"
-        written = self._write_rows(rows, load_id, monthly)
-        entry = written.agg(
-            F.lit(label).alias("label"),
-            F.lit(monthly).alias("monthly"),
-            F.lit([str(window) for window in replaced]).cast("array<string>").alias("replaced"),
-            F.collect_set(self.date_column).alias("days"),
-            F.count("*").alias("row_count"),
-        )
-        entry.write.parquet(f"{self.path}/log/load={load_id}")
-
-    def _write_rows(self, rows: DataFrame, load_id: str, monthly: bool) -> DataFrame:
-        folder = f"{self.path}/data/load={load_id}"
-        day = F.coalesce(self.date_column, F.raise_error(f"{self.date_column} must not be null"))
-        (
-            conform(rows, self.schema)
-            .withColumn("period", F.trunc(day, "month") if monthly else day)
-            # Rebalancing splits a heavy period over many tasks and packs light ones together.
-            .hint("rebalance", "period")
-            .sortWithinPartitions("period", self.date_column, *self.sort_columns)
-            .write.partitionBy("period")
-            .parquet(folder)
-        )
-        return self.spark.read.schema(self.schema).parquet(folder)
+        rows, order = conform(rows, self.schema), (self.date_column, *self.sort_columns)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if days > partitions:
+            rows = rows.repartitionByRange(partitions, *order)
+        else:
+            rows = rows.hint("rebalance", self.date_column)
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(self.date_column)
+        writer.mode("append").parquet(folder)
+
+    def _update_catalog(self) -> None:
+        if self.name:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()})"
+                f" USING parquet PARTITIONED BY (`{self.date_column}`) LOCATION :path",
+                {"name": self.name, "path": Storage(self.spark, self.path).uri(self.path)},
+            )
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": self.name})
+
+    def _folder(self, table: str, day: date) -> str:
+        return f"{table}/{self.date_column}={day}"
+
+    def _days_in(self, table: str) -> list[date]:
+        names = (name.partition("=") for name in Storage(self.spark, table).names(table))
+        days = (day for column, _, day in names if column == self.date_column and day[0].isdigit())
+        return sorted(map(date.fromisoformat, days))
 
     def _require_known(self, columns: Sequence[str] | Mapping[str, Column]) -> None:
         unknown = [name for name in columns if name not in self.schema.names]

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = f"file://{tempfile.mkdtemp(prefix='ringtally-')}"
-        context.setCheckpointDir(folder)
+        return _local_folder()
     return folder
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='ringtally-')}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -36,19 +41,60 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
 
 
-def _ask_file_system(spark: SparkSession, question: str, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return getattr(location.getFileSystem(spark._jsc.hadoopConfiguration()), question)(location)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file, on whichever file system it belongs to."""
-    return _ask_file_system(spark, "isFile", path)
+class Storage:
+    """The few operations on folders that Spark's API lacks, on the file system of ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._files.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a single file."""
+        return self._files.isFile(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in a folder, which need not exist."""
+        if not self.exists(folder):
+            return []
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
+        if not len(paths):
+            return []
+        # As one text, "{a/x,a/y}", a thousand names cost one call to the JVM instead of thousands.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+    def make_folders(self, *folders: str) -> None:
+        """Create the folders that do not exist yet."""
+        for folder in folders:
+            self._files.mkdirs(self._path(folder))
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet dataset at ``path``, which has no rows until it is first written."""
-    if _ask_file_system(spark, "exists", path):
+    if Storage(spark, path).exists(path):
         return spark.read.schema(schema).parquet(path)
     return no_rows(spark, schema)
 

@@ -9,10 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringtally.session import tune
 from ringtally.sources import schemas
 from ringtally.sources.csv_files import read_csv
-from ringtally.sources.folders import is_file
+from ringtally.sources.folders import Storage
 
 # A backlog is worked off in batches of this many files, so that a failure repeats only one.
 FILES_PER_BATCH = 10_000
@@ -76,7 +75,7 @@ def stream_queue_intervals(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Interval rows as a stream of the Parquet files that arrive in a folder or match a glob."""
-    if is_file(spark, path):
+    if Storage(spark, path).is_file(path):
         # The file source takes a lone file only if a glob names it. Braces make any name a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
@@ -93,17 +92,11 @@ def stage_table(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one folder, each a Parquet file or dataset called ``NAME.parquet``.
-
-    Opening them also tunes the session for their width, without overriding its own settings.
-    """
+    """The input tables of one folder, each a Parquet file or dataset called ``NAME.parquet``."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     @property
     def intervals(self) -> DataFrame:
         """Half-hourly call counters."""

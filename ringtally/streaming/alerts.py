@@ -1,6 +1,7 @@
 """Alerts for queues that lose too many of their callers within a sliding two hours."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,24 +72,26 @@ class AbandonAlerts:
         return batches.start(writer, f"{self.path}/checkpoint", every)
 
     def apply_batch(self, calls: DataFrame, batch_id: int) -> None:
-        """Add a batch to the half hours unless it is there, then redo the alerts around it."""
-        label = batches.batch_label(batch_id)
+        """Add a batch to the half hours, once, and then redo the alerts around it."""
         arrived = (
             calls.groupBy("vq_name", F.window("interval_start", STEP)["start"].alias("half_hour"))
             .agg(*totals("entered"), (total("abandoned") + total("abandoned_invite")).alias("lost"))
             .withColumn("day", day_of("half_hour"))
         )
         with batches.cached_with_days(arrived) as days:
-            if not batches.already_applied(self._half_hours, batch_id):
+
+            def summed() -> tuple[DataFrame, list[date]]:
                 both = self._half_hours.read(windows_of(days)).unionByName(arrived)
-                summed = both.groupBy("day", "vq_name", "half_hour").agg(*totals("entered", "lost"))
-                self._half_hours.replace_date_range(summed, windows_of(days), label)
+                by_half_hour = both.groupBy("day", "vq_name", "half_hour")
+                return by_half_hour.agg(*totals("entered", "lost")), days
+
+            batches.replace_once(self._half_hours, batch_id, summed)
 
         # A period that starts late in the evening reaches into the next day.
         start_days = {*days, *(day - ONE_DAY for day in days)}
         reached_days = {*start_days, *(day + ONE_DAY for day in days)}
         alerts = self._find_alerts(self._half_hours.read(windows_of(reached_days)))
-        self._alerts.replace_date_range(alerts, windows_of(start_days), label)
+        self._alerts.replace_date_range(alerts, windows_of(start_days))
 
     def _find_alerts(self, half_hours: DataFrame) -> DataFrame:
         return (

@@ -1,13 +1,21 @@
 """What the streaming jobs share: starting a query, and applying a batch exactly once."""
 
-from collections.abc import Iterator
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ringtally.dates import windows_of
 from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import Storage
+from ringtally.sources.scans import conform
+
+COMPLETE = "_COMPLETE"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -36,11 +44,26 @@ def cached_with_days(batch: DataFrame) -> Iterator[list[date]]:
         batch.unpersist()
 
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a batch's write is logged."""
-    return f"batch {batch_id}"
-
+def replace_once(
+    table: DailyTable, batch_id: int, change: Callable[[], tuple[DataFrame, Collection[date]]]
+) -> None:
+    """Replace days of a table by rows that ``change`` derives from the table and a batch.
 
-def already_applied(table: DailyTable, batch_id: int) -> bool:
-    """Whether the table has this batch. Spark delivers the last one again after a failure."""
-    return any(load.label == batch_label(batch_id) for load in table.loads())
+    Spark delivers the last batch again after a failure, when the table may already hold some or all
+    of it. So the outcome is stored first, and a repeated batch only puts that in place again.
+    """
+    folder, day = f"{table.path}.batches/{batch_id}", table.date_column
+    storage = Storage(table.spark, folder)
+    attempts = (f"{folder}/{name}" for name in storage.names(folder))
+    stored = next((path for path in attempts if storage.exists(f"{path}/{COMPLETE}")), None)
+    if stored is None:
+        rows, days = change()
+        # Every replaced day gets a marking row, since it may have no others.
+        listed = F.from_json(F.lit(json.dumps([str(replaced) for replaced in days])), "array<date>")
+        marks = table.spark.range(1).select(F.explode(listed).alias(day), F.lit(True).alias("mark"))
+        stored, rows = f"{folder}/{uuid.uuid4().hex}", conform(rows, table.schema)
+        rows.unionByName(marks, allowMissingColumns=True).write.parquet(stored)
+        storage.create(f"{stored}/{COMPLETE}", b"")
+    outcome = table.spark.read.parquet(stored)
+    days = [row[day] for row in outcome.where("mark").select(day).collect()]
+    table.replace_date_range(outcome.where(F.isnull("mark")), windows_of(days))

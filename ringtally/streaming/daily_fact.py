@@ -1,15 +1,32 @@
 """Keeping the fact and the summary current as interval files arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringtally.dates import windows_of
 from ringtally.plans.late_days import refresh_days
 from ringtally.plans.refresh import Mart
 from ringtally.rules import RULES, Rules
 from ringtally.sources import scans
+from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.schemas import QUEUE_INTERVAL
 from ringtally.streaming import batches
 
 
+def intervals_of_days(spark: SparkSession, path: str, days: Collection[date]) -> DataFrame:
+    """Interval rows that include all of these days and of the source's latest.
+
+    Of a source that is partitioned by ``row_date``, only those folders are listed and opened.
+    """
+    by_day = DailyTable(spark, path, QUEUE_INTERVAL)
+    if stored := by_day.days():
+        return by_day.read(windows_of([*days, stored[-1]]))
+    return scans.scan_queue_intervals(spark, path)
+
+
 def start_fact_refresh(
     intervals_path: str,
     attributes_source: str,
@@ -28,7 +45,7 @@ def start_fact_refresh(
     def refresh_touched_days(batch: DataFrame, batch_id: int) -> None:
         # At most one row per calendar day.
         days = [row.row_date for row in batch.distinct().collect()]
-        intervals = scans.scan_queue_intervals(mart.spark, intervals_path)
+        intervals = intervals_of_days(mart.spark, intervals_path, days)
         attributes = scans.scan_queue_attributes(mart.spark, attributes_source)
         refresh_days(intervals, attributes, mart, days, use_original_client, rules)
 

@@ -1,5 +1,6 @@
 """Episodes in which a queue kept losing callers, interval after interval."""
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
-from ringtally.dates import ONE_DAY, DateWindow
+from ringtally.dates import ONE_DAY, DateWindow, windows_of
 from ringtally.functions.arithmetic import totals
-from ringtally.functions.periods import day_of, minutes
+from ringtally.functions.periods import date_literal, day_of, minutes, within
 from ringtally.operators.ranges import merge_ranges
 from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import materialized
 from ringtally.sources.schemas import fields
 from ringtally.streaming import batches
 
+MINUTES_PER_DAY = 24 * 60
+
 # An episode is filed under the day of its last interval.
 EPISODES = StructType(
     [
@@ -32,7 +36,8 @@ class AbandonEpisodes:
     """The episode table under ``path``. A pause of ``gap_minutes`` or more ends an episode.
 
     A late row may lengthen or unite episodes of any age, which a session window with a watermark
-    would refuse. So each batch is merged with the stored episodes that it could reach.
+    would refuse. So each batch is merged with the stored episodes that it could reach, and only
+    the days whose episodes change are rewritten.
     """
 
     spark: SparkSession
@@ -54,9 +59,7 @@ class AbandonEpisodes:
         return batches.start(writer, f"{self.path}/checkpoint", every)
 
     def apply_batch(self, losses: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the stored episodes, unless it is there already."""
-        if batches.already_applied(self._table, batch_id):
-            return
+        """Merge a batch into the stored episodes, once."""
         moments = (
             losses.groupBy("vq_name", F.col("interval_start").alias("first_start"))
             .agg(
@@ -70,17 +73,33 @@ class AbandonEpisodes:
         arrived = self._merge(moments, ["vq_name", "day"])
         with batches.cached_with_days(arrived) as days:
             if days:
-                earliest = min(days) - timedelta(minutes=self.gap_minutes) - ONE_DAY
-                reachable = [DateWindow(earliest, date.max)]
-                merged = self._merge(self._table.read(reachable).unionByName(arrived), ["vq_name"])
-                filed = merged.withColumn("day", day_of("last_start"))
-                self._table.replace_date_range(filed, reachable, batches.batch_label(batch_id))
+                batches.replace_once(self._table, batch_id, lambda: self._changes(arrived, days))
+
+    def _changes(self, arrived: DataFrame, days: list[date]) -> tuple[DataFrame, list[date]]:
+        """The days under which an episode is added, changed or no longer filed, and their rows."""
+        reach = timedelta(days=math.ceil(self.gap_minutes / MINUTES_PER_DAY))
+        stored = self._table.read([DateWindow(min(days) - reach, date.max)])
+        # Of later days only very long episodes matter, and file statistics skip all the others.
+        beyond = date_literal(max(days) + reach + ONE_DAY).cast("timestamp_ntz")
+        is_near = F.col("first_start") < beyond
+        new = arrived.withColumn("day", F.lit(None).cast("date"))
+        merged = self._merge(
+            stored.where(is_near).unionByName(new),
+            ["vq_name"],
+            F.collect_set("day").alias("earlier_days"),
+            F.bool_or(F.isnull("day")).alias("changed"),
+        )
+        filed = materialized(merged.withColumn("day", day_of("last_start")))
+        affected = F.explode(F.array_append("earlier_days", F.col("day"))).alias("affected")
+        # At most one row per calendar day.
+        found = filed.where("changed").select(affected).distinct().collect()
+        changed_days = [row.affected for row in found]
+        rows = filed.unionByName(stored.where(~is_near), allowMissingColumns=True)
+        return rows.where(within(windows_of(changed_days), "day")), changed_days
 
-    def _merge(self, episodes: DataFrame, keys: list[str]) -> DataFrame:
-        measures: list[Column] = [
-            *totals("interval_rows", "abandoned"),
-            F.max("longest_wait").alias("longest_wait"),
-        ]
+    def _merge(self, episodes: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+        longest_wait = F.max("longest_wait").alias("longest_wait")
+        measures = [*totals("interval_rows", "abandoned"), longest_wait, *more]
         gap = minutes(self.gap_minutes)
         return merge_ranges(episodes, keys, "first_start", "last_start", gap, measures)
 

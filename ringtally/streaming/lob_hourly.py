@@ -83,7 +83,7 @@ class HourlyBoard:
                 .groupBy("day", "hour_start", "lobbucket")
                 .agg(*[F.max_by(name, "is_new").alias(name) for name in BOARD_COUNTERS])
             )
-            self._table.replace_date_range(merged, windows, batches.batch_label(batch_id))
+            self._table.replace_date_range(merged, windows)
 
     def _with_buckets(self, intervals: DataFrame, attributes: DataFrame) -> DataFrame:
         """Add each row's one ``lobbucket``.

@@ -108,3 +108,17 @@ def settings(changes: dict[str, str]) -> Iterator[None]:
                 conf.unset(name)
             else:
                 conf.set(name, value)
+
+
+def files_by_day(table_path: str) -> dict[date, set[str]]:
+    """The names of a daily table's files, which change whenever a day is rewritten."""
+    return {
+        date.fromisoformat(folder.name.partition("=")[2]): {file.name for file in folder.iterdir()}
+        for folder in Path(table_path).glob("*=*")
+    }
+
+
+def rewritten_days(table_path: str, before: dict[date, set[str]]) -> list[date]:
+    """The days that have been added, rewritten or cleared since ``files_by_day`` gave this."""
+    after = files_by_day(table_path)
+    return sorted(day for day in before | after if before.get(day) != after.get(day))

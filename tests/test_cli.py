@@ -1,6 +1,5 @@
 """The command line, from an import through the routine jobs to an export."""
 
-import re
 from datetime import date
 
 import pytest
@@ -51,19 +50,21 @@ def test_query_is_shown_or_saved(spark, run, awkward_dir, tmp_path):
 
 
 def test_mart_is_imported_corrected_refreshed_and_exported(spark, run, tmp_path):
-    run("import 2020-01-01..2020-01-02 --fact --mart")
+    run("import 2019-12-31..2020-01-02 --fact --mart")
     run("scrub-clients 2020-01-02 --mart")
     run("restate-lob 2020-01-02 --attributes --mart")
     assert "fact rows" in run("refresh 1/1/2020 --intervals --attributes --mart --original-client")
-    superseded = run(f"superseded {tmp_path}/mart/daily_fact {tmp_path}/mart/daily_summary")
-    import_and_scrub = [("data", "1"), ("data", "2"), ("log", "1"), ("log", "2")]
-    assert re.findall(r"/(\w+)/load=0*(\d+)_", superseded) == import_and_scrub * 2
+    run("delete 2019-12-31 --mart --serve-as served")
+    assert spark.table("served_summary").count() > 0
 
     run("export 2020-01-01..2020-12-31 --mart --output")
     fact = Mart(spark, f"{tmp_path}/mart").fact.read()
     assert set(values(fact, "row_date")) == {date(2020, 1, 1), date(2020, 1, 2)}
     assert_same_rows(spark.read.parquet(f"{tmp_path}/output/daily_fact").select(fact.columns), fact)
 
+    run("hand-over 2020-01-01..2020-12-31 --mart --output")
+    assert_same_rows(scan_daily_fact(spark, f"{tmp_path}/output/rows"), fact)
+
 
 @pytest.mark.parametrize(
     "command, report",
@@ -71,6 +72,8 @@ def test_mart_is_imported_corrected_refreshed_and_exported(spark, run, tmp_path)
         ("backfill 1/1/2020..12/31/2020 --intervals --attributes --mart --max-pieces 1", "built 1"),
         ("late-days --intervals --attributes --mart", "refreshed 52 days"),
         ("replay --requests --intervals --attributes --mart", "requests rejected"),
+        ("gated-load 1/1/2020..1/9/2020 --intervals --attributes --mart", "days no_source"),
+        ("propagate-edits --attributes --changes --mart --output", "rewrote 0 days"),
         ("validate --intervals --output", "quarantined"),
         ("merge-changes --attributes --changes --output", "versions written"),
     ],

@@ -195,7 +195,7 @@ def test_sql_function_agrees_with_the_column_rule_and_can_be_published_again(spa
         ],
     )
     from_sql = F.expr(f"modified_abandoned(waiting, ringing, day, DATE'{cutover}')")
-    from_columns = metrics.modified_abandoned(cases.waiting, cases.ringing, cases.day, cutover)
+    from_columns = metrics.modified_abandoned("waiting", "ringing", "day")
     assert all(len(set(row)) == 1 for row in values(cases, "expected", from_sql, from_columns))
 
 

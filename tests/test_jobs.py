@@ -7,20 +7,34 @@ from itertools import count
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ringtally.audits.fact import outdated_lobs
 from ringtally.dates import ALL_TIME, DateWindow
 from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.rollup import daily_summary
 from ringtally.plans.backfill import backfill_history
+from ringtally.plans.export import export_target_layout
+from ringtally.plans.gated_load import gated_load
 from ringtally.plans.late_days import read_mark, refresh_late_days
+from ringtally.plans.propagation import propagate_hierarchy_edits
 from ringtally.plans.queue_history import apply_changes, merge_queue_changes
 from ringtally.plans.refresh import Mart, refresh_daily_summary, refresh_window
 from ringtally.plans.replay import rejected_requests, replay_refresh_requests
 from ringtally.plans.restate import with_restated_lob
 from ringtally.plans.validation import validate_intervals
-from ringtally.sources.scans import MissingColumnsError, Tables
+from ringtally.rules import RULES
+from ringtally.sources.scans import MissingColumnsError, Tables, scan_daily_fact
 from ringtally.sources.schemas import QUEUE_CHANGES, REFRESH_REQUESTS
 from tests.comparison import assert_same_rows
-from tests.tables import QUEUE, attributes, facts, frame, intervals, values
+from tests.tables import (
+    QUEUE,
+    attributes,
+    facts,
+    files_by_day,
+    frame,
+    intervals,
+    rewritten_days,
+    values,
+)
 
 MARCH = [date(2021, 3, day) for day in range(1, 5)]
 
@@ -52,9 +66,7 @@ def test_summary_clears_emptied_days_and_keeps_those_outside_the_window(mart):
     assert offered == [(MARCH[0], 1), (MARCH[1], 10), (MARCH[3], 1)]
 
 
-@pytest.mark.parametrize(
-    "finished_writes, fact_meanwhile", [(1, [1, 1, 1]), (2, [1, 7]), (3, [1, 7])]
-)
+@pytest.mark.parametrize("finished_writes, fact_meanwhile", [(0, [1, 1, 1]), (1, [1, 7])])
 def test_refresh_that_died_after_any_write_is_mended_by_running_it_again(
     mart, monkeypatch, finished_writes, fact_meanwhile
 ):
@@ -64,9 +76,9 @@ def test_refresh_that_died_after_any_write_is_mended_by_running_it_again(
     write, attempts = DataFrameWriter.parquet, count()
 
     def write_until_the_outage(writer, path):
+        write(writer, path)
         if next(attempts) >= finished_writes:
             raise ConnectionError(path)
-        write(writer, path)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(DataFrameWriter, "parquet", write_until_the_outage)
@@ -85,9 +97,10 @@ def test_backfill_resumes_without_rebuilding_and_equals_one_refresh(mart, awkwar
     years = window.split(12)
 
     assert backfill_history(*job, months_per_piece=12, max_pieces=1) == years[:1]
+    first_piece = files_by_day(mart.fact.path)
     assert backfill_history(*job, months_per_piece=12) == years[1:]
     assert backfill_history(*job, months_per_piece=12) == []
-    assert len(mart.fact.loads()) == len(years)
+    assert first_piece and min(rewritten_days(mart.fact.path, first_piece)) > years[0].end
     at_once = build_daily_fact(awkward.intervals, awkward.attributes, window, True)
     assert_same_rows(mart.fact.read(), at_once)
     assert backfill_history(*job, months_per_piece=12, max_pieces=1, run_name="again") == years[:1]
@@ -142,9 +155,9 @@ def test_late_days_move_the_mark_only_after_a_whole_run(mart):
     for table in (mart.fact, mart.summary):
         assert values(table.read(), "row_date") == [MARCH[1]]
 
-    loads = len(mart.fact.loads())
+    files = files_by_day(mart.fact.path)
     assert refresh_late_days(*sources, mart) == []
-    assert len(mart.fact.loads()) == loads
+    assert rewritten_days(mart.fact.path, files) == []
 
 
 @pytest.mark.usefixtures("spark")
@@ -204,3 +217,72 @@ def test_validation_refuses_an_incomplete_source_before_writing(awkward, tmp_pat
     with pytest.raises(MissingColumnsError, match="media_name"):
         validate_intervals(awkward.intervals.drop("media_name"), str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_restating_like_a_refresh_leaves_no_outdated_line_of_business(awkward):
+    assert outdated_lobs(awkward.stored_fact, awkward.attributes).count() > 0
+    restated = with_restated_lob(awkward.stored_fact, awkward.attributes, like_refresh=True)
+    assert values(outdated_lobs(restated, awkward.attributes)) == []
+
+    service = attributes({"level_1": "Rx Prior Auth Member"})
+    split = with_restated_lob(facts({"ent_sector": "Gov"}), service, like_refresh=True)
+    assert values(split, "lob", "callcenter_segment") == [("Gov", "custsrvc")]
+
+
+def test_refresh_takes_a_supplied_abandonment_rule(mart):
+    calls = intervals({"abandoned": None, "abandoned_invite": 2, "consult_abandoned_invite": 3})
+    rules = replace(RULES, abandon_rule="coalesce({waiting}, 0) + {ringing}")
+    refresh_window(calls, attributes({}), mart, DateWindow(MARCH[0], MARCH[0]), rules=rules)
+    assert values(mart.summary.read(), "abandoned", "offered", "offered_withconsult") == [(2, 3, 6)]
+
+
+def test_export_has_the_target_names_and_totals_and_reads_back_unchanged(spark, tmp_path):
+    stored = facts(*[{"ans_within_10sec": 4, "ent_client": " é"}] * 2, {"ent_client": ""})
+    totals = export_target_layout(stored, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/rows").columns[26:28] == ["10Sec", "15Sec"]
+    assert_same_rows(scan_daily_fact(spark, f"{tmp_path}/rows"), stored)
+    assert values(totals.where("position IN (2, 5, 27, 28)").drop("month")) == [
+        (2, "row_date", 3, 3, 3 * 18687),
+        (5, "ent_client", 3, 3, 4),
+        (27, "10Sec", 3, 2, 8),
+        (28, "15Sec", 3, 0, None),
+    ]
+
+
+def test_gate_holds_a_day_only_above_the_limit_and_a_second_run_changes_nothing(spark, mart):
+    mart.fact.insert_columns(facts(*[{"row_date": day, "offered": 99} for day in MARCH]))
+    at_limit = [{"row_date": MARCH[0]}] * 19 + [{"row_date": MARCH[0], "entered": None}]
+    above = [{"row_date": MARCH[1]}] * 18 + [{"row_date": MARCH[1], "hold": -1}]
+    job = intervals(*at_limit, *above), attributes({}), mart, DateWindow(MARCH[0], MARCH[2])
+    for _ in range(2):
+        assert values(gated_load(*job).drop("row_date")) == [
+            ("held", 19, 1),
+            ("no_source", 0, 0),
+            ("published", 20, 1),
+        ]
+        assert values(mart.fact.read(), "offered") == [19, 99, 99, 99]
+        assert values(mart.summary.read(), "offered") == [19, 99, 99]
+    unpublished = spark.read.parquet(f"{mart.path}/gated_loads/*/unpublished").distinct()
+    assert values(unpublished, "row_date") == MARCH[1:3]
+
+
+def test_edits_reach_only_the_days_of_their_queue_from_their_date_on(mart, tmp_path):
+    stored = [{"row_date": day, "lob": "old", "ent_sector": "Gov"} for day in MARCH[:3]]
+    others = [{"row_date": day, "lob": "old", "vq_name": "other"} for day in MARCH[2:]]
+    mart.publish(facts(*stored, *others), [ALL_TIME], "import")
+    files = files_by_day(mart.fact.path)
+    service = (1, QUEUE, MARCH[1], "set", "Rx Prior Auth Member", None, None, None, 1)
+    retirement, invalid = (2, QUEUE, MARCH[2], "retire"), (3, "other", MARCH[0])
+    changes = frame(QUEUE_CHANGES, [service, retirement, invalid])
+
+    for run in ("once", "twice"):
+        days = propagate_hierarchy_edits(attributes({}), changes, mart, str(tmp_path / run))
+        assert days == rewritten_days(mart.fact.path, files) == MARCH[1:3]
+        assert values(mart.fact.read(), "row_date", "lob", "callcenter_segment") == [
+            (MARCH[0], "old", None),
+            (MARCH[1], "Gov", "custsrvc"),
+            (MARCH[2], None, None),
+            (MARCH[2], "old", None),
+            (MARCH[3], "old", None),
+        ]
+    assert_same_rows(mart.summary.read(), daily_summary(mart.fact.read()))

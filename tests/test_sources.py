@@ -2,15 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
-from itertools import product
+from itertools import count, product
 from pathlib import Path
-from shutil import copytree
 from types import SimpleNamespace
 
+import duckdb
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +17,20 @@ from ringtally.operators.fact import build_daily_fact
 from ringtally.session import TUNING, tune
 from ringtally.sources import scans
 from ringtally.sources.csv_files import read_csv, write_csv
-from ringtally.sources.daily_table import DailyTable, Load, current_days
-from ringtally.sources.folders import new_work_folder, shared_folder, write_new
+from ringtally.sources.daily_table import DailyTable
+from ringtally.sources.folders import Storage, new_work_folder, shared_folder, write_new
 from tests.comparison import assert_same_rows
-from tests.tables import DAY, attributes, facts, frame, intervals, settings, values
+from tests.tables import (
+    DAY,
+    attributes,
+    facts,
+    files_by_day,
+    frame,
+    intervals,
+    rewritten_days,
+    settings,
+    values,
+)
 
 COLUMNS = "row_date date, name string, calls long"
 DAYS = [DAY + n * ONE_DAY for n in range(4)]
@@ -33,8 +41,8 @@ def rows(*dated: tuple):
     return frame(COLUMNS, dated)
 
 
-def files_under(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+def contents_under(folder: Path) -> set[bytes]:
+    return {path.read_bytes() for path in folder.rglob("*.parquet")}
 
 
 @pytest.fixture
@@ -103,6 +111,14 @@ def test_tuning_leaves_a_chosen_value_alone(spark):
         assert spark.conf.get(name) == "100"
 
 
+def test_opening_tables_leaves_the_session_as_it_is(spark, empty_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert scans.Tables(session, empty_dir).intervals.columns
+    new_work_folder(session, "job")
+    assert session.conf.getAll == before
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     one, other = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert one != other
@@ -121,13 +137,14 @@ def test_unwritten_table_is_empty(spark, tmp_path):
 
 
 def test_replace_clears_days_without_rows_and_touches_nothing_outside(table, tmp_path):
-    before = files_under(tmp_path)
+    files, contents = files_by_day(table.path), contents_under(tmp_path)
     new = rows((DAYS[1], "new", 2), (DAYS[3], "outside", 3), (None, "undated", 4))
     expected = [(DAYS[0], "old", 1), (DAYS[1], "new", 2), (DAYS[3], "old", 1)]
     for _ in range(2):
         table.replace_date_range(new, [MIDDLE])
         assert values(table.read()) == expected
-    assert before.items() <= files_under(tmp_path).items()
+    assert rewritten_days(table.path, files) == DAYS[1:3]
+    assert contents <= contents_under(tmp_path)
 
 
 def test_delete_empties_only_the_window(table):
@@ -158,66 +175,54 @@ def test_failed_write_changes_nothing(table):
     assert values(table.read()) == before
 
 
-def test_rows_of_a_load_that_died_before_its_log_entry_are_never_read(table, tmp_path, monkeypatch):
-    before = values(table.read())
-    write_rows = DailyTable._write_rows
+@pytest.mark.parametrize("finished_moves", [0, 1, 2])
+def test_replacement_that_died_is_mended_by_repeating_it(table, monkeypatch, finished_moves):
+    new, move, moves = rows((DAYS[1], "new", 2)), Storage.move, count()
 
-    def write_and_die(*arguments):
-        write_rows(*arguments)
-        raise ConnectionError
+    def move_until_the_outage(*arguments):
+        if next(moves) >= finished_moves:
+            raise ConnectionError
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(DailyTable, "_write_rows", write_and_die)
-        table.replace_date_range(rows((DAYS[1], "lost", 2)), [MIDDLE])
-    assert len(list(tmp_path.glob("table/data/load=*"))) == 2
-    assert values(table.read()) == before
-
-    table.replace_date_range(rows((DAYS[2], "new", 2)), [MIDDLE])
-    assert values(table.read([MIDDLE])) == [(DAYS[2], "new", 2)]
-
-
-def test_reader_keeps_its_rows_while_the_table_moves_on(table):
-    opened = table.read()
-    table.delete_date_range(MIDDLE)
-    assert values(opened, "row_date") == DAYS
-
-
-def test_read_opens_only_current_folders_and_the_rest_are_listed_as_superseded(table):
-    table.replace_date_range(rows((DAYS[1], "second", 2), (DAYS[2], "second", 2)), [MIDDLE])
-    table.replace_date_range(rows((DAYS[2], "third", 3)), windows_of([DAYS[2]]))
-    _, second, third = table.loads()
-    (opened,) = table.read(windows_of([DAYS[2]])).inputFiles()
-    assert third.folder(DAYS[2]) in opened
-    assert table.superseded_folders() == [f"{table.path}/data/{second.folder(DAYS[2])}"]
+        patch.setattr(Storage, "move", move_until_the_outage)
+        table.replace_date_range(new, [MIDDLE])
+    assert len(values(table.read(windows_of([DAYS[1]])))) <= 1
 
+    table.replace_date_range(new, [MIDDLE])
+    assert values(table.read(), "name") == ["new", "old", "old"]
 
-def test_table_is_whole_and_writable_without_its_superseded_folders(table, tmp_path):
-    for name in ("second", "third"):
-        table.replace_date_range(rows((DAYS[1], name, 2), (DAYS[2], name, 2)), [MIDDLE])
-    table.delete_date_range(DateWindow(DAYS[2], DAYS[3]))
-    superseded = table.superseded_folders()
 
-    def expired(folder, names):
-        return [name for name in names if f"{folder}/{name}" in superseded]
+def test_other_tools_and_sql_see_every_change(spark, table):
+    named = replace(table, name="named_calls")
+    changes = [
+        lambda: named.replace_date_range(rows((DAYS[1], "new", 2)), [MIDDLE]),
+        lambda: named.update_date_range(MIDDLE, {"calls": F.lit(3)}),
+        lambda: named.delete_date_range(DateWindow(DAYS[0], DAYS[0])),
+        lambda: named.insert_columns(rows((DAYS[2], "added", 4))),
+    ]
+    for change, calls in zip(changes, [[1, 1, 2], [1, 1, 3], [1, 3], [1, 3, 4]]):
+        change()
+        assert values(table.read(), "calls") == calls
+        for other in (spark.read.parquet(table.path), spark.table("named_calls")):
+            assert values(other, *table.schema.names) == values(table.read())
+        in_duckdb = f"SELECT row_date, name, calls FROM '{table.path}/**/*.parquet' ORDER BY ALL"
+        assert duckdb.sql(in_duckdb).fetchall() == values(table.read())
 
-    lean = replace(table, path=copytree(table.path, f"{tmp_path}/lean", ignore=expired))
-    assert len(lean.loads()) == 3
-    assert values(lean.read()) == [(DAYS[0], "old", 1), (DAYS[1], "third", 2)]
-    lean.replace_date_range(rows((DAYS[2], "fourth", 4)), [MIDDLE])
-    assert values(lean.read(), "name") == ["fourth", "old"]
 
+def test_read_opens_only_its_days_however_many_writes_there_were(table):
+    for calls in range(3):
+        table.replace_date_range(rows((DAYS[2], "new", calls)), [MIDDLE])
+    (opened,) = table.read([MIDDLE]).inputFiles()
+    assert f"/table/row_date={DAYS[2]}/" in opened
 
-@given(st.lists(st.tuples(st.sets(st.sampled_from(DAYS)), st.sets(st.sampled_from(DAYS)))))
-def test_log_is_read_as_if_its_loads_were_applied_in_turn(writes):
-    loads, expected = [], set()
-    for number, (emptied, filled) in enumerate(writes):
-        loads.append(Load(str(number), "", False, windows_of(emptied), frozenset(filled), 0))
-        expected = {(load, day) for load, day in expected if day not in emptied}
-        expected |= {(loads[-1], day) for day in filled}
 
-    needed = [load for load in loads if load in current_days(loads)]
-    for log in (loads, needed):
-        assert {(load, day) for load, days in current_days(log).items() for day in days} == expected
+def test_heavy_day_is_split_over_tasks(spark, table):
+    day = F.when(F.col("id") % 3 == 0, F.lit(DAY)).otherwise(F.date_add(F.lit(DAY), "offset"))
+    heavy = spark.range(3000).withColumn("offset", (F.col("id") % 20).cast("int"))
+    heavy = heavy.select(day, F.col("id").cast("string"), "id").toDF(*table.schema.names)
+    replace(table, sort_columns=("name",)).replace_date_range(heavy, [ALL_TIME])
+    assert len(table.read(windows_of([DAY])).inputFiles()) > 1
 
 
 def test_hundreds_of_separate_days_are_replaced_in_one_load(table):
@@ -225,12 +230,3 @@ def test_hundreds_of_separate_days_are_replaced_in_one_load(table):
     table.replace_date_range(rows(*[(day, "old", 1) for day in history]), [ALL_TIME])
     table.replace_date_range(rows(*[(day, "new", 1) for day in history]), windows_of(history[::2]))
     assert [name for _, name, _ in values(table.read())] == ["new", "old"] * 500
-
-
-def test_export_is_plain_parquet_and_never_overwrites(spark, table, tmp_path):
-    table.delete_date_range(MIDDLE)
-    table.export(str(tmp_path / "plain"))
-    exported = spark.read.parquet(str(tmp_path / "plain"))
-    assert values(exported, *table.schema.names) == values(table.read())
-    with pytest.raises(AnalysisException):
-        table.export(str(tmp_path / "plain"))

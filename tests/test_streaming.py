@@ -7,18 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ringtally.dates import ONE_DAY, DateWindow
+from ringtally.dates import ONE_DAY
 from ringtally.plans.refresh import Mart
 from ringtally.portable_sql import load_sql
+from ringtally.sources.folders import Storage
 from ringtally.sources.scans import Tables, stream_queue_intervals
 from ringtally.sources.schemas import QUEUE_INTERVAL
 from ringtally.streaming import batches
 from ringtally.streaming.alerts import AbandonAlerts
-from ringtally.streaming.daily_fact import start_fact_refresh
+from ringtally.streaming.daily_fact import intervals_of_days, start_fact_refresh
 from ringtally.streaming.episodes import AbandonEpisodes
 from ringtally.streaming.lob_hourly import HourlyBoard
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import DAY, arrow_table, interval, intervals, values
+from tests.tables import DAY, arrow_table, files_by_day, interval, intervals, rewritten_days, values
 
 MIDNIGHT = datetime(2021, 4, 1)
 
@@ -80,10 +81,45 @@ def test_new_file_rebuilds_only_its_days_from_all_their_rows(spark, empty_dir, t
         delivery = arrow_table(QUEUE_INTERVAL, [interval(row_date=day) for day in days])
         pq.write_table(delivery, inbox / f"{number}.parquet")
         hierarchy = Tables(spark, empty_dir).path("queue_attributes")
+        files = files_by_day(mart.fact.path)
         batches.await_all(start_fact_refresh(str(inbox), hierarchy, mart))
 
     assert values(mart.summary.read(), "row_date", "offered") == [(DAY, 2), (DAY + ONE_DAY, 1)]
-    assert mart.fact.loads()[-1].replaced == [DateWindow(DAY, DAY)]
+    assert rewritten_days(mart.fact.path, files) == [DAY]
+
+
+def test_only_touched_and_latest_days_of_a_source_stored_by_day_are_opened(spark, tmp_path):
+    days = [DAY + n * ONE_DAY for n in range(5)]
+    calls = intervals(*[{"row_date": day} for day in [*days, None]])
+    calls.write.partitionBy("row_date").parquet(f"{tmp_path}/source")
+    opened = intervals_of_days(spark, f"{tmp_path}/source", [days[1]])
+    assert (len(opened.inputFiles()), values(opened, "row_date")) == (2, [days[1], days[4]])
+
+
+def test_row_75_days_late_rewrites_only_the_days_of_its_episode(spark, tmp_path):
+    job, day = AbandonEpisodes(spark, str(tmp_path)), 24 * 60
+    job.apply_batch(intervals(*[at(n * day - 30, abandoned=1) for n in range(77)]), 0)
+    files = files_by_day(f"{tmp_path}/episodes")
+
+    job.apply_batch(intervals(at(day + 30, abandoned=2)), 1)
+    affected = [MIDNIGHT.date(), MIDNIGHT.date() + ONE_DAY]
+    assert rewritten_days(f"{tmp_path}/episodes", files) == affected
+    assert values(job.episodes(), "abandoned") == [1] * 76 + [3]
+
+
+def test_batch_that_died_while_a_day_was_being_swapped_counts_once(spark, tmp_path, monkeypatch):
+    job, move = AbandonEpisodes(spark, str(tmp_path)), Storage.move
+    job.apply_batch(intervals(at(0, abandoned=1)), 0)
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Storage, "move", move_and_die)
+        job.apply_batch(intervals(at(30, abandoned=2)), 1)
+    job.apply_batch(intervals(at(30, abandoned=2)), 1)
+    assert values(job.episodes(), "interval_rows", "abandoned") == [(2, 3)]
 
 
 def copy_until_caught_up(spark, folder):
