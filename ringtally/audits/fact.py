@@ -1,5 +1,7 @@
 """Why does the fact say what it says, and what would a refresh or another definition change?"""
 
+from collections.abc import Mapping
+from functools import reduce
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +14,11 @@ from ringtally.functions.cleansing import call_attributes, is_missing, scrubbed_
 from ringtally.functions.metrics import offered_calls
 from ringtally.functions.periods import date_literal, month_of
 from ringtally.operators.exclusions import attach_queue_status
-from ringtally.operators.fact import build_daily_fact
+from ringtally.operators.fact import build_daily_fact, group_equal_rows, project_fact_columns
 from ringtally.operators.hierarchy import attach_lob_buckets, build_lob_dimension
-from ringtally.operators.ranges import coverage_runs, join_effective_dated
+from ringtally.operators.ranges import join_effective_dated, resolve_overlaps
 from ringtally.operators.rollup import filter_date_window, rollup_intervals
-from ringtally.operators.sampling import stratified_sample
+from ringtally.operators.sampling import stored_address, stratified_sample
 from ringtally.rules import RULES, Rules
 from ringtally.sources.schemas import PLACEHOLDER_MEASURES
 
@@ -27,46 +29,57 @@ def source_to_fact_reconciliation(
     """Per day, the bridge from answered calls in the source to those in the rebuilt fact.
 
     Calls leave with excluded queues and with rows that offered nothing. They multiply where queue
-    versions overlap, and shrink again where equal fact rows collapse.
+    versions overlap, and shrink again where equal fact rows collapse. Each step is measured on the
+    rows themselves, which pass once through the steps of a refresh, tagged instead of dropped.
     """
-    as_of = date_literal(window.start)
-    was_offered = offered_calls(as_of, rules) > 0
-    queue_days = (
-        rollup_intervals(filter_date_window(intervals, window))
-        .groupBy("row_date", "vq_name")
-        .agg(
-            total("accepted").alias("calls"),
-            total(F.when(was_offered, F.col("accepted"))).alias("offered_calls"),
-        )
+    as_of, fate = date_literal(window.start), F.col("fate")
+    rollup = rollup_intervals(filter_date_window(intervals, window))
+    judged = attach_queue_status(rollup, attributes, as_of, rules).withColumn(
+        "fate",
+        F.when(F.col("status") == "excluded", "excluded")
+        .when(offered_calls(as_of, rules) > 0, "reported")
+        .otherwise("unoffered"),
     )
-    dimension = build_lob_dimension(attributes, rules)
-    overlaps = coverage_runs(dimension, "vq_name", "startdate", "enddate")
-    traced = join_effective_dated(
-        attach_queue_status(queue_days, attributes, as_of, rules),
-        overlaps.where(F.col("versions") > 1),
-        valid_from="first_day",
-        valid_to="last_day",
+    versions = F.collect_list(F.struct("lobbucket")).alias("versions")
+    timeline = resolve_overlaps(build_lob_dimension(attributes, rules), versions)
+    matches = F.posexplode_outer(F.when(fate == "reported", F.col("versions")))
+    fanned_out = (
+        join_effective_dated(judged, timeline)
+        .select("*", matches.alias("match", "version"))
+        .withColumn("lobbucket", F.col("version.lobbucket"))
     )
-
-    calls, remaining, kept = F.col("calls"), F.col("offered_calls"), F.col("status") != "excluded"
-    source_side = traced.select(
-        "row_date",
-        calls.alias("source_calls"),
-        F.when(~kept, calls).alias("excluded_calls"),
-        F.when(kept, calls - remaining).alias("unoffered_calls"),
-        F.when(kept, remaining * (F.col("versions") - 1)).alias("fanout_calls"),
+    rows = project_fact_columns(fanned_out, as_of, F.lit(False), rules, carried=["fate", "match"])
+    collapsed = group_equal_rows(rows, rows.drop("match").columns).agg(
+        F.count("*").alias("copies"), F.count_if(F.col("match") > 0).alias("added")
     )
-    fact_side = build_daily_fact(intervals, attributes, window, rules=rules).select(
-        "row_date", F.col("handled").alias("fact_calls")
-    )
-    collapsed = add("source_calls", "fanout_calls") - add(
-        "excluded_calls", "unoffered_calls", "fact_calls"
+
+    originals = F.col("copies") - F.col("added")
+    times_counted = {
+        "source_calls": originals,
+        "excluded_calls": F.when(fate == "excluded", originals),
+        "unoffered_calls": F.when(fate == "unoffered", originals),
+        "fanout_calls": F.col("added"),
+        "collapsed_calls": F.when(fate == "reported", F.col("copies") - 1),
+        "fact_calls": F.when(fate == "reported", 1),
+    }
+    return collapsed.groupBy("row_date").agg(
+        *[total(F.col("handled") * times).alias(name) for name, times in times_counted.items()]
     )
+
+
+def figures_by_rules(
+    intervals: DataFrame, attributes: DataFrame, window: DateWindow, named: Mapping[str, Rules]
+) -> DataFrame:
+    """Monthly volumes per line of business, from the fact that each named set of rules builds."""
+    measures = "offered offered_withconsult handled abandoned abncalls offered_abr_denominator"
+    facts = [
+        build_daily_fact(intervals, attributes, window, rules=rules).withColumn("rule", F.lit(name))
+        for name, rules in named.items()
+    ]
     return (
-        source_side.unionByName(fact_side, allowMissingColumns=True)
-        .groupBy("row_date")
-        .agg(*totals(*source_side.columns[1:], "fact_calls"))
-        .select(*source_side.columns, collapsed.alias("collapsed_calls"), "fact_calls")
+        reduce(DataFrame.union, facts)
+        .groupBy("rule", month_of(), "lob")
+        .agg(F.count("*").alias("fact_rows"), *[F.sum(n).alias(n) for n in measures.split()])
     )
 
 
@@ -173,5 +186,6 @@ def outdated_lobs(fact: DataFrame, attributes: DataFrame, rules: Rules = RULES)
 
 def audit_sample(fact: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of fact rows from every month and line of business."""
-    rows = fact.select(month_of(), "lob", "row_date", "vq_name", "ent_client", "offered", "handled")
-    return stratified_sample(rows, ["month", "lob"], size, seed)
+    shown = month_of(), "lob", "row_date", "vq_name", "ent_client", "offered", "handled"
+    address = stored_address(fact)
+    return stratified_sample(fact.select(*shown), ["month", "lob"], size, seed, address)

@@ -1,5 +1,6 @@
 """The audits over a folder of input tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtally.audits import clients, fact, queues, source
 from ringtally.config import REPORTING_DAY, REPORTING_WINDOW
 from ringtally.dates import DateWindow
+from ringtally.functions.metrics import register_modified_abandoned
 from ringtally.operators.fact import build_daily_fact
 from ringtally.operators.rollup import filter_date_window
+from ringtally.rules import RULES
 from ringtally.sources.scans import Tables
 
+# Counts hang-ups during ringing on every date, and a missing count as none.
+RINGING_ALWAYS_COUNTS = "coalesce({waiting}, 0) + coalesce({ringing}, 0)"
+
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each queue's data lags behind the source's latest day."""
@@ -112,3 +118,19 @@ def outdated_lobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Ten stored fact rows per month and line of business, for checking by hand."""
     return fact.audit_sample(Tables(spark, data_dir).stored_fact, seed=seed)
+
+
+def swap_abandon_rule(
+    spark: SparkSession,
+    data_dir: str,
+    rule: str = RINGING_ALWAYS_COUNTS,
+    window: DateWindow = REPORTING_WINDOW,
+) -> DataFrame:
+    """Monthly volumes under the standard abandonment rule and under a supplied one.
+
+    The supplied rule stays in the session as the SQL function ``supplied_abandoned``.
+    """
+    tables, supplied = Tables(spark, data_dir), replace(RULES, abandon_rule=rule)
+    register_modified_abandoned(spark, supplied, "supplied_abandoned")
+    named = {"standard": RULES, "supplied": supplied}
+    return fact.figures_by_rules(tables.intervals, tables.attributes, window, named)

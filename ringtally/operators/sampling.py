@@ -1,7 +1,8 @@
-"""Random samples that depend on the rows and a seed, not on how the rows are stored."""
+"""Random samples that depend on the rows and a seed, not on how Spark partitions them."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,13 +12,28 @@ def _exponential_draw(*inputs: Column) -> Column:
     return -F.log(uniform)
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+def stored_address(rows: DataFrame) -> Column | None:
+    """Each row's file and place in it, if the rows come straight from Parquet files."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        address = F.struct(stored["file_name"], stored["row_index"])
+        rows.select(address)
+    except AnalysisException:
+        return None
+    return address
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, address: Column | None = None
+) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, with ``stratum_rows`` and ``weight``.
 
-    Every row gets a random waiting time, and the earliest are drawn. Equal rows cannot be told
-    apart by a hash, so they are counted, and just the earliest times of their copies are generated:
-    among ``n`` copies still waiting, the next one follows after an exponential time over ``n``.
-    Spark trims each task's rows to ``size`` per stratum before the shuffle.
+    Every row gets a random waiting time, and the earliest are drawn. Given an ``address`` that
+    tells equal rows apart, Spark trims each task's rows to ``size`` per stratum before any shuffle.
+
+    Without one, equal rows must first be counted, which shuffles all distinct rows. Just the
+    earliest times of their copies are then generated: among ``n`` copies still waiting, the next
+    one follows after an exponential time over ``n``.
     """
     copies, copy = F.col("_copies"), F.col("_copy")
     drawn_at = F.aggregate(
@@ -26,12 +42,15 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
         lambda time, taken: time + _exponential_draw(F.col("_hash"), taken) / (copies - taken),
     )
     # Hashes skip nulls, so the null flags keep apart rows whose values merely swap columns.
-    row_hash = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    content = F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)
+    if address is None:
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        distinct = counted.withColumn("_hash", F.xxhash64(*content))
+    else:
+        distinct = rows.withColumns({"_copies": F.lit(1), "_hash": F.xxhash64(*content, address)})
+    needed = F.least(copies, F.lit(size))
     drawn = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_hash", row_hash)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
+        distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), needed - 1)))
         .withColumn("_turn", F.row_number().over(Window.partitionBy(*strata).orderBy(drawn_at)))
         .where(F.col("_turn") <= size)
         .withColumn("_stratum", F.struct(*strata))

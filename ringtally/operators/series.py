@@ -9,8 +9,9 @@ def fill_missing_days(daily: DataFrame, key: str, value: str) -> DataFrame:
     next_day = F.lead("row_date").over(Window.partitionBy(key).orderBy("row_date"))
     offset = F.col("_offset")
     # A fixed count of partitions keeps Spark from merging them by their size before the filling.
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, key)
+        daily.repartition(partitions, key)
         .withColumn("_absent", F.coalesce(F.datediff(next_day, "row_date") - 1, F.lit(0)))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_absent")))
         .select(

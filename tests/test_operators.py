@@ -8,12 +8,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ringtally.audits.source import resent_intervals
 from ringtally.dates import ONE_DAY
 from ringtally.operators.deliveries import latest_intervals
 from ringtally.operators.matching import BLOCK, connected_components, one_edit_pairs
 from ringtally.operators.ranges import coverage_runs, merge_ranges, resolve_overlaps
 from ringtally.operators.ranking import rank_with_cumulative_share
-from ringtally.operators.sampling import stratified_sample
+from ringtally.operators.sampling import stored_address, stratified_sample
+from ringtally.sources.folders import materialized
 from tests.tables import DAY, frame, intervals, settings, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -68,6 +70,27 @@ def test_last_delivery_wins_beside_reversals_and_untimed_rows():
     assert values(kept, "entered", "deliveries") == [(-2, 1), (1, 1), (1, 1), (1, 1), (4, 4)]
 
 
+NO_CALLS = {"entered": 0, "accepted": 0}
+
+
+@pytest.mark.parametrize(
+    "counter, deliveries, net, resent",
+    [
+        ("entered", [(1, {"entered": 5}), (2, {"entered": -5}), (3, {"entered": 6})], 6, 1),
+        ("consult_entered", [(1, {"consult_entered": 3}), (2, {"consult_entered": -3})], 0, 0),
+        ("accepted", [(1, {"accepted": 4}), (2, {"accepted": -4, "entered": None})], 0, 0),
+        ("entered", [(1, {"entered": 5}), (2, {"entered": -5}), (2, {"entered": 6})], 6, 1),
+        ("entered", [(1, {"entered": 5}), (1, {"entered": -5}), (2, {"entered": -5})], 0, 1),
+    ],
+    ids=["corrected later", "consultations", "null entered", "corrected at once", "reversed twice"],
+)
+def test_reversal_counts_only_against_the_delivery_that_it_undoes(counter, deliveries, net, resent):
+    arrivals = [NO_CALLS | row | {"loaded_at": datetime(2021, 3, day)} for day, row in deliveries]
+    assert sum(values(latest_intervals(intervals(*arrivals)), counter)) == net
+    audit = resent_intervals(intervals(*arrivals))
+    assert values(audit, "resent_rows", "entered_once") == [(resent, net)]
+
+
 def test_ranking_runs_across_partitions_when_a_third_of_the_rows_tie():
     random = Random(5)
     rows = [(f"g{n}", 7 if n % 3 == 0 else random.randrange(1, 50)) for n in range(3000)]
@@ -121,10 +144,13 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_lone_nodes():
     assert sorted(found) == expected
 
 
-def test_sample_gives_copies_of_a_row_the_same_chance_as_any_row():
+@pytest.mark.parametrize("stored", [False, True])
+def test_sample_gives_copies_of_a_row_the_same_chance_as_any_row(stored):
     population = ["copy"] * 20 + [None] * 2 + [f"single {n}" for n in range(8)]
     rows = frame("stratum int, item string", list(product(range(1000), population)))
-    drawn = values(stratified_sample(rows, ["stratum"], size=3, seed=0))
+    rows = materialized(rows) if stored else rows
+    assert (stored_address(rows) is not None) == stored
+    drawn = values(stratified_sample(rows, ["stratum"], 3, seed=0, address=stored_address(rows)))
     assert Counter((stratum, size, weight) for stratum, _, size, weight in drawn) == {
         (stratum, 30, 10.0): 3 for stratum in range(1000)
     }

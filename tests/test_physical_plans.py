@@ -85,7 +85,7 @@ def test_freshness_stamp_and_window_both_prune_a_source_stored_by_day(spark, tmp
 
 def test_backfill_piece_scans_only_its_own_days(spark, sample, tmp_path, monkeypatch):
     written = []
-    monkeypatch.setattr(DailyTable, "_load", lambda table, rows, *_: written.append(rows))
+    monkeypatch.setattr(DailyTable, "_append", lambda table, rows, *_: written.append(rows))
     fact, year = Mart(spark, str(tmp_path)).fact, DateWindow.parse("2021-01-01..2021-12-31")
     backfill_history(sample.intervals, sample.attributes, fact, year, max_pieces=1)
     (scan,) = re.findall(r"FileScan.*queue_interval.*", plan_of(written[0]))
@@ -114,3 +114,31 @@ def test_rows_per_character_are_not_broadcast_however_small_they_look(spark, awk
 def test_narrow_query_reads_only_its_columns(spark, sample_dir):
     plan = plan_of(QUERIES["hierarchy_change_impact"](spark, sample_dir))
     assert "ReadSchema: struct<row_date:date,vq_name:string,entered:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    "name, sorts",
+    [("latest_intervals", 1), ("resent_intervals", 1), ("source_to_fact_reconciliation", 0)],
+)
+def test_source_is_scanned_once_and_its_rows_sorted_at_most_once(spark, sample_dir, name, sorts):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert len(re.findall(r"FileScan.*queue_interval", plan)) == 1
+    assert len(re.findall(r"Sort \[.*orx_caggroup", plan)) == sorts
+
+
+def test_collapsing_the_fact_takes_one_sort(spark, sample_dir):
+    plan = plan_of(QUERIES["build_daily_fact"](spark, sample_dir))
+    assert len(re.findall(r"Sort \[.*orx_caggroup", plan)) == 1
+
+
+def test_sample_is_trimmed_before_its_rows_are_shuffled(spark, sample_dir):
+    plan = plan_of(QUERIES["audit_sample"](spark, sample_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and all(re.search("WindowGroupLimit|partial_count", step) for step in shuffled)
+    assert not re.search(r"Exchange hashpartitioning\(.*vq_name", plan)
+
+
+def test_daily_series_take_their_partitions_from_the_shuffle_setting(spark, sample_dir):
+    with settings({"spark.sql.shuffle.partitions": "37"}):
+        plan = plan_of(QUERIES["volume_anomalies"](spark, sample_dir))
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan)) == {"37"}
