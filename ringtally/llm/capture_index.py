@@ -23,12 +23,13 @@ from datetime import datetime
 from functools import lru_cache
 from itertools import batched, chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally.llm import warc
 from ringtally.llm.tasks import Batches, Columns, map_batches, rows_of, text_or_empty
-from ringtally.sources.folders import materialized, write_new
+from ringtally.sources.folders import Storage, materialized, write_new
 
 BLOCK_LINES = 1_000
 SHARDS = "name string, first_key string, last_key string, captures long"
@@ -181,6 +182,4 @@ class WebArchive:
         return warc.read_records(self.lookup(urls, match), self._uri("warc"))
 
     def _uri(self, folder: str) -> str:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return file_system.makeQualified(path).toUri().toASCIIString()
+        return quote(Storage(self.spark, self.path).uri(f"{self.path}/{folder}"), safe="/:@")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ringtally.sources.folders import new_work_folder
+from ringtally.sources.folders import Storage, new_work_folder
 
 MIB = 1 << 20
 
@@ -40,14 +40,10 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_work_folder(spark, 'library')}.zip")
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = file_system.create(path, False)
-    try:
-        stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
+    path = f"{new_work_folder(spark, 'library')}.zip"
+    storage = Storage(spark, path)
+    storage.create(path, archive.getvalue())
+    context.addPyFile(storage.uri(path))
     _supplied.add(context)
 
 
