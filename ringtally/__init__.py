@@ -1,3 +1,3 @@
 """Contact-centre queue analytics on Spark: a daily call fact, its jobs and its reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
