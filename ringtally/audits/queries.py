@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtally.audits import clients, fact, queues, source
+from ringtally.audits import clients, fact, queues, source, thresholds
 from ringtally.config import REPORTING_DAY, REPORTING_WINDOW
 from ringtally.dates import DateWindow
 from ringtally.functions.metrics import register_modified_abandoned
@@ -134,3 +134,9 @@ def swap_abandon_rule(
     register_modified_abandoned(spark, supplied, "supplied_abandoned")
     named = {"standard": RULES, "supplied": supplied}
     return fact.figures_by_rules(tables.intervals, tables.attributes, window, named)
+
+
+def threshold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each queue's answer bands bear out the service threshold on record for it."""
+    tables = Tables(spark, data_dir)
+    return thresholds.threshold_audit(tables.intervals, tables.thresholds)

@@ -122,6 +122,11 @@ class Tables:
         """Refreshes waiting to run."""
         return scan(self.spark, self.path("refresh_requests"), schemas.REFRESH_REQUESTS)
 
+    @property
+    def thresholds(self) -> DataFrame:
+        """The service threshold on record for each queue."""
+        return scan(self.spark, self.path("queue_thresholds"), schemas.QUEUE_THRESHOLDS)
+
     @property
     def interval_stream(self) -> DataFrame:
         """Half-hourly call counters as a stream."""

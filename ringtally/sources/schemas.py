@@ -128,6 +128,10 @@ REFRESH_REQUESTS = StructType(
     ]
 )
 
+QUEUE_THRESHOLDS = StructType(
+    [*fields(StringType(), "vq_name"), *fields(LongType(), "threshold_seconds")]
+)
+
 # Calls answered within so many seconds, by the name that older fact tables give the column.
 ANSWERED_WITHIN = {f"{limit}Sec": f"ans_within_{limit}sec" for limit in (*range(10, 65, 5), 90)}
 

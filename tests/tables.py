@@ -21,6 +21,7 @@ SCHEMAS = {
     "stored_fact": schemas.DAILY_FACT,
     "queue_changes": schemas.QUEUE_CHANGES,
     "refresh_requests": schemas.REFRESH_REQUESTS,
+    "queue_thresholds": schemas.QUEUE_THRESHOLDS,
 }
 
 DAY = date(2021, 3, 1)
@@ -41,7 +42,7 @@ def frame(schema: StructType | str, rows: Sequence[dict | tuple]) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
-    """Write all five input tables. Those without given rows are empty."""
+    """Write all input tables. Those without given rows are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

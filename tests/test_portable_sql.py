@@ -10,13 +10,16 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql_files()]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
+# These have a row for every day of their window, whatever the tables hold.
+BY_CALENDAR = {"gated_mart_load"}
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     expected = run_sql(load_sql(name), data_dir)
-    assert (expected.num_rows == 0) == (folder == "empty_dir")
+    assert (expected.num_rows == 0) == (folder == "empty_dir" and name not in BY_CALENDAR)
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 

@@ -10,6 +10,7 @@ from ringtally.audits import fact as fact_audits
 from ringtally.audits import queues as queue_audits
 from ringtally.audits import source as source_audits
 from ringtally.audits.queries import RINGING_ALWAYS_COUNTS, swap_abandon_rule
+from ringtally.audits.thresholds import threshold_audit
 from ringtally.config import REPORTING_WINDOW
 from ringtally.dates import ONE_DAY
 from ringtally.functions.arithmetic import totals
@@ -17,7 +18,8 @@ from ringtally.operators.fact import build_daily_fact
 from ringtally.reports import clients, service, staffing, volumes
 from ringtally.rules import RULES
 from ringtally.sources.scans import Tables
-from tests.tables import DAY, QUEUE, attributes, facts, intervals, values
+from ringtally.sources.schemas import QUEUE_THRESHOLDS
+from tests.tables import DAY, QUEUE, attributes, facts, frame, intervals, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -274,3 +276,16 @@ def test_supplied_rule_decides_which_rows_offer_calls_and_leaves_the_standard_al
 def test_supplied_rule_can_be_called_from_sql(spark, empty_dir):
     swap_abandon_rule(spark, empty_dir)
     assert spark.sql("SELECT supplied_abandoned(NULL, 2, NULL, NULL)").first()[0] == 2
+
+
+def test_threshold_must_lie_where_the_bands_bracket_the_calls_answered_in_time():
+    banded = {"accepted": 9, "accepted_thr": 4, "ans_0_to_10": 3, "ans_21_to_30": 2}
+    calls = intervals(banded, {"ans_61_to_90": None}, {"vq_name": "new"})
+    recorded = [(f" {QUEUE.upper()}", 25), *[(QUEUE, seconds) for seconds in (None, 20, 25, 120)]]
+    assert values(threshold_audit(calls, frame(QUEUE_THRESHOLDS, recorded))) == [
+        (QUEUE, None, "invalid", 4, None, None, 1),
+        (QUEUE, 20, "contradicted", 4, 3, 3, 1),
+        (QUEUE, 25, "consistent", 4, 3, 5, 1),
+        (QUEUE, 120, "contradicted", 4, 5, 9, 1),
+        ("new", None, "missing", 0, None, None, 0),
+    ]
