@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm.arrays import Ragged
-from ringtally.llm.tasks import Batches, Columns, map_batches, slices, texts_of
+from ringtally.llm.tasks import Batches, Columns, kept_for_the_stage, map_batches, slices, texts_of
 from ringtally.llm.tokenizing import SLICE_BYTES, ChunkMemo, has_known_borders, load_tokenizer
 
 REMEMBERED_PAIRS = 600_000
@@ -164,7 +164,7 @@ def _supported(definition: str) -> dict:
     return spec
 
 
-@lru_cache(maxsize=1)
+@kept_for_the_stage
 def _count_steps(definition: str) -> ChunkMemo:
     """By how much each character of a text changes the count."""
     counter = PrefixCounter(definition)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -10,7 +11,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +30,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_kept_in_worker: dict[object, object] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -47,6 +49,28 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def kept_for_the_stage[T](build: Callable[[str], T]) -> Callable[[str], T]:
+    """Let the tasks that a Python worker runs for one stage share what ``build`` returns."""
+
+    @wraps(build)
+    def kept(definition: str) -> T:
+        if (build, definition) not in _kept_in_worker:
+            _kept_in_worker[build, definition] = build(definition)
+        return _kept_in_worker[build, definition]
+
+    return kept
+
+
+def _forget_earlier_stages() -> None:
+    """Workers outlive stages, so in a long job what each stage leaves behind would add up."""
+    stage = TaskContext.get().stageId()
+    if _kept_in_worker.get("stage") != stage:
+        _kept_in_worker.clear()
+        _kept_in_worker["stage"] = stage
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text with null as empty, and bytes that are not UTF-8 as replacement characters."""
     column = F.col(text) if isinstance(text, str) else text
@@ -87,6 +111,7 @@ def map_batches(
     target = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        _forget_earlier_stages()
         for columns in work(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, target)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
@@ -96,13 +121,14 @@ def map_batches(
 
 
 def text_function(
-    work: Callable[[pa.StringArray], pa.Array], returns: str, text: Column | str
+    work: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, max_bytes: int = MIB
 ) -> Column:
     """A column with one value per text, which ``work`` computes for a slice of texts at a time."""
     ship_library(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[a:b]) for a, b in _slice_bounds(texts, MIB)])
+        _forget_earlier_stages()
+        return pa.concat_arrays([work(texts[a:b]) for a, b in _slice_bounds(texts, max_bytes)])
 
     run.__name__ = work.__name__
     return F.arrow_udf(run, returns)(text_or_empty(text))

@@ -10,7 +10,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache
 from itertools import batched
 from pathlib import Path
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ringtally.llm.arrays import Ragged, unpack
-from ringtally.llm.tasks import MIB
+from ringtally.llm.tasks import MIB, kept_for_the_stage
 
 SLICE_BYTES = 2 * MIB
 REMEMBERED_CHUNKS = 500_000
@@ -147,7 +147,7 @@ class ChunkMemo:
         return answers
 
 
-@lru_cache(maxsize=1)
+@kept_for_the_stage
 def _encoder(definition: str) -> ChunkMemo:
     cut = has_known_borders(json.loads(definition))
     tokenizer = load_tokenizer(definition)

@@ -11,6 +11,7 @@ Counting and fitting both run in Spark over all labelled rows. Only the model is
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from ringtally.llm.arrays import Ragged, offsets_of, owners_of, run_starts, unpack
 from ringtally.llm.tasks import (
+    MIB,
     Batches,
     Columns,
     broadcast_if_small,
@@ -35,10 +37,15 @@ from ringtally.sources.folders import materialized
 
 HASH_FACTOR = np.uint32(0x9E3779B1)
 FILTER_SHIFT = 10
-PENDING_COUNTS = 2_000_000
+ALL_TEXTS = -1
 SPARSE_VECTOR = 0
 THRESHOLD = 0.5
 
+# Hashing takes well over a hundred bytes per character.
+SLICE_BYTES = MIB // 4
+SLICES_PER_MERGE = 2
+PENDING_NGRAMS = 1_500_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -73,7 +80,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """That chance as a column, from the whole text. A null text scores as the empty one."""
-        return text_function(self.probabilities, "double", text)
+        return text_function(self.probabilities, "double", text, SLICE_BYTES)
 
 
 def _ngrams(
@@ -94,9 +101,15 @@ def _ngrams(
             if wanted is not None:
                 kept &= wanted[hashes >> FILTER_SHIFT]
             keys.append(first[kept] << 32 | hashes[kept])
-    ordered = np.sort(np.concatenate(keys))
-    firsts = np.flatnonzero(run_starts(ordered))
-    return ordered[firsts] >> 32, ordered[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(ordered))
+    distinct, counts = _counted(np.concatenate(keys))
+    return distinct >> 32, distinct & 0xFFFFFFFF, counts
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their counts. The array is sorted in place."""
+    keys.sort()
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def _features_of(
@@ -112,28 +125,43 @@ def _features_of(
     return Ragged(places[found], offsets), np.log2(1 + counts[found])
 
 
+class _Tally:
+    """Running counts of n-gram hashes, which carry their text's label in an extra, lowest bit."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.array([2 * ALL_TEXTS]), np.array([0])
+
+    def add(self, keys: np.ndarray) -> None:
+        """Count each key once more."""
+        keys, counts = _counted(keys)
+        places = np.searchsorted(self.keys, keys, side="right")
+        known = self.keys[places - 1] == keys
+        self.counts[places[known] - 1] += counts[known]
+        self.keys = np.insert(self.keys, places[~known], keys[~known])
+        self.counts = np.insert(self.counts, places[~known], counts[~known])
+
+    def columns(self) -> Columns:
+        """Each hash with a count of toxic and one of clean texts."""
+        label = self.keys & 1
+        return self.keys >> 1, self.counts * label, self.counts * (1 - label)
+
+
 def _ngram_counts(examples: DataFrame, orders: tuple[int, ...]) -> DataFrame:
-    """In how many toxic and clean texts each n-gram occurs. ``ngram`` -1 counts the texts."""
+    """In how many toxic and clean texts each n-gram occurs. ``ALL_TEXTS`` occurs in every one."""
 
-    def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        hashes, toxic, clean = map(np.concatenate, zip(*parts))
-        coded = pa.array(hashes).dictionary_encode()
-        places = coded.indices.to_numpy()
-        return coded.dictionary.to_numpy(), np.bincount(places, toxic), np.bincount(places, clean)
+    def labelled_ngrams(batch: pa.RecordBatch) -> np.ndarray:
+        owner, hashes, _ = _ngrams(batch["text"], orders)
+        label = batch["label"].to_numpy().astype(np.int64)
+        return np.concatenate([2 * hashes + label[owner], 2 * ALL_TEXTS + label])
 
     def count_ngrams(batches: Batches) -> Iterator[Columns]:
-        pending = []
-        for batch in slices(batches):
-            owner, hashes, _ = _ngrams(batch["text"], orders)
-            label = batch["label"].to_numpy()
-            totals = np.full(len(label), -1), label, 1 - label
-            pending.append(summed([(hashes, label[owner], 1 - label[owner]), totals]))
-            if sum(len(part[0]) for part in pending) > PENDING_COUNTS:
-                pending = [summed(pending)]
-                if len(pending[0][0]) > PENDING_COUNTS // 2:
-                    yield pending.pop()
-        if pending:
-            yield summed(pending)
+        tally = _Tally()
+        for some in batched(slices(batches, max_bytes=SLICE_BYTES), SLICES_PER_MERGE):
+            tally.add(np.concatenate([labelled_ngrams(batch) for batch in some]))
+            if len(tally.keys) >= PENDING_NGRAMS:
+                yield tally.columns()
+                tally = _Tally()
+        yield tally.columns()
 
     partial = map_batches(examples, count_ngrams, "ngram long, toxic long, clean long")
     return partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
@@ -155,7 +183,7 @@ def _scaled_vectors(
     examples: DataFrame, orders: tuple[int, ...], features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
     def vectorize(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             places, amounts = _features_of(batch["text"], orders, features)
             scaled = Ragged(amounts * ratios[places.values], places.offsets)
             rows = zip(places.lists(), scaled.lists())
@@ -183,13 +211,13 @@ def train_toxicity(
     )
     examples = texts_of(docs).join(broadcast_if_small(materialized(marks)), "doc_id")
 
+    counts, is_total = _ngram_counts(examples, training.orders), F.col("ngram") == ALL_TEXTS
     # An n-gram of a single text says nothing about any other.
-    counts = _ngram_counts(examples, training.orders)
-    counts = materialized(counts.where("toxic + clean > 1 OR ngram = -1"))
-    _, toxic_texts, clean_texts = counts.where("ngram = -1").first() or (-1, 0, 0)
+    counts = materialized(counts.where((F.col("toxic") + F.col("clean") > 1) | is_total))
+    _, toxic_texts, clean_texts = counts.where(is_total).first() or (ALL_TEXTS, 0, 0)
     chosen = (
         counts.withColumn("evidence", _evidence(toxic_texts, clean_texts))
-        .where((F.col("evidence") >= training.min_evidence) & (F.col("ngram") >= 0))
+        .where((F.col("evidence") >= training.min_evidence) & ~is_total)
         .orderBy(F.desc("evidence"), "ngram")
         .limit(training.max_features)
         .collect()
