@@ -43,6 +43,7 @@ THRESHOLD = 0.5
 
 # Hashing takes well over a hundred bytes per character.
 SLICE_BYTES = MIB // 4
+CHARACTERS_AT_ONCE = 2 * SLICE_BYTES
 SLICES_PER_MERGE = 2
 PENDING_NGRAMS = 1_500_000
 
@@ -91,6 +92,21 @@ def _ngrams(
     codes = np.frombuffer(unpack(padded).values.tobytes().decode().encode("utf-32-le"), np.uint32)
     codes = np.maximum(codes, ord(" "))
     owner = owners_of(pc.utf8_length(padded).to_numpy())
+    parts = []
+    for start in range(0, len(codes), CHARACTERS_AT_ONCE):
+        block = slice(start, start + CHARACTERS_AT_ONCE + max(orders) - 1)
+        parts.append(_counted(_ngram_keys(codes[block], owner[block], orders, wanted)))
+    keys, counts = map(np.concatenate, zip(*parts))
+    if len(parts) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
+def _ngram_keys(
+    codes: np.ndarray, owner: np.ndarray, orders: tuple[int, ...], wanted: np.ndarray | None
+) -> np.ndarray:
+    """``text << 32 | hash`` for each n-gram that starts in a block and stays within its text."""
     hashes, keys = np.zeros(len(codes) + 1, np.uint32), []
     for order in range(1, max(orders) + 1):
         hashes = (hashes[:-1] ^ codes[order - 1 :]) * HASH_FACTOR
@@ -98,11 +114,11 @@ def _ngrams(
         if order in orders:
             first = owner[: len(hashes)]
             kept = first == owner[order - 1 :]
+            kept[CHARACTERS_AT_ONCE:] = False
             if wanted is not None:
                 kept &= wanted[hashes >> FILTER_SHIFT]
             keys.append(first[kept] << 32 | hashes[kept])
-    distinct, counts = _counted(np.concatenate(keys))
-    return distinct >> 32, distinct & 0xFFFFFFFF, counts
+    return np.concatenate(keys)
 
 
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,9 @@ def model(spark):
     return toxicity.train_toxicity(documents(texts + ODD_ROWS), labels(marks + odd_marks))
 
 
-def test_ngrams_are_those_of_each_padded_lower_case_text():
+@pytest.mark.parametrize("block", [1, 4, 1000])
+def test_ngrams_are_those_of_each_padded_lower_case_text(monkeypatch, block):
+    monkeypatch.setattr(toxicity, "CHARACTERS_AT_ONCE", block)
     texts = ["Abab\nÉ😀 abab", "", "b", "abab"]
     owners, hashes, counts = toxicity._ngrams(pa.array(texts), (2, 3))
     seen = []
