@@ -3,9 +3,7 @@
 import base64
 from pathlib import Path
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
@@ -14,7 +12,7 @@ import corpus_pipeline
 from ringtally.llm import queries
 from ringtally.llm.tokenizing import load_tokenizer, read_tokenizer
 from ringtally.portable_sql import load_sql
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import prose
 from tests.tables import arrow_table, values
 
@@ -35,26 +33,19 @@ def write_corpus(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
-def run_sql(name: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.sql(load_sql(name)).to_arrow_table()
-
-
 def test_near_duplicate_groups_match_their_sql(spark, sample_dir):
     found = queries.near_duplicate_groups(spark, sample_dir)
-    assert_same_rows(found, run_sql("near_duplicate_groups", sample_dir))
+    assert_same_rows(found, run_sql(load_sql("near_duplicate_groups"), sample_dir))
 
 
 def test_archived_pages_match_their_sql(spark, sample_dir):
-    expected = run_sql("archived_pages", sample_dir)
+    expected = run_sql(load_sql("archived_pages"), sample_dir)
     assert len(base64.b32decode(expected["payload_digest"][0].as_py())) == 20
     assert_same_rows(queries.archived_pages(spark, sample_dir), expected)
 
 
 def test_neighbours_reach_a_recall_of_nine_tenths(spark, sample_dir):
-    exact = run_sql("exact_neighbours", sample_dir).to_pylist()
+    exact = run_sql(load_sql("exact_neighbours"), sample_dir).to_pylist()
     scores = {(row["query_id"], row["vec_id"]): row["score"] for row in exact}
     found = values(queries.nearest_neighbours(spark, sample_dir), "query_id", "vec_id", "score")
     hits = [row for row in found if scores.get(row[:2]) == pytest.approx(row[2], abs=1e-12)]
