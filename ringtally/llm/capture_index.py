@@ -174,7 +174,7 @@ class WebArchive:
 
         asked = urls.select(text_or_empty("url").alias("url"))
         ranges = map_batches(asked, route, "shard string, low string, high string")
-        by_shard = ranges.repartition("shard").sortWithinPartitions("shard", "low")
+        by_shard = warc.deal_requests(ranges, "shard").sortWithinPartitions("shard", "low")
         return map_batches(by_shard, read_blocks, warc.CAPTURES)
 
     def read(self, urls: DataFrame, match: str = "exact") -> DataFrame:

@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm.tasks import (
@@ -79,6 +79,12 @@ def create_file(folder: str, name: str) -> pa.NativeFile:
     return file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=MIB)
 
 
+def deal_requests(requests: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition tiny rows that each cause a large read. Spark would merge them by their size."""
+    partitions = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(partitions, *keys)
+
+
 def header_safe(url: str) -> str:
     """The URL with spaces, control characters and non-ASCII ones percent-encoded."""
     return quote(url, safe=string.punctuation)
@@ -245,9 +251,6 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
         if records:
             yield list(zip(*records))
 
-    in_file_order = (
-        captures.select("file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / READ_SPAN_BYTES))
-        .sortWithinPartitions("file", "offset")
-    )
-    return map_batches(in_file_order, read_ranges, RECORDS)
+    span = F.floor(F.col("offset") / READ_SPAN_BYTES)
+    dealt = deal_requests(captures.select("file", "offset", "length"), "file", span)
+    return map_batches(dealt.sortWithinPartitions("file", "offset"), read_ranges, RECORDS)
