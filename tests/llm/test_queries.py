@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from ringtally.llm import queries
+from ringtally.llm import queries, tasks
 from ringtally.llm.tokenizing import load_tokenizer, read_tokenizer
 from ringtally.portable_sql import load_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import prose
-from tests.tables import arrow_table, values
+from tests.tables import arrow_table, settings, values
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -71,7 +71,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert values(query(spark, write_corpus(tmp_path))) == []
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_every_stage_of_the_pipeline_takes_effect_without_broadcasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "BROADCAST_BYTES", -1)
     # The insults and the address are made up.
     clean = {n: prose(40 + n, n) for n in range(100)}
     toxic = {n: f"{prose(40, n)} grubwart snivelp grubwart" for n in range(100, 130)}
@@ -88,7 +89,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     ids: dict[int, list[int]] = {}
-    packed = corpus_pipeline.run(spark, folder)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = corpus_pipeline.run(spark, folder)
     for doc_id, _, piece in values(packed, "doc_id", "piece", "token_ids"):
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
     tokenizer = load_tokenizer(read_tokenizer(queries.TRAINING_TOKENIZER))
