@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm.tasks import Batches, Columns, map_batches
+from ringtally.operators.ranges import as_lookup
 from ringtally.sources.folders import materialized
 
 LINKS_AT_ONCE = 1_000_000
@@ -53,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         above = forest.groupBy(F.col("node").alias("root")).agg(
             F.min("root").alias("next"), F.count("*").alias("parents")
         )
-        jumps = forest.join(above, "root", "left")
+        jumps = forest.join(as_lookup(above), "root", "left")
         unsettled = jumps.where(F.col("next").isNotNull()).select("root")
         if unsettled.union(above.where(F.col("parents") > 1).select("root")).count() == 0:
             return forest

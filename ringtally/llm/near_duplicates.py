@@ -35,6 +35,7 @@ from ringtally.llm.tasks import (
     texts_of,
 )
 from ringtally.llm.words import shingle_sets
+from ringtally.operators.ranges import as_lookup
 from ringtally.sources.folders import materialized
 
 PIVOTS_PER_DOCUMENT = 2
@@ -144,7 +145,7 @@ def _pivot_checks(members: DataFrame, matching: Matching) -> DataFrame:
         F.struct(F.col("pivot").alias("doc_id"), F.array().cast("array<long>").alias("partners")),
     )
     tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile")
-    checks = pairs.join(loads, "pivot").select(tile, F.inline(roles)).distinct()
+    checks = pairs.join(as_lookup(loads), "pivot").select(tile, F.inline(roles)).distinct()
     return checks.withColumn("component_id", F.col("doc_id"))
 
 
@@ -186,8 +187,9 @@ def _without_loners(
     schema = "doc_id long, component_id long, n_shingles long, shingle long"
     found = map_batches(texts.join(broadcast_if_small(suspects), "doc_id"), list_shingles, schema)
     spread = (F.min("component_id") != F.max("component_id")).alias("spread")
+    in_several_groups = as_lookup(found.groupBy("shingle").agg(spread).where("spread"))
     viable = (
-        found.join(found.groupBy("shingle").agg(spread).where("spread"), "shingle", "left_semi")
+        found.join(in_several_groups, "shingle", "left_semi")
         .groupBy("doc_id", "n_shingles")
         .count()
         .where(100 * F.col("count") >= matching.min_percent * F.col("n_shingles"))
