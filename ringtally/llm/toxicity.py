@@ -5,6 +5,10 @@ likelier the n-gram is in toxic texts than in others (Wang and Manning, "Baselin
 The penalty on the weights then costs telling n-grams little and all others much. Working on
 characters, the model also knows inflected and misspelt forms of what it has seen.
 
+Chance matches add up with the length of a text, so evidence is always measured per passage. A long
+example's counts are scaled down to those of one passage. A long text is scored passage by passage
+and gets the mean of their odds, which harmless text cannot raise and one flagrant passage can.
+
 Counting and fitting both run in Spark over all labelled rows. Only the model is collected.
 """
 
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from ringtally.llm.arrays import Ragged, offsets_of, owners_of, run_starts, unpack
+from ringtally.llm.arrays import Ragged, offsets_of, owners_of, ranges, run_starts, unpack
 from ringtally.llm.tasks import (
     MIB,
     Batches,
@@ -54,48 +58,69 @@ class Training:
 
     An n-gram becomes a feature if its G statistic against the label reaches ``min_evidence``, by
     default the 0.1% level. The ``max_features`` with the most evidence bound the model's size.
+    Toxic examples are the rarer ones, so each counts ``toxic_weight`` times in the regression.
     """
 
     orders: tuple[int, ...] = (3, 4, 5, 6)
+    passage_characters: int = 1000
     smoothing: float = 0.25
     min_evidence: float = 10.83
     max_features: int = 10_000
-    penalty: float = 5.0
+    toxic_weight: float = 3.0
+    penalty: float = 20.0
     max_iterations: int = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted n-gram hashes, and what one occurrence of each adds to a text's log odds."""
+    """Sorted n-gram hashes, and what one occurrence of each adds to a passage's log odds."""
 
-    orders: tuple[int, ...]
+    training: Training
     features: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
-        places, amounts = _features_of(texts, self.orders, self.features)
-        odds = np.bincount(places.owners, amounts * self.weights[places.values], len(texts))
-        return pa.array(np.exp(-np.logaddexp(0, -odds - self.intercept)))
+        passages = _passage_sizes(texts, self.training.passage_characters)
+        places, counts = _features_of(texts, self.training.orders, self.features, passages.values)
+        terms = np.log2(1 + counts) * self.weights[places.values]
+        evidence = np.bincount(places.owners, terms, len(passages.values)) + self.intercept
+        log_odds = np.logaddexp.reduceat(evidence, passages.offsets[:-1]) - np.log(passages.lengths)
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
     def score(self, text: Column | str = "text") -> Column:
         """That chance as a column, from the whole text. A null text scores as the empty one."""
         return text_function(self.probabilities, "double", text, SLICE_BYTES)
 
 
+def _passage_sizes(texts: pa.Array, most: int) -> Ragged:
+    """Each text's characters, with a space at either end, dealt evenly to the fewest passages."""
+    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64) + 2
+    counts = -(-lengths // most)
+    return Ragged(ranges(lengths, counts) // np.repeat(counts, counts), offsets_of(counts))
+
+
 def _ngrams(
-    texts: pa.Array, orders: tuple[int, ...], wanted: np.ndarray | None = None
+    texts: pa.Array,
+    orders: tuple[int, ...],
+    wanted: np.ndarray | None = None,
+    passage_sizes: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text and n-gram hash that the filter lets through, and how often the text has it."""
+    """Each passage and n-gram hash that the filter lets through, and how often it starts there.
+
+    Without ``passage_sizes``, every text is one passage.
+    """
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
     codes = np.frombuffer(unpack(padded).values.tobytes().decode().encode("utf-32-le"), np.uint32)
     codes = np.maximum(codes, ord(" "))
     owner = owners_of(pc.utf8_length(padded).to_numpy())
+    passage = owner if passage_sizes is None else owners_of(passage_sizes)
     parts = []
     for start in range(0, len(codes), CHARACTERS_AT_ONCE):
         block = slice(start, start + CHARACTERS_AT_ONCE + max(orders) - 1)
-        parts.append(_counted(_ngram_keys(codes[block], owner[block], orders, wanted)))
+        keys = _ngram_keys(codes[block], owner[block], passage[block], orders, wanted)
+        parts.append(_counted(keys))
     keys, counts = map(np.concatenate, zip(*parts))
     if len(parts) > 1:
         keys, places = np.unique(keys, return_inverse=True)
@@ -104,20 +129,23 @@ def _ngrams(
 
 
 def _ngram_keys(
-    codes: np.ndarray, owner: np.ndarray, orders: tuple[int, ...], wanted: np.ndarray | None
+    codes: np.ndarray,
+    owner: np.ndarray,
+    passage: np.ndarray,
+    orders: tuple[int, ...],
+    wanted: np.ndarray | None,
 ) -> np.ndarray:
-    """``text << 32 | hash`` for each n-gram that starts in a block and stays within its text."""
+    """``passage << 32 | hash`` for each n-gram that starts in a block and stays within its text."""
     hashes, keys = np.zeros(len(codes) + 1, np.uint32), []
     for order in range(1, max(orders) + 1):
         hashes = (hashes[:-1] ^ codes[order - 1 :]) * HASH_FACTOR
         hashes ^= hashes >> 15
         if order in orders:
-            first = owner[: len(hashes)]
-            kept = first == owner[order - 1 :]
+            kept = owner[: len(hashes)] == owner[order - 1 :]
             kept[CHARACTERS_AT_ONCE:] = False
             if wanted is not None:
                 kept &= wanted[hashes >> FILTER_SHIFT]
-            keys.append(first[kept] << 32 | hashes[kept])
+            keys.append(passage[: len(hashes)][kept] << 32 | hashes[kept])
     return np.concatenate(keys)
 
 
@@ -129,16 +157,20 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features_of(
-    texts: pa.Array, orders: tuple[int, ...], features: np.ndarray
+    texts: pa.Array,
+    orders: tuple[int, ...],
+    features: np.ndarray,
+    passage_sizes: np.ndarray | None = None,
 ) -> tuple[Ragged, np.ndarray]:
-    """Per text, the ascending places in ``features`` of its n-grams; and their damped counts."""
+    """Per passage, the ascending places in ``features`` of its n-grams; and their counts."""
     wanted = np.zeros(1 << (32 - FILTER_SHIFT), bool)
     wanted[features >> FILTER_SHIFT] = True
-    owner, hashes, counts = _ngrams(texts, orders, wanted)
+    owner, hashes, counts = _ngrams(texts, orders, wanted, passage_sizes)
     places = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
     found = features[places] == hashes
-    offsets = offsets_of(np.bincount(owner[found], minlength=len(texts)))
-    return Ragged(places[found], offsets), np.log2(1 + counts[found])
+    passages = len(texts if passage_sizes is None else passage_sizes)
+    offsets = offsets_of(np.bincount(owner[found], minlength=passages))
+    return Ragged(places[found], offsets), counts[found]
 
 
 class _Tally:
@@ -196,17 +228,20 @@ def _evidence(toxic_texts: int, clean_texts: int) -> Column:
 
 
 def _scaled_vectors(
-    examples: DataFrame, orders: tuple[int, ...], features: np.ndarray, ratios: np.ndarray
+    examples: DataFrame, training: Training, features: np.ndarray, ratios: np.ndarray
 ) -> DataFrame:
     def vectorize(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, max_bytes=SLICE_BYTES):
-            places, amounts = _features_of(batch["text"], orders, features)
+            places, counts = _features_of(batch["text"], training.orders, features)
+            passages = pc.utf8_length(batch["text"]).to_numpy() / training.passage_characters
+            amounts = np.log2(1 + counts / np.maximum(passages, 1)[places.owners])
             scaled = Ragged(amounts * ratios[places.values], places.offsets)
             rows = zip(places.lists(), scaled.lists())
             yield [batch["label"], [(SPARSE_VECTOR, len(features), *row) for row in rows]]
 
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
-    return map_batches(examples, vectorize, schema)
+    weight = F.when(F.col("label") == 1, training.toxic_weight).otherwise(1.0)
+    return map_batches(examples, vectorize, schema).withColumn("weight", weight)
 
 
 def train_toxicity(
@@ -241,7 +276,7 @@ def train_toxicity(
     if not chosen:
         nothing = np.empty(0, np.int64)
         prior = math.log((toxic_texts + 1) / (clean_texts + 2))
-        return ToxicityModel(training.orders, nothing, nothing.astype(float), prior)
+        return ToxicityModel(training, nothing, nothing.astype(float), prior)
 
     features, toxic, clean = np.array(sorted(row[:3] for row in chosen)).T
     # The smoothing is shared out by class size, so that it draws a rare n-gram's ratio towards 0.
@@ -251,9 +286,10 @@ def train_toxicity(
         regParam=training.penalty / (toxic_texts + clean_texts),
         maxIter=training.max_iterations,
         standardization=False,
-    ).fit(materialized(_scaled_vectors(examples, training.orders, features, ratios)))
+        weightCol="weight",
+    ).fit(materialized(_scaled_vectors(examples, training, features, ratios)))
     weights = regression.coefficients.toArray() * ratios
-    return ToxicityModel(training.orders, features, weights, regression.intercept)
+    return ToxicityModel(training, features, weights, regression.intercept)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

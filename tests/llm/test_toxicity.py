@@ -48,6 +48,28 @@ def test_ngrams_are_those_of_each_padded_lower_case_text(monkeypatch, block):
     assert len(set(hashes)) == len(set(seen))
 
 
+@pytest.mark.parametrize("most", [1, 3, 7, 1000])
+def test_passages_are_even_and_lose_no_ngram_at_their_borders(most):
+    texts = pa.array(["Abab\nİ😀 abab", "", "b", prose(30, seed=3)])
+    passages = toxicity._passage_sizes(texts, most)
+    assert all(most >= sizes.max() <= sizes.min() + 1 for sizes in passages.lists())
+    summed = Counter()
+    for passage, ngram, count in zip(*toxicity._ngrams(texts, (2, 5), None, passages.values)):
+        summed[passages.owners[passage], ngram] += count
+    whole = zip(*toxicity._ngrams(texts, (2, 5)))
+    assert summed == {(text, ngram): count for text, ngram, count in whole}
+
+
+def test_length_alone_convicts_no_text_and_hides_no_flagrant_passage(model):
+    # Fragments of the insults, as harmless words hold them now and then.
+    fragments = [stem[start : start + 4] for stem in STEMS for start in range(4)]
+    harmless = " ".join(f"{prose(400, n)} {fragments[n % 12]}" for n in range(240))
+    flagrant = f"{harmless} {' '.join(map(insult, range(12)))} {harmless}"
+    scores = model.probabilities(pa.array([harmless, harmless * 4, flagrant])).to_pylist()
+    assert scores[0] == pytest.approx(scores[1], abs=0.02)
+    assert scores[0] < toxicity.THRESHOLD <= scores[2]
+
+
 def test_held_out_texts_are_classified_also_with_unseen_forms_of_the_insults(model):
     endings = ("ish", "ery")
     rows = [(n, f"{prose(60, n)} {insult(n, endings).upper() * (n % 2)}") for n in range(900, 1100)]
