@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from ringtally.llm import simhash
 from ringtally.llm.arrays import offsets_of, ranges
 from ringtally.llm.tasks import MIB, ROW_BYTES, text_function, text_or_empty
 from ringtally.llm.words import plain_words, shingles
+from ringtally.sources.folders import materialized
 
 MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 WINDOW = {"first_word": pa.int64(), "n_words": pa.int64()}
@@ -39,13 +41,15 @@ class Overlap:
 
     A window exactly at a similarity of 0.75 differs from its item in about 11 of 64 bits, and lies
     within a radius of 19 more than 99 times in 100. A benchmark is indexed in parts of about
-    ``part_bytes`` of text, which bounds each broadcast.
+    ``part_bytes`` of text, which bounds each broadcast. One pass over the documents searches
+    ``parts_per_pass`` of them, which bounds what a task holds. Neither changes the result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
     radius: int = 19
     part_bytes: int = 8 * MIB
+    parts_per_pass: int = 4
 
 
 @dataclass(frozen=True)
@@ -147,15 +151,8 @@ def _window_prints(bags: Bags, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     return np.concatenate(prints)
 
 
-def benchmark_matches(
-    benchmark: DataFrame, overlap: Overlap = Overlap(), text: Column | str = "text"
-) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) in each text, by ascending ``item_id``.
-
-    A match gives its ``similarity`` and its window, as ``first_word`` from 0 and ``n_words``. Texts
-    and items that are null or shorter than one shingle match nothing. Repeated items are each
-    reported, and an item without an id is reported with a null one.
-    """
+def _passes(benchmark: DataFrame, overlap: Overlap) -> list[Column]:
+    """For each pass over the documents, the matches of ``text`` with its share of the items."""
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     parts = math.ceil(size / overlap.part_bytes)
@@ -168,13 +165,34 @@ def benchmark_matches(
         def find_items(texts: pa.Array) -> pa.Array:
             return shared.value.matches(texts)
 
-        return text_function(find_items, MATCHES, text)
+        return text_function(find_items, MATCHES, "text")
+
+    shares = batched(range(parts), overlap.parts_per_pass)
+    return [reduce(F.concat, map(matches_of, share)) for share in shares]
+
 
-    return F.sort_array(reduce(F.concat, map(matches_of, range(parts))))
+def with_benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), column: str = "matches"
+) -> DataFrame:
+    """Add or replace ``column``: the items of ``benchmark`` in each text, by ascending ``item_id``.
+
+    A match gives its ``similarity`` and its window, as ``first_word`` from 0 and ``n_words``. Texts
+    and items that are null or shorter than one shingle match nothing. Repeated items are each
+    reported, and an item without an id is reported with a null one. Every row of ``docs`` stays.
+    """
+    first, *later = _passes(benchmark, overlap)
+    found = docs.withColumn(column, first)
+    for matches in later:
+        found = materialized(found).withColumn(column, F.concat(column, matches))
+    return found.withColumn(column, F.sort_array(column))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows, with all their columns, whose text contains no benchmark item."""
-    return docs.where(F.size(benchmark_matches(benchmark, overlap)) == 0)
+    first, *later = _passes(benchmark, overlap)
+    kept = docs.where(F.size(first) == 0)
+    for matches in later:
+        kept = materialized(kept).where(F.size(matches) == 0)
+    return kept

@@ -133,8 +133,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which ones where."""
-    matches = decontamination.benchmark_matches(read_table(spark, data_dir, "benchmark"))
-    found = read_table(spark, data_dir, "documents").select("doc_id", matches.alias("matches"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 

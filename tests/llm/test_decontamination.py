@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ringtally.llm import decontamination, simhash
-from ringtally.llm.decontamination import Overlap, benchmark_matches, drop_contaminated
+from ringtally.llm.decontamination import Overlap, drop_contaminated, with_benchmark_matches
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.tables import frame, values
 
@@ -63,7 +63,11 @@ def test_sliding_fingerprints_equal_those_of_each_window_alone(monkeypatch):
     assert decontamination._window_prints(bags, starts, starts + 12).tolist() == alone
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(part_bytes=1500)], ids=["whole", "parts"])
+@pytest.mark.parametrize(
+    "overlap",
+    [Overlap(), Overlap(part_bytes=1500), Overlap(part_bytes=1500, parts_per_pass=1)],
+    ids=["whole", "parts", "passes"],
+)
 def test_matches_equal_those_from_checking_every_window(overlap):
     texts = []
     for number, item in ITEMS:
@@ -76,19 +80,21 @@ def test_matches_equal_those_from_checking_every_window(overlap):
             f"{before} {' '.join(words[: len(words) // 2])}",
             f"{' '.join(words[len(words) // 2 :])} {after}",
         ]
-    matches = benchmark_matches(benchmark(ITEMS), overlap)
-    found = values(documents(list(enumerate(texts))), "doc_id", matches)
+    docs = documents(list(enumerate(texts)))
+    found = values(with_benchmark_matches(docs, benchmark(ITEMS), overlap), "doc_id", "matches")
     expected = list(enumerate(map(by_every_window, texts)))
     assert 40 < sum(bool(items) for _, items in expected) <= 48
     assert [(doc_id, list(map(tuple, items))) for doc_id, items in found] == expected
+    kept = values(drop_contaminated(docs, benchmark(ITEMS), overlap), "doc_id")
+    assert kept == [doc_id for doc_id, items in expected if not items]
 
 
 def test_odd_documents_stay_and_an_item_at_the_end_of_a_long_text_is_found():
     odd_items = [(None, ITEMS[3][1]), ITEMS[3], ITEMS[3], (20, None), (21, ""), (22, "One Two")]
     docs = documents([*ODD_ROWS, (50, f"{LONG_TEXT} {ITEMS[3][1]}")])
     assert values(drop_contaminated(docs, benchmark(odd_items))) == values(documents(ODD_ROWS))
-    found = values(docs.where("doc_id = 50"), benchmark_matches(benchmark(odd_items))["item_id"])
-    assert found == [[None, 3, 3]]
+    found = with_benchmark_matches(docs.where("doc_id = 50"), benchmark(odd_items))
+    assert values(found, "matches.item_id") == [[None, 3, 3]]
 
 
 def test_empty_tables_give_no_matches():
