@@ -8,16 +8,16 @@ from ringtally.functions.arithmetic import total, totals
 from ringtally.functions.cleansing import is_missing
 from ringtally.functions.periods import day_of, month_of
 from ringtally.operators.deliveries import standing_deliveries
-from ringtally.operators.fact import source_high_water_mark, stamp_freshness
+from ringtally.operators.fact import stamp_freshness
+from ringtally.sources.folders import materialized
 from ringtally.sources.schemas import QUEUE_INTERVAL, names_of_type
 
 
 def source_freshness(intervals: DataFrame) -> DataFrame:
     """Each queue's latest day and arrival, and how many days it lags behind the whole source."""
-    queues = intervals.groupBy("vq_name").agg(
-        F.max("row_date").alias("last_row_date"), F.max("loaded_at").alias("last_loaded_at")
-    )
-    return stamp_freshness(queues, source_high_water_mark(intervals).scalar()).withColumn(
+    latest = F.max("row_date").alias("last_row_date"), F.max("loaded_at").alias("last_loaded_at")
+    queues = materialized(intervals.groupBy("vq_name").agg(*latest))
+    return stamp_freshness(queues, queues.agg(F.max("last_row_date")).scalar()).withColumn(
         "days_behind", F.datediff("skilldatalastupdatedate", "last_row_date")
     )
 
@@ -92,11 +92,10 @@ def resent_intervals(intervals: DataFrame) -> DataFrame:
 def silent_queue_spells(intervals: DataFrame, min_days: int = 7) -> DataFrame:
     """Runs of days without a row from a queue that had reported before, ongoing ones included."""
     next_report = F.lead("row_date").over(Window.partitionBy("vq_name").orderBy("row_date"))
-    last_day = F.coalesce(F.date_sub("next_report", 1), source_high_water_mark(intervals).scalar())
+    reports = materialized(intervals.select("vq_name", "row_date").distinct())
+    last_day = F.coalesce(F.date_sub("next_report", 1), reports.agg(F.max("row_date")).scalar())
     return (
-        intervals.select("vq_name", "row_date")
-        .dropna()
-        .distinct()
+        reports.dropna()
         .withColumn("next_report", next_report)
         .withColumn("last_day", last_day)
         .select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.arithmetic import pooled_rate, ratio, total, totals
 from ringtally.functions.periods import month_of
 from ringtally.operators.ranking import rank_with_cumulative_share
+from ringtally.sources.folders import materialized
 from ringtally.sources.schemas import CLIENT_GROUP
 
 # Fifty-two weeks, so that a week is compared with one that also starts on a Monday.
@@ -97,15 +98,15 @@ def account_concentration(fact: DataFrame) -> DataFrame:
 def year_over_year(fact: DataFrame) -> DataFrame:
     """Each carrier's weekly calls beside those of a year before, also where one side has none."""
     shift, offered = F.col("shift"), F.col("offered")
+    by_week = fact.groupBy("orx_cagcarrier", F.trunc("row_date", "week").alias("week"))
+    weekly = materialized(by_week.agg(*totals("offered")))
     return (
-        fact.groupBy("orx_cagcarrier", F.trunc("row_date", "week").alias("week"))
-        .agg(*totals("offered"))
-        .withColumn("shift", F.explode(F.lit([0, DAYS_TO_SAME_WEEK])))
+        weekly.withColumn("shift", F.explode(F.lit([0, DAYS_TO_SAME_WEEK])))
         .groupBy("orx_cagcarrier", F.date_add("week", shift).alias("week"))
         .agg(
             total(F.when(shift == 0, offered)).alias("offered"),
             total(F.when(shift > 0, offered)).alias("prior_offered"),
         )
-        .where(F.col("week") <= fact.agg(F.max("row_date")).scalar())
+        .where(F.col("week") <= weekly.agg(F.max("week")).scalar())
         .withColumn("ratio", ratio("offered", "prior_offered"))
     )

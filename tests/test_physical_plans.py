@@ -126,6 +126,11 @@ def test_source_is_scanned_once_and_its_rows_sorted_at_most_once(spark, sample_d
     assert len(re.findall(r"Sort \[.*orx_caggroup", plan)) == sorts
 
 
+@pytest.mark.parametrize("name", ["source_freshness", "silent_queue_spells", "year_over_year"])
+def test_latest_day_comes_from_the_stored_aggregate_not_a_second_scan(spark, awkward_dir, name):
+    assert awkward_dir not in plan_of(QUERIES[name](spark, awkward_dir))
+
+
 def test_collapsing_the_fact_takes_one_sort(spark, sample_dir):
     plan = plan_of(QUERIES["build_daily_fact"](spark, sample_dir))
     assert len(re.findall(r"Sort \[.*orx_caggroup", plan)) == 1
