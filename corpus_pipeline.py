@@ -2,38 +2,45 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written as Parquet and read again, so no stage depends on the executors of an
-earlier one. This module belongs to ``ringtally.llm``.
+earlier one. To bound the executors' memory, each also lowers the session's two batch sizes, unless
+they have been set. This module belongs to ``ringtally.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally.llm import decontamination, near_duplicates, packing, pii, queries, toxicity
+from ringtally.llm.tasks import use_small_batches
 from ringtally.llm.tokenizing import read_tokenizer
 from ringtally.sources.folders import new_work_folder, write_new
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to ``labels``, rejects. A null text scores as an empty one."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, per group. Rows without words or an id form no groups."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``. Null and empty texts stay."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with surrogates in its text. ``n_chars`` follows where a text changes."""
+    use_small_batches(spark)
     return pii.replace_pii(docs, queries.surrogate_key(spark), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece, with its token ids and its place. A null text is the end id alone."""
+    use_small_batches(spark)
     tokenizer = read_tokenizer(queries.TRAINING_TOKENIZER)
     packed = packing.pack_documents(docs, tokenizer, queries.END_ID, queries.SEQUENCE_TOKENS)
     return packing.with_checksum(packed)

@@ -26,6 +26,13 @@ ROW_BYTES = 32
 
 BROADCAST_BYTES = 32 * MIB
 
+# Spark's batch sizes suit narrow rows. With whole documents a batch reaches 64 MiB, and each task
+# holds several copies of it, in Python and outside the JVM's heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * MIB,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -49,6 +56,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those of the ``SMALL_BATCHES`` for which the session has no value of its own."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def kept_for_the_stage[T](build: Callable[[str], T]) -> Callable[[str], T]:
     """Let the tasks that a Python worker runs for one stage share what ``build`` returns."""
 
