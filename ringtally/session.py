@@ -1,6 +1,7 @@
 """Session settings that suit these jobs. They change speed only, never results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,19 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Inside the block only, apply those settings for which the session has no value of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Master and sizing come from ``spark-submit`` or ``overrides``."""
     settings = {**STARTUP_SETTINGS, **(overrides or {})}

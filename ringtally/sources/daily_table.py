@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 
 from ringtally.dates import ALL_TIME, DateWindow
 from ringtally.functions.periods import within
+from ringtally.session import TUNING, tuned
 from ringtally.sources.folders import Storage, no_rows
 from ringtally.sources.scans import conform
 
+# Each day costs a file however few its rows are, so even a small write should use every core.
+MANY_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -101,17 +105,19 @@ class DailyTable:
     def _append(self, rows: DataFrame, folder: str, days: int) -> None:
         """Deal the rows so that a heavy day is split over tasks and no task opens many files.
 
-        Rebalancing sizes tasks by bytes alone, which suits few days. With more days than
-        partitions it could leave one task to write them all, so those are cut into ranges instead.
+        Rebalancing by day computes the rows once and sizes tasks by bytes. Ranges come from a
+        sample, for which Spark runs the rows' last stage twice, so only a write that names no
+        dates, such as an import, is cut into those.
         """
         rows, order = conform(rows, self.schema), (self.date_column, *self.sort_columns)
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if days > partitions:
+        if days >= len(ALL_TIME):
             rows = rows.repartitionByRange(partitions, *order)
         else:
             rows = rows.hint("rebalance", self.date_column)
         writer = rows.sortWithinPartitions(*order).write.partitionBy(self.date_column)
-        writer.mode("append").parquet(folder)
+        with tuned(self.spark, TUNING | MANY_DAYS if days > partitions else TUNING):
+            writer.mode("append").parquet(folder)
 
     def _update_catalog(self) -> None:
         if self.name:

@@ -9,11 +9,13 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringtally.dates import ALL_TIME, ONE_DAY, DateWindow, windows_of
 from ringtally.operators.fact import build_daily_fact
+from ringtally.plans.validation import validate_intervals
 from ringtally.session import TUNING, tune
 from ringtally.sources import scans
 from ringtally.sources.csv_files import read_csv, write_csv
@@ -35,6 +37,7 @@ from tests.tables import (
 COLUMNS = "row_date date, name string, calls long"
 DAYS = [DAY + n * ONE_DAY for n in range(4)]
 MIDDLE = DateWindow(DAYS[1], DAYS[2])
+LONG = DateWindow(DAY, DAY + 900 * ONE_DAY)
 
 
 def rows(*dated: tuple):
@@ -119,6 +122,24 @@ def test_opening_tables_leaves_the_session_as_it_is(spark, empty_dir):
     assert session.conf.getAll == before
 
 
+def test_wide_writes_are_tuned_and_leave_the_session_as_it_is(
+    spark, empty_dir, tmp_path, monkeypatch
+):
+    session, name = spark.newSession(), "spark.sql.codegen.maxFields"
+    tables, before = scans.Tables(session, empty_dir), session.conf.getAll
+
+    def fail(*_):
+        raise ConnectionError(session.conf.get(name))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail)
+    fact = DailyTable(session, str(tmp_path), tables.stored_fact.schema)
+    with pytest.raises(ConnectionError, match=TUNING[name]):
+        fact.replace_date_range(tables.stored_fact, [LONG])
+    with pytest.raises(ConnectionError, match=TUNING[name]):
+        validate_intervals(tables.intervals, str(tmp_path))
+    assert session.conf.getAll == before
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     one, other = new_work_folder(spark, "job"), new_work_folder(spark, "job")
     assert one != other
@@ -225,6 +246,29 @@ def test_heavy_day_is_split_over_tasks(spark, table):
     assert len(table.read(windows_of([DAY])).inputFiles()) > 1
 
 
+def test_rows_of_a_long_window_are_computed_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    day = F.date_add(F.lit(DAY), (F.col("id") % 20).cast("int"))
+    new = spark.range(0, 100, 1, 2).select(day, F.lit("new"), counted("id"))
+    table.replace_date_range(new.toDF(*table.schema.names), [LONG])
+    assert computed.value == 100
+    assert values(table.read(), "calls") == list(range(100))
+
+
+def test_heavy_day_of_a_long_window_is_split_over_tasks(spark, table):
+    heavy = spark.range(0, 8000, 1, 8).select(F.lit(DAY), F.col("id").cast("string"), "id")
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        table.replace_date_range(heavy.toDF(*table.schema.names), [LONG])
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().count() == 8000
+
+
 def test_hundreds_of_separate_days_are_replaced_in_one_load(table):
     history = [date(2018, 1, 1) + n * ONE_DAY for n in range(1000)]
     table.replace_date_range(rows(*[(day, "old", 1) for day in history]), [ALL_TIME])
