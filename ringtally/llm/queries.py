@@ -18,7 +18,9 @@ from ringtally.llm import (
     toxicity,
 )
 from ringtally.llm.capture_index import WebArchive
+from ringtally.llm.tasks import SMALL_BATCHES
 from ringtally.llm.tokenizing import read_tokenizer
+from ringtally.session import tuned
 from ringtally.sources.folders import materialized, new_work_folder
 
 logger = logging.getLogger(__name__)
@@ -70,7 +72,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     store = token_store.TokenStore(spark, new_work_folder(spark, "tokens"))
     docs = read_table(spark, data_dir, "documents")
     store.write(docs, read_tokenizer(TRAINING_TOKENIZER), END_ID)
-    return token_store.checksums(store.read())
+    with tuned(spark, SMALL_BATCHES):
+        return materialized(token_store.checksums(store.read()))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtally.llm.arrays import Ragged, offsets_of
-from ringtally.llm.tasks import MIB, Batches, Columns, map_batches, slices, texts_of
+from ringtally.llm.tasks import MIB, SMALL_BATCHES, Batches, Columns, map_batches, slices, texts_of
 from ringtally.llm.tokenizing import SLICE_BYTES, encode
+from ringtally.session import tuned
 
 STORED = (
     "doc_id long, shard int, shard_start long, shard_stop long, n_tokens long, token_ids array<int>"
@@ -94,7 +95,8 @@ class TokenStore:
         # Ranges are found by sampling, so sorting comes first or the texts would be encoded twice.
         ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         encoded = map_batches(ordered, encode_shard, STORED)
-        encoded.write.options(**layout.options()).parquet(f"{self.path}/tokens")
+        with tuned(self.spark, SMALL_BATCHES):
+            encoded.write.options(**layout.options()).parquet(f"{self.path}/tokens")
 
         shards = (
             self._files([""])

@@ -5,6 +5,7 @@ import zlib
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,39 @@ def test_forgetting_chunks_changes_no_ids(monkeypatch):
         assert encode(pa.array([text]), definition(BYTES), 2).values.tolist() == ids_of(text) + [2]
 
 
+def test_every_plain_letter_is_encoded_as_in_a_whole_text():
+    letters = list(filter(tokenizing.PLAIN_WORD.fullmatch, map(chr, range(0x800))))
+    texts = [f"{letter} {letter}{letter} the{letter}s" for letter in letters]
+    found = encode(pa.array(texts), definition(BYTES), end_id=2)
+    assert [ids.tolist() for ids in found.lists()] == [ids_of(text) + [2] for text in texts]
+
+
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    tokenizer = Mock(wraps=library(definition(BYTES)))
+    monkeypatch.setattr(tokenizing, "load_tokenizer", lambda _: tokenizer)
+    text = "Plain wörds aren't rare"
+    found = tokenizing._encoder.__wrapped__(definition(BYTES))(pa.array([text]))
+    assert found.values.tolist() == ids_of(text)
+    tokenizer.encode_batch_fast.assert_called_once_with([" aren't"], add_special_tokens=False)
+
+
+def test_added_token_is_found_inside_a_plain_word():
+    tokenizer, text = load_tokenizer(definition(BYTES)), "one lokazqmi two"
+    tokenizer.add_tokens(["kazq"])
+    expected = tokenizer.encode(text).ids + [2]
+    assert tokenizer.token_to_id("kazq") in expected
+    assert encode(pa.array([text]), tokenizer.to_str(), 2).values.tolist() == expected
+
+
+def test_only_new_and_long_chunks_are_computed():
+    compute = Mock(side_effect=lambda chunks: [[len(chunk), -1] for chunk in chunks])
+    memo, long = tokenizing.ChunkMemo(compute), " " + "x" * tokenizing.LONGEST_REMEMBERED
+    memo(pa.array([f"a bb{long} bb"]))
+    found = memo(pa.array([f"cccc{long} bb", "", "a"])).lists()
+    assert [numbers.tolist() for numbers in found] == [[4, -1, len(long), -1, 3, -1], [], [1, -1]]
+    compute.assert_called_with(["cccc", long])
+
+
 def test_unfamiliar_tokenizer_encodes_whole_texts_and_has_no_prefix_counts():
     spec = json.loads(definition(BYTES))
     spec["pre_tokenizer"]["add_prefix_space"] = True
